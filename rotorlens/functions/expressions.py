@@ -61,6 +61,11 @@ def finite_columns(columns: Iterable[str]) -> list[str]:
     return [f"{finite_or_null(quoted(column))} AS {quoted(column)}" for column in columns]
 
 
+def once(expression: str) -> str:
+    """Select a costly expression as a generated column. A plain one would be copied into every later filter on it."""
+    return f"explode(array({expression}))"
+
+
 def matches(text: str, pattern: str) -> str:
     """True if all of `text` matches. Unlike `$`, the anchor used here does not forgive a final line break."""
     return f"{text} RLIKE " + text_literal(rf"\A(?:{pattern})\z")
@@ -68,7 +73,7 @@ def matches(text: str, pattern: str) -> str:
 
 def decimal_or_null(text: str) -> str:
     """Parse a finite decimal number. A bare cast would also accept `NaN`, `inf`, `1d` and hexadecimal."""
-    return f"if({matches(text, DECIMAL)}, {finite_or_null(f'double({text})')}, null)"
+    return f"nullif(nullif(if({matches(text, DECIMAL)}, double({text}), null), double('inf')), double('-inf'))"
 
 
 def percent(part: str, whole: str | int) -> str:

@@ -21,11 +21,10 @@ TABLE = "scaler_params"
 
 def scaler_statistics(rows: DataFrame) -> DataFrame:
     """Per feature: `n`, its mean as `center`, and as `spread` its population deviation, or 1 if it is constant."""
-    spread = "if(min({}) = max({}), 1D, stddev_pop({}))"
-    center = "if(min({}) = max({}), min({}), avg({}))"
-    return per_feature(rows, FEATURES, n="count({})", center=center, spread=spread).select(
-        "feature", "feature_index", "n", "center", "spread"
-    )
+    center = "if(min(value) = max(value), min(value), avg(value)) AS center"
+    spread = "if(min(value) = max(value), 1D, stddev_pop(value)) AS spread"
+    statistics = per_feature(rows, FEATURES, [], "count(value) AS n", center, spread)
+    return statistics.select("feature", "feature_index", "n", "center", "spread")
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """The standardised rows that classifiers are fitted on."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -54,9 +54,16 @@ class TrainingSet:
     seed: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str] = ("sample_id",), seed: int = SEED) -> "TrainingSet":
-        """Fit a scaler on usable rows and lay them out for fitting."""
-        counts = rows.selectExpr(*(f"count_if(label = '{name}')" for name in CLASSES)).first()
+    def of(
+        cls,
+        rows: DataFrame,
+        class_rows: Mapping[str, int] | None = None,
+        keys: Sequence[str] = ("sample_id",),
+        seed: int = SEED,
+    ) -> "TrainingSet":
+        """Fit a scaler on usable rows and lay them out for fitting. Known `class_rows` save a pass to count them."""
+        class_rows = dict(rows.groupBy("label").count().collect()) if class_rows is None else class_rows
+        counts = [class_rows.get(name, 0) for name in CLASSES]
         if not sum(counts):
             raise UnusableDataError("There are no usable rows to train on.")
         arranged = checkpoint(

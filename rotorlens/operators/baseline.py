@@ -22,7 +22,8 @@ def complete_rows(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
 
 def class_means(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per label and feature: the count `n` of present values and their `class_mean`."""
-    return per_feature(rows.where("label IS NOT NULL"), features, ["label"], n="count({})", class_mean="avg({})")
+    labelled = rows.where("label IS NOT NULL")
+    return per_feature(labelled, features, ["label"], "count(value) AS n", "avg(value) AS class_mean")
 
 
 def healthy_means(means: DataFrame) -> list[float | None]:

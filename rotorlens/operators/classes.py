@@ -57,7 +57,7 @@ def distribution(rows: DataFrame) -> DataFrame:
     counts = measure(class_counts(rows), total="coalesce(sum(n), 0)")
     total = counts.figures["total"]
     labelled = counts.table.where("label IS NOT NULL")
-    return numbered(labelled, [labelled.n.desc(), "label"], "larger").selectExpr(
+    return numbered(labelled, [labelled.n.desc(), "label"], "larger", counts.n_rows).selectExpr(
         "label",
         "n",
         f"{percent('n', total)} AS pct",
@@ -102,8 +102,8 @@ def cardinalities(rows: DataFrame) -> DataFrame:
 
 def fit_vocabulary(rows: DataFrame) -> DataFrame:
     """Each distinct `label` with its `label_index` in code point order."""
-    labels = rows.select("label").where("label IS NOT NULL").distinct()
-    return numbered(labels, ["label"], "place").selectExpr("label", "int(place) AS label_index")
+    labels = measure(rows.select("label").where("label IS NOT NULL").distinct())
+    return numbered(labels.table, ["label"], "place", labels.n_rows).selectExpr("label", "int(place) AS label_index")
 
 
 def encoded(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -8,18 +8,15 @@ from pyspark.sql import DataFrame
 
 from rotorlens.functions.expressions import exprs, is_finite
 from rotorlens.functions.labels import signal_label
+from rotorlens.operators.framing import condense
 
 _WORD = 64
 
 
 def _masks(signals: DataFrame) -> DataFrame:
-    return (
-        signals.selectExpr(
-            "source_file", f"pos - pos % {_WORD} AS base", f"shiftleft(1L, int(pos % {_WORD})) AS bit", "value"
-        )
-        .groupBy("source_file", "base")
-        .agg(*exprs("count(*) AS n_rows", "bit_or(bit) AS present", f"bit_or(if({is_finite('value')}, bit, 0L)) AS good"))
-    )
+    bits = signals.selectExpr("*", f"pos - pos % {_WORD} AS base", f"shiftleft(1L, int(pos % {_WORD})) AS bit")
+    good = f"bit_or(if({is_finite('value')}, bit, 0L)) AS good"
+    return condense(bits, ["base"], "count(*) AS n_rows", "bit_or(bit) AS present", good)
 
 
 def _last_marked(mask: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 
 from rotorlens.functions.amplitude import axis_profiles_of, features_of, shape_factors_of
-from rotorlens.functions.expressions import exprs, is_finite
+from rotorlens.functions.expressions import exprs, is_finite, once
 from rotorlens.functions.labels import keyword_class
 from rotorlens.operators.framing import STRIP_LENGTH
 from rotorlens.vocabulary import HEALTHY
@@ -46,11 +46,12 @@ def with_shape_factors(frames: DataFrame) -> DataFrame:
 def _with_cells(frames: DataFrame) -> DataFrame:
     """Add the distinct row `widths`, all `cells` and the `finite_cells`."""
     # `array_contains` is null if a cell is. With the two extremes, it spares sound frames the slow lambda.
-    is_sound = f"{is_finite('greatest(array_max(cells), -array_min(cells))')} AND NOT array_contains(cells, double('nan'))"
+    peak = "greatest(array_max(cells), -array_min(cells))"
+    is_sound = f"{is_finite(peak)} AND NOT array_contains(cells, double('nan'))"
     return frames.selectExpr(
         "*",
         "array_distinct(transform(spec, band -> array_size(band))) AS widths",
-        "explode(array(flatten(array_compact(spec)))) AS cells",
+        f"{once('flatten(array_compact(spec))')} AS cells",
     ).selectExpr("*", f"if({is_sound}, cells, filter(cells, cell -> {is_finite('cell')})) AS finite_cells")
 
 

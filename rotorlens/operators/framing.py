@@ -6,6 +6,7 @@ file name travels once per strip, and the key spreads even a single recording ev
 Everything longer is assembled from strips, so no group can exceed its nominal length.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,19 +20,32 @@ FRAME_LENGTH = STRIP_LENGTH * STRIP_LENGTH
 # The most positions of a recording that are ever held in one row: 4 MiB, or eleven seconds at 48 kHz.
 STRETCH_LENGTH = 1 << 19
 
+_MAX_NAMES_IN_FILTER = 10
+
+
+def condense(samples: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """Aggregate samples into very many small groups, by `source_file` and `keys`.
+
+    The name is grouped as bytes. For text, Spark would first try its small cache of groups,
+    which overflows at once here and from then on only costs a second hash of every name.
+    """
+    groups = samples.groupBy(*exprs("binary(source_file) AS name"), *keys).agg(*exprs(*aggregates))
+    return groups.selectExpr("string(name) AS source_file", "* EXCEPT (name)")
+
 
 def strips(signals: DataFrame) -> DataFrame:
     """Per `source_file` and `strip_no`: its `cells`, null where no finite sample came, and how many are `filled`."""
-    cells = ", ".join(f"max(value) FILTER (WHERE slot = {slot})" for slot in range(STRIP_LENGTH))
-    return (
-        signals.selectExpr(
-            "source_file",
-            f"pos DIV {STRIP_LENGTH} AS strip_no",
-            f"if({is_finite('value')}, int(pos % {STRIP_LENGTH}), -1) AS slot",
-            "value",
-        )
-        .groupBy("source_file", "strip_no")
-        .agg(*exprs(f"array({cells}) AS cells", "bit_count(bit_or(if(slot < 0, 0L, shiftleft(1L, slot)))) AS filled"))
+    slotted = signals.selectExpr(
+        "source_file",
+        f"pos DIV {STRIP_LENGTH} AS strip_no",
+        f"if({is_finite('value')}, int(pos % {STRIP_LENGTH}), -1) AS slot",
+        "value",
+    )
+    return condense(
+        slotted,
+        ["strip_no"],
+        f"array({', '.join(f'max(value) FILTER (WHERE slot = {slot})' for slot in range(STRIP_LENGTH))}) AS cells",
+        "bit_count(bit_or(if(slot < 0, 0L, shiftleft(1L, slot)))) AS filled",
     )
 
 
@@ -87,5 +101,9 @@ def split_by_length(signals: DataFrame, length: int = STRETCH_LENGTH) -> ByLengt
     long_files = measure(signals.where(f"pos >= {length}").select("source_file").distinct())
     if not long_files.n_rows:
         return ByLength(signals, None, long_files.table)
+    if long_files.n_rows <= _MAX_NAMES_IN_FILTER:
+        # As a filter, the names reach the scan, and each side skips the row groups of the other.
+        is_long = signals.source_file.isin([row.source_file for row in long_files.table.collect()])
+        return ByLength(signals.where(~is_long), signals.where(is_long), long_files.table)
     short, long = (lookup(signals, long_files, ["source_file"], how) for how in ("left_anti", "left_semi"))
     return ByLength(short, long, long_files.table)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from rotorlens.functions.amplitude import centred
 from rotorlens.functions.arrays import as_lists, as_numbers
-from rotorlens.functions.expressions import exprs
+from rotorlens.functions.expressions import exprs, once
 from rotorlens.functions.fourier import TIE_TOLERANCE
 from rotorlens.operators.framing import STRETCH_LENGTH, split_by_length, stretches
 from rotorlens.operators.joins import lookup
@@ -193,7 +193,7 @@ def band_peaks(signals: DataFrame, stretch_length: int = STRETCH_LENGTH) -> Data
     by_length = split_by_length(signals, stretch_length)
     short = (
         stretches(by_length.short, stretch_length)
-        .selectExpr("source_file", "explode(array(cells)) AS cells")
+        .selectExpr("source_file", f"{once('cells')} AS cells")
         .where("array_min(cells) < array_max(cells)")
         .mapInArrow(_transform_whole, _BAND_FIELDS)
     )

@@ -8,15 +8,19 @@ from rotorlens.workspace import checkpoint
 
 # `monotonically_increasing_id` puts the partition above this many bits and the row's place in it below.
 _PLACE_BITS = 33
+_ROWS_FOR_ONE_TASK = 100_000
 
 
-def numbered(table: DataFrame, order: list[Column | str], name: str) -> DataFrame:
+def numbered(table: DataFrame, order: list[Column | str], name: str, at_most: int | None = None) -> DataFrame:
     """Add each row's place in the given order, counted from 0.
 
     A window without partitions would sort everything in one task. Here Spark sorts by
     range, and each partition adds the sizes of those before it to its own numbering. The
-    checkpoint fixes the sampled range bounds against retries.
+    checkpoint fixes the sampled range bounds against retries. Only a table that is known to
+    have `at_most` a small number of rows is numbered in one piece.
     """
+    if at_most is not None and at_most <= _ROWS_FOR_ONE_TASK:
+        return table.repartition(1).sortWithinPartitions(order).selectExpr("*", f"monotonically_increasing_id() AS {name}")
     ordered = checkpoint(table.orderBy(order).selectExpr("*", "monotonically_increasing_id() AS _slot"))
     partition = f"int(shiftright(_slot, {_PLACE_BITS}))"
     sizes = dict(ordered.selectExpr(f"{partition} AS part").groupBy("part").count().collect())

@@ -39,7 +39,7 @@ def fences_from(quartiles: DataFrame, features: Sequence[str] = FEATURES) -> lis
 
 def estimated_quartiles(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Quartiles per `feature_index` from one pass of mergeable sketches."""
-    sketches = per_feature(rows, features, quartiles=sketched_quartiles("{}"))
+    sketches = per_feature(rows, features, [], f"{sketched_quartiles('value')} AS quartiles")
     return sketches.selectExpr("feature_index", *(f"quartiles[{i}] AS {name}" for i, name in enumerate(QUARTILES)))
 
 

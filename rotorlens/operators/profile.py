@@ -10,7 +10,6 @@ from pyspark.sql.types import NumericType
 
 from rotorlens.functions.expressions import (
     double_array,
-    double_literal,
     exprs,
     finite_columns,
     finite_or_null,
@@ -28,35 +27,38 @@ from rotorlens.vocabulary import FEATURES
 LEADING_FEATURES = FEATURES[:4]
 HISTOGRAM_BINS = 30
 
+MOMENTS_AND_RANGE = (
+    "count(value) AS n",
+    "avg(value) AS mean",
+    "stddev_samp(value) AS std",
+    "min(value) AS min",
+    "max(value) AS max",
+)
+
 
 def feature_name(features: Sequence[str]) -> str:
     """Expression for the `feature` that a `feature_index` stands for."""
     return f"{text_array(features)}[feature_index] AS feature"
 
 
-def per_feature(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = (), **measures: str) -> DataFrame:
-    """Apply aggregates, in which `{}` stands for a feature's present values, to every feature in one pass.
+def _long_form(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
+    values = ", ".join(f"double({quoted(feature)})" for feature in features)
+    long = rows.selectExpr(*kept, f"posexplode(array({values})) AS (feature_index, value)")
+    return long.selectExpr(*kept, "feature_index", f"{finite_or_null('value')} AS value")
 
-    The result has a row per group and feature, with `feature_index` and `feature`. The
-    table is aggregated while still wide, so only the results are turned into rows.
-    """
-    entries = (
-        f"struct({place} AS feature_index, {text_literal(feature)} AS feature, "
-        + ", ".join(f"{text.replace('{}', quoted(feature))} AS {name}" for name, text in measures.items())
-        + ")"
-        for place, feature in enumerate(features)
-    )
-    return (
-        rows.selectExpr(*keys, *finite_columns(features))
-        .groupBy(*keys)
-        .agg(*exprs(f"array({', '.join(entries)}) AS entries"))
-        .selectExpr(*keys, "inline_outer(entries)")
-    )
 
+def per_feature(rows: DataFrame, features: Sequence[str], keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """Aggregate `value`, which is null where missing, per group and feature, adding `feature_index` and `feature`.
 
-def _long_form(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
-    values = ", ".join(finite_or_null(f"double({quoted(feature)})") for feature in features)
-    return rows.selectExpr(*kept, f"posexplode(array({values})) AS (feature_index, value)")
+    Unrolling the features keeps this one small piece of generated code; a hundred aggregates over
+    the wide row would be interpreted. Without keys, every feature gets a row even if the table is empty.
+    """
+    if not keys:
+        # One blank row, which aggregates skip, names every feature.
+        blank = rows.sparkSession.range(1, numPartitions=1).selectExpr(*["double(null)"] * len(features))
+        rows = rows.selectExpr(*map(quoted, features)).union(blank)
+    values = _long_form(rows, features, *keys)
+    return values.groupBy(*keys, "feature_index").agg(*exprs(feature_name(features), *aggregates))
 
 
 def melted(rows: DataFrame, features: Sequence[str] = LEADING_FEATURES) -> DataFrame:
@@ -72,9 +74,7 @@ def quartiles(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
 
 def summary(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per feature: count, mean, sample standard deviation, extremes and exact quartiles."""
-    moments = per_feature(
-        rows, features, n="count({})", mean="avg({})", std="stddev_samp({})", min="min({})", max="max({})"
-    )
+    moments = per_feature(rows, features, [], *MOMENTS_AND_RANGE)
     return moments.join(quartiles(rows, features), "feature_index", "left").select(
         "feature_index", "feature", "n", "mean", "std", "min", "q1", "median", "q3", "max"
     )
@@ -116,31 +116,27 @@ def head_and_tail(rows: DataFrame, features: Sequence[str] = FEATURES[:10], coun
 
 def histograms(rows: DataFrame, features: Sequence[str] = FEATURES, n_bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width bins over the range of each feature that has values, empty bins included."""
-    widening = "if(min({}) = max({}), 0.5D, 0D)"
-    ranges = sorted(per_feature(rows, features, low="min({}) - " + widening, high="max({}) + " + widening).collect())
-
-    def bin_of(feature: str, low: float | None, high: float | None) -> str:
-        value, start, end = quoted(feature), double_literal(low), double_literal(high)
-        place = f"floor(try_divide({n_bins} * ({value} - {start}), {end} - {start}))"
-        return f"if({value} IS NULL, null, int(least({place}, {n_bins - 1})))"
-
-    bins = ", ".join(bin_of(entry.feature, entry.low, entry.high) for entry in ranges)
-    hits = rows.selectExpr(*finite_columns(features)).selectExpr(
-        f"posexplode(array({bins})) AS (feature_index, bin)", "1 AS hit"
-    )
-    every_bin = [(entry.feature_index, i, 0) for entry in ranges if entry.low is not None for i in range(n_bins)]
+    widening = "if(min(value) = max(value), 0.5D, 0D)"
+    ends = (f"min(value) - {widening} AS low", f"max(value) + {widening} AS high")
+    ranges = sorted(per_feature(rows, features, [], *ends).collect())
     low, high = (f"{double_array(entry[end] for entry in ranges)}[feature_index]" for end in ("low", "high"))
+    place = f"floor(try_divide({n_bins} * (value - {low}), {high} - {low}))"
+    counts = (
+        _long_form(rows, features)
+        .where("value IS NOT NULL")
+        .groupBy(*exprs("feature_index", f"int(least({place}, {n_bins - 1})) AS bin"))
+        .agg(*exprs("count(*) AS n"))
+    )
+    every_bin = [(entry.feature_index, i) for entry in ranges if entry.low is not None for i in range(n_bins)]
     return (
-        hits.where("bin IS NOT NULL")
-        .unionByName(small_table(rows.sparkSession, every_bin, "feature_index int, bin int, hit int"))
-        .groupBy("feature_index", "bin")
-        .agg(*exprs("sum(hit) AS n"))
+        small_table(rows.sparkSession, every_bin, "feature_index int, bin int")
+        .join(counts, ["feature_index", "bin"], "left")
         .selectExpr(
             feature_name(features),
             "bin",
             f"{low} + bin * ({high} - {low}) / {n_bins} AS bin_low",
             f"{low} + (bin + 1) * ({high} - {low}) / {n_bins} AS bin_high",
-            "n",
+            "coalesce(n, 0) AS n",
         )
     )
 

@@ -25,9 +25,10 @@ _CELLS_PER_BRACKET = 4096
 
 # The value rounded to nine significant bits by Veltkamp's splitting. That keeps the order and
 # needs no knowledge of the range, so the first histogram takes no pass of its own to prepare.
+# The last factor refills the low bits, by which Spark's hash table tells keys apart.
 _CLAMPED = "greatest(least(value, 1e290D), -1e290D)"
 _STRETCHED = f"{_CLAMPED} * {2**44 + 1}D"
-_COARSE_CELL = f"{_STRETCHED} - ({_STRETCHED} - {_CLAMPED})"
+_COARSE_CELL = f"({_STRETCHED} - ({_STRETCHED} - {_CLAMPED})) * pi()"
 
 
 def sketched_quartiles(value: str) -> str:

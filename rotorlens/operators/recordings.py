@@ -20,6 +20,7 @@ from rotorlens.operators.framing import (
     STRETCH_LENGTH,
     STRIP_LENGTH,
     complete_frames,
+    condense,
     samples_of,
     split_by_length,
     stretches,
@@ -193,14 +194,15 @@ def sketched_quartiles_by_label(signals: DataFrame) -> DataFrame:
 def plot_envelope(signals: DataFrame, n_buckets: int = 200) -> DataFrame:
     """Cut each recording into at most `n_buckets` equal spans and keep the extremes of each."""
     widths = signals.groupBy("source_file").agg(*exprs(f"max(pos) DIV {n_buckets} + 1 AS width"))
-    return (
-        lookup(signals.where(is_finite("value")), widths, ["source_file"])
-        .selectExpr("*", "int(pos DIV width) AS bucket_no", "pos % width AS step")
-        # A bit per position counts re-sent samples once without shuffling them.
-        .groupBy(*exprs("source_file", "width", "bucket_no", "step DIV 64"))
-        .agg(*exprs("bit_or(shiftleft(1L, int(step % 64))) AS seen", "min(value) AS low", "max(value) AS high"))
-        .groupBy(*exprs("source_file", "bucket_no", "bucket_no * width AS start_pos"))
-        .agg(*exprs("sum(bit_count(seen)) AS n", "min(low) AS min_value", "max(high) AS max_value"))
+    placed = lookup(signals.where(is_finite("value")), widths, ["source_file"]).selectExpr(
+        "*", "int(pos DIV width) AS bucket_no", "pos DIV 64 AS word", "shiftleft(1L, int(pos % 64)) AS bit"
+    )
+    # A bit per position counts re-sent samples once without shuffling them.
+    words = condense(
+        placed, ["width", "bucket_no", "word"], "bit_or(bit) AS seen", "min(value) AS low", "max(value) AS high"
+    )
+    return words.groupBy(*exprs("source_file", "bucket_no", "bucket_no * width AS start_pos")).agg(
+        *exprs("sum(bit_count(seen)) AS n", "min(low) AS min_value", "max(high) AS max_value")
     )
 
 

@@ -9,6 +9,7 @@ bucket is ranked. Each row then compares itself with the cut, and the table is n
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -16,34 +17,51 @@ from rotorlens.functions.expressions import exprs
 from rotorlens.operators.classes import class_counts
 from rotorlens.operators.joins import lookup, measure
 from rotorlens.operators.ordering import numbered
-from rotorlens.sources.tables import small_table
+from rotorlens.sources.storage import estimated_bytes
 from rotorlens.vocabulary import SEED
 
 TEST_SHARE = Fraction(1, 5)
 
+# These only size the buckets; the split is the same for any number of them.
+_BYTES_PER_ROW = 64
+_MAX_BUCKET_BITS = 18
+
 _SPLIT = "if(ticket < cut OR (ticket = cut AND cut_is_test), 'test', 'train') AS split"
 
 
+class Stratified(NamedTuple):
+    """The `rows` with their split, and the `classes`: per label, called `stratum`, its size `n` and test `quota`."""
+
+    rows: DataFrame
+    classes: DataFrame
+
+
 def _ticket(keys: Sequence[str], seed: int) -> str:
     """A row's place in the pseudo-random order. The keys themselves settle hash collisions."""
     tie_breakers = ", ".join(f"{key} AS key{place}" for place, key in enumerate(keys))
     return f"struct(xxhash64({seed}L, {', '.join(keys)}) AS draw, {tie_breakers}) AS ticket"
 
 
-def _cuts(units: DataFrame, quotas: DataFrame, n_units: int) -> DataFrame:
-    """Per `stratum` with a positive `quota`: the ticket, `cut`, at which the units' `weight` adds up to the quota.
+def _bucket(expected_units: int) -> str:
+    """About as many buckets as a bucket has units, so that no window outgrows the square root of the table."""
+    return f"shiftright(ticket.draw, {63 - min(expected_units.bit_length() // 2, _MAX_BUCKET_BITS)}) AS bucket"
+
+
+def _histogram(units: DataFrame) -> DataFrame:
+    return units.groupBy("stratum", "bucket").agg(*exprs("sum(weight) AS weight"))
+
+
+def _cuts(units: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Per `stratum`: the ticket, `cut`, at which the units' `weight` adds up to the `quota` that its buckets carry.
 
     The unit at the cut is for testing unless leaving it out comes at least as close to the quota.
     """
-    # About as many buckets as a bucket has units, so neither window below outgrows the square root of the table.
-    units = units.selectExpr("*", f"shiftright(ticket.draw, {63 - n_units.bit_length() // 2}) AS bucket")
 
     def reaching_quota(table: DataFrame, order: str, start: str) -> DataFrame:
         running = f"sum(weight) OVER (PARTITION BY stratum ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
         reached = table.selectExpr("*", f"{start} + {running} AS reached")
         return reached.where("reached - weight < quota AND quota <= reached")
 
-    buckets = units.groupBy("stratum", "bucket").agg(*exprs("sum(weight) AS weight")).join(quotas, "stratum")
     cut_buckets = reaching_quota(buckets, "bucket", "0").selectExpr(
         "stratum", "bucket", "quota", "reached - weight AS before"
     )
@@ -52,30 +70,32 @@ def _cuts(units: DataFrame, quotas: DataFrame, n_units: int) -> DataFrame:
     )
 
 
-def _class_quotas(counts: DataFrame, n_rows: int, n_test: int) -> DataFrame:
+def _class_quotas(buckets: DataFrame, n_rows: int, n_test: int) -> DataFrame:
     """Share `n_test` places between the classes by largest remainder, ties going to the first label."""
-    claim = f"CAST(n AS DECIMAL(19, 0)) * {n_test}BD"
+    claim = f"CAST(sum(weight) AS DECIMAL(19, 0)) * {n_test}BD"
     shares = measure(
-        counts.selectExpr("label AS stratum", f"{claim} DIV {n_rows} AS whole", f"{claim} % {n_rows} AS remainder"),
+        buckets.groupBy("stratum").agg(
+            *exprs("sum(weight) AS n", f"{claim} DIV {n_rows} AS whole", f"{claim} % {n_rows} AS remainder")
+        ),
         given="coalesce(sum(whole), 0)",
     )
-    return numbered(shares.table, [shares.table.remainder.desc(), "stratum"], "place").selectExpr(
-        "stratum", f"whole + if(place < {n_test - shares.figures['given']}, 1, 0) AS quota"
+    return numbered(shares.table, [shares.table.remainder.desc(), "stratum"], "place", shares.n_rows).selectExpr(
+        "stratum", "n", f"whole + if(place < {n_test - shares.figures['given']}, 1, 0) AS quota"
     )
 
 
 def stratified(
     rows: DataFrame, keys: Sequence[str] = ("sample_id",), test_share: Fraction = TEST_SHARE, seed: int = SEED
-) -> DataFrame:
+) -> Stratified:
     """Add `split` and `class_test_rows` to the labelled rows, keeping class proportions. `keys` identify a row."""
     labelled = rows.where("label IS NOT NULL").selectExpr("*", "label AS stratum", _ticket(keys, seed))
-    counts = measure(class_counts(labelled), total="coalesce(sum(n), 0)")
-    n_rows = counts.figures["total"]
-    quotas = _class_quotas(counts.table, n_rows, math.ceil(n_rows * test_share))
-    cuts = _cuts(labelled.selectExpr("stratum", "ticket", "1L AS weight"), quotas, n_rows)
-    return lookup(labelled, cuts, ["stratum"], "left").selectExpr(
-        *rows.columns, "coalesce(quota, 0) AS class_test_rows", _SPLIT
-    )
+    units = labelled.selectExpr("stratum", "ticket", "1L AS weight", _bucket(estimated_bytes(rows) // _BYTES_PER_ROW))
+    buckets = measure(_histogram(units), total="coalesce(sum(weight), 0)")
+    n_rows = buckets.figures["total"]
+    classes = _class_quotas(buckets.table, n_rows, math.ceil(n_rows * test_share))
+    cuts = _cuts(units, buckets.table.join(classes, "stratum"))
+    assigned = lookup(labelled, cuts, ["stratum"], "left")
+    return Stratified(assigned.selectExpr(*rows.columns, "coalesce(quota, 0) AS class_test_rows", _SPLIT), classes)
 
 
 def grouped(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -89,9 +109,9 @@ def grouped(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED
     groups = measure(
         labelled.groupBy("ticket").agg(*exprs("count(*) AS weight", "0 AS stratum")), total="coalesce(sum(weight), 0)"
     )
-    n_test = math.ceil(groups.figures["total"] * test_share)
-    quota = small_table(rows.sparkSession, [(0, n_test)], "stratum int, quota bigint")
-    sides = lookup(groups.table, _cuts(groups.table, quota, groups.n_rows), ["stratum"], "left")
+    units = groups.table.selectExpr("*", _bucket(groups.n_rows))
+    buckets = _histogram(units).selectExpr("*", f"{math.ceil(groups.figures['total'] * test_share)}L AS quota")
+    sides = lookup(units, _cuts(units, buckets), ["stratum"], "left")
     return lookup(labelled, sides.selectExpr("ticket", "weight AS group_rows", _SPLIT), ["ticket"]).drop("ticket")
 
 

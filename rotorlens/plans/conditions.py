@@ -4,12 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rotorlens.functions.expressions import all_finite, once
 from rotorlens.operators import baseline
 from rotorlens.operators.classes import value_shares
-from rotorlens.sources.feature_csv import read_lines, records
+from rotorlens.sources.feature_csv import read_records
 from rotorlens.sources.storage import write_table
 from rotorlens.sources.tables import read_table
-from rotorlens.vocabulary import FREQUENCY_FEATURES, LABEL_COLUMNS
+from rotorlens.vocabulary import FEATURES, FREQUENCY_FEATURES, LABEL_COLUMNS
 from rotorlens.workspace import side_by_side
 
 _COMPARISON_COLUMNS = ("label", "feature", "n", "class_mean", "deviation")
@@ -17,10 +18,11 @@ _COMPARISON_COLUMNS = ("label", "feature", "n", "class_mean", "deviation")
 
 def compare_conditions_job(spark: SparkSession, exports: str, output: str) -> DataFrame:
     """Compare each condition's mean features with the healthy ones, over the complete records of CSV exports."""
-    rows = records(read_lines(spark, exports))
+    rows = read_records(spark, exports)
+    complete = rows.selectExpr("*", f"{once(all_finite(FEATURES))} AS is_complete").where("is_complete")
     comparison, _ = side_by_side(
         spark,
-        partial(baseline.deviations, baseline.class_means(baseline.complete_rows(rows))),
+        partial(baseline.deviations, baseline.class_means(complete)),
         lambda: write_table(value_shares(rows, *LABEL_COLUMNS), f"{output}/label_shares"),
     )
     stored, _ = side_by_side(
@@ -33,13 +35,13 @@ def compare_conditions_job(spark: SparkSession, exports: str, output: str) -> Da
 
 def average_deviation_job(spark: SparkSession, exports: str, output: str) -> DataFrame:
     """Compare each condition's mean features with the healthy ones, using every value that CSV exports have."""
-    differences = baseline.deviations(baseline.class_means(records(read_lines(spark, exports))))
+    differences = baseline.deviations(baseline.class_means(read_records(spark, exports)))
     return write_table(differences.select(*_COMPARISON_COLUMNS), f"{output}/deviations")
 
 
 def frequency_deviation_job(spark: SparkSession, exports: str, output: str) -> DataFrame:
     """Show how each condition in CSV exports differs from the healthy one in the five frequency-domain features."""
-    differences = baseline.deviations(baseline.class_means(records(read_lines(spark, exports)), FREQUENCY_FEATURES))
+    differences = baseline.deviations(baseline.class_means(read_records(spark, exports), FREQUENCY_FEATURES))
     headings = {name: name for name in FREQUENCY_FEATURES}
     by_label = baseline.pivoted(differences, ["label"], "feature", "deviation", headings)
     return write_table(by_label, f"{output}/frequency_deviations")

@@ -37,12 +37,12 @@ def run_chain(files: DataFrame, output: str) -> DataFrame:
     spark = files.sparkSession
 
     def split(folder: str) -> None:
-        rows, counts = split_usable(spark.read.parquet(f"{ingest}/features"), _KEYS)
-        write_table(rows, f"{folder}/sets", partition_by=["split"])
-        report(spark, folder, **counts)
+        usable = split_usable(spark.read.parquet(f"{ingest}/features"), _KEYS)
+        write_table(usable.rows, f"{folder}/sets", partition_by=["split"])
+        report(spark, folder, **usable.figures)
 
     def train(folder: str) -> None:
-        training = TrainingSet.of(sets.where("split = 'train'"), _KEYS)
+        training = TrainingSet.of(sets.where("split = 'train'"), keys=_KEYS)
         FaultModel.fit("random_forest", training).save(spark, f"{folder}/model")
 
     def predict(folder: str) -> None:

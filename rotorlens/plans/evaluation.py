@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.functions.arrays import double_fields
 from rotorlens.operators import evaluation
+from rotorlens.sources.feature_csv import read_features
 from rotorlens.sources.keyed_table import KeyedTable
 from rotorlens.sources.storage import write_text
 from rotorlens.sources.tables import read_as, table_path
@@ -14,7 +15,7 @@ _METRICS_SCHEMA = f"run_id bigint, model string, n bigint, {double_fields(['accu
 
 
 def _outcomes(spark: SparkSession, predictions: str, features: str) -> DataFrame:
-    guesses, rows = read_as(spark, predictions, "past_predictions"), read_as(spark, features, "feature_rows")
+    guesses, rows = read_as(spark, predictions, "past_predictions"), read_features(spark, features)
     return evaluation.outcome_counts(evaluation.with_truth(guesses, rows), _KEYS)
 
 

@@ -8,10 +8,17 @@ from pyspark.sql.types import StructType
 
 from rotorlens.errors import StorageError
 from rotorlens.functions.expressions import exprs, finite_columns
-from rotorlens.sources.feature_csv import RECORD_COLUMNS, RECORD_SCHEMA, broken_lines, read_numbered_lines, records
+from rotorlens.sources.feature_csv import (
+    RECORD_COLUMNS,
+    RECORD_SCHEMA,
+    broken_lines,
+    read_features,
+    read_numbered_lines,
+    records,
+)
 from rotorlens.sources.keyed_table import KeyedTable
 from rotorlens.sources.storage import report, tallied, write_csv, write_table
-from rotorlens.sources.tables import SCHEMAS, read_as, read_table, spread, table_path
+from rotorlens.sources.tables import SCHEMAS, read_table, spread, table_path
 from rotorlens.vocabulary import FEATURES, LABEL_COLUMNS
 from rotorlens.workspace import run_folder, side_by_side
 
@@ -40,7 +47,7 @@ def load_exports_job(spark: SparkSession, exports: str, output: str) -> DataFram
 
 def export_features_job(spark: SparkSession, features: str, output: str) -> DataFrame:
     """Export the feature table as CSV files and check that all rows read back."""
-    rows = spread(read_as(spark, features, "feature_rows").select(*RECORD_COLUMNS))
+    rows = spread(read_features(spark, features).select(*RECORD_COLUMNS))
     without_nan = (f"nanvl({feature}, null) AS {feature}" for feature in FEATURES)
     rows, tally = tallied(rows.selectExpr("sample_id", *without_nan, *LABEL_COLUMNS), rows="count(*)")
     read_back = write_csv(rows, f"{output}/features_csv")
@@ -104,7 +111,7 @@ def merge_lines(start: DataFrame, lines: DataFrame, folder: str, n_batches: int
 
 def merge_exports_job(spark: SparkSession, features: str, exports: str, output: str, n_batches: int = 2) -> DataFrame:
     """Merge a folder of CSV exports with new and revised samples into the stored feature table."""
-    return merge_lines(read_as(spark, features, "feature_rows"), read_numbered_lines(spark, exports), output, n_batches)
+    return merge_lines(read_features(spark, features), read_numbered_lines(spark, exports), output, n_batches)
 
 
 def load_feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:

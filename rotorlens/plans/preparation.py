@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +11,24 @@ from rotorlens.models.scaler import Scaler, scaler_statistics
 from rotorlens.models.training_set import IS_USABLE
 from rotorlens.operators import classes, splits
 from rotorlens.operators.joins import measure
+from rotorlens.sources.feature_csv import read_features
 from rotorlens.sources.storage import report, tallied, write_table
-from rotorlens.sources.tables import read_as, read_table, table_path
+from rotorlens.sources.tables import read_table, table_path
 from rotorlens.vocabulary import CLASSES, FEATURES
 from rotorlens.workspace import run_folder, side_by_side
 
 
+class UsableSplit(NamedTuple):
+    """The usable `rows` with their `split`, the training rows per class, and `figures` for a job's report."""
+
+    rows: DataFrame
+    training_rows: dict[str, int]
+    figures: dict[str, object]
+
+    def side(self, name: str) -> DataFrame:
+        return self.rows.where(f"split = '{name}'")
+
+
 def _write_sets(rows: DataFrame, output: str, **facts: object) -> DataFrame:
     """Write `sets/split=train` and `sets/split=test` in one pass and report their sizes."""
     rows, sizes = tallied(rows, train_rows="count_if(split = 'train')", test_rows="count_if(split = 'test')")
@@ -24,42 +37,45 @@ def _write_sets(rows: DataFrame, output: str, **facts: object) -> DataFrame:
     return stored
 
 
-def split_usable(rows: DataFrame, keys: Sequence[str] = ("sample_id",)) -> tuple[DataFrame, dict[str, object]]:
-    """The usable rows with their `split`, and counts for the report. It fails if there are too few to split."""
-    per_class = ", ".join(f"'{name}', count_if(usable AND label = '{name}')" for name in CLASSES)
-    census = rows.selectExpr("label", f"({IS_USABLE}) IS TRUE AS usable").selectExpr(
-        "count_if(NOT usable) AS unusable_rows", f"map({per_class}) AS class_rows"
-    )
-    usable = rows.where(IS_USABLE).select(*keys, "label", *FEATURES)
-    counts, assigned = side_by_side(rows.sparkSession, census.first, partial(splits.stratified, usable, keys))
-    if sum(counts.class_rows.values()) < 2:
+def split_usable(rows: DataFrame, keys: Sequence[str] = ("sample_id",)) -> UsableSplit:
+    """Split the usable rows by class. It fails if there are too few of them."""
+    assigned = splits.stratified(rows.where(IS_USABLE).select(*keys, "label", *FEATURES), keys)
+    n_rows, per_class = side_by_side(rows.sparkSession, rows.count, assigned.classes.collect)
+    class_rows = {entry.stratum: entry.n for entry in sorted(per_class)}
+    if sum(class_rows.values()) < 2:
         raise UnusableDataError("A split needs at least two rows with 19 finite features and one of the four classes.")
-    return assigned.select(*keys, "label", "split", *FEATURES), counts.asDict()
+    return UsableSplit(
+        assigned.rows.select(*keys, "label", "split", *FEATURES),
+        {entry.stratum: entry.n - entry.quota for entry in per_class},
+        {"class_rows": class_rows, "unusable_rows": n_rows - sum(class_rows.values())},
+    )
 
 
 def stratified_split_job(spark: SparkSession, features: str, output: str) -> DataFrame:
     """Split the labelled samples 80/20, reproducibly, keeping class proportions."""
-    return _write_sets(splits.stratified(read_as(spark, features, "feature_rows")), output)
+    return _write_sets(splits.stratified(read_features(spark, features)).rows, output)
 
 
 def grouped_split_job(spark: SparkSession, features: str, output: str) -> DataFrame:
     """Split the labelled samples about 80/20 so that no recording has frames on both sides."""
-    return _write_sets(splits.grouped(read_as(spark, features, "feature_rows")), output)
+    return _write_sets(splits.grouped(read_features(spark, features)), output)
 
 
 def split_and_scale_job(spark: SparkSession, features: str, output: str) -> DataFrame:
     """Split the usable samples by class, fit a scaler on the training side only, and scale both sides."""
-    rows, counts = split_usable(read_as(spark, features, "feature_rows"))
-    scaler = Scaler.fit(rows.where("split = 'train'"))
+    split = split_usable(read_features(spark, features))
+    scaler = Scaler.fit(split.side("train"))
     stored, _ = side_by_side(
-        spark, partial(_write_sets, scaler.transform(rows), output, **counts), partial(scaler.save, spark, output)
+        spark,
+        partial(_write_sets, scaler.transform(split.rows), output, **split.figures),
+        partial(scaler.save, spark, output),
     )
     return stored
 
 
 def fit_scaler_job(spark: SparkSession, features: str, output: str) -> DataFrame:
     """Fit and save a scaler on all usable samples. Without any there is nothing to save."""
-    usable = read_as(spark, features, "feature_rows").where(IS_USABLE)
+    usable = read_features(spark, features).where(IS_USABLE)
     statistics = measure(scaler_statistics(usable), usable_rows="max(n)")
     if statistics.figures["usable_rows"]:
         Scaler.from_table(statistics.table).save(spark, output)
@@ -69,7 +85,7 @@ def fit_scaler_job(spark: SparkSession, features: str, output: str) -> DataFrame
 
 def encode_labels_job(spark: SparkSession, features: str, output: str) -> DataFrame:
     """Save the vocabulary of labels, encode each sample's label as an integer and decode it again."""
-    rows = read_as(spark, features, "feature_rows").select("sample_id", "label")
+    rows = read_features(spark, features).select("sample_id", "label")
     vocabulary = write_table(classes.fit_vocabulary(rows), f"{output}/vocabulary")
     indexed = classes.encoded(rows, vocabulary).drop("label")
     return classes.decoded(indexed, vocabulary).select("sample_id", "label_index", "decoded_label")

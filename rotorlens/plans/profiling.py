@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rotorlens.functions.expressions import exprs, percent
 from rotorlens.operators import classes, correlation, outliers, profile
 from rotorlens.operators.joins import measure
-from rotorlens.sources.feature_csv import read_lines, records
+from rotorlens.sources.feature_csv import read_any_csv, read_features, read_records
 from rotorlens.sources.storage import report, write_table
-from rotorlens.sources.tables import read_as, read_table, small_table, spread, table_path
+from rotorlens.sources.tables import read_table, small_table, spread, table_path
 from rotorlens.vocabulary import FEATURES, LABEL_COLUMNS
 from rotorlens.workspace import checkpoint, run_folder, side_by_side
 
@@ -28,7 +28,7 @@ def _figures(table: DataFrame, section: str, item: str, **measures: str) -> Data
 
 def overview_job(spark: SparkSession, exports: str, output: str) -> DataFrame:
     """Take a first look at feature CSV exports: size, classes, leading statistics and missing values."""
-    loaded = measure(records(read_lines(spark, exports)))
+    loaded = measure(read_records(spark, exports))
     rows = loaded.table
     shape = small_table(spark, [(loaded.n_rows, len(_DATA_COLUMNS))], "n_rows bigint, n_columns int")
     counts = classes.class_counts(rows.where("label IS NOT NULL"))
@@ -105,7 +105,13 @@ def write_profile(rows: DataFrame, output: str, features: Sequence[str] = FEATUR
 
 def profile_job(spark: SparkSession, features: str, output: str) -> DataFrame:
     """Write the full exploratory profile of the feature table as report tables."""
-    return write_profile(read_as(spark, features, "feature_rows"), output)
+    return write_profile(read_features(spark, features), output)
+
+
+def profile_csv_job(spark: SparkSession, csv_file: str, output: str) -> DataFrame:
+    """Write the same profile for a CSV file of any layout, finding its label and numeric columns by itself."""
+    rows, features = read_any_csv(spark, csv_file)
+    return write_profile(rows, output, features)
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,10 @@ from rotorlens.models.training_set import IS_USABLE
 from rotorlens.operators.evaluation import four_class_matrix
 from rotorlens.operators.frames import with_features
 from rotorlens.operators.framing import complete_frames
+from rotorlens.sources.feature_csv import read_features
 from rotorlens.sources.requests import parse_requests
 from rotorlens.sources.storage import report, tallied, write_document, write_json, write_table
-from rotorlens.sources.tables import read_as, read_table, spread, table_path
+from rotorlens.sources.tables import read_as, read_table, small_table, spread, table_path
 from rotorlens.sources.uploads import VERDICT_COLUMNS, accepted_lines, parse_uploads
 from rotorlens.vocabulary import CLASSES, FEATURES
 from rotorlens.workspace import checkpoint, run_folder, side_by_side
@@ -58,6 +59,13 @@ def score_requests_job(spark: SparkSession, requests: str, model: str, output: s
     return scores
 
 
+def score_one_job(spark: SparkSession, body: str, model: str) -> DataFrame:
+    """Answer a single request, given as JSON such as {"features": [19 numbers]}."""
+    request = parse_requests(small_table(spark, [(body,)], "body string"))
+    scored = FaultModel.load(spark, model).score(request)
+    return scored.selectExpr("prediction", "confidence", probability_map(), "status")
+
+
 def upload_scores(parsed: DataFrame, model: FaultModel) -> DataFrame:
     """The scores of every line of the accepted uploads."""
     return model.score(accepted_lines(parsed)).select("upload_id", "row_index", *SCORE_COLUMNS)
@@ -101,7 +109,7 @@ def _scored_labelled(rows: DataFrame, model: FaultModel) -> DataFrame:
 
 def rescore_job(spark: SparkSession, features: str, model: str, output: str) -> DataFrame:
     """Rescore the whole labelled table with a saved model and write its four-class confusion matrix."""
-    rows = read_as(spark, features, "feature_rows")
+    rows = read_features(spark, features)
     fault_model, n_rows = side_by_side(spark, partial(FaultModel.load, spark, model), rows.count)
     matrix, tally = tallied(four_class_matrix(_scored_labelled(rows, fault_model)), usable_rows="sum(support)")
     stored = write_table(matrix, f"{output}/confusion_matrix")
@@ -114,7 +122,7 @@ def model_card_job(spark: SparkSession, features: str, model: str, output: str)
     fault_model = FaultModel.load(spark, model)
     n_trees = fault_model.classifier.n_trees if isinstance(fault_model.classifier, Forest) else "null"
     card = checkpoint(
-        _scored_labelled(read_as(spark, features, "feature_rows"), fault_model).selectExpr(
+        _scored_labelled(read_features(spark, features), fault_model).selectExpr(
             f"'{fault_model.kind}' AS model_type",
             f"int({n_trees}) AS n_trees",
             f"{len(fault_model.scaler.centers)} AS n_features",

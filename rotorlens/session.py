@@ -24,4 +24,15 @@ LARGE_STATE_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and checkpoint folder come from `spark-submit` or `settings`."""
-    return SparkSession.builder.appName("rotorlens").config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("rotorlens")
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, so that one reader's needs do not change the caller's queries."""
+    sibling = spark.newSession()
+    defaults = sibling.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling

@@ -1,17 +1,23 @@
-"""The feature table as CSV.
+"""The feature table as CSV, in two forms.
 
-An export has a header and unquoted lines of `sample_id`, the 19 features, `label` and
-`label_original`. Exports are read as text and split here, because Spark's CSV reader
+A folder holds exports: a header and unquoted lines of `sample_id`, the 19 features, `label`
+and `label_original`. Exports are read as text and split here, because Spark's CSV reader
 cannot tell a broken line, which is set aside, from a bad number, which becomes null.
+
+A path that ends in `.csv` is one ordinary CSV file. Its columns are found by their names
+in the header, and rows without a `sample_id` are numbered from 0.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
+from rotorlens.errors import UnusableDataError
 from rotorlens.functions.arrays import double_fields
-from rotorlens.functions.expressions import decimal_or_null, exprs, matches, text_literal
+from rotorlens.functions.expressions import decimal_or_null, exprs, matches, quoted, text_literal
 from rotorlens.operators.joins import lookup
+from rotorlens.sources.csv_files import LABEL_CANDIDATES, NEVER_FEATURES
 from rotorlens.sources.storage import require
-from rotorlens.sources.tables import spread
+from rotorlens.sources.tables import read_as, spread
 from rotorlens.vocabulary import FEATURES, LABEL_COLUMNS
 from rotorlens.workspace import checkpoint
 
@@ -26,38 +32,29 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(require(spark, folder, "the feature CSV exports"), lineSep="\n")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `line`s of all exports in a folder. Large files are split between tasks."""
-    return spread(_scan(spark, folder).selectExpr(_LINE))
+def _numbered_per_file(scan: DataFrame, columns: list[str], number: str) -> DataFrame:
+    """Select `columns` from a file scan and add each row's place in its file.
 
+    Rows are numbered within each split of a file and then shifted by the sizes of the earlier
+    splits, so they are not shuffled.
+    """
+    split = ["_file", "_split"]
+    origin = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _split")
+    rows = checkpoint(scan.selectExpr(*columns, *origin, "monotonically_increasing_id() AS _slot"))
+    shifts = (
+        rows.groupBy(split)
+        .agg(*exprs("count(*) AS size", "max(_slot) AS last_slot"))
+        .selectExpr(*split, "sum(size) OVER (PARTITION BY _file ORDER BY _split) - 1 - last_slot AS _shift")
+    )
+    return lookup(rows, shifts, split).selectExpr("*", f"_slot + _shift AS {number}").drop(*split, "_slot", "_shift")
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of exports in the shape of the `feature_lines` table.
 
-    The last number in a file's name is its `export_id`. Lines are numbered within each
-    split of a file and then shifted by the sizes of the earlier splits, so no text is shuffled.
-    """
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of exports in the shape of the `feature_lines` table. The last number in a file's name is its id."""
     number = "try_cast(regexp_extract(_metadata.file_name, '([0-9]+)[^0-9]*$') AS bigint)"
     unnumbered = "raise_error('The name of an export must hold its number: ' || _metadata.file_name)"
-    lines = checkpoint(
-        _scan(spark, folder).selectExpr(
-            f"coalesce({number}, {unnumbered}) AS export_id",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS slot",
-            _LINE,
-        )
-    )
-    shifts = (
-        lines.groupBy("export_id", "split_start")
-        .agg(*exprs("count(*) AS size", "max(slot) AS last_slot"))
-        .selectExpr(
-            "export_id",
-            "split_start",
-            "sum(size) OVER (PARTITION BY export_id ORDER BY split_start) - 1 - last_slot AS shift",
-        )
-    )
-    shifted = lookup(lines, shifts, ["export_id", "split_start"])
-    return shifted.selectExpr("export_id", "slot + shift AS line_no", "line")
+    columns = [f"coalesce({number}, {unnumbered}) AS export_id", _LINE]
+    return _numbered_per_file(_scan(spark, folder), columns, "line_no").select("export_id", "line_no", "line")
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -82,3 +79,44 @@ def broken_lines(lines: DataFrame) -> DataFrame:
                  WHEN size(split(line, ',')) != {len(RECORD_COLUMNS)} THEN 'wrong_field_count'
                  ELSE 'bad_sample_id' END AS reason""",
     )
+
+
+def _read_by_header(spark: SparkSession, path: str, infer_types: bool) -> DataFrame:
+    """One CSV file with a `sample_id` and a `label`, which is null if no column has a label's name."""
+    scan = spark.read.csv(require(spark, path, "the CSV file"), header=True, escape='"', inferSchema=infer_types)
+    label = next((name for name in LABEL_CANDIDATES if name in scan.columns), None)
+    columns = [quoted(name) for name in scan.columns if name not in (label, "sample_id")]
+    columns.append(f"string({quoted(label) if label else 'null'}) AS label")
+    if "sample_id" in scan.columns:
+        return scan.selectExpr(*columns, "bigint(sample_id) AS sample_id")
+    return _numbered_per_file(scan, columns, "sample_id")
+
+
+def read_any_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """A CSV file of unknown layout with inferred types, and the names of its numeric feature columns."""
+    rows = _read_by_header(spark, path, infer_types=True)
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    if not (features := [name for name in numeric if name not in ("sample_id", *NEVER_FEATURES)]):
+        raise UnusableDataError(f"{path} has no numeric columns.")
+    return rows, features
+
+
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """The feature table, from Parquet or from one `.csv` file."""
+    if not path.endswith(".csv"):
+        return read_as(spark, path, "feature_rows")
+    rows = _read_by_header(spark, path, infer_types=False)
+    if lacking := [feature for feature in FEATURES if feature not in rows.columns]:
+        raise UnusableDataError(f"{path} lacks the columns: {', '.join(lacking)}.")
+    return rows.selectExpr(
+        "sample_id",
+        *(f"{decimal_or_null(feature)} AS {feature}" for feature in FEATURES),
+        *(name if name in rows.columns else f"string(null) AS {name}" for name in (*LABEL_COLUMNS, "source_file")),
+    )
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The typed records of a folder of exports or of one `.csv` file. Large files are split between tasks."""
+    if path.endswith(".csv"):
+        return read_features(spark, path).select(*RECORD_COLUMNS)
+    return records(spread(_scan(spark, path).selectExpr(_LINE)))

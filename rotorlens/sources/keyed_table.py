@@ -17,7 +17,7 @@ class KeyedTable:
     A batch writes only the rows that it changes, so its cost does not grow with the
     table. Readers skip any folder that Spark has not marked as complete, so a stop
     at any moment leaves the last committed state readable. A key may have several rows,
-    which are replaced together; keys must not be null.
+    which are replaced together; keys must not be null. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -59,13 +59,9 @@ class KeyedTable:
             changes = changes.join(latest, [*keys, "layer"], "left_semi")
         return base.join(latest, keys, "left_anti").unionByName(changes.drop("layer")).select(base.columns)
 
-    def put(self, rows: DataFrame, version: int | None = None) -> None:
-        """Commit `rows` in place of those with the same keys. Replaying a committed `version` does nothing."""
-        committed = self.version()
-        version = committed + 1 if version is None else version
-        if version <= committed:
-            return
-        write_table(rows, f"{self.path}/{version:012d}-changes")
+    def put(self, rows: DataFrame) -> None:
+        """Commit `rows` in place of those with the same keys. Committing the same rows again changes nothing."""
+        write_table(rows, f"{self.path}/{self.version() + 1:012d}-changes")
         if len(self._live_folders()) > self.max_changes:
             self.compact()
 

@@ -8,8 +8,8 @@ name percent-encoded; a name too long for the file system continues after `/~`.
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.functions.clock import utc_zoneless
-from rotorlens.sources.storage import estimated_bytes, listed_files, require
-from rotorlens.sources.tables import FULL_TASK_BYTES
+from rotorlens.session import sibling_session
+from rotorlens.sources.storage import listed_files, require
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NUMBERED_NAME = "^(-?[0-9]+)~(.*)$"
@@ -49,27 +49,33 @@ def _deliveries(scan: DataFrame) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=pattern)
-    return reader.load(require(spark, folder, "the landing folder"))
+def _for_small_files(spark: SparkSession) -> SparkSession:
+    """By default Spark starts a task to read every 32 files, however small, and a task to list each one."""
+    return sibling_session(
+        spark,
+        {
+            "spark.sql.files.openCostInBytes": "64k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        },
+    )
 
 
-def _task_count(scan: DataFrame) -> int:
-    """Spark would start a task for every 32 files, however small they are."""
-    return max(scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan) // (FULL_TASK_BYTES // 4))
+def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    reader = _for_small_files(spark).read.format("binaryFile")
+    return reader.load(require(spark, folder, "the landing folder"), recursiveFileLookup=True, pathGlobFilter=pattern)
 
 
 def _empty_deliveries(scan: DataFrame) -> DataFrame:
-    with_bytes = scan.selectExpr(f"{_canonical('_metadata.file_path')} AS uri").coalesce(_task_count(scan))
+    with_bytes = scan.selectExpr(f"{_canonical('_metadata.file_path')} AS uri")
     listed = listed_files(scan).selectExpr(f"{_canonical('uri')} AS uri")
-    empty = listed.join(with_bytes.hint("merge"), "uri", "left_anti")
+    empty = listed.join(with_bytes, "uri", "left_anti").coalesce(1)
     return _identified(empty.selectExpr("uri", "CAST(null AS timestamp_ntz) AS delivered_at", "X'' AS content"))
 
 
 def read_deliveries(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Every file of the folder whose name matches the glob `pattern`, those of zero bytes included."""
     scan = _scan(spark, folder, pattern)
-    return _deliveries(scan).coalesce(_task_count(scan)).unionByName(_empty_deliveries(scan))
+    return _deliveries(scan).unionByName(_empty_deliveries(scan))
 
 
 def read_empty_deliveries(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -79,7 +85,7 @@ def read_empty_deliveries(spark: SparkSession, folder: str, pattern: str = "*")
 
 def stream_deliveries(spark: SparkSession, folder: str, pattern: str = "*", **options: str) -> DataFrame:
     """The files of the folder as they arrive, except those of zero bytes."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    reader = _for_small_files(spark).readStream.format("binaryFile").schema(_FILE_SCHEMA)
     reader = reader.options(recursiveFileLookup="true", pathGlobFilter=pattern, **options)
     return _deliveries(reader.load(require(spark, folder, "the landing folder")))
 

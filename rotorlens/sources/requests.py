@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorlens.functions.expressions import matches
+from rotorlens.functions.expressions import matches, once
 from rotorlens.vocabulary import FEATURES
 
 # The body that nearly every client sends: one member, an array of JSON numbers.
@@ -45,13 +45,10 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     plain_values = "CAST(split(substring_index(substring_index(body, '[', -1), ']', 1), ',') AS array<double>)"
     overflows = "greatest(array_max(numbers), -array_min(numbers)) = double('inf')"
     strict_parser = F.arrow_udf(_parse_unusual_bodies, "array<double>")
-    numbers = F.when(F.col("is_plain"), F.expr(plain_values)).otherwise(
-        strict_parser(F.expr("if(is_plain, null, body)"))
-    )
     return (
-        # Generated columns are computed once; plain ones would be copied into every later filter on the status.
-        requests.selectExpr("*", f"explode(array({matches('body', _PLAIN_BODY)})) AS is_plain")
-        .withColumn("numbers", F.explode(F.array(numbers)))
+        requests.selectExpr("*", f"{once(matches('body', _PLAIN_BODY))} AS is_plain")
+        .withColumn("unusual", strict_parser(F.expr("if(is_plain, null, body)")))
+        .selectExpr("*", f"{once(f'if(is_plain, {plain_values}, unusual)')} AS numbers")
         .selectExpr("*", f"if({overflows}, null, array_size(numbers)) AS n_features")
         .selectExpr(
             *requests.columns,

@@ -9,7 +9,7 @@ from rotorlens.functions.expressions import exprs
 from rotorlens.sources import archives
 from rotorlens.sources.decoding import refusals
 from rotorlens.sources.keyed_table import KeyedTable
-from rotorlens.sources.landing import stream_deliveries
+from rotorlens.sources.landing import read_empty_deliveries, stream_deliveries
 from rotorlens.streaming.running import attend, batch_limit, launch
 from rotorlens.vocabulary import FEATURES, LABEL_COLUMNS
 from rotorlens.workspace import checkpoint, side_by_side
@@ -18,7 +18,7 @@ _STORED_SCHEMA = (
     "file_name string, frame_index int, file_id bigint, delivered_at timestamp_ntz, "
     f"{double_fields(FEATURES)}, label string, label_original string"
 )
-_QUARANTINE_SCHEMA = "file_id bigint, file_name string, reason string"
+_PATTERN = f"*{archives.ENDING}"
 _RECENCY = "struct(delivered_at, file_id)"
 
 
@@ -38,18 +38,29 @@ def _winning_rows(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     return decoded.join(winners, "file_id", "left_semi").drop("reason").dropDuplicates(["file_id", "frame_index"])
 
 
-def refresh_features(deliveries: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Decode each new delivery of a stream and let it replace the earlier frames of its name."""
+def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The refused deliveries, each once however often it is replayed."""
+    return KeyedTable(spark, f"{output}/quarantine", "file_id bigint, file_name string, reason string", ["file_id"])
+
+
+def refresh_features(
+    deliveries: DataFrame, output: str, every: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Decode each new delivery of a stream and let it replace the earlier frames of its name.
+
+    If the stream comes from a `landing` folder, files of zero bytes, which it omits, are looked up there.
+    """
     spark = deliveries.sparkSession
     table = KeyedTable(spark, f"{output}/features", _STORED_SCHEMA, ["file_name"])
-    quarantine = KeyedTable(spark, f"{output}/quarantine", _QUARANTINE_SCHEMA, ["file_id"])
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
+        if landing:
+            batch = batch.unionByName(read_empty_deliveries(spark, landing, _PATTERN))
         decoded = checkpoint(archives.archive_features(batch))
         side_by_side(
             batch.sparkSession,
-            partial(table.put, _winning_rows(decoded, table.read()), batch_id),
-            partial(quarantine.put, refusals(decoded).distinct(), batch_id),
+            partial(table.put, _winning_rows(decoded, table.read())),
+            partial(quarantine_table(spark, output).put, refusals(decoded).distinct()),
         )
 
     attend(launch(deliveries.writeStream.foreachBatch(refresh), output, "archives", every))
@@ -61,5 +72,5 @@ def refresh_features_job(
     spark: SparkSession, landing: str, output: str, every: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Watch a landing folder and keep the feature table current; a redelivered archive replaces its frames."""
-    deliveries = stream_deliveries(spark, landing, f"*{archives.ENDING}", **batch_limit(max_files))
-    return refresh_features(deliveries, output, every)
+    deliveries = stream_deliveries(spark, landing, _PATTERN, **batch_limit(max_files))
+    return refresh_features(deliveries, output, every, landing)

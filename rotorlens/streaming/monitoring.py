@@ -16,10 +16,10 @@ from rotorlens.functions.clock import utc_instant, utc_zoneless
 from rotorlens.functions.expressions import double_array, exprs, percent
 from rotorlens.models.fault_model import FaultModel
 from rotorlens.operators.baseline import class_means, healthy_means
-from rotorlens.operators.profile import per_feature
+from rotorlens.operators.profile import MOMENTS_AND_RANGE, per_feature
+from rotorlens.sources.feature_csv import read_features
 from rotorlens.sources.keyed_table import KeyedTable
 from rotorlens.sources.requests import parse_requests
-from rotorlens.sources.tables import read_as
 from rotorlens.streaming.running import attend, launch, stream_table
 from rotorlens.vocabulary import CLASSES, FEATURES
 
@@ -55,7 +55,8 @@ def _monitor(
     filed = spark.readStream.schema(judged.schema).parquet(f"{output}/requests")
     windows = aggregate(filed.where("outcome = 'counted'"))
     table = KeyedTable(spark, f"{output}/windows", windows.schema.toNullable().toDDL(), keys)
-    attend(intake, launch(windows.writeStream.outputMode("update").foreachBatch(table.put), output, "windows", every))
+    updates = windows.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.put(changed))
+    attend(intake, launch(updates, output, "windows", every))
     return table.read()
 
 
@@ -91,9 +92,7 @@ def daily_sensor_statistics(requests: DataFrame, output: str, every: str | None
     def aggregate(counted: DataFrame) -> DataFrame:
         known = counted.where("sensor_id IS NOT NULL")
         days = known.selectExpr("*", "window(measured_at, '1 day').start AS window_start")
-        return per_feature(
-            days, FEATURES, keys, n="count(*)", mean="avg({})", std="stddev_samp({})", min="min({})", max="max({})"
-        ).drop("feature_index")
+        return per_feature(days, FEATURES, keys, *MOMENTS_AND_RANGE).drop("feature_index")
 
     return _monitor(requests, aggregate, keys, output, every)
 
@@ -109,7 +108,7 @@ def baseline_drift(
 
     def aggregate(counted: DataFrame) -> DataFrame:
         windows = model.score(counted).selectExpr("*", "window(measured_at, '6 hours', '1 hour').start AS window_start")
-        return per_feature(windows, FEATURES, keys, n="count(*)", window_mean="avg({})").selectExpr(
+        return per_feature(windows, FEATURES, keys, "count(*) AS n", "avg(value) AS window_mean").selectExpr(
             "* EXCEPT (feature_index)", f"window_mean - {double_array(baseline)}[feature_index] AS deviation"
         )
 
@@ -163,7 +162,7 @@ def baseline_drift_job(
 ) -> DataFrame:
     """Track how the features of each predicted class drift from the healthy baseline as requests arrive."""
     requests = stream_table(spark, inbox, "score_requests", max_files)
-    labelled = read_as(spark, features, "feature_rows")
+    labelled = read_features(spark, features)
     return baseline_drift(requests, labelled, FaultModel.load(spark, model), output, every)
 
 

@@ -1,6 +1,7 @@
 """Comparing results and building small inputs."""
 
 import io
+import json
 import math
 import struct
 import zlib
@@ -152,3 +153,19 @@ def textbook_features(frame):
         *(p25, p75, p75 - p25, np.sum(frame**2), power),
         *(summary(frame.mean(axis=axis)) for axis in (1, 0) for summary in (np.mean, np.std, np.max)),
     )
+
+
+def write_stump(folder):
+    """Save a forest of one split: Normal up to a `mean` of 3, and above it a tie of the two race faults."""
+    write_rows(folder, "scaler_params", [(name, place, 1.0, 4.0) for place, name in enumerate(FEATURES)])
+    leaves = [(-1, 0.0, -1, -1, shares) for shares in ([0.0, 0.5, 0.0, 0.5], [0.0, 0.0, 1.0, 0.0])]
+    return write_rows(folder, "forest_trees", [(0, [(0, 0.5, 2, 1, [0.25] * 4), *leaves])])
+
+
+def request_body(value):
+    return json.dumps({"features": [value] * len(FEATURES)})
+
+
+def upload_body(*values):
+    """An upload with the expected header and, for each value, a line that repeats it."""
+    return "\n".join([",".join(FEATURES), *(",".join([str(value)] * len(FEATURES)) for value in values)])
