@@ -83,7 +83,8 @@ def feature_kernel(frames: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(cells).all(axis=1, keepdims=True), np.column_stack(columns), np.nan)
 
 
-def _shape_kernel(frames: np.ndarray) -> np.ndarray:
+def shape_kernel(frames: np.ndarray) -> np.ndarray:
+    """The `SHAPE_FACTORS` of each frame."""
     cells = frames.reshape(len(frames), -1)
     with np.errstate(all="ignore"):
         relative = np.abs(cells)
@@ -151,7 +152,7 @@ def features_of(spec: Column | str) -> Column:
 
 def shape_factors_of(spec: Column | str) -> Column:
     """A struct of the `SHAPE_FACTORS` of a matrix; all null unless it is a non-empty rectangle of finite cells."""
-    return _spec_struct(_shape_kernel, spec, SHAPE_FACTORS)
+    return _spec_struct(shape_kernel, spec, SHAPE_FACTORS)
 
 
 def axis_profiles_of(spec: Column | str, side: int) -> Column:

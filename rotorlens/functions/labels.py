@@ -48,4 +48,4 @@ def file_class(column: str = "source_file") -> Column:
 
 def signal_label(column: str = "source_file") -> Column:
     """The class that a recording's name hints at, in the lower case of the raw-signal tables."""
-    return F.lower(file_class(column))
+    return _first_hit(quoted(column), {name.lower(): marks for name, marks in FILE_NAME_MARKS.items()}, HEALTHY.lower())

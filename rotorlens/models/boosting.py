@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.models.training_set import TrainingSet
-from rotorlens.sources.storage import child_names, replacing, require
+from rotorlens.sources.storage import exists, replacing, require
 from rotorlens.vocabulary import CLASSES
 from rotorlens.workspace import side_by_side
 
@@ -39,8 +39,9 @@ class BoostedTrees:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BoostedTrees":
-        names = child_names(spark, require(spark, f"{folder}/{_FOLDER}", "the boosted trees"))
-        loads = (partial(GBTClassificationModel.load, f"{folder}/{_FOLDER}/{name}") for name in names)
+        path = require(spark, f"{folder}/{_FOLDER}", "the boosted trees")
+        names = [name for name in CLASSES if exists(spark, f"{path}/{name}")]
+        loads = (partial(GBTClassificationModel.load, f"{path}/{name}") for name in names)
         return cls(dict(zip(names, side_by_side(spark, *loads), strict=True)))
 
     def save(self, spark: SparkSession, folder: str) -> None:

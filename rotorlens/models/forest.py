@@ -6,6 +6,7 @@ holds the class `shares` of its training rows.
 """
 
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from rotorlens.models.training_set import TrainingSet
 from rotorlens.sources.storage import write_table
 from rotorlens.sources.tables import read_table, table_path
 from rotorlens.vocabulary import CLASSES
-from rotorlens.workspace import run_folder
+from rotorlens.workspace import run_folder, side_by_side
 
 TABLE = "forest_trees"
 
@@ -34,6 +35,10 @@ MIN_ROWS_PER_LEAF = 2
 NODES_PER_BROADCAST = 2_000_000
 
 _LEVELS_BETWEEN_SWEEPS = 3
+_TREES_PER_GROVE = 25
+
+# MLlib adds the partition's number to the seed, so the seeds of groves must lie far apart.
+_SEED_STRIDE = 1 << 20
 
 
 def _node_arrays(trees: pa.ListArray) -> dict[str, np.ndarray]:
@@ -81,7 +86,7 @@ def _votes(group: Broadcast, max_depth: int | None) -> Column:
     return map_to_array(forest_votes, "x")
 
 
-def _tree_table(spark: SparkSession, mllib_folder: str) -> DataFrame:
+def _tree_table(spark: SparkSession, mllib_folder: str, first_id: int) -> DataFrame:
     """Reshape the node table of a saved MLlib forest, whose node ids are already places in a list."""
     node = """struct(
         if(leftChild < 0, -1, split.featureIndex) AS feature_index,
@@ -91,7 +96,7 @@ def _tree_table(spark: SparkSession, mllib_folder: str) -> DataFrame:
         transform(impurityStats, count -> count / total) AS shares)"""
     return (
         spark.read.parquet(f"{mllib_folder}/data")
-        .selectExpr("bigint(treeID) AS tree_id", "nodeData.*")
+        .selectExpr(f"{first_id}L + treeID AS tree_id", "nodeData.*")
         .selectExpr("*", "aggregate(impurityStats, 0D, (total, count) -> total + count) AS total")
         # The bootstrap of a handful of rows can be empty, and such a tree has no opinion.
         .where("total > 0")
@@ -100,6 +105,20 @@ def _tree_table(spark: SparkSession, mllib_folder: str) -> DataFrame:
     )
 
 
+def _grow(training: TrainingSet, tree_ids: range, max_depth: int, folder: str) -> DataFrame:
+    learner = RandomForestClassifier(
+        numTrees=len(tree_ids),
+        maxDepth=max_depth,
+        minInstancesPerNode=MIN_ROWS_PER_LEAF,
+        featureSubsetStrategy="sqrt",
+        seed=training.seed + tree_ids.start * _SEED_STRIDE,
+        # Otherwise every task receives all trees grown so far at every level.
+        cacheNodeIds=True,
+    )
+    learner.fit(training.for_mllib("target", len(CLASSES))).save(folder)
+    return _tree_table(training.table.sparkSession, folder, tree_ids.start)
+
+
 @dataclass(frozen=True)
 class Forest:
     """A table of trees. With `max_depth`, walks stop there, as if the trees had been grown no deeper."""
@@ -125,19 +144,13 @@ class Forest:
 
     @classmethod
     def fit(cls, training: TrainingSet, n_trees: int = N_TREES, max_depth: int = MAX_DEPTH) -> "Forest":
+        """Grow the trees in a few groves at once, since MLlib leaves the executors idle between levels."""
         spark = training.table.sparkSession
-        learner = RandomForestClassifier(
-            numTrees=n_trees,
-            maxDepth=max_depth,
-            minInstancesPerNode=MIN_ROWS_PER_LEAF,
-            featureSubsetStrategy="sqrt",
-            seed=training.seed,
-            # Otherwise every task receives all trees grown so far at every level.
-            cacheNodeIds=True,
-        )
         folder = run_folder(spark, "forest")
-        learner.fit(training.for_mllib("target", len(CLASSES))).save(f"{folder}/mllib")
-        return cls.from_table(write_table(_tree_table(spark, f"{folder}/mllib"), table_path(folder, TABLE)))
+        groves = [range(n_trees)[start : start + _TREES_PER_GROVE] for start in range(0, n_trees, _TREES_PER_GROVE)]
+        growing = (partial(_grow, training, ids, max_depth, f"{folder}/grove-{ids.start}") for ids in groves)
+        trees = reduce(DataFrame.unionByName, side_by_side(spark, *growing))
+        return cls.from_table(write_table(trees, table_path(folder, TABLE)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forest":

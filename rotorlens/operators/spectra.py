@@ -5,6 +5,7 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import DataFrame
 
+from rotorlens.functions.amplitude import SHAPE_FACTORS, amplitude_kernel, shape_kernel
 from rotorlens.functions.arrays import map_to_array, map_to_struct
 from rotorlens.functions.expressions import exprs
 from rotorlens.functions.fourier import (
@@ -15,12 +16,12 @@ from rotorlens.functions.fourier import (
     spectrum_shape_kernel,
     strongest_peaks,
 )
-from rotorlens.functions.labels import signal_label
+from rotorlens.functions.labels import file_class, signal_label
 from rotorlens.operators.coverage import known_rates
 from rotorlens.operators.frames import array_mean
 from rotorlens.operators.framing import FRAME_LENGTH, complete_frames
 from rotorlens.operators.joins import lookup
-from rotorlens.vocabulary import HEALTHY
+from rotorlens.vocabulary import AMPLITUDE_FEATURES, HEALTHY
 
 _BINS = FRAME_LENGTH // 2
 
@@ -29,6 +30,11 @@ def _hertz(bins: str) -> str:
     return f"double({bins}) * sample_rate_hz / {FRAME_LENGTH}"
 
 
+def _shape_in_hertz() -> list[str]:
+    *frequencies, kurtosis = SPECTRUM_SHAPE
+    return [*(f"{_hertz(name)} AS {name}" for name in frequencies), kurtosis]
+
+
 def _with_rate(per_frame: DataFrame, recordings: DataFrame) -> DataFrame:
     return lookup(per_frame, known_rates(recordings), ["source_file"], "left")
 
@@ -53,9 +59,25 @@ def frame_spectra(signals: DataFrame, recordings: DataFrame) -> DataFrame:
 def frequency_features(signals: DataFrame, recordings: DataFrame) -> DataFrame:
     """Per frame: where its spectrum's weight lies, in hertz, and how peaked the spectrum is."""
     shape = map_to_struct(spectrum_shape_kernel, "spec", SPECTRUM_SHAPE)
-    shapes = complete_frames(signals).select("source_file", "frame_id", shape.alias("shape"))
-    frequencies = (f"{_hertz(f'shape.{name}')} AS {name}" for name in SPECTRUM_SHAPE[:-1])
-    return _with_rate(shapes, recordings).selectExpr("source_file", "frame_id", *frequencies, "shape.spectral_kurtosis")
+    shapes = complete_frames(signals).withColumn("shape", shape).select("source_file", "frame_id", "shape.*")
+    return _with_rate(shapes, recordings).selectExpr("source_file", "frame_id", *_shape_in_hertz())
+
+
+def _indicator_kernel(frames: np.ndarray) -> np.ndarray:
+    return np.hstack([amplitude_kernel(frames), shape_kernel(frames), spectrum_shape_kernel(frames)])
+
+
+def condition_indicators(signals: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Per frame: the seven time-domain, five frequency-domain and three statistical indicators, and its class."""
+    measures = map_to_struct(_indicator_kernel, "spec", (*AMPLITUDE_FEATURES, *SHAPE_FACTORS, *SPECTRUM_SHAPE))
+    frames = complete_frames(signals).withColumn("measures", measures).select("source_file", "frame_id", "measures.*")
+    indicators = _with_rate(frames, recordings).selectExpr(
+        *("source_file", "frame_id"),
+        *("rms", "peak_to_peak", "kurtosis", "skewness", "crest_factor", "shape_factor", "impulse_factor"),
+        *_shape_in_hertz(),
+        *("mean", "std", "variance"),
+    )
+    return indicators.withColumn("label", file_class())
 
 
 def mean_spectrum_by_label(signals: DataFrame, recordings: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """The evaluation of past predictions in DuckDB's SQL."""
 
-_CLASSES = """
-WITH pairs AS (
+_LOGGED_PAIRS = """
     SELECT run_id, model, label, prediction FROM (SELECT DISTINCT * FROM past_predictions)
-    JOIN feature_rows USING (sample_id) WHERE prediction IS NOT NULL AND label IS NOT NULL
-), names AS (
+    JOIN feature_rows USING (sample_id) WHERE prediction IS NOT NULL AND label IS NOT NULL"""
+
+_PER_CLASS = """
+names AS (
     SELECT *, (row_number() OVER (PARTITION BY run_id, model ORDER BY name) - 1)::INTEGER AS place
     FROM (SELECT run_id, model, label AS name FROM pairs UNION SELECT run_id, model, prediction FROM pairs)
 ), classes AS (
@@ -14,12 +15,18 @@ WITH pairs AS (
         coalesce(correct / nullif(support, 0), 0) AS r, coalesce(2 * p * r / nullif(p + r, 0), 0) AS f
     FROM names JOIN pairs USING (run_id, model) GROUP BY run_id, model, name)"""
 
+_CLASSES = f"WITH pairs AS ({_LOGGED_PAIRS}), {_PER_CLASS}"
+
 EVALUATION_METRICS = f"""{_CLASSES}
 SELECT run_id, model, sum(support)::BIGINT AS n, sum(correct) / sum(support) AS accuracy,
     weighted_avg(p, support) AS precision, weighted_avg(r, support) AS recall, weighted_avg(f, support) AS f1
 FROM classes GROUP BY run_id, model"""
 
-CLASS_REPORT = f"""{_CLASSES}
+
+def class_report_of(pairs: str) -> str:
+    """The class report of a relation with `run_id`, `model`, `label` and `prediction`."""
+    return f"""
+WITH pairs AS MATERIALIZED ({pairs}), {_PER_CLASS}
 SELECT run_id, model, false AS is_average, name AS label, p AS precision, r AS recall, f AS f1, support FROM classes
 UNION ALL
 SELECT run_id, model, true, 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT
@@ -29,6 +36,9 @@ SELECT run_id, model, true, 'weighted avg', weighted_avg(p, support), weighted_a
     weighted_avg(f, support), sum(support)::BIGINT
 FROM classes GROUP BY run_id, model"""
 
+
+CLASS_REPORT = class_report_of(_LOGGED_PAIRS)
+
 CONFUSION_MATRIX = f"""{_CLASSES}
 SELECT * EXCLUDE (n), coalesce(n, 0) AS n FROM (
     SELECT run_id, model, a.name AS label, b.name AS prediction, a.place AS label_index, b.place AS prediction_index

@@ -9,7 +9,7 @@ from rotorlens.functions.labels import file_class
 from rotorlens.models.fault_model import SCORE_COLUMNS, FaultModel, probability_map
 from rotorlens.models.forest import Forest
 from rotorlens.models.training_set import IS_USABLE
-from rotorlens.operators.evaluation import four_class_matrix
+from rotorlens.operators.evaluation import four_class_matrix, outcome_counts, report_by_class
 from rotorlens.operators.frames import with_features
 from rotorlens.operators.framing import complete_frames
 from rotorlens.sources.feature_csv import read_features
@@ -192,6 +192,14 @@ def rescore_labelled_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return rescore_job(spark, table_path(data_dir, "feature_rows"), data_dir, run_folder(spark, "rescore_labelled_set"))
 
 
+def saved_model_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved forest's precision, recall and F1 per class over the labelled table, to see which faults it misses."""
+    model = FaultModel.load(spark, data_dir)
+    scored = _scored_labelled(read_table(spark, data_dir, "feature_rows"), model)
+    counts = outcome_counts(scored.selectExpr("*", f"'{model.kind}' AS model"), ["model"])
+    return report_by_class(checkpoint(counts), ["model"])
+
+
 def saved_model_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that describes the saved forest and its measured accuracy."""
     return model_card_job(spark, table_path(data_dir, "feature_rows"), data_dir, run_folder(spark, "saved_model_card"))

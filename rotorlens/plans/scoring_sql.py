@@ -1,5 +1,6 @@
 """Validation and scoring in DuckDB's SQL, where a recursive query walks the saved trees."""
 
+from rotorlens.plans.evaluation_sql import class_report_of
 from rotorlens.plans.shared_sql import CLASS_LIST, FEATURE_COLUMNS, USABLE_ROWS, decimal, each, lines_of, scored
 from rotorlens.plans.signals_sql import SIGNAL_FEATURE_TABLE
 
@@ -54,6 +55,10 @@ SELECT label, count(*) FILTER (prediction = 'Ball') AS pred_ball,
     count(*) FILTER (prediction = 'Outer_Race') AS pred_outer_race, count(prediction) AS support
 FROM (SELECT unnest({CLASS_LIST}) AS label) LEFT JOIN ({_SCORED_USABLE_ROWS}) USING (label) GROUP BY label"""
 
+SAVED_MODEL_CLASS_REPORT = f"""
+SELECT * EXCLUDE (run_id)
+FROM ({class_report_of(f"SELECT 0 AS run_id, 'random_forest' AS model, * FROM ({_SCORED_USABLE_ROWS})")})"""
+
 MODEL_CARD = f"""
 SELECT 'random_forest' AS model_type, (SELECT count(*)::INTEGER FROM forest_trees) AS n_trees,
     (SELECT count(*)::INTEGER FROM scaler_params) AS n_features,

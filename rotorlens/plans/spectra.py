@@ -21,6 +21,11 @@ def signal_frequency_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spectra.frequency_features(*_signals_and_catalogue(spark, data_dir))
 
 
+def signal_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen classic condition indicators of every frame, in time and frequency, as one labelled table."""
+    return spectra.condition_indicators(*_signals_and_catalogue(spark, data_dir))
+
+
 def class_mean_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequencies at which each fault type rises above healthy machines sampled at the same rate."""
     return spectra.mean_spectrum_by_label(*_signals_and_catalogue(spark, data_dir))

@@ -1,6 +1,7 @@
 """The frame spectra in DuckDB's SQL, from the definition of the Fourier transform as a plain sum."""
 
 from rotorlens.plans.shared_sql import FILE_CLASS, FRAME_CELLS, RATES
+from rotorlens.plans.signals_sql import SIGNAL_WINDOW_FEATURES
 
 _SPECTRA = f"""
     WITH waves AS MATERIALIZED (
@@ -26,6 +27,12 @@ SELECT source_file, frame_id,
 FROM (SELECT *, magnitude - avg(magnitude) OVER (PARTITION BY source_file, frame_id) AS d FROM ({_SPECTRA}))
 GROUP BY ALL"""
 
+CONDITION_INDICATORS = f"""
+SELECT spectral.source_file, frame_id, rms, peak_to_peak, kurtosis, skewness, crest_factor, shape_factor,
+    impulse_factor, spectral.* EXCLUDE (source_file, frame_id), mean, std, variance, label
+FROM (SELECT *, {FILE_CLASS} AS label FROM ({SIGNAL_WINDOW_FEATURES})) temporal
+JOIN ({FREQUENCY_FEATURES}) spectral ON spectral.source_file = temporal.source_file AND window_id = 2 * frame_id"""
+
 CLASS_MEAN_SPECTRUM = f"""
 WITH means AS (
     SELECT lower({FILE_CLASS}) AS label, sample_rate_hz, bin, frequency_hz, count(*) AS n_frames,

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorlens.sources.storage import child_names, is_complete, write_table
+from rotorlens.sources.storage import is_complete, names_descending, write_table
 from rotorlens.sources.tables import small_table
 
 
@@ -29,8 +29,8 @@ class KeyedTable:
     def _live_folders(self) -> list[str]:
         """The latest complete snapshot and the complete changes after it, oldest first."""
         live = []
-        for name in reversed(child_names(self.spark, self.path)):
-            if name[0].isdigit() and is_complete(self.spark, f"{self.path}/{name}"):
+        for name in names_descending(self.spark, f"{self.path}/[0-9]*"):
+            if is_complete(self.spark, f"{self.path}/{name}"):
                 live.insert(0, name)
                 if name.endswith("snapshot"):
                     break

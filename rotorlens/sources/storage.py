@@ -60,12 +60,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a small folder, sorted; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of what matches a glob pattern, the greatest first, fetched only as far as they are consumed."""
+    file_system, location = _locate(spark, pattern)
+    return (status.getPath().getName() for status in reversed(file_system.globStatus(location) or []))
 
 
 def estimated_bytes(table: DataFrame) -> int:

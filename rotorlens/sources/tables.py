@@ -33,7 +33,7 @@ SCHEMAS = {
     ),
 }
 
-FULL_TASK_BYTES = 128 << 20
+_SMALL_BYTES_PER_CORE = 16 << 20
 _WORTHWHILE_TASK_BYTES = 128 << 10
 
 
@@ -50,15 +50,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), name)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
     """Deal a small input over the cores ahead of costly per-row work; a large one is left as it is.
 
     Parquet splits only between row groups, so a few of them would keep a few cores busy.
+    Unless its size is given, `rows` should be close to a scan, for which Spark knows it.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(scan)
-    tasks = min(cores, size // _WORTHWHILE_TASK_BYTES)
-    return scan.repartition(tasks) if tasks > 1 and size < cores * FULL_TASK_BYTES else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_bytes = estimated_bytes(rows) if n_bytes is None else n_bytes
+    tasks = min(cores, n_bytes // _WORTHWHILE_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and n_bytes < cores * _SMALL_BYTES_PER_CORE else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

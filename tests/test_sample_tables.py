@@ -47,6 +47,7 @@ STATED_IN_SQL = {
     signals.signal_window_features: signals_sql.SIGNAL_WINDOW_FEATURES,
     spectra.signal_frame_spectra: spectra_sql.FRAME_SPECTRA,
     spectra.signal_frequency_features: spectra_sql.FREQUENCY_FEATURES,
+    spectra.signal_indicator_table: spectra_sql.CONDITION_INDICATORS,
     spectra.class_mean_spectrum: spectra_sql.CLASS_MEAN_SPECTRUM,
     spectra.dominant_frequencies: spectra_sql.DOMINANT_FREQUENCIES,
     spectra.signal_to_noise: spectra_sql.SIGNAL_TO_NOISE,
@@ -81,6 +82,7 @@ STATED_IN_SQL = {
     scoring.score_request_log: scoring_sql.REQUEST_SCORES,
     scoring.score_uploaded_files: scoring_sql.UPLOAD_SCORES,
     scoring.rescore_labelled_set: scoring_sql.RESCORED_CONFUSION_MATRIX,
+    scoring.saved_model_class_report: scoring_sql.SAVED_MODEL_CLASS_REPORT,
     scoring.saved_model_card: scoring_sql.MODEL_CARD,
     scoring.diagnose_recordings: scoring_sql.RECORDING_DIAGNOSES,
 }
