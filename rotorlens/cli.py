@@ -86,9 +86,10 @@ def _queries(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-QUERIES = _queries(
-    ingest, frames, signals, spectra, exports, profiling, conditions, preparation, training, end_to_end, evaluation, scoring
-)
+QUERIES = {
+    **_queries(ingest, frames, signals, spectra, exports, profiling, conditions),
+    **_queries(preparation, training, end_to_end, evaluation, scoring),
+}
 
 _ARGUMENT_HELP = {
     "landing": "folder of delivered files",

@@ -14,6 +14,7 @@ from rotorlens.errors import UnusableDataError
 from rotorlens.functions.arrays import as_numbers
 from rotorlens.functions.expressions import all_finite, text_array, text_literal
 from rotorlens.models.scaler import Scaler
+from rotorlens.sources.tables import spread
 from rotorlens.vocabulary import CLASSES, FEATURES, SEED
 from rotorlens.workspace import checkpoint
 
@@ -21,11 +22,12 @@ from rotorlens.workspace import checkpoint
 IS_USABLE = f"label IN ({', '.join(map(text_literal, CLASSES))}) AND {all_finite(FEATURES)}"
 
 _MAX_ROWS_PER_PARTITION = 2_000_000
+_BLOCK_BYTES = 1 << 20
 
 
 def _partition_count(n_rows: int) -> int:
-    """Fitting runs hundreds of short stages, so a small set gets few tasks."""
-    return max(math.ceil(math.sqrt(n_rows) / 60), math.ceil(n_rows / _MAX_ROWS_PER_PARTITION))
+    """Few partitions, because each sends a histogram for every node of a tree, and several fits run at once."""
+    return max(2, math.ceil(math.sqrt(n_rows) / 200), math.ceil(n_rows / _MAX_ROWS_PER_PARTITION))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,6 +81,10 @@ class TrainingSet:
         )
         return cls(table, scaler, sum(counts), tuple(index for index, n in enumerate(counts) if n), seed)
 
+    @property
+    def n_bytes(self) -> int:
+        return 8 * len(FEATURES) * self.n_rows
+
     def for_mllib(self, label: str, n_classes: int) -> DataFrame:
         """`features` and `label` columns. Declaring the number of classes spares MLlib a pass to count them."""
         rows = self.table.selectExpr("x", f"double({label}) AS label")
@@ -88,7 +94,8 @@ class TrainingSet:
     @contextmanager
     def blocks(self) -> Iterator[DataFrame]:
         """The rows cached as binary blocks, which reach NumPy without being converted again on every pass."""
-        blocks = self.table.select("x", "target").mapInArrow(_pack, "x binary, target binary").persist()
+        packed = self.table.select("x", "target").mapInArrow(_pack, "x binary, target binary")
+        blocks = spread(packed, self.n_bytes, _BLOCK_BYTES).persist()
         try:
             yield blocks
         finally:

@@ -68,9 +68,10 @@ def distribution(rows: DataFrame) -> DataFrame:
 
 def imbalance(rows: DataFrame) -> DataFrame:
     """One row: the largest and the smallest class, their ratio, and whether it is too high."""
+    extremes = ("min(struct(-n, label, n)) AS largest", "min(struct(n, label)) AS smallest")
     return (
         class_counts(rows.where("label IS NOT NULL"))
-        .selectExpr("count(*) AS n_classes", "min(struct(-n, label, n)) AS largest", "min(struct(n, label)) AS smallest")
+        .selectExpr("count(*) AS n_classes", *extremes)
         .selectExpr(
             "n_classes",
             *(f"{side}.{field} AS {side}_{field}" for side in ("largest", "smallest") for field in ("label", "n")),

@@ -20,7 +20,8 @@ def numbered(table: DataFrame, order: list[Column | str], name: str, at_most: in
     have `at_most` a small number of rows is numbered in one piece.
     """
     if at_most is not None and at_most <= _ROWS_FOR_ONE_TASK:
-        return table.repartition(1).sortWithinPartitions(order).selectExpr("*", f"monotonically_increasing_id() AS {name}")
+        in_one_piece = table.repartition(1).sortWithinPartitions(order)
+        return in_one_piece.selectExpr("*", f"monotonically_increasing_id() AS {name}")
     ordered = checkpoint(table.orderBy(order).selectExpr("*", "monotonically_increasing_id() AS _slot"))
     partition = f"int(shiftright(_slot, {_PLACE_BITS}))"
     sizes = dict(ordered.selectExpr(f"{partition} AS part").groupBy("part").count().collect())

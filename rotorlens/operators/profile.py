@@ -114,11 +114,17 @@ def head_and_tail(rows: DataFrame, features: Sequence[str] = FEATURES[:10], coun
     return side("head", True).unionByName(side("tail", False))
 
 
-def histograms(rows: DataFrame, features: Sequence[str] = FEATURES, n_bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Equal-width bins over the range of each feature that has values, empty bins included."""
-    widening = "if(min(value) = max(value), 0.5D, 0D)"
-    ends = (f"min(value) - {widening} AS low", f"max(value) + {widening} AS high")
-    ranges = sorted(per_feature(rows, features, [], *ends).collect())
+def histograms(
+    rows: DataFrame, features: Sequence[str] = FEATURES, extremes: DataFrame | None = None, n_bins: int = HISTOGRAM_BINS
+) -> DataFrame:
+    """Equal-width bins over the range of each feature that has values, empty bins included.
+
+    A table of `extremes`, such as the `summary`, saves the pass that finds each feature's `min` and `max`.
+    """
+    if extremes is None:
+        extremes = per_feature(rows, features, [], "min(value) AS min", "max(value) AS max")
+    ends = ("min - if(min = max, 0.5D, 0D) AS low", "max + if(min = max, 0.5D, 0D) AS high")
+    ranges = sorted(extremes.selectExpr("feature_index", *ends).collect())
     low, high = (f"{double_array(entry[end] for entry in ranges)}[feature_index]" for end in ("low", "high"))
     place = f"floor(try_divide({n_bins} * (value - {low}), {high} - {low}))"
     counts = (

@@ -52,7 +52,7 @@ def frame_spectra(signals: DataFrame, recordings: DataFrame) -> DataFrame:
     return (
         _with_rate(_transformed(signals, magnitude_kernel), recordings)
         .selectExpr("*", "posexplode_outer(spectrum) AS (place, magnitude)")
-        .selectExpr("source_file", "frame_id", "place + 1 AS bin", f"{_hertz('place + 1')} AS frequency_hz", "magnitude")
+        .selectExpr("source_file", "frame_id", "place + 1 AS bin", f"{_hertz('bin')} AS frequency_hz", "magnitude")
     )
 
 

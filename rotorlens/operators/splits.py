@@ -14,7 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from rotorlens.functions.expressions import exprs
-from rotorlens.operators.classes import class_counts
 from rotorlens.operators.joins import lookup, measure
 from rotorlens.operators.ordering import numbered
 from rotorlens.sources.storage import estimated_bytes

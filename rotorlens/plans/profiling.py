@@ -49,56 +49,54 @@ def overview_job(spark: SparkSession, exports: str, output: str) -> DataFrame:
     return stored
 
 
-def write_profile(rows: DataFrame, output: str, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Write the report tables of a table with `sample_id`, `label` and `features`; return a digest per feature.
-
-    Quartiles, histograms and correlations are each computed once and shared by the tables that show them.
-    """
-    spark = rows.sparkSession
+def _report_table(output: str, name: str, build: Callable[..., DataFrame], *inputs: object) -> Callable[[], DataFrame]:
+    """A step that builds one table of a report and stores it."""
+    return lambda: write_table(build(*inputs), f"{output}/{name}")
+
+
+def _write_distributions(rows: DataFrame, features: Sequence[str], output: str) -> DataFrame:
+    """Write statistics, histograms and top outliers, which share their quartiles and ranges."""
+    statistics = checkpoint(profile.summary(rows, features))
+    counts, histograms, _ = side_by_side(
+        rows.sparkSession,
+        lambda: checkpoint(outliers.outlier_counts(rows, outliers.fences_from(statistics, features))),
+        _report_table(output, "histograms", profile.histograms, rows, features, statistics),
+        _report_table(output, "statistics", statistics.drop, "feature_index"),
+    )
+    write_table(outliers.most_outliers(counts), f"{output}/top_outliers")
+    tallest = histograms.groupBy("feature").agg(*exprs("max(n) AS tallest_bin"))
+    return statistics.join(counts.select("feature", "outliers"), "feature").join(tallest, "feature", "left")
 
-    def written(name: str, build: Callable[..., DataFrame], *arguments: object) -> Callable[[], DataFrame]:
-        return lambda: write_table(build(*arguments), f"{output}/{name}")
 
-    def statistics_and_outliers() -> DataFrame:
-        statistics = checkpoint(profile.summary(rows, features))
-        counts = checkpoint(outliers.outlier_counts(rows, outliers.fences_from(statistics, features)))
-        side_by_side(
-            spark,
-            written("statistics", statistics.drop, "feature_index"),
-            written("top_outliers", outliers.most_outliers, counts),
-        )
-        return statistics.join(counts.select("feature", "outliers"), "feature")
+def _write_correlations(rows: DataFrame, features: Sequence[str], output: str) -> DataFrame:
+    """Write the correlation matrix and its strong pairs, and count those per feature."""
+    matrix = write_table(correlation.correlations(rows, features), f"{output}/correlations")
+    pairs = write_table(correlation.strong_pairs(matrix, features), f"{output}/high_correlations")
+    partners = pairs.selectExpr("explode(array(feature_a, feature_b)) AS feature")
+    return partners.groupBy("feature").agg(*exprs("int(count(*)) AS strong_partners"))
 
-    def strong_pairs() -> DataFrame:
-        matrix = write_table(correlation.correlations(rows, features), f"{output}/correlations")
-        return write_table(correlation.strong_pairs(matrix, features), f"{output}/high_correlations")
 
+def write_profile(rows: DataFrame, output: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Write the report tables of a table with `sample_id`, `label` and `features`; return a digest per feature."""
     checked_columns = [*features, *(name for name in LABEL_COLUMNS if name in rows.columns)]
-    statistics, pairs, histograms, n_rows, *_ = side_by_side(
-        spark,
-        statistics_and_outliers,
-        strong_pairs,
-        written("histograms", profile.histograms, rows, features),
+    leading = features[: len(profile.LEADING_FEATURES)]
+    statistics, partners, n_rows, *_ = side_by_side(
+        rows.sparkSession,
+        partial(_write_distributions, rows, features, output),
+        partial(_write_correlations, rows, features, output),
         rows.count,
-        written("box_statistics", profile.box_statistics, rows, features[: len(profile.LEADING_FEATURES)]),
-        written("class_distribution", classes.distribution, rows),
-        written("class_imbalance", classes.imbalance, rows),
-        written("missing_values", profile.missing_values, rows, checked_columns),
-        written("head_tail", profile.head_and_tail, rows, features[:10]),
+        _report_table(output, "box_statistics", profile.box_statistics, rows, leading),
+        _report_table(output, "class_distribution", classes.distribution, rows),
+        _report_table(output, "class_imbalance", classes.imbalance, rows),
+        _report_table(output, "missing_values", profile.missing_values, rows, checked_columns),
+        _report_table(output, "head_tail", profile.head_and_tail, rows, features[:10]),
     )
     types = dict(rows.dtypes)
-    report(spark, output, rows=n_rows, column_types=types, columns_per_type=Counter(types.values()))
-
-    tallest = histograms.groupBy("feature").agg(*exprs("max(n) AS tallest_bin"))
-    partners = pairs.selectExpr("explode(array(feature_a, feature_b)) AS feature").groupBy("feature").count()
-    digest = (
-        statistics.join(tallest, "feature", "left")
-        .join(partners, "feature", "left")
-        .selectExpr(
-            *("feature", "n", f"{n_rows} - n AS n_missing", "mean", "std", "q1", "median", "q3", "outliers"),
-            "coalesce(tallest_bin, 0) AS tallest_bin",
-            "int(coalesce(count, 0)) AS strong_partners",
-        )
+    report(rows.sparkSession, output, rows=n_rows, column_types=types, columns_per_type=Counter(types.values()))
+    digest = statistics.join(partners, "feature", "left").selectExpr(
+        *("feature", "n", f"{n_rows} - n AS n_missing", "mean", "std", "q1", "median", "q3", "outliers"),
+        "coalesce(tallest_bin, 0) AS tallest_bin",
+        "coalesce(strong_partners, 0) AS strong_partners",
     )
     return write_table(digest, f"{output}/digest")
 

@@ -16,47 +16,35 @@ from rotorlens.sources.feature_csv import read_features
 from rotorlens.sources.requests import parse_requests
 from rotorlens.sources.storage import report, tallied, write_document, write_json, write_table
 from rotorlens.sources.tables import read_as, read_table, small_table, spread, table_path
-from rotorlens.sources.uploads import VERDICT_COLUMNS, accepted_lines, parse_uploads
+from rotorlens.sources.uploads import VERDICT_COLUMNS, parse_uploads, upload_lines
 from rotorlens.vocabulary import CLASSES, FEATURES
 from rotorlens.workspace import checkpoint, run_folder, side_by_side
 
 
-def _checked_requests(spark: SparkSession, requests: str) -> tuple[DataFrame, DataFrame]:
-    """The accepted and the rejected requests of a log that may repeat them, from one reading of it."""
-    parsed = parse_requests(read_as(spark, requests, "score_requests").select("request_id", "body").distinct())
-    verdicts = checkpoint(parsed.selectExpr("* EXCEPT (body)", "if(status = 'success', null, body) AS body"))
-    return (
-        verdicts.where("status = 'success'").select("request_id", *FEATURES),
-        verdicts.where("status != 'success'").selectExpr("request_id", "n_features", "status AS reason", "body"),
-    )
+def _write_by_outcome(rows: DataFrame, path: str) -> DataFrame:
+    """Write `outcome=accepted` and `outcome=rejected` in one pass. The `status` of a rejected row is its reason."""
+    outcome = "if(status = 'success', 'accepted', 'rejected') AS outcome"
+    return write_table(rows.selectExpr("*", outcome), path, partition_by=["outcome"])
+
+
+def _checked_requests(spark: SparkSession, requests: str) -> DataFrame:
+    """Each request of a log that may repeat them, parsed once."""
+    return parse_requests(read_as(spark, requests, "score_requests").select("request_id", "body").distinct())
 
 
 def validate_requests_job(spark: SparkSession, requests: str, output: str) -> DataFrame:
     """Sort logged requests into accepted ones with named features and rejected ones with body and reason."""
-    accepted, rejected = _checked_requests(spark, requests)
-    accepted, rejected = side_by_side(
-        spark,
-        partial(write_table, accepted, f"{output}/accepted"),
-        partial(write_table, rejected, f"{output}/rejected"),
-    )
-    return accepted.selectExpr("request_id", f"{len(FEATURES)} AS n_features", "'success' AS status").unionByName(
-        rejected.selectExpr("request_id", "n_features", "reason AS status")
-    )
+    stored = _write_by_outcome(_checked_requests(spark, requests), f"{output}/requests")
+    return stored.select("request_id", "n_features", "status")
 
 
 def score_requests_job(spark: SparkSession, requests: str, model: str, output: str) -> DataFrame:
     """Score the valid requests of a log, write a JSON response for each, and set the others aside."""
-    fault_model, (accepted, rejected) = side_by_side(
-        spark, partial(FaultModel.load, spark, model), partial(_checked_requests, spark, requests)
-    )
-    scores, _ = side_by_side(
-        spark,
-        partial(write_table, fault_model.score(accepted).select("request_id", *SCORE_COLUMNS), f"{output}/scores"),
-        partial(write_table, rejected, f"{output}/rejected"),
-    )
-    responses = scores.selectExpr("request_id", "prediction", "confidence", probability_map(), "'success' AS status")
+    scored = FaultModel.load(spark, model).score(_checked_requests(spark, requests))
+    scores = _write_by_outcome(scored.drop(*FEATURES), f"{output}/requests").where("outcome = 'accepted'")
+    responses = scores.selectExpr("request_id", "prediction", "confidence", probability_map(), "status")
     write_json(responses, f"{output}/responses")
-    return scores
+    return scores.select("request_id", *SCORE_COLUMNS)
 
 
 def score_one_job(spark: SparkSession, body: str, model: str) -> DataFrame:
@@ -66,16 +54,17 @@ def score_one_job(spark: SparkSession, body: str, model: str) -> DataFrame:
     return scored.selectExpr("prediction", "confidence", probability_map(), "status")
 
 
-def upload_scores(parsed: DataFrame, model: FaultModel) -> DataFrame:
-    """The scores of every line of the accepted uploads."""
-    return model.score(accepted_lines(parsed)).select("upload_id", "row_index", *SCORE_COLUMNS)
+def upload_scores(uploads: DataFrame, model: FaultModel) -> DataFrame:
+    """The scores of every line of the accepted uploads, and one row with just the `status` for each of the others."""
+    return model.score(upload_lines(parse_uploads(uploads))).drop(*FEATURES)
 
 
 def upload_responses(scores: DataFrame) -> DataFrame:
     """One response per upload with its predictions in line order. It grows with that one file, not with the table."""
     prediction = f"struct(line.row_index AS index, line.prediction, line.confidence, {probability_map('line.')})"
     return (
-        scores.groupBy("upload_id")
+        scores.where("status = 'success'")
+        .groupBy("upload_id")
         .agg(*exprs(f"sort_array(collect_list(struct(row_index, {', '.join(SCORE_COLUMNS)}))) AS lines"))
         .selectExpr(
             "upload_id",
@@ -88,19 +77,10 @@ def upload_responses(scores: DataFrame) -> DataFrame:
 
 def score_uploads_job(spark: SparkSession, uploads: str, model: str, output: str) -> DataFrame:
     """Score every line of uploaded CSV files, write one JSON response per file, and set bad files aside."""
-    fault_model, parsed = side_by_side(
-        spark,
-        partial(FaultModel.load, spark, model),
-        partial(checkpoint, parse_uploads(spread(read_as(spark, uploads, "score_uploads")))),
-    )
-    rejected = parsed.where("status != 'success'").select(*VERDICT_COLUMNS).withColumnRenamed("status", "reason")
-    scores, _ = side_by_side(
-        spark,
-        partial(write_table, upload_scores(parsed, fault_model), f"{output}/scores"),
-        partial(write_table, rejected, f"{output}/rejected"),
-    )
+    scored = upload_scores(spread(read_as(spark, uploads, "score_uploads")), FaultModel.load(spark, model))
+    scores = _write_by_outcome(scored, f"{output}/uploads").where("outcome = 'accepted'")
     write_json(upload_responses(scores), f"{output}/responses")
-    return scores
+    return scores.select("upload_id", "row_index", *SCORE_COLUMNS)
 
 
 def _scored_labelled(rows: DataFrame, model: FaultModel) -> DataFrame:
@@ -121,12 +101,13 @@ def model_card_job(spark: SparkSession, features: str, model: str, output: str)
     """Describe a saved model, with its accuracy measured on the labelled table, and write that as JSON."""
     fault_model = FaultModel.load(spark, model)
     n_trees = fault_model.classifier.n_trees if isinstance(fault_model.classifier, Forest) else "null"
+    scaled = read_table(spark, model, "scaler_params").orderBy("feature_index").take(len(FEATURES))
     card = checkpoint(
         _scored_labelled(read_features(spark, features), fault_model).selectExpr(
             f"'{fault_model.kind}' AS model_type",
             f"int({n_trees}) AS n_trees",
-            f"{len(fault_model.scaler.centers)} AS n_features",
-            f"{text_array(FEATURES)} AS feature_names",
+            f"{len(scaled)} AS n_features",
+            f"{text_array(row.feature for row in scaled)} AS feature_names",
             f"{text_array(CLASSES)} AS classes",
             "count(*) AS evaluated_rows",
             "avg(int(prediction = label)) AS accuracy",

@@ -55,5 +55,6 @@ SIGNAL_TO_NOISE = f"""
 SELECT source_file, n_frames, sum(power) AS total_power, 512 * quantile_cont(power, 0.5) AS noise_power,
     CASE WHEN total_power > noise_power AND noise_power > 0
         THEN 10 * log10((total_power - noise_power) / noise_power) END AS snr_db
-FROM (SELECT source_file, count(*) AS n_frames, avg(magnitude ** 2) AS power FROM ({_SPECTRA}) GROUP BY source_file, bin)
+FROM (SELECT source_file, count(*) AS n_frames, avg(magnitude ** 2) AS power
+    FROM ({_SPECTRA}) GROUP BY source_file, bin)
 GROUP BY source_file, n_frames"""

@@ -57,7 +57,7 @@ def csv_columns(files: DataFrame) -> DataFrame:
             "column_no",
             "column_name",
             "n_missing",
-            "CASE WHEN is_text THEN 'object' WHEN has_fraction OR n_missing > 0 THEN 'float64' ELSE 'int64' END AS dtype",
+            "if(is_text, 'object', if(has_fraction OR n_missing > 0, 'float64', 'int64')) AS dtype",
             "is_label",
             f"NOT (is_text OR is_label OR array_contains({text_array(NEVER_FEATURES)}, column_name)) AS is_feature",
         )

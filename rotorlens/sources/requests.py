@@ -15,6 +15,8 @@ _SPACE = r"[ \t\r\n]*+"
 _NUMBER = rf"{_SPACE}-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+{_SPACE}"
 _PLAIN_BODY = rf'{_SPACE}\{{{_SPACE}"features"{_SPACE}:{_SPACE}\[{_NUMBER}(?:,{_NUMBER})*+\]{_SPACE}\}}{_SPACE}'
 
+_IS_ACCEPTED = f"n_features = {len(FEATURES)}"
+
 
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
@@ -38,6 +40,8 @@ def _parse_unusual_bodies(bodies: pa.Array) -> pa.Array:
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add `n_features`, a `status` of success, wrong_count or malformed, and on success the 19 feature columns.
 
+    Only rejected requests keep their `body`, which is all that can be known about them.
+
     Plain bodies are parsed in the JVM. Only the others go to a strict JSON parser, which is
     needed because `from_json` forgives trailing text, and a bad member after a good one of
     the same name.
@@ -51,11 +55,12 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         .selectExpr("*", f"{once(f'if(is_plain, {plain_values}, unusual)')} AS numbers")
         .selectExpr("*", f"if({overflows}, null, array_size(numbers)) AS n_features")
         .selectExpr(
-            *requests.columns,
+            *(name for name in requests.columns if name != "body"),
+            f"if({_IS_ACCEPTED}, null, body) AS body",
             "n_features",
             f"""CASE WHEN n_features IS NULL THEN 'malformed'
-                     WHEN n_features = {len(FEATURES)} THEN 'success'
+                     WHEN {_IS_ACCEPTED} THEN 'success'
                      ELSE 'wrong_count' END AS status""",
-            *(f"if(n_features = {len(FEATURES)}, get(numbers, {i}), null) AS {name}" for i, name in enumerate(FEATURES)),
+            *(f"if({_IS_ACCEPTED}, get(numbers, {i}), null) AS {name}" for i, name in enumerate(FEATURES)),
         )
     )

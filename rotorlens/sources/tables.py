@@ -34,7 +34,6 @@ SCHEMAS = {
 }
 
 _SMALL_BYTES_PER_CORE = 16 << 20
-_WORTHWHILE_TASK_BYTES = 128 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -50,7 +49,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), name)
 
 
-def spread(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
+def spread(rows: DataFrame, n_bytes: int | None = None, least_task_bytes: int = 128 << 10) -> DataFrame:
     """Deal a small input over the cores ahead of costly per-row work; a large one is left as it is.
 
     Parquet splits only between row groups, so a few of them would keep a few cores busy.
@@ -58,7 +57,7 @@ def spread(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_bytes = estimated_bytes(rows) if n_bytes is None else n_bytes
-    tasks = min(cores, n_bytes // _WORTHWHILE_TASK_BYTES)
+    tasks = min(cores, n_bytes // least_task_bytes)
     return rows.repartition(tasks) if tasks > 1 and n_bytes < cores * _SMALL_BYTES_PER_CORE else rows
 
 

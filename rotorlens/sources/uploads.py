@@ -44,14 +44,18 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def accepted_lines(parsed: DataFrame) -> DataFrame:
-    """One row per data line of the accepted uploads, with long files dealt over many tasks."""
+def upload_lines(parsed: DataFrame) -> DataFrame:
+    """One row per data line of an accepted upload, and one without a `row_index` for a rejected one.
+
+    The lines of a long file are dealt over many tasks.
+    """
+    lines = "posexplode_outer(if(status = 'success', vectors, null)) AS (row_index, vector)"
     return (
-        parsed.where("status = 'success'")
-        .selectExpr("upload_id", "posexplode(vectors) AS (row_index, vector)")
+        parsed.selectExpr("upload_id", "status", lines)
         .repartition(*exprs("upload_id", f"row_index DIV {_LINES_PER_PIECE}"))
         .selectExpr(
             "upload_id",
+            "status",
             "bigint(row_index) AS row_index",
             *(f"vector[{place}] AS {name}" for place, name in enumerate(FEATURES)),
         )

@@ -20,7 +20,7 @@ from rotorlens.operators.profile import MOMENTS_AND_RANGE, per_feature
 from rotorlens.sources.feature_csv import read_features
 from rotorlens.sources.keyed_table import KeyedTable
 from rotorlens.sources.requests import parse_requests
-from rotorlens.streaming.running import attend, launch, stream_table
+from rotorlens.streaming.running import attend, launch, stream_table, without_nearby_copies
 from rotorlens.vocabulary import CLASSES, FEATURES
 
 # How long after its measurement a request may be received and still count.
@@ -41,13 +41,9 @@ def _monitor(
 ) -> DataFrame:
     spark = requests.sparkSession
     judged = (
-        parse_requests(requests.dropDuplicates(["request_id"]))
+        parse_requests(without_nearby_copies(requests, "request_id").dropDuplicates(["request_id"]))
         .selectExpr("*", f"{_REASON} AS reason")
-        .selectExpr(
-            "* EXCEPT (body, status, n_features)",
-            "if(status = 'success', null, body) AS body",
-            "if(reason IS NULL, 'counted', 'set_aside') AS outcome",
-        )
+        .selectExpr("* EXCEPT (status, n_features)", "if(reason IS NULL, 'counted', 'set_aside') AS outcome")
     )
     filing = judged.writeStream.format("parquet").partitionBy("outcome").option("path", f"{output}/requests")
     intake = launch(filing, output, "intake", every)
@@ -123,7 +119,7 @@ def closed_hours(requests: DataFrame, model: FaultModel, output: str, every: str
     clock would otherwise close every open hour.
     """
     fresh = (
-        parse_requests(requests.where("measured_at <= received_at"))
+        parse_requests(without_nearby_copies(requests.where("measured_at <= received_at"), "request_id"))
         .where("status = 'success'")
         .selectExpr("request_id", *FEATURES, f"{utc_instant('measured_at')} AS measured")
         .withWatermark("measured", ALLOWED_DELAY)

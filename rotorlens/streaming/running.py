@@ -2,7 +2,10 @@
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rotorlens.sources.storage import exists, is_complete, require, write_table
@@ -20,6 +23,21 @@ def stream_table(spark: SparkSession, inbox: str, name: str, max_files: int | No
     return reader.parquet(require(spark, inbox, f"the inbox of {name}"))
 
 
+def _first_of_its_batch(keys: pa.Array) -> pa.Array:
+    is_first = np.zeros(len(keys), bool)
+    is_first[np.unique(keys.to_numpy(), return_index=True)[1]] = True
+    return pa.array(is_first)
+
+
+def without_nearby_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Drop rows that repeat an integer key within one Arrow batch.
+
+    On a stream, `dropDuplicates` shuffles before it drops anything, so a storm of retries
+    would all go to one task. This thins them out where they are read.
+    """
+    return stream.where(F.arrow_udf(_first_of_its_batch, "boolean").asNondeterministic()(key))
+
+
 def launch(writer: DataStreamWriter, output: str, name: str, every: str | None) -> StreamingQuery:
     """Start a query. With an interval such as `10 seconds` it runs on; without, it catches up and then returns."""
     writer = writer.option("checkpointLocation", f"{output}/_checkpoints/{name}")

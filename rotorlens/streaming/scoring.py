@@ -11,9 +11,16 @@ from rotorlens.plans.scoring import upload_responses, upload_scores
 from rotorlens.sources.landing import read_empty_deliveries, stream_deliveries
 from rotorlens.sources.requests import parse_requests
 from rotorlens.sources.storage import write_json
-from rotorlens.sources.uploads import parse_uploads
-from rotorlens.streaming.running import append_batch, attend, batch_limit, launch, read_appended, stream_table
-from rotorlens.vocabulary import CLASSES
+from rotorlens.streaming.running import (
+    append_batch,
+    attend,
+    batch_limit,
+    launch,
+    read_appended,
+    stream_table,
+    without_nearby_copies,
+)
+from rotorlens.vocabulary import CLASSES, FEATURES
 from rotorlens.workspace import checkpoint, side_by_side
 
 _RESPONSE_SCHEMA = f"request_id bigint, status string, prediction string, {double_fields(SCORE_COLUMNS[1:])}"
@@ -39,10 +46,8 @@ def answer_requests(requests: DataFrame, model: FaultModel, output: str, every:
             partial(append_batch, rejects, f"{output}/rejects", batch_id),
         )
 
-    scored = model.score(parse_requests(requests.select("request_id", "body").dropDuplicates(["request_id"])))
-    answers = scored.selectExpr(
-        "request_id", "status", "n_features", "if(status = 'success', null, body) AS body", *SCORE_COLUMNS
-    )
+    unseen = without_nearby_copies(requests.select("request_id", "body"), "request_id").dropDuplicates(["request_id"])
+    answers = model.score(parse_requests(unseen)).drop(*FEATURES)
     attend(launch(answers.writeStream.foreachBatch(answer), output, "answers", every))
     spark = requests.sparkSession
     return read_appended(spark, f"{output}/responses", _RESPONSE_SCHEMA).unionByName(
@@ -58,12 +63,11 @@ def answer_requests_job(
     return answer_requests(requests, FaultModel.load(spark, model), output, every)
 
 
-def _receipts(parsed: DataFrame, scores: DataFrame) -> DataFrame:
+def _receipts(scores: DataFrame) -> DataFrame:
     by_class = (f"count_if(prediction = '{name}') AS n_{name.lower()}" for name in CLASSES)
-    tallies = scores.groupBy("upload_id").agg(
-        *exprs("count(*) AS n_scored", *by_class, "avg(confidence) AS mean_confidence")
+    return scores.groupBy("upload_id", "status").agg(
+        *exprs("count(prediction) AS n_scored", *by_class, "avg(confidence) AS mean_confidence")
     )
-    return parsed.select("upload_id", "status").join(tallies, "upload_id", "left").fillna(0, list(_RECEIPT_COUNTS))
 
 
 def watch_uploads_job(
@@ -80,12 +84,11 @@ def watch_uploads_job(
             known.selectExpr("upload_id AS file_id"), "file_id", "left_anti"
         )
         uploads = batch.unionByName(empty).selectExpr("file_id AS upload_id", "string(content) AS body")
-        parsed = checkpoint(parse_uploads(uploads.repartition("upload_id")))
-        scores = checkpoint(upload_scores(parsed, fault_model))
+        scores = checkpoint(upload_scores(uploads, fault_model))
         side_by_side(
             session,
             partial(append_batch, upload_responses(scores), f"{output}/responses", batch_id, write_json),
-            partial(append_batch, _receipts(parsed, scores), f"{output}/receipts", batch_id),
+            partial(append_batch, _receipts(scores), f"{output}/receipts", batch_id),
         )
 
     files = stream_deliveries(spark, landing, **batch_limit(max_files))

@@ -221,7 +221,7 @@ def test_csv_previews_skip_empty_lines_and_refuse_invalid_text(spark, tmp_path):
 
 
 def test_csv_columns_get_types_and_roles(spark, tmp_path):
-    files = [("a.csv", b"class,whole,part,huge,fault,gap\n1, -2 ,1e3,1e999,0,4,surplus\n2,3,4,5,1"), ("b.csv", b"Label")]
+    files = [("a.csv", b"class,whole,part,huge,fault,gap\n1, -2 ,1e3,1e999,0,4,extra\n2,3,4,5,1"), ("b.csv", b"Label")]
     assert_rows(
         ingest.discover_csv_schema(spark, file_table(tmp_path, files)),
         [

@@ -10,7 +10,7 @@ from rotorlens.models.fault_model import SCORE_COLUMNS, FaultModel
 from rotorlens.models.forest import Forest
 from rotorlens.plans import scoring
 from rotorlens.sources.tables import read_table
-from rotorlens.vocabulary import FEATURES
+from rotorlens.vocabulary import CLASSES, FEATURES
 from tests.support import assert_rows, feature_row, recording, request_body, upload_body, write_rows, write_stump
 
 NOON = datetime(2025, 3, 3, 12)
@@ -30,10 +30,11 @@ def test_only_one_json_object_with_finite_numbers_is_well_formed(spark, tmp_path
         '{"f\\u0065atures": [' + "9" * 300 + "]}": 1,
         '{"features": [' + ",".join(["1"] * 50_000) + "]}": 50_000,
     }
-    malformed = [None, "", "null", "[1]", '[{"features": [1]}]', '{"Features": [1]}', "{'features': [1]}", "[" * 100_000]
+    malformed = [None, "", "null", "[1]", '[{"features": [1]}]', '{"Features": [1]}', "{'features': [1]}"]
     malformed += ['{"features": [1]', '{"features": [1]} x', '{"features": [1]}{}', '{"features": [1], "features": 2}']
-    malformed += ['{"features": null}', '{"features": "[1]"}', '{"features": [1], "other": NaN}']
-    elements = ["null", '"1"', "true", "NaN", "-Infinity", "1e999", "-1e999", "9" * 400, "[1]", "01", "1.", ".5", "+1", ""]
+    malformed += ['{"features": null}', '{"features": "[1]"}', '{"features": [1], "other": NaN}', "[" * 100_000]
+    elements = ["null", '"1"', "true", "NaN", "-Infinity", "1e999", "-1e999", "9" * 400, "[1]"]
+    elements += ["01", "1.", ".5", "+1", ""]
     malformed += [f'{{"features": [1, {element}]}}' for element in elements]
     bodies = [*well_formed, *malformed]
     table = write_rows(tmp_path, "score_requests", [(i, 1, NOON, NOON, body) for i, body in enumerate(bodies)] * 2)
@@ -57,7 +58,8 @@ def test_requests_get_json_responses_and_a_value_on_the_threshold_goes_left(spar
         "probabilities": {"Ball": 0, "Inner_Race": 0, "Normal": 1, "Outer_Race": 0},
         "status": "success",
     }
-    assert_rows(spark.read.parquet(str(out / "rejected")), [(2, 1, "wrong_count", bodies[2])])
+    rejected = spark.read.parquet(str(out / "requests/outcome=rejected"))
+    assert_rows(rejected.select("request_id", "n_features", "status", "body"), [(2, 1, "wrong_count", bodies[2])])
 
 
 def test_uploads_get_the_first_status_that_applies(spark, tmp_path):
@@ -83,14 +85,16 @@ def test_each_accepted_upload_gets_one_response_in_line_order(spark, tmp_path):
     assert (response["upload_id"], response["status"], response["count"]) == (1, "success", 900)
     expected = [(index, "Inner_Race" if value else "Normal") for index, value in enumerate(values)]
     assert [(entry["index"], entry["prediction"]) for entry in response["predictions"]] == expected
-    assert_rows(spark.read.parquet(str(out / "rejected")).select("upload_id", "reason"), [(2, "bad_rows")])
+    rejected = spark.read.parquet(str(out / "uploads/outcome=rejected"))
+    assert_rows(rejected.select("upload_id", "status"), [(2, "bad_rows")])
 
 
 def test_rescoring_has_a_row_for_every_class_and_counts_unusable_rows(spark, tmp_path):
-    rows = [feature_row(1, "Ball", 9.0), feature_row(2, "Ball"), feature_row(3, "Unknown"), feature_row(4, "Ball", None)]
+    samples = [("Ball", 9.0), ("Ball", 1.0), ("Unknown", 1.0), ("Ball", None)]
+    rows = [feature_row(number, *sample) for number, sample in enumerate(samples)]
     source = f"{write_rows(tmp_path, 'feature_rows', rows)}/feature_rows.parquet"
     found = scoring.rescore_job(spark, source, write_stump(tmp_path), str(tmp_path / "out"))
-    assert_rows(found, [("Ball", 0, 1, 1, 0, 2), *((name, *[0] * 5) for name in ("Inner_Race", "Normal", "Outer_Race"))])
+    assert_rows(found, [("Ball", 0, 1, 1, 0, 2), *((name, 0, 0, 0, 0, 0) for name in CLASSES[1:])])
     assert json.loads((tmp_path / "out/report.json").read_text()) == {"usable_rows": 2, "unusable_rows": 2}
 
 
@@ -105,8 +109,10 @@ def test_diagnosis_takes_the_majority_and_the_first_class_on_a_tie(spark, tmp_pa
     low, high, stuck = [0.0, 1.0] * 512, [8.0, 9.0] * 512, [9.0] * 1024
     rows = recording("B007", low + high + low + stuck) + recording("IR", low + high) + recording("stuck", stuck)
     found = scoring.diagnose_recordings(spark, write_rows(write_stump(tmp_path), "signals", rows))
-    expected = [("B007", 3, "Normal", 2 / 3, 5 / 6, "Ball", False), ("IR", 2, "Inner_Race", 0.5, 0.75, "Inner_Race", True)]
-    assert_rows(found, expected)
+    assert_rows(
+        found,
+        [("B007", 3, "Normal", 2 / 3, 5 / 6, "Ball", False), ("IR", 2, "Inner_Race", 0.5, 0.75, "Inner_Race", True)],
+    )
 
 
 def test_forest_too_large_for_one_broadcast_scores_the_same_in_groups(spark, data_dir, saved_model):

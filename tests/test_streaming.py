@@ -88,11 +88,8 @@ def test_every_upload_gets_one_receipt_even_a_file_of_zero_bytes(spark, tmp_path
         scoring.watch_uploads_job(*arguments)
     (landing / "3~a.csv").write_text(upload_body("x"))
     (landing / "4~a.csv").write_text("")
-    nothing = (0, 0, 0, 0, 0, None)
-    assert_rows(
-        scoring.watch_uploads_job(*arguments, max_files=1),
-        [(1, "success", 4, 0, 1, 3, 0, 0.875), (2, "empty", *nothing), (3, "bad_rows", *nothing), (4, "empty", *nothing)],
-    )
+    rejected = [(*verdict, 0, 0, 0, 0, 0, None) for verdict in [(2, "empty"), (3, "bad_rows"), (4, "empty")]]
+    assert_rows(scoring.watch_uploads_job(*arguments, max_files=1), [(1, "success", 4, 0, 1, 3, 0, 0.875), *rejected])
     assert_rows(spark.read.json(str(tmp_path / "out/responses")).select("upload_id", "count"), [(1, 4)])
 
 
@@ -120,9 +117,10 @@ def test_hourly_counts_are_revised_by_later_batches_and_survive_a_crash(spark, t
 
 
 def test_sensor_statistics_merge_across_restarts_with_state_on_disk(spark, tmp_path):
-    batches = [[request(1, 0, 1), request(2, 24, 7), request(3, 5, sensor=None)], [request(4, 23.9, 3), request(1, 0, 1)]]
+    first = [request(1, 0, 1), request(2, 24, 7), request(3, 5, sensor=None)]
+    second = [request(4, 23.9, 3), request(1, 0, 1)]
     with settings(spark, LARGE_STATE_SETTINGS):
-        for batch in batches:
+        for batch in (first, second):
             inbox = deliver(tmp_path / "inbox", "score_requests", batch)
             found = monitoring.sensor_statistics_job(spark, inbox, str(tmp_path / "out"))
     assert found.count() == 2 * 19
