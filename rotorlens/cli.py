@@ -105,6 +105,7 @@ _ARGUMENT_HELP = {
     "inbox": "folder in which Parquet files arrive",
     "output": "folder to write to",
     "kind": "logistic_regression, random_forest, boosted_trees or svm",
+    "label_column": "the column that holds the classes, if it has none of the usual names",
     "n_batches": "number of commits to merge in",
     "every": "keep running with this interval, such as '30 seconds', rather than catch up and stop",
     "max_files": "most files per micro-batch",

@@ -49,11 +49,11 @@ class BoostedTrees:
             side_by_side(spark, *(partial(trees.save, f"{target}/{name}") for name, trees in self.ensembles.items()))
 
     def with_shares(self, rows: DataFrame) -> DataFrame:
-        scored = rows.withColumn("features", array_to_vector(rows.x))
+        scored = rows.withColumn("_vector", array_to_vector(rows["_scaled"]))
         for name, trees in self.ensembles.items():
-            only_probability = {trees.probabilityCol: "odds", trees.rawPredictionCol: "", trees.predictionCol: ""}
-            scored = trees.transform(scored, only_probability)
-            scored = scored.withColumn(f"is_{name}", vector_to_array(scored.odds)[1]).drop("odds")
-        total = " + ".join(f"is_{name}" for name in self.ensembles)
-        shares = ", ".join(f"is_{name} / ({total})" if name in self.ensembles else "0D" for name in CLASSES)
-        return scored.selectExpr(*rows.columns, f"array({shares}) AS shares")
+            scorer = trees.copy().setFeaturesCol("_vector").setProbabilityCol("_odds")
+            scored = scorer.setRawPredictionCol("").setPredictionCol("").transform(scored)
+            scored = scored.withColumn(f"_is_{name}", vector_to_array(scored["_odds"])[1]).drop("_odds")
+        beliefs = [f"_is_{name}" for name in self.ensembles]
+        shares = (f"_is_{name} / ({' + '.join(beliefs)})" if name in self.ensembles else "0D" for name in CLASSES)
+        return scored.selectExpr("*", f"array({', '.join(shares)}) AS _shares").drop("_vector", *beliefs)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, Protocol
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,11 +23,12 @@ SCORE_COLUMNS = ("prediction", "confidence", *PROBABILITY_COLUMNS)
 
 _CLASSIFIERS = dict(zip(MODEL_KINDS, (Logistic, Forest, BoostedTrees, KernelSvm), strict=True))
 _MANIFEST = "model.json"
+_VOCABULARY = {"features": list(FEATURES), "classes": list(CLASSES)}
 
 
 class Classifier(Protocol):
     def with_shares(self, rows: DataFrame) -> DataFrame:
-        """Add `shares`, the four class probabilities, for the standardised features in the array `x`."""
+        """Add `_shares`, the four class probabilities, for the standardised features in the array `_scaled`."""
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write what the class's `load` reads from the same folder."""
@@ -38,38 +39,36 @@ def probability_map(prefix: str = "") -> str:
     return f"map({', '.join(f'{name!r}, {prefix}p_{name.lower()}' for name in CLASSES)}) AS probabilities"
 
 
-def _manifest(kind: str) -> dict[str, Any]:
-    return {"kind": kind, "features": list(FEATURES), "classes": list(CLASSES)}
-
-
 @dataclass(frozen=True)
 class FaultModel:
     kind: str
     scaler: Scaler
     classifier: Classifier
+    training_rows: int | None = None
 
     @classmethod
     def fit(cls, kind: str, training: TrainingSet, **settings: int) -> "FaultModel":
         """Train one of the `MODEL_KINDS`. `settings` go to that classifier's own `fit`."""
         if kind not in _CLASSIFIERS:
             raise ValueError(f"The kind of model must be one of {', '.join(MODEL_KINDS)}, not {kind}.")
-        return cls(kind, training.scaler, _CLASSIFIERS[kind].fit(training, **settings))
+        return cls(kind, training.scaler, _CLASSIFIERS[kind].fit(training, **settings), training.n_rows)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FaultModel":
         """Load a saved model. A folder with just `scaler_params` and `forest_trees` tables is a forest."""
         path = f"{folder}/{_MANIFEST}"
-        manifest = read_document(spark, path) if exists(spark, path) else _manifest("random_forest")
+        manifest = read_document(spark, path) if exists(spark, path) else {"kind": "random_forest", **_VOCABULARY}
         kind = manifest["kind"]
-        if kind not in _CLASSIFIERS or manifest != _manifest(kind):
+        if kind not in _CLASSIFIERS or any(manifest[key] != names for key, names in _VOCABULARY.items()):
             raise UnusableDataError(f"The model at {folder} is of an unknown kind or has other features or classes.")
         parts = (partial(part.load, spark, folder) for part in (Scaler, _CLASSIFIERS[kind]))
-        return cls(kind, *side_by_side(spark, *parts))
+        return cls(kind, *side_by_side(spark, *parts), manifest.get("training_rows"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace the folder as a whole, so that a scaler is never found beside another run's classifier."""
+        manifest = {"kind": self.kind, "training_rows": self.training_rows, **_VOCABULARY}
         with replacing(spark, folder) as target:
-            write_document(spark, f"{target}/{_MANIFEST}", _manifest(self.kind))
+            write_document(spark, f"{target}/{_MANIFEST}", manifest)
             side_by_side(spark, *(partial(part.save, spark, target) for part in (self.scaler, self.classifier)))
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -77,15 +76,15 @@ class FaultModel:
 
         Of equally probable classes, the first is predicted.
         """
-        kept = [quoted(name) for name in rows.columns]
+        kept = [quoted(name) for name in rows.columns if name not in SCORE_COLUMNS]
         vector = ", ".join(f"coalesce({value}, 0D)" for value in self.scaler.expressions().values())
         winner = " ".join(f"WHEN p_{name.lower()} THEN '{name}'" for name in CLASSES)
         confidence = f"greatest({', '.join(PROBABILITY_COLUMNS)})"
-        prepared = rows.selectExpr(*kept, f"{all_finite(FEATURES)} AS is_complete", f"array({vector}) AS x")
+        prepared = rows.selectExpr(*kept, f"{all_finite(FEATURES)} AS _complete", f"array({vector}) AS _scaled")
         return (
             self.classifier.with_shares(prepared)
             .selectExpr(
-                *kept, *(f"if(is_complete, shares[{i}], null) AS {name}" for i, name in enumerate(PROBABILITY_COLUMNS))
+                *kept, *(f"if(_complete, _shares[{i}], null) AS {name}" for i, name in enumerate(PROBABILITY_COLUMNS))
             )
             .selectExpr(
                 *kept,

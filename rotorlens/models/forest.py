@@ -5,6 +5,7 @@ The table has one row per tree with its nodes in a list, the root first. A vecto
 holds the class `shares` of its training rows.
 """
 
+import math
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -31,11 +32,15 @@ N_TREES = 100
 MAX_DEPTH = 20
 MIN_ROWS_PER_LEAF = 2
 
+# MLlib keeps a growing forest in one process. On very large sets leaves get more rows, so that it still fits there.
+MAX_LEAVES_PER_TREE = 200_000
+
 # About 130 MB of node arrays. A larger forest is applied in groups of trees, one stage after another.
 NODES_PER_BROADCAST = 2_000_000
 
 _LEVELS_BETWEEN_SWEEPS = 3
-_TREES_PER_GROVE = 25
+_MAX_GROVES = 4
+_ROWS_WORTH_A_GROVE = 6000
 
 # MLlib adds the partition's number to the seed, so the seeds of groves must lie far apart.
 _SEED_STRIDE = 1 << 20
@@ -83,7 +88,7 @@ def _votes(group: Broadcast, max_depth: int | None) -> Column:
         depth = len(nodes["features"]) if max_depth is None else max_depth
         return np.concatenate([_summed_shares(nodes, x[piece], depth) for piece in pieces(len(x), len(nodes["roots"]))])
 
-    return map_to_array(forest_votes, "x")
+    return map_to_array(forest_votes, "_scaled")
 
 
 def _tree_table(spark: SparkSession, mllib_folder: str, first_id: int) -> DataFrame:
@@ -110,6 +115,7 @@ def _grow(training: TrainingSet, tree_ids: range, max_depth: int, folder: str) -
         numTrees=len(tree_ids),
         maxDepth=max_depth,
         minInstancesPerNode=MIN_ROWS_PER_LEAF,
+        minWeightFractionPerNode=1 / MAX_LEAVES_PER_TREE,
         featureSubsetStrategy="sqrt",
         seed=training.seed + tree_ids.start * _SEED_STRIDE,
         # Otherwise every task receives all trees grown so far at every level.
@@ -147,7 +153,8 @@ class Forest:
         """Grow the trees in a few groves at once, since MLlib leaves the executors idle between levels."""
         spark = training.table.sparkSession
         folder = run_folder(spark, "forest")
-        groves = [range(n_trees)[start : start + _TREES_PER_GROVE] for start in range(0, n_trees, _TREES_PER_GROVE)]
+        per_grove = math.ceil(n_trees / min(_MAX_GROVES, math.ceil(training.n_rows / _ROWS_WORTH_A_GROVE)))
+        groves = [range(n_trees)[start : start + per_grove] for start in range(0, n_trees, per_grove)]
         growing = (partial(_grow, training, ids, max_depth, f"{folder}/grove-{ids.start}") for ids in groves)
         trees = reduce(DataFrame.unionByName, side_by_side(spark, *growing))
         return cls.from_table(write_table(trees, table_path(folder, TABLE)))
@@ -164,10 +171,10 @@ class Forest:
 
     def with_shares(self, rows: DataFrame) -> DataFrame:
         first, *others = self.groups
-        rows = rows.withColumn("votes", _votes(first, self.max_depth))
+        rows = rows.withColumn("_votes", _votes(first, self.max_depth))
         for group in others:
             # The shuffle ends the stage, so a task never needs more than one group of trees.
             rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-            rows = rows.withColumn("votes", F.zip_with("votes", _votes(group, self.max_depth), lambda a, b: a + b))
-        means = ", ".join(f"votes[{place}] / {self.n_trees}" for place in range(len(CLASSES)))
-        return rows.selectExpr("* EXCEPT (votes)", f"array({means}) AS shares")
+            rows = rows.withColumn("_votes", F.zip_with("_votes", _votes(group, self.max_depth), lambda a, b: a + b))
+        means = ", ".join(f"_votes[{place}] / {self.n_trees}" for place in range(len(CLASSES)))
+        return rows.selectExpr("* EXCEPT (_votes)", f"array({means}) AS _shares")

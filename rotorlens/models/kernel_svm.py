@@ -102,4 +102,4 @@ class KernelSvm:
         def svm_shares(x: np.ndarray) -> np.ndarray:
             return softmax_shares(_decisions(x, landmarks, gamma, machines), calibration, present)
 
-        return rows.withColumn("shares", map_to_array(svm_shares, "x"))
+        return rows.withColumn("_shares", map_to_array(svm_shares, "_scaled"))

@@ -85,4 +85,4 @@ class Logistic:
         def logistic_shares(x: np.ndarray) -> np.ndarray:
             return softmax_shares(x, weights, present)
 
-        return rows.withColumn("shares", map_to_array(logistic_shares, "x"))
+        return rows.withColumn("_shares", map_to_array(logistic_shares, "_scaled"))

@@ -20,6 +20,7 @@ from rotorlens.operators.reduction import tree_reduce
 Loss = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _SUFFICIENT_DECREASE = 1e-4
+_SHORTEST_STEP = 1e-12
 
 
 class Solution(NamedTuple):
@@ -65,12 +66,12 @@ def minimize(
         directions = _directions(gradients, hessians)
         slopes = (gradients * directions).sum(axis=1)
         unsolved = -slopes / 2 > tolerance * values
-        if not unsolved.any() or iteration == max_iterations:
+        if not (unsolved & (lengths > _SHORTEST_STEP)).any() or iteration == max_iterations:
             break
         trial = weights + (lengths * unsolved)[:, None] * directions
         found = _evaluate(blocks, loss, trial, ridge)
         accepted = unsolved & (found[0] <= values + _SUFFICIENT_DECREASE * lengths * slopes)
         for kept, new in zip((weights, values, gradients, hessians), (trial, *found), strict=True):
             kept[accepted] = new[accepted]
-        lengths = np.where(accepted, np.minimum(2 * lengths, 1), lengths / 4)
+        lengths = np.where(accepted, np.minimum(4 * lengths, 1), lengths / 4)
     return Solution(weights, float(values.sum()), iteration, not unsolved.any())

@@ -1,7 +1,8 @@
 """Classification metrics for any number of models at once.
 
 All of them derive from one small table of counts per truth and prediction, so the
-predictions themselves are read once. `keys` name the columns that identify a model.
+predictions themselves are read once. `keys` name the columns that identify a model; once
+the counts are partitioned by them, the steps that follow need no further shuffle.
 """
 
 from collections.abc import Sequence
@@ -32,7 +33,8 @@ def outcome_counts(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _class_metrics(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     as_truth_and_as_prediction = "stack(2, label, n, 0L, if(label = prediction, n, 0L), prediction, 0L, n, 0L)"
     return (
-        counts.selectExpr(*keys, f"{as_truth_and_as_prediction} AS (label, support, predicted, correct)")
+        counts.repartition(*keys)
+        .selectExpr(*keys, f"{as_truth_and_as_prediction} AS (label, support, predicted, correct)")
         .groupBy(*keys, "label")
         .agg(
             *exprs(
@@ -84,7 +86,8 @@ def square_matrix(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per model: a row for every cell of its confusion matrix, over the classes that are true or predicted."""
     per_model = f"PARTITION BY {', '.join(keys)}"
     classes = (
-        counts.selectExpr(*keys, "explode(array(label, prediction)) AS name")
+        counts.repartition(*keys)
+        .selectExpr(*keys, "explode(array(label, prediction)) AS name")
         .distinct()
         .selectExpr(
             "*", f"row_number() OVER ({per_model} ORDER BY name) - 1 AS place", f"count(*) OVER ({per_model}) AS size"

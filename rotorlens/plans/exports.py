@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rotorlens.errors import StorageError
-from rotorlens.functions.expressions import exprs, finite_columns
+from rotorlens.functions.expressions import finite_columns
 from rotorlens.sources.feature_csv import (
     RECORD_COLUMNS,
     RECORD_SCHEMA,
     broken_lines,
+    last_records,
     read_features,
     read_numbered_lines,
     records,
@@ -65,21 +66,13 @@ def merged_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def _revisions(current: DataFrame, lines: DataFrame) -> DataFrame:
     """The rows that a batch of lines changes: the last record of each sample, unless a later one is stored."""
-    fields = ", ".join(RECORD_COLUMNS[1:])
-    latest = (
-        records(spread(lines))
-        .groupBy("sample_id")
-        .agg(*exprs(f"max(struct(struct(export_id, line_no) AS origin, {fields})) AS record"))
-    )
+    held = current.selectExpr("sample_id", "source_file", "outcome AS last_outcome", "origin AS held")
     return (
-        latest.join(current.select("sample_id", "source_file", "outcome", "origin"), "sample_id", "left")
-        .where("origin IS NULL OR record.origin > origin")
-        .selectExpr(
-            "sample_id",
-            "record.*",
-            "source_file",
-            "if(outcome IN ('kept', 'updated'), 'updated', 'inserted') AS outcome",
-        )
+        last_records(lines)
+        .join(held, "sample_id", "left")
+        .where("held IS NULL OR origin > held")
+        .selectExpr("*", "if(last_outcome IN ('kept', 'updated'), 'updated', 'inserted') AS outcome")
+        .drop("last_outcome", "held")
     )
 
 

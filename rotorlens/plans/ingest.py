@@ -8,7 +8,7 @@ from rotorlens.functions.expressions import exprs
 from rotorlens.operators.classes import value_shares
 from rotorlens.operators.joins import measure
 from rotorlens.sources import archives, csv_files, mat_files
-from rotorlens.sources.decoding import refusals
+from rotorlens.sources.decoding import decode_files, refusals
 from rotorlens.sources.landing import read_deliveries
 from rotorlens.sources.storage import report, tallied, write_csv, write_table
 from rotorlens.sources.tables import read_table
@@ -16,6 +16,12 @@ from rotorlens.vocabulary import FEATURES, LABEL_COLUMNS
 from rotorlens.workspace import run_folder, side_by_side
 
 
+def refused_files(files: DataFrame) -> DataFrame:
+    """The archives and recordings among `files` that cannot be used, each with its reason."""
+    checks = {archives.ENDING: archives.check, mat_files.ENDING: mat_files.check}
+    return refusals(decode_files(files.drop("delivered_at"), checks))
+
+
 def write_archive_features(files: DataFrame, output: str) -> DataFrame:
     """Write the labelled `features` of all archives among `files`, with a CSV copy, label shares and a quarantine."""
     spark = files.sparkSession
@@ -50,7 +56,7 @@ def decode_frames_job(spark: SparkSession, landing: str, output: str) -> DataFra
     stored, _ = side_by_side(
         spark,
         partial(write_table, archives.archive_frames(files), f"{output}/frames"),
-        partial(write_table, archives.archive_refusals(files), f"{output}/quarantine"),
+        partial(write_table, refused_files(files), f"{output}/quarantine"),
     )
     return stored
 
@@ -59,7 +65,7 @@ def ingest_signals_job(spark: SparkSession, landing: str, output: str) -> DataFr
     """Turn a folder of MAT recordings into one long labelled signal table, written as CSV."""
     files = read_deliveries(spark, landing, f"*{mat_files.ENDING}")
     signals, written = tallied(mat_files.mat_signals(files), rows="count(*)")
-    refused, skipped = tallied(mat_files.mat_refusals(files), skipped_files="count(*)")
+    refused, skipped = tallied(refused_files(files), skipped_files="count(*)")
     stored, _ = side_by_side(
         spark,
         partial(write_csv, signals, f"{output}/signals_csv"),
@@ -110,8 +116,7 @@ def raw_file_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every archive and recording that ingest must refuse, and why."""
-    files = read_table(spark, data_dir, "raw_files")
-    refused = archives.archive_refusals(files).unionByName(mat_files.mat_refusals(files))
+    refused = refused_files(read_table(spark, data_dir, "raw_files"))
     return write_table(refused, f"{run_folder(spark, 'raw_file_rejects')}/quarantine")
 
 

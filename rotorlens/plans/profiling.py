@@ -106,9 +106,9 @@ def profile_job(spark: SparkSession, features: str, output: str) -> DataFrame:
     return write_profile(read_features(spark, features), output)
 
 
-def profile_csv_job(spark: SparkSession, csv_file: str, output: str) -> DataFrame:
+def profile_csv_job(spark: SparkSession, csv_file: str, output: str, label_column: str | None = None) -> DataFrame:
     """Write the same profile for a CSV file of any layout, finding its label and numeric columns by itself."""
-    rows, features = read_any_csv(spark, csv_file)
+    rows, features = read_any_csv(spark, csv_file, label_column)
     return write_profile(rows, output, features)
 
 

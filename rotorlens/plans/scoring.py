@@ -113,7 +113,8 @@ def model_card_job(spark: SparkSession, features: str, model: str, output: str)
             "avg(int(prediction = label)) AS accuracy",
         )
     )
-    write_document(spark, f"{output}/model_card.json", card.first().asDict())
+    document = {**card.first().asDict(), "training_rows": fault_model.training_rows}
+    write_document(spark, f"{output}/model_card.json", document)
     return card
 
 

@@ -30,9 +30,4 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like `spark` but for `settings`, so that one reader's needs do not change the caller's queries."""
-    sibling = spark.newSession()
-    defaults = sibling.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if defaults.get(key) != value:
-            sibling.conf.set(key, value)
-    return sibling
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from rotorlens.functions.amplitude import centred, feature_kernel
 from rotorlens.functions.arrays import as_columns, as_lists, double_fields, pieces
 from rotorlens.functions.labels import keyword_class
-from rotorlens.sources.decoding import RefusedFile, Rows, decode_files, refusals
-from rotorlens.sources.landing import with_ending
+from rotorlens.sources.decoding import RefusedFile, Rows, decode_files
 from rotorlens.vocabulary import FEATURES
 
 ENDING = ".npz"
@@ -88,7 +87,8 @@ def _decode_features(content: bytes) -> Iterator[Rows]:
         yield {"frame_index": indexes, "label_original": labels, **features}
 
 
-def _check(content: bytes) -> list[Rows]:
+def check(content: bytes) -> list[Rows]:
+    """A decoder that yields nothing, for finding only the archives to refuse."""
     _frames_and_labels(content)
     return []
 
@@ -114,9 +114,9 @@ def _decode_profiles(content: bytes) -> Iterator[Rows]:
 
 def archive_frames(files: DataFrame) -> DataFrame:
     """One row per labelled frame of the usable archives: `file_id`, `frame_index`, `label` and `spec`."""
-    archives = with_ending(files, ENDING).select("file_id", "content")
-    decoded = decode_files(archives, _decode_frames, "frame_index int, label string, spec array<array<double>>")
-    return decoded.where("reason IS NULL").drop("reason")
+    fields = "frame_index int, label string, spec array<array<double>>"
+    decoded = decode_files(files.drop("delivered_at"), {ENDING: _decode_frames}, fields)
+    return decoded.where("reason IS NULL").select("file_id", "frame_index", "label", "spec")
 
 
 def archive_features(files: DataFrame) -> DataFrame:
@@ -126,17 +126,12 @@ def archive_features(files: DataFrame) -> DataFrame:
     it was refused. That row is all there is of a usable archive without frames.
     """
     fields = f"frame_index int, {double_fields(FEATURES)}, label_original string"
-    decoded = decode_files(with_ending(files, ENDING), _decode_features, fields)
+    decoded = decode_files(files, {ENDING: _decode_features}, fields)
     return decoded.withColumn("label", keyword_class("label_original"))
 
 
-def archive_refusals(files: DataFrame) -> DataFrame:
-    """The archives that cannot be used, each with its reason."""
-    return refusals(decode_files(with_ending(files, ENDING).select("file_id", "file_name", "content"), _check))
-
-
 def array_profiles(files: DataFrame) -> DataFrame:
     """Shape, type, first values and range of every array in every archive, or a `reason` if one is unreadable."""
     fields = "array_name string, shape array<bigint>, dtype string, preview array<double>, "
-    archives = with_ending(files, ENDING).select("file_id", "file_name", "content")
-    return decode_files(archives, _decode_profiles, fields + double_fields(["min", "max", "mean", "std"]))
+    statistics = double_fields(["min", "max", "mean", "std"])
+    return decode_files(files.drop("delivered_at"), {ENDING: _decode_profiles}, fields + statistics)

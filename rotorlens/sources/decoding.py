@@ -1,6 +1,6 @@
 """Running a file decoder over a table of deliveries."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import numpy as np
@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rotorlens.sources.landing import with_ending
+
 # Equally long columns of decoded rows, by name. Columns that are left out are null.
 Rows = dict[str, Any]
+Decoder = Callable[[bytes], Iterable[Rows]]
 
 _OUTPUT_BATCH_BYTES = 8 << 20
 
@@ -19,7 +22,7 @@ class RefusedFile(Exception):
     """Raised by a decoder, before it yields anything, with the reason why a file cannot be used."""
 
 
-def _rows_or_reason(decoder: Callable[[bytes], Iterable[Rows]], content: bytes) -> Iterator[Rows]:
+def _rows_or_reason(decoder: Decoder, content: bytes) -> Iterator[Rows]:
     try:
         if not content:
             raise RefusedFile("empty")
@@ -35,11 +38,12 @@ def _as_batch(rows: Rows, schema: pa.Schema) -> pa.RecordBatch:
     )
 
 
-def decode_files(files: DataFrame, decoder: Callable[[bytes], Iterable[Rows]], fields: str = "") -> DataFrame:
-    """Replace each file's `content` by the rows that `decoder` yields for it.
+def decode_files(files: DataFrame, decoders: Mapping[str, Decoder], fields: str = "") -> DataFrame:
+    """Replace each file's `content` by the rows that the decoder for its name's ending yields.
 
-    The other columns of `files` are repeated on those rows. A refused file gives one
-    row with a `reason`, which is null on all others, so a bad file never stops a job.
+    Files with other endings are passed over. The remaining columns of `files` are repeated on
+    the decoded rows. A refused file gives one row with a `reason`, which is null on all others,
+    so a bad file never stops a job.
     """
     decoded = StructType.fromDDL(", ".join(filter(None, ["reason string", fields])))
     decoded_schema = to_arrow_schema(decoded)
@@ -53,8 +57,9 @@ def decode_files(files: DataFrame, decoder: Callable[[bytes], Iterable[Rows]], f
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origin, parts, size = batch.drop_columns("content"), [], 0
-            for place, content in enumerate(batch["content"]):
-                for rows in _rows_or_reason(decoder, content.as_py()):
+            for place, name in enumerate(batch["file_name"].to_pylist()):
+                decoder = next(decoder for ending, decoder in decoders.items() if name.endswith(ending))
+                for rows in _rows_or_reason(decoder, batch["content"][place].as_py()):
                     parts.append((place, _as_batch(rows, decoded_schema)))
                     size += parts[-1][1].get_total_buffer_size()
                     if size >= _OUTPUT_BATCH_BYTES:
@@ -64,7 +69,7 @@ def decode_files(files: DataFrame, decoder: Callable[[bytes], Iterable[Rows]], f
                 yield with_origin(origin, parts)
 
     carried = [field for field in files.schema if field.name != "content"]
-    return files.mapInArrow(decode, StructType(carried + decoded.fields))
+    return with_ending(files, *decoders).mapInArrow(decode, StructType(carried + decoded.fields))
 
 
 def refusals(decoded: DataFrame) -> DataFrame:

@@ -71,6 +71,16 @@ def records(lines: DataFrame) -> DataFrame:
     )
 
 
+def last_records(lines: DataFrame) -> DataFrame:
+    """Of numbered lines, each sample's last record, with its export and line as `origin`. Only these are parsed."""
+    last = (
+        lines.where(_IS_RECORD)
+        .groupBy(*exprs("bigint(substring_index(line, ',', 1))"))
+        .agg(*exprs("max(struct(struct(export_id, line_no) AS origin, line)) AS last"))
+    )
+    return records(last.select("last.*"))
+
+
 def broken_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither records nor headers, each with a `reason`."""
     return lines.where(f"NOT {_IS_RECORD} AND line != {text_literal(','.join(RECORD_COLUMNS))}").selectExpr(
@@ -81,20 +91,20 @@ def broken_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _read_by_header(spark: SparkSession, path: str, infer_types: bool) -> DataFrame:
+def _read_by_header(spark: SparkSession, path: str, infer_types: bool, label_column: str | None = None) -> DataFrame:
     """One CSV file with a `sample_id` and a `label`, which is null if no column has a label's name."""
     scan = spark.read.csv(require(spark, path, "the CSV file"), header=True, escape='"', inferSchema=infer_types)
-    label = next((name for name in LABEL_CANDIDATES if name in scan.columns), None)
-    columns = [quoted(name) for name in scan.columns if name not in (label, "sample_id")]
-    columns.append(f"string({quoted(label) if label else 'null'}) AS label")
+    label = label_column or next((name for name in LABEL_CANDIDATES if name in scan.columns), None)
+    others = [name for name in scan.columns if name != label and name.lower() not in ("label", "sample_id")]
+    columns = [*map(quoted, others), f"string({quoted(label) if label else 'null'}) AS label"]
     if "sample_id" in scan.columns:
         return scan.selectExpr(*columns, "bigint(sample_id) AS sample_id")
     return _numbered_per_file(scan, columns, "sample_id")
 
 
-def read_any_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+def read_any_csv(spark: SparkSession, path: str, label_column: str | None = None) -> tuple[DataFrame, list[str]]:
     """A CSV file of unknown layout with inferred types, and the names of its numeric feature columns."""
-    rows = _read_by_header(spark, path, infer_types=True)
+    rows = _read_by_header(spark, path, infer_types=True, label_column=label_column)
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     if not (features := [name for name in numeric if name not in ("sample_id", *NEVER_FEATURES)]):
         raise UnusableDataError(f"{path} has no numeric columns.")

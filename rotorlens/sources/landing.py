@@ -1,13 +1,15 @@
 """Landing folders: loose files read as deliveries, in the shape of the `raw_files` table.
 
-Any file counts, at any depth, and gets a hash of its path as its id. To keep its own
-ids, or several deliveries of one name, a sender stores a file as `<id>~<name>` with the
-name percent-encoded; a name too long for the file system continues after `/~`.
+Any file counts, at any depth, unless its name starts with a dot or an underscore. Its id is
+a hash of its path. To keep its own ids, or several deliveries of one name, a sender stores a
+file as `<id>~<name>` with the name percent-encoded; a name too long for the file system
+continues after `/~`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.functions.clock import utc_zoneless
+from rotorlens.functions.expressions import text_literal
 from rotorlens.session import sibling_session
 from rotorlens.sources.storage import listed_files, require
 
@@ -83,12 +85,22 @@ def read_empty_deliveries(spark: SparkSession, folder: str, pattern: str = "*")
     return _empty_deliveries(_scan(spark, folder, pattern))
 
 
-def stream_deliveries(spark: SparkSession, folder: str, pattern: str = "*", **options: str) -> DataFrame:
+def watching(max_files: int | None) -> dict[str, str]:
+    """Options for a stream of files, at most `max_files` per micro-batch.
+
+    By default Spark ignores a new file whose modification time is a week behind the newest,
+    which would silently lose late deliveries that keep their original time.
+    """
+    limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
+    return {"recursiveFileLookup": "true", "maxFileAge": "36500d", **limit}
+
+
+def stream_deliveries(spark: SparkSession, folder: str, pattern: str = "*", max_files: int | None = None) -> DataFrame:
     """The files of the folder as they arrive, except those of zero bytes."""
-    reader = _for_small_files(spark).readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    reader = reader.options(recursiveFileLookup="true", pathGlobFilter=pattern, **options)
-    return _deliveries(reader.load(require(spark, folder, "the landing folder")))
+    reader = _for_small_files(spark).readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**watching(max_files))
+    return _deliveries(reader.load(require(spark, folder, "the landing folder"), pathGlobFilter=pattern))
 
 
-def with_ending(files: DataFrame, ending: str) -> DataFrame:
-    return files.where(files.file_name.endswith(ending))
+def with_ending(files: DataFrame, *endings: str) -> DataFrame:
+    """The deliveries whose name has one of the endings; case matters."""
+    return files.where(" OR ".join(f"endswith(file_name, {text_literal(ending)})" for ending in endings))

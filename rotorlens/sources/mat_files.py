@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 
 from rotorlens.functions.arrays import as_lists, pieces
 from rotorlens.functions.labels import signal_label
-from rotorlens.sources.decoding import RefusedFile, Rows, decode_files, refusals
-from rotorlens.sources.landing import with_ending
+from rotorlens.sources.decoding import RefusedFile, Rows, decode_files
 
 ENDING = ".mat"
 
@@ -85,15 +84,12 @@ def _decode(content: bytes) -> Iterator[Rows]:
         yield {"first_pos": [piece.start], "samples": as_lists(np.where(np.isinf(values), np.nan, values))}
 
 
-def _check(content: bytes) -> list[Rows]:
+def check(content: bytes) -> list[Rows]:
+    """A decoder that yields nothing, for finding only the recordings to refuse."""
     _signal(content)
     return []
 
 
-def _recordings(files: DataFrame) -> DataFrame:
-    return with_ending(files, ENDING).select("file_id", "file_name", "content")
-
-
 def mat_signals(files: DataFrame) -> DataFrame:
     """One labelled row per sample of the usable recordings.
 
@@ -102,14 +98,9 @@ def mat_signals(files: DataFrame) -> DataFrame:
     the arrays of a long recording are first dealt over many tasks.
     """
     return (
-        decode_files(_recordings(files), _decode, "first_pos bigint, samples array<double>")
+        decode_files(files.drop("delivered_at"), {ENDING: _decode}, "first_pos bigint, samples array<double>")
         .repartition("file_id", "first_pos")
         .withColumn("label", signal_label("file_name"))
         .selectExpr("file_id", "file_name", "first_pos", "label", "posexplode(samples) AS (step, value)")
         .selectExpr("file_id", "file_name AS source_file", "first_pos + step AS pos", "value", "label")
     )
-
-
-def mat_refusals(files: DataFrame) -> DataFrame:
-    """The recordings without a usable signal, each with its reason."""
-    return refusals(decode_files(_recordings(files), _check))

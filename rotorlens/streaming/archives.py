@@ -10,7 +10,7 @@ from rotorlens.sources import archives
 from rotorlens.sources.decoding import refusals
 from rotorlens.sources.keyed_table import KeyedTable
 from rotorlens.sources.landing import read_empty_deliveries, stream_deliveries
-from rotorlens.streaming.running import attend, batch_limit, launch
+from rotorlens.streaming.running import attend, launch
 from rotorlens.vocabulary import FEATURES, LABEL_COLUMNS
 from rotorlens.workspace import checkpoint, side_by_side
 
@@ -35,7 +35,7 @@ def _winning_rows(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     )
     held = stored.where("frame_index IS NULL").selectExpr("file_name", f"{_RECENCY} AS held")
     winners = offered.join(held, "file_name", "left").where("held IS NULL OR offered > held").select("offered.file_id")
-    return decoded.join(winners, "file_id", "left_semi").drop("reason").dropDuplicates(["file_id", "frame_index"])
+    return decoded.join(winners, "file_id", "left_semi").drop("reason").distinct()
 
 
 def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -72,5 +72,5 @@ def refresh_features_job(
     spark: SparkSession, landing: str, output: str, every: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Watch a landing folder and keep the feature table current; a redelivered archive replaces its frames."""
-    deliveries = stream_deliveries(spark, landing, _PATTERN, **batch_limit(max_files))
+    deliveries = stream_deliveries(spark, landing, _PATTERN, max_files)
     return refresh_features(deliveries, output, every, landing)

@@ -25,6 +25,12 @@ _SECTION_LENGTH = _FRAMES_PER_SECTION * FRAME_LENGTH
 _OFFSET = np.uint16
 
 
+def _bundles(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of the numbers from each start up to the next."""
+    bounds = np.append(starts, len(numbers)).astype(np.int32) * numbers.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(numbers)])
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bundle the distinct samples of each section, which a stream cannot do by aggregating before its state."""
     for batch in batches:
@@ -39,8 +45,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             {
                 "source_file": names.dictionary.take(files[starts]),
                 "section": sections[starts],
-                "offsets": [bundle.tobytes() for bundle in np.split(offsets.astype(_OFFSET), starts[1:])],
-                "samples": [bundle.tobytes() for bundle in np.split(values, starts[1:])],
+                "offsets": _bundles(offsets.astype(_OFFSET), starts),
+                "samples": _bundles(values, starts),
             }
         )
 
@@ -51,8 +57,7 @@ def _assemble(key: tuple[str, int], arrivals: Iterator[pd.DataFrame], state: Gro
     cells = np.full(_SECTION_LENGTH, np.nan)
     cells[np.frombuffer(offsets, _OFFSET)] = np.frombuffer(samples)
     for bundles in arrivals:
-        for offsets, samples in zip(bundles["offsets"], bundles["samples"], strict=True):
-            cells[np.frombuffer(offsets, _OFFSET)] = np.frombuffer(samples)
+        cells[np.frombuffer(b"".join(bundles["offsets"]), _OFFSET)] = np.frombuffer(b"".join(bundles["samples"]))
 
     filled = ~np.isnan(cells).reshape(_FRAMES_PER_SECTION, FRAME_LENGTH)
     finished_before = np.frombuffer(flags, bool)

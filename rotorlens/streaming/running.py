@@ -8,18 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rotorlens.sources.landing import watching
 from rotorlens.sources.storage import exists, is_complete, require, write_table
 from rotorlens.sources.tables import SCHEMAS, small_table
 
 
-def batch_limit(max_files: int | None) -> dict[str, str]:
-    """Reader options for at most so many files in a micro-batch; the rest wait for the next."""
-    return {"maxFilesPerTrigger": str(max_files)} if max_files else {}
-
-
 def stream_table(spark: SparkSession, inbox: str, name: str, max_files: int | None = None) -> DataFrame:
     """Parquet files that arrive in `inbox`, read with the declared schema of the table called `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup="true", **batch_limit(max_files))
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**watching(max_files))
     return reader.parquet(require(spark, inbox, f"the inbox of {name}"))
 
 

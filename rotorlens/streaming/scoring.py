@@ -11,15 +11,7 @@ from rotorlens.plans.scoring import upload_responses, upload_scores
 from rotorlens.sources.landing import read_empty_deliveries, stream_deliveries
 from rotorlens.sources.requests import parse_requests
 from rotorlens.sources.storage import write_json
-from rotorlens.streaming.running import (
-    append_batch,
-    attend,
-    batch_limit,
-    launch,
-    read_appended,
-    stream_table,
-    without_nearby_copies,
-)
+from rotorlens.streaming.running import append_batch, attend, launch, read_appended, stream_table, without_nearby_copies
 from rotorlens.vocabulary import CLASSES, FEATURES
 from rotorlens.workspace import checkpoint, side_by_side
 
@@ -91,6 +83,6 @@ def watch_uploads_job(
             partial(append_batch, _receipts(scores), f"{output}/receipts", batch_id),
         )
 
-    files = stream_deliveries(spark, landing, **batch_limit(max_files))
+    files = stream_deliveries(spark, landing, max_files=max_files)
     attend(launch(files.writeStream.foreachBatch(score), output, "uploads", every))
     return read_appended(spark, f"{output}/receipts", _RECEIPT_SCHEMA)

@@ -1,5 +1,6 @@
 """Streams that are stopped, resumed, and fed repeated and disordered input."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -223,3 +224,8 @@ def test_archives_are_picked_up_from_a_landing_folder(spark, tmp_path):
     assert_rows(found.select("file_name", "frame_index", "file_id"), [("a.npz", 0, 1), ("a.npz", 1, 1)])
     quarantine = archives.quarantine_table(spark, str(tmp_path / "out")).read()
     assert_rows(quarantine, [(2, "a.npz", "empty"), (3, "a.npz", "unreadable")])
+
+    backdated = landing / "4~old.npz"
+    backdated.write_bytes(archive(1))
+    os.utime(backdated, (10**9, 10**9))
+    assert archives.refresh_features_job(spark, str(landing), str(tmp_path / "out")).count() == 3

@@ -75,6 +75,17 @@ def test_forest_does_not_depend_on_how_its_rows_are_stored(spark, tmp_path):
     assert sorted(first.classifier.trees.collect()) == sorted(second.classifier.trees.collect())
 
 
+def test_forest_grown_in_groves_has_distinct_well_formed_trees(spark, tmp_path):
+    training_set = TrainingSet.of(table_of(spark, tmp_path, separable_rows(3100)))
+    trees = FaultModel.fit("random_forest", training_set, n_trees=7, max_depth=3).classifier.trees.collect()
+    assert sorted(tree.tree_id for tree in trees) == list(range(7))
+    assert len({str(tree.nodes) for tree in trees}) == 7
+    for _, nodes in trees:
+        children = [child for node in nodes if node.feature_index >= 0 for child in (node.left_node, node.right_node)]
+        assert sorted(children) == list(range(1, len(nodes)))
+        assert [sum(node.shares) for node in nodes] == pytest.approx([1] * len(nodes))
+
+
 def test_kernel_separates_what_no_plane_can(spark, tmp_path):
     random = np.random.default_rng(12)
     shells = [("Normal", 1), ("Ball", 3)] * 400
