@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rotorlens.errors import UnusableDataError
 from rotorlens.functions.expressions import double_literal, finite_or_null, quoted
 from rotorlens.operators.profile import per_feature
+from rotorlens.operators.sizing import small_table
 from rotorlens.sources.storage import write_table
-from rotorlens.sources.tables import SCHEMAS, read_table, small_table, table_path
+from rotorlens.sources.tables import SCHEMAS, read_table, table_path
 from rotorlens.vocabulary import FEATURES
 
 TABLE = "scaler_params"

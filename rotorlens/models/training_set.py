@@ -14,7 +14,7 @@ from rotorlens.errors import UnusableDataError
 from rotorlens.functions.arrays import as_numbers
 from rotorlens.functions.expressions import all_finite, text_array, text_literal
 from rotorlens.models.scaler import Scaler
-from rotorlens.sources.tables import spread
+from rotorlens.operators.sizing import spread
 from rotorlens.vocabulary import CLASSES, FEATURES, SEED
 from rotorlens.workspace import checkpoint
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 
 from rotorlens.errors import UnusableDataError
 from rotorlens.functions.expressions import all_finite, double_array, exprs, text_literal
-from rotorlens.operators.joins import measure
 from rotorlens.operators.profile import per_feature
-from rotorlens.sources.tables import small_table
+from rotorlens.operators.sizing import measure, small_table
 from rotorlens.vocabulary import CLASSES, FEATURES, HEALTHY
 from rotorlens.workspace import checkpoint
 

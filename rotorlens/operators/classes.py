@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from rotorlens.functions.expressions import exprs, percent
 from rotorlens.functions.labels import dictionary_class, keyword_class
-from rotorlens.operators.joins import lookup, measure
+from rotorlens.operators.joins import lookup
 from rotorlens.operators.ordering import numbered
+from rotorlens.operators.sizing import measure
 from rotorlens.vocabulary import CLASSES, UNKNOWN
 
 # Classes count as unbalanced when the largest has more than this many times the rows of the smallest.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from rotorlens.functions.arrays import as_numbers, pieces
 from rotorlens.functions.expressions import quoted, text_array
 from rotorlens.operators.reduction import tree_reduce
-from rotorlens.sources.tables import small_table
+from rotorlens.operators.sizing import small_table
 from rotorlens.vocabulary import FEATURES
 
 # Features whose absolute correlation exceeds this are redundant.

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rotorlens.functions.expressions import exprs, text_array
-from rotorlens.sources.tables import small_table
+from rotorlens.operators.sizing import small_table
 from rotorlens.vocabulary import CLASSES, MODEL_KINDS
 
 _CLASS_METRICS = ("precision", "recall", "f1")

@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from rotorlens.functions.expressions import exprs, is_finite
-from rotorlens.operators.joins import lookup, measure
+from rotorlens.operators.joins import lookup
+from rotorlens.operators.sizing import measure
 
 STRIP_LENGTH = 32
 FRAME_LENGTH = STRIP_LENGTH * STRIP_LENGTH

@@ -1,54 +1,19 @@
 """Joining many rows to a few rows per key, when one key may own much of the table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import AtomicType
 
 from rotorlens.functions.expressions import quoted
-from rotorlens.sources.storage import tallied
-from rotorlens.workspace import checkpoint
+from rotorlens.operators.sizing import Measured, measure
 
 BROADCAST_SETTING = "spark.rotorlens.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _SALTS = 16
 
 
-@dataclass(frozen=True)
-class Measured:
-    """A checkpointed table with upper bounds on its size, and any other figures taken while it was written."""
-
-    table: DataFrame
-    n_rows: int
-    n_bytes: int
-    figures: dict[str, Any]
-
-    def where(self, condition: str) -> "Measured":
-        return replace(self, table=self.table.where(condition))
-
-
-def _bytes_of(value: str, kind: DataType) -> str:
-    if isinstance(kind, StructType):
-        return " + ".join(["16L", *(_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
-    if isinstance(kind, ArrayType):
-        return f"coalesce(aggregate({value}, 24L, (size, item) -> size + {_bytes_of('item', kind.elementType)}), 8L)"
-    if isinstance(kind, StringType | BinaryType):
-        return f"16L + coalesce(octet_length({value}), 0)"
-    return "8L"
-
-
-def measure(table: DataFrame, **aggregates: str) -> Measured:
-    """Checkpoint a table and, in the same pass, count its rows and bytes and compute the named aggregates."""
-    row_bytes = " + ".join(["16L", *(_bytes_of(quoted(field.name), field.dataType) for field in table.schema)])
-    table, tally = tallied(table, n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes}), 0)", **aggregates)
-    stored = checkpoint(table)
-    figures = tally.get
-    return Measured(stored, figures.pop("n_rows"), figures.pop("n_bytes"), figures)
-
-
 def lookup(rows: DataFrame, side: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `side` (inner, left, left_semi or left_anti) without sending a hot key to one task.
 

@@ -20,7 +20,7 @@ from rotorlens.functions.expressions import (
 )
 from rotorlens.operators.joins import lookup
 from rotorlens.operators.quantiles import FENCES, exact_quantiles
-from rotorlens.sources.tables import small_table
+from rotorlens.operators.sizing import small_table
 from rotorlens.vocabulary import FEATURES
 
 # The features that box plots compare between classes.

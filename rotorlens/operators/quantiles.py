@@ -13,7 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from rotorlens.functions.expressions import double_array, exprs
-from rotorlens.operators.joins import lookup, measure
+from rotorlens.operators.joins import lookup
+from rotorlens.operators.sizing import measure
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

@@ -14,9 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from rotorlens.functions.expressions import exprs
-from rotorlens.operators.joins import lookup, measure
+from rotorlens.operators.joins import lookup
 from rotorlens.operators.ordering import numbered
-from rotorlens.sources.storage import estimated_bytes
+from rotorlens.operators.sizing import estimated_bytes, measure
 from rotorlens.vocabulary import SEED
 
 TEST_SHARE = Fraction(1, 5)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from rotorlens.errors import StorageError
 from rotorlens.functions.expressions import finite_columns
+from rotorlens.operators.sizing import spread, tallied
 from rotorlens.sources.feature_csv import (
     RECORD_COLUMNS,
     RECORD_SCHEMA,
@@ -18,8 +19,8 @@ from rotorlens.sources.feature_csv import (
     records,
 )
 from rotorlens.sources.keyed_table import KeyedTable
-from rotorlens.sources.storage import report, tallied, write_csv, write_table
-from rotorlens.sources.tables import SCHEMAS, read_table, spread, table_path
+from rotorlens.sources.storage import report, write_csv, write_table
+from rotorlens.sources.tables import SCHEMAS, read_table, table_path
 from rotorlens.vocabulary import FEATURES, LABEL_COLUMNS
 from rotorlens.workspace import run_folder, side_by_side
 

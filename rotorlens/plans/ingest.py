@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.functions.expressions import exprs
 from rotorlens.operators.classes import value_shares
-from rotorlens.operators.joins import measure
+from rotorlens.operators.sizing import measure, tallied
 from rotorlens.sources import archives, csv_files, mat_files
 from rotorlens.sources.decoding import decode_files, refusals
 from rotorlens.sources.landing import read_deliveries
-from rotorlens.sources.storage import report, tallied, write_csv, write_table
+from rotorlens.sources.storage import report, write_csv, write_table
 from rotorlens.sources.tables import read_table
 from rotorlens.vocabulary import FEATURES, LABEL_COLUMNS
 from rotorlens.workspace import run_folder, side_by_side

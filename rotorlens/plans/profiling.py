@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.functions.expressions import exprs, percent
 from rotorlens.operators import classes, correlation, outliers, profile
-from rotorlens.operators.joins import measure
-from rotorlens.sources.feature_csv import read_any_csv, read_features, read_records
+from rotorlens.operators.sizing import measure, small_table, spread
+from rotorlens.sources.feature_csv import first_records, read_any_csv, read_features, read_records
 from rotorlens.sources.storage import report, write_table
-from rotorlens.sources.tables import read_table, small_table, spread, table_path
+from rotorlens.sources.tables import read_table, table_path
 from rotorlens.vocabulary import FEATURES, LABEL_COLUMNS
 from rotorlens.workspace import checkpoint, run_folder, side_by_side
 
@@ -40,12 +40,12 @@ def overview_job(spark: SparkSession, exports: str, output: str) -> DataFrame:
         _figures(profile.summary(rows, _OVERVIEW_FEATURES), "stats", "feature", count="n", **statistics),
         _figures(missing, "missing", "column_name", count="n_missing", percent="pct"),
     ]
-    stored, first_records = side_by_side(
+    stored, shown = side_by_side(
         spark,
         partial(write_table, reduce(DataFrame.unionByName, sections), f"{output}/overview"),
-        lambda: [record.asDict() for record in rows.take(5)],
+        lambda: [record.asDict() for record in first_records(spark, exports)],
     )
-    report(spark, output, columns=list(_DATA_COLUMNS), label_column="label", first_records=first_records)
+    report(spark, output, columns=list(_DATA_COLUMNS), label_column="label", first_records=shown)
     return stored
 
 

@@ -12,10 +12,11 @@ from rotorlens.models.training_set import IS_USABLE
 from rotorlens.operators.evaluation import four_class_matrix, outcome_counts, report_by_class
 from rotorlens.operators.frames import with_features
 from rotorlens.operators.framing import complete_frames
+from rotorlens.operators.sizing import small_table, spread, tallied
 from rotorlens.sources.feature_csv import read_features
 from rotorlens.sources.requests import parse_requests
-from rotorlens.sources.storage import report, tallied, write_document, write_json, write_table
-from rotorlens.sources.tables import read_as, read_table, small_table, spread, table_path
+from rotorlens.sources.storage import report, write_document, write_json, write_table
+from rotorlens.sources.tables import read_as, read_table, table_path
 from rotorlens.sources.uploads import VERDICT_COLUMNS, parse_uploads, upload_lines
 from rotorlens.vocabulary import CLASSES, FEATURES
 from rotorlens.workspace import checkpoint, run_folder, side_by_side

@@ -6,7 +6,8 @@ from rotorlens.functions.labels import file_class, signal_label
 from rotorlens.operators import coverage, recordings
 from rotorlens.operators.frames import with_features
 from rotorlens.operators.framing import complete_frames, started_frames
-from rotorlens.sources.storage import report, tallied, write_table
+from rotorlens.operators.sizing import tallied
+from rotorlens.sources.storage import report, write_table
 from rotorlens.sources.tables import read_as, read_table, table_path
 from rotorlens.workspace import run_folder
 

@@ -8,16 +8,17 @@ A path that ends in `.csv` is one ordinary CSV file. Its columns are found by th
 in the header, and rows without a `sample_id` are numbered from 0.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import NumericType
 
 from rotorlens.errors import UnusableDataError
 from rotorlens.functions.arrays import double_fields
 from rotorlens.functions.expressions import decimal_or_null, exprs, matches, quoted, text_literal
 from rotorlens.operators.joins import lookup
+from rotorlens.operators.sizing import spread
 from rotorlens.sources.csv_files import LABEL_CANDIDATES, NEVER_FEATURES
 from rotorlens.sources.storage import require
-from rotorlens.sources.tables import read_as, spread
+from rotorlens.sources.tables import read_as
 from rotorlens.vocabulary import FEATURES, LABEL_COLUMNS
 from rotorlens.workspace import checkpoint
 
@@ -130,3 +131,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".csv"):
         return read_features(spark, path).select(*RECORD_COLUMNS)
     return records(spread(_scan(spark, path).selectExpr(_LINE)))
+
+
+def first_records(spark: SparkSession, path: str, count: int = 5) -> list[Row]:
+    """What `read_records` starts with, in the order of file names and lines."""
+    if path.endswith(".csv"):
+        return read_records(spark, path).orderBy("sample_id").take(count)
+    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS place"
+    first = _scan(spark, path).selectExpr(_LINE, place).where(_IS_RECORD).orderBy("place").limit(count)
+    return records(first.drop("place")).collect()

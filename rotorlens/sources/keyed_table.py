@@ -6,8 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rotorlens.operators.sizing import small_table
 from rotorlens.sources.storage import is_complete, names_descending, write_table
-from rotorlens.sources.tables import small_table
 
 
 @dataclass(frozen=True)

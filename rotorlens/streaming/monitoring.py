@@ -20,12 +20,20 @@ from rotorlens.operators.profile import MOMENTS_AND_RANGE, per_feature
 from rotorlens.sources.feature_csv import read_features
 from rotorlens.sources.keyed_table import KeyedTable
 from rotorlens.sources.requests import parse_requests
-from rotorlens.streaming.running import attend, launch, stream_table, without_nearby_copies
+from rotorlens.streaming.running import (
+    attend,
+    each_request_once,
+    launch,
+    stream_table,
+    with_event_time,
+    without_nearby_copies,
+)
 from rotorlens.vocabulary import CLASSES, FEATURES
 
 # How long after its measurement a request may be received and still count.
 ALLOWED_DELAY = "2 hours"
 
+_WINDOW_START = f"{utc_zoneless('window.start')} AS window_start"
 _REASON = f"""CASE WHEN status != 'success' THEN status
                    WHEN measured_at IS NULL THEN 'no_measurement_time'
                    WHEN measured_at > received_at THEN 'stamped_ahead'
@@ -41,7 +49,7 @@ def _monitor(
 ) -> DataFrame:
     spark = requests.sparkSession
     judged = (
-        parse_requests(without_nearby_copies(requests, "request_id").dropDuplicates(["request_id"]))
+        parse_requests(each_request_once(requests))
         .selectExpr("*", f"{_REASON} AS reason")
         .selectExpr("* EXCEPT (status, n_features)", "if(reason IS NULL, 'counted', 'set_aside') AS outcome")
     )
@@ -49,14 +57,14 @@ def _monitor(
     intake = launch(filing, output, "intake", every)
 
     filed = spark.readStream.schema(judged.schema).parquet(f"{output}/requests")
-    windows = aggregate(filed.where("outcome = 'counted'"))
+    windows = aggregate(with_event_time(filed.where("outcome = 'counted'"), "measured_at", slack=ALLOWED_DELAY))
     table = KeyedTable(spark, f"{output}/windows", windows.schema.toNullable().toDDL(), keys)
     updates = windows.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.put(changed))
     attend(intake, launch(updates, output, "windows", every))
     return table.read()
 
 
-def _class_shares(scored: DataFrame, window_start: str) -> DataFrame:
+def _class_shares(scored: DataFrame) -> DataFrame:
     """The classes are columns of one aggregate, so their shares need no second aggregation of the stream."""
     entries = ", ".join(
         f"""struct('{name}' AS prediction, count_if(prediction = '{name}') AS n,
@@ -66,7 +74,7 @@ def _class_shares(scored: DataFrame, window_start: str) -> DataFrame:
     return (
         scored.groupBy("window")
         .agg(*exprs("count(*) AS total", f"array({entries}) AS entries"))
-        .selectExpr(f"{window_start} AS window_start", "total", "inline_outer(entries)")
+        .selectExpr(_WINDOW_START, "total", "inline_outer(entries)")
         .where("n > 0")
         .selectExpr("window_start", "prediction", "n", f"{percent('n', 'total')} AS pct", "mean_confidence")
     )
@@ -76,21 +84,20 @@ def hourly_classes(requests: DataFrame, model: FaultModel, output: str, every: s
     """Keep the count, share and mean confidence of each predicted class per hour."""
 
     def aggregate(counted: DataFrame) -> DataFrame:
-        return _class_shares(model.score(counted).selectExpr("*", "window(measured_at, '1 hour')"), "window.start")
+        return _class_shares(model.score(counted).selectExpr("*", "window(event_time, '1 hour')"))
 
     return _monitor(requests, aggregate, ["window_start"], output, every)
 
 
 def daily_sensor_statistics(requests: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep the count, mean, sample deviation and extremes of every feature per sensor and day."""
-    keys = ["window_start", "sensor_id"]
 
     def aggregate(counted: DataFrame) -> DataFrame:
-        known = counted.where("sensor_id IS NOT NULL")
-        days = known.selectExpr("*", "window(measured_at, '1 day').start AS window_start")
-        return per_feature(days, FEATURES, keys, *MOMENTS_AND_RANGE).drop("feature_index")
+        days = counted.where("sensor_id IS NOT NULL").selectExpr("*", "window(event_time, '1 day')")
+        statistics = per_feature(days, FEATURES, ["window", "sensor_id"], *MOMENTS_AND_RANGE)
+        return statistics.selectExpr(_WINDOW_START, "* EXCEPT (window, feature_index)")
 
-    return _monitor(requests, aggregate, keys, output, every)
+    return _monitor(requests, aggregate, ["window_start", "sensor_id"], output, every)
 
 
 def baseline_drift(
@@ -100,15 +107,14 @@ def baseline_drift(
     baseline = healthy_means(class_means(labelled))
     if undefined := [feature for feature, mean in zip(FEATURES, baseline, strict=True) if mean is None]:
         raise UnusableDataError(f"The healthy baseline has no value for: {', '.join(undefined)}.")
-    keys = ["window_start", "prediction"]
 
     def aggregate(counted: DataFrame) -> DataFrame:
-        windows = model.score(counted).selectExpr("*", "window(measured_at, '6 hours', '1 hour').start AS window_start")
-        return per_feature(windows, FEATURES, keys, "count(*) AS n", "avg(value) AS window_mean").selectExpr(
-            "* EXCEPT (feature_index)", f"window_mean - {double_array(baseline)}[feature_index] AS deviation"
-        )
+        windows = model.score(counted).selectExpr("*", "window(event_time, '6 hours', '1 hour')")
+        means = per_feature(windows, FEATURES, ["window", "prediction"], "count(*) AS n", "avg(value) AS window_mean")
+        deviation = f"window_mean - {double_array(baseline)}[feature_index] AS deviation"
+        return means.selectExpr(_WINDOW_START, "* EXCEPT (window, feature_index)", deviation)
 
-    return _monitor(requests, aggregate, keys, output, every)
+    return _monitor(requests, aggregate, ["window_start", "prediction"], output, every)
 
 
 def closed_hours(requests: DataFrame, model: FaultModel, output: str, every: str | None = None) -> DataFrame:
@@ -127,7 +133,7 @@ def closed_hours(requests: DataFrame, model: FaultModel, output: str, every: str
         .selectExpr("request_id", *FEATURES, "window(measured, '1 hour')")
         .dropDuplicates(["request_id", "window"])
     )
-    hours = _class_shares(model.score(fresh), utc_zoneless("window.start"))
+    hours = _class_shares(model.score(fresh))
     attend(launch(hours.writeStream.format("parquet").option("path", f"{output}/hours"), output, "hours", every))
     return requests.sparkSession.read.schema(hours.schema).parquet(f"{output}/hours")
 

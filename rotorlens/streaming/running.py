@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rotorlens.functions.clock import utc_instant
+from rotorlens.operators.sizing import small_table
 from rotorlens.sources.landing import watching
 from rotorlens.sources.storage import exists, is_complete, require, write_table
-from rotorlens.sources.tables import SCHEMAS, small_table
+from rotorlens.sources.tables import SCHEMAS
+
+HORIZON_SETTING = "spark.rotorlens.streamHorizon"
 
 
 def stream_table(spark: SparkSession, inbox: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -34,6 +38,23 @@ def without_nearby_copies(stream: DataFrame, key: str) -> DataFrame:
     return stream.where(F.arrow_udf(_first_of_its_batch, "boolean").asNondeterministic()(key))
 
 
+def with_event_time(stream: DataFrame, column: str, slack: str = "") -> DataFrame:
+    """Add a zoneless UTC column as the instant `event_time`, with a watermark if a horizon is configured.
+
+    `spark.rotorlens.streamHorizon`, such as `3 days`, promises that the log is never more out of
+    order than that, which lets Spark free older state. Without it, state is kept for good.
+    """
+    timed = stream.selectExpr("*", f"{utc_instant(column)} AS event_time")
+    horizon = stream.sparkSession.conf.get(HORIZON_SETTING, None)
+    return timed.withWatermark("event_time", f"{horizon} {slack}") if horizon else timed
+
+
+def each_request_once(requests: DataFrame) -> DataFrame:
+    """Drop the redeliveries from a stream of requests. They are exact copies, down to the time of receipt."""
+    timed = with_event_time(without_nearby_copies(requests, "request_id"), "received_at")
+    return timed.dropDuplicates(["request_id", "event_time"]).drop("event_time")
+
+
 def launch(writer: DataStreamWriter, output: str, name: str, every: str | None) -> StreamingQuery:
     """Start a query. With an interval such as `10 seconds` it runs on; without, it catches up and then returns."""
     writer = writer.option("checkpointLocation", f"{output}/_checkpoints/{name}")

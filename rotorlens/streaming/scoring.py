@@ -11,7 +11,7 @@ from rotorlens.plans.scoring import upload_responses, upload_scores
 from rotorlens.sources.landing import read_empty_deliveries, stream_deliveries
 from rotorlens.sources.requests import parse_requests
 from rotorlens.sources.storage import write_json
-from rotorlens.streaming.running import append_batch, attend, launch, read_appended, stream_table, without_nearby_copies
+from rotorlens.streaming.running import append_batch, attend, each_request_once, launch, read_appended, stream_table
 from rotorlens.vocabulary import CLASSES, FEATURES
 from rotorlens.workspace import checkpoint, side_by_side
 
@@ -23,10 +23,7 @@ _RECEIPT_SCHEMA = ", ".join(
 
 
 def answer_requests(requests: DataFrame, model: FaultModel, output: str, every: str | None = None) -> DataFrame:
-    """Answer each request of a stream once, in `responses` or in `rejects`, and return both.
-
-    A request may be delivered again at any later time, so its id stays in the state store.
-    """
+    """Answer each request of a stream once, in `responses` or in `rejects`, and return both."""
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         answers = checkpoint(batch)
@@ -38,7 +35,7 @@ def answer_requests(requests: DataFrame, model: FaultModel, output: str, every:
             partial(append_batch, rejects, f"{output}/rejects", batch_id),
         )
 
-    unseen = without_nearby_copies(requests.select("request_id", "body"), "request_id").dropDuplicates(["request_id"])
+    unseen = each_request_once(requests.select("request_id", "received_at", "body"))
     answers = model.score(parse_requests(unseen)).drop(*FEATURES)
     attend(launch(answers.writeStream.foreachBatch(answer), output, "answers", every))
     spark = requests.sparkSession

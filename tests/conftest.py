@@ -14,7 +14,8 @@ from tests.support import settings
 def spark(tmp_path_factory):
     return build_session(
         {
-            "spark.master": "local[*]",
+            # A task may fail once, so that tests can watch jobs recover.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",

@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 
 from rotorlens.errors import StorageError
-from rotorlens.operators.joins import BROADCAST_SETTING, lookup, measure
+from rotorlens.operators.joins import BROADCAST_SETTING, lookup
 from rotorlens.operators.ordering import numbered
 from rotorlens.operators.quantiles import exact_quantiles
+from rotorlens.operators.sizing import measure, small_table
 from rotorlens.sources.keyed_table import KeyedTable
 from rotorlens.sources.storage import write_table
-from rotorlens.sources.tables import small_table
 from rotorlens.workspace import CHECKPOINT_SETTING, run_folder, shared_folder, side_by_side
 from tests.support import assert_rows, settings
 

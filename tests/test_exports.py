@@ -143,7 +143,8 @@ class TestConditions:
         assert (found["class", "Normal", "percent"], found["missing", "label", "count"]) == (50, 1)
         assert [found["stats", "std", measure] for measure in ("q1", "median", "q3")] == [4, 8, 39.75]
         report = json.loads((tmp_path / "out/report.json").read_text())
-        assert (len(report["columns"]), report["label_column"], len(report["first_records"])) == (21, "label", 5)
+        assert (len(report["columns"]), report["label_column"]) == (21, "label")
+        assert [record["mean"] for record in report["first_records"]] == [1, 3, 50, 7, 9]
 
     @pytest.mark.parametrize(
         "job", [conditions.compare_conditions_job, conditions.average_deviation_job, conditions.frequency_deviation_job]

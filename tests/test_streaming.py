@@ -13,7 +13,7 @@ from rotorlens.errors import UnusableDataError
 from rotorlens.session import LARGE_STATE_SETTINGS
 from rotorlens.sources.keyed_table import KeyedTable
 from rotorlens.streaming import archives, frames, monitoring, scoring
-from rotorlens.streaming.running import stream_table
+from rotorlens.streaming.running import HORIZON_SETTING, stream_table
 from tests.support import (
     NAN,
     assert_rows,
@@ -129,6 +129,16 @@ def test_sensor_statistics_merge_across_restarts_with_state_on_disk(spark, tmp_p
     assert_rows(found.where("feature = 'rms'"), expected)
 
 
+def test_horizon_drops_only_what_arrives_beyond_it(spark, tmp_path):
+    first = [request(1, 0), request(2, 47, delay=2), request(3, 50)]
+    second = [request(1, 0), request(2, 47, delay=2), request(4, 1), request(5, 47.5, delay=2)]
+    with settings(spark, {HORIZON_SETTING: "1 hour"}):
+        for batch in (first, second):
+            inbox = deliver(tmp_path / "inbox", "score_requests", batch)
+            found = monitoring.sensor_statistics_job(spark, inbox, str(tmp_path / "out"))
+    assert_rows(found.select("window_start", "n").distinct(), [(at(0), 1), (at(24), 2), (at(48), 1)])
+
+
 def test_monitor_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     with ThreadPoolExecutor() as pool:
