@@ -23,18 +23,23 @@ def refused_files(files: DataFrame) -> DataFrame:
 
 
 def write_archive_features(files: DataFrame, output: str) -> DataFrame:
-    """Write the labelled `features` of all archives among `files`, with a CSV copy, label shares and a quarantine."""
+    """Write the labelled `features` of all archives among `files`.
+
+    Beside them go a CSV copy, the shares of labels and classes, the names of the usable `archives`, and a quarantine.
+    """
     spark = files.sparkSession
     decoded = measure(
         archives.archive_features(files.drop("delivered_at")), frames="count(frame_index)", refused="count(reason)"
     )
     frames = decoded.table.where("frame_index IS NOT NULL")
     features = frames.select("file_id", "frame_index", *FEATURES, *LABEL_COLUMNS)
+    usable = decoded.table.where("frame_index IS NULL AND reason IS NULL").select("file_id", "file_name")
     stored, *_ = side_by_side(
         spark,
         partial(write_table, features, f"{output}/features"),
         partial(write_csv, features, f"{output}/features_csv"),
         partial(write_table, refusals(decoded.table), f"{output}/quarantine"),
+        partial(write_table, usable, f"{output}/archives"),
         lambda: write_table(value_shares(features, *LABEL_COLUMNS), f"{output}/label_shares"),
     )
     report(spark, output, **decoded.figures, features=len(FEATURES))
@@ -62,15 +67,16 @@ def decode_frames_job(spark: SparkSession, landing: str, output: str) -> DataFra
 
 
 def ingest_signals_job(spark: SparkSession, landing: str, output: str) -> DataFrame:
-    """Turn a folder of MAT recordings into one long labelled signal table, written as CSV."""
+    """Turn a folder of MAT recordings into one long labelled signal table, with a CSV copy."""
     files = read_deliveries(spark, landing, f"*{mat_files.ENDING}")
     signals, written = tallied(mat_files.mat_signals(files), rows="count(*)")
     refused, skipped = tallied(refused_files(files), skipped_files="count(*)")
     stored, _ = side_by_side(
         spark,
-        partial(write_csv, signals, f"{output}/signals_csv"),
+        partial(write_table, signals, f"{output}/signals"),
         partial(write_table, refused, f"{output}/quarantine"),
     )
+    write_csv(stored, f"{output}/signals_csv")
     report(spark, output, **written.get, **skipped.get, columns=stored.columns)
     return stored
 

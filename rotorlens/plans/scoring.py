@@ -17,7 +17,7 @@ from rotorlens.sources.feature_csv import read_features
 from rotorlens.sources.requests import parse_requests
 from rotorlens.sources.storage import report, write_document, write_json, write_table
 from rotorlens.sources.tables import read_as, read_table, table_path
-from rotorlens.sources.uploads import VERDICT_COLUMNS, parse_uploads, upload_lines
+from rotorlens.sources.uploads import parse_uploads, upload_lines
 from rotorlens.vocabulary import CLASSES, FEATURES
 from rotorlens.workspace import checkpoint, run_folder, side_by_side
 
@@ -78,7 +78,8 @@ def upload_responses(scores: DataFrame) -> DataFrame:
 
 def score_uploads_job(spark: SparkSession, uploads: str, model: str, output: str) -> DataFrame:
     """Score every line of uploaded CSV files, write one JSON response per file, and set bad files aside."""
-    scored = upload_scores(spread(read_as(spark, uploads, "score_uploads")), FaultModel.load(spark, model))
+    bodies = read_as(spark, uploads, "score_uploads").select("upload_id", "body")
+    scored = upload_scores(spread(bodies), FaultModel.load(spark, model))
     scores = _write_by_outcome(scored, f"{output}/uploads").where("outcome = 'accepted'")
     write_json(upload_responses(scores), f"{output}/responses")
     return scores.select("upload_id", "row_index", *SCORE_COLUMNS)
@@ -155,7 +156,8 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every uploaded file, and whether its header names the features in the expected order."""
-    return parse_uploads(spread(read_table(spark, data_dir, "score_uploads"))).select(*VERDICT_COLUMNS)
+    uploads = read_table(spark, data_dir, "score_uploads").select("upload_id", "body")
+    return parse_uploads(spread(uploads)).drop("vectors")
 
 
 def score_request_log(spark: SparkSession, data_dir: str) -> DataFrame:

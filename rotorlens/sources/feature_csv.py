@@ -18,13 +18,15 @@ from rotorlens.operators.joins import lookup
 from rotorlens.operators.sizing import spread
 from rotorlens.sources.csv_files import LABEL_CANDIDATES, NEVER_FEATURES
 from rotorlens.sources.storage import require
-from rotorlens.sources.tables import read_as
 from rotorlens.vocabulary import FEATURES, LABEL_COLUMNS
 from rotorlens.workspace import checkpoint
 
 RECORD_COLUMNS = ("sample_id", *FEATURES, *LABEL_COLUMNS)
 RECORD_SCHEMA = f"sample_id bigint, {double_fields(FEATURES)}, label string, label_original string"
 
+# Tables built from archives or recordings identify a frame by these columns, whose hash serves as its `sample_id`.
+_FRAME_KEYS = (("file_id", "frame_index"), ("source_file", "frame_id"))
+
 _IS_RECORD = matches("line", f"[0-9]{{1,18}}+(?:,[^,]*+){{{len(RECORD_COLUMNS) - 1}}}")
 _LINE = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
 
@@ -112,16 +114,25 @@ def read_any_csv(spark: SparkSession, path: str, label_column: str | None = None
     return rows, features
 
 
+def _read_feature_parquet(spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.parquet(require(spark, path, "the feature table"))
+    keys = next((keys for keys in _FRAME_KEYS if set(keys) <= set(rows.columns)), None)
+    if keys and "sample_id" not in rows.columns:
+        return rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS sample_id")
+    return rows
+
+
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """The feature table, from Parquet or from one `.csv` file."""
-    if not path.endswith(".csv"):
-        return read_as(spark, path, "feature_rows")
-    rows = _read_by_header(spark, path, infer_types=False)
-    if lacking := [feature for feature in FEATURES if feature not in rows.columns]:
+    """The feature table in the shape of `feature_rows`, from Parquet or from one `.csv` file."""
+    if path.endswith(".csv"):
+        rows, number = _read_by_header(spark, path, infer_types=False), decimal_or_null
+    else:
+        rows, number = _read_feature_parquet(spark, path), "double({})".format
+    if lacking := [name for name in ("sample_id", *FEATURES) if name not in rows.columns]:
         raise UnusableDataError(f"{path} lacks the columns: {', '.join(lacking)}.")
     return rows.selectExpr(
         "sample_id",
-        *(f"{decimal_or_null(feature)} AS {feature}" for feature in FEATURES),
+        *(f"{number(feature)} AS {feature}" for feature in FEATURES),
         *(name if name in rows.columns else f"string(null) AS {name}" for name in (*LABEL_COLUMNS, "source_file")),
     )
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rotorlens.errors import UnusableDataError
 from rotorlens.functions.arrays import double_fields
 from rotorlens.sources.storage import require
 from rotorlens.vocabulary import FEATURES
@@ -32,10 +33,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the Parquet file or folder at `path` with the schema of the table called `name`."""
+def _declared(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(require(spark, path, f"the {name} table"))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_as(spark, table_path(data_dir, name), name)
+    """One table of a data folder."""
+    return _declared(spark, table_path(data_dir, name), name)
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet at any path as the table called `name`. Absent columns are an error, not silently null."""
+    table = _declared(spark, path, name)
+    stored_columns = spark.read.parquet(path).columns
+    if lacking := [column for column in table.columns if column not in stored_columns]:
+        raise UnusableDataError(f"{path} is no {name} table; it lacks the columns: {', '.join(lacking)}.")
+    return table

@@ -5,14 +5,12 @@ from pyspark.sql import DataFrame
 from rotorlens.functions.expressions import DECIMAL, exprs, matches, text_lines, text_literal
 from rotorlens.vocabulary import FEATURES
 
-VERDICT_COLUMNS = ("upload_id", "n_columns", "n_rows", "n_bad_rows", "header_matches", "status")
-
 _NUMBER_LINE = f"{DECIMAL}(?:,{DECIMAL}){{{len(FEATURES) - 1}}}"
 _LINES_PER_PIECE = 256
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """One row per upload: the `VERDICT_COLUMNS`, and its data lines as `vectors`.
+    """Replace each upload's `body` by its shape, its data lines as `vectors`, and a `status`.
 
     One bad line rejects the whole file. Features are taken by position, so a header
     that differs from the expected one is flagged but is no reason to reject.
@@ -20,14 +18,14 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     vector = f"if({matches('line', _NUMBER_LINE)}, CAST(split(line, ',') AS array<double>), null)"
     is_bad = "vector IS NULL OR greatest(array_max(vector), -array_min(vector)) = double('inf')"
     return (
-        uploads.selectExpr("upload_id", f"{text_lines('body')} AS lines")
+        uploads.selectExpr("* EXCEPT (body)", f"{text_lines('body')} AS lines")
         .selectExpr(
-            "upload_id",
+            "* EXCEPT (lines)",
             "get(lines, 0) AS header",
             f"transform(slice(lines, 2, size(lines)), line -> {vector}) AS vectors",
         )
         .selectExpr(
-            "upload_id",
+            "* EXCEPT (header, vectors)",
             "coalesce(array_size(split(header, ',')), 0) AS n_columns",
             "bigint(size(vectors)) AS n_rows",
             f"bigint(size(filter(vectors, vector -> {is_bad}))) AS n_bad_rows",
@@ -51,11 +49,10 @@ def upload_lines(parsed: DataFrame) -> DataFrame:
     """
     lines = "posexplode_outer(if(status = 'success', vectors, null)) AS (row_index, vector)"
     return (
-        parsed.selectExpr("upload_id", "status", lines)
+        parsed.selectExpr("* EXCEPT (n_columns, n_rows, n_bad_rows, header_matches, vectors)", lines)
         .repartition(*exprs("upload_id", f"row_index DIV {_LINES_PER_PIECE}"))
         .selectExpr(
-            "upload_id",
-            "status",
+            "* EXCEPT (row_index, vector)",
             "bigint(row_index) AS row_index",
             *(f"vector[{place}] AS {name}" for place, name in enumerate(FEATURES)),
         )

@@ -53,8 +53,9 @@ def answer_requests_job(
 
 
 def _receipts(scores: DataFrame) -> DataFrame:
+    """The stored receipts also hold the file's name, by which a sender finds its id and so its response."""
     by_class = (f"count_if(prediction = '{name}') AS n_{name.lower()}" for name in CLASSES)
-    return scores.groupBy("upload_id", "status").agg(
+    return scores.groupBy("upload_id", "file_name", "status").agg(
         *exprs("count(prediction) AS n_scored", *by_class, "avg(confidence) AS mean_confidence")
     )
 
@@ -72,7 +73,7 @@ def watch_uploads_job(
         empty = read_empty_deliveries(session, landing).join(
             known.selectExpr("upload_id AS file_id"), "file_id", "left_anti"
         )
-        uploads = batch.unionByName(empty).selectExpr("file_id AS upload_id", "string(content) AS body")
+        uploads = batch.unionByName(empty).selectExpr("file_id AS upload_id", "file_name", "string(content) AS body")
         scores = checkpoint(upload_scores(uploads, fault_model))
         side_by_side(
             session,

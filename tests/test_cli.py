@@ -4,12 +4,13 @@ import inspect
 import pkgutil
 from importlib import import_module
 
+import numpy as np
 import pytest
 
 import rotorlens
 from rotorlens import cli
 from rotorlens.session import LARGE_STATE_SETTINGS
-from tests.support import request_body, settings, write_stump
+from tests.support import assert_rows, mat_bytes, npz_bytes, request_body, settings, write_stump
 
 
 @pytest.fixture
@@ -44,3 +45,29 @@ def test_query_can_store_its_result(run, spark, data_dir, tmp_path):
 def test_missing_input_is_a_message_and_an_exit_code(run, tmp_path, capsys):
     assert run("overview", tmp_path / "absent", tmp_path) == 1
     assert "Cannot find the feature CSV exports" in capsys.readouterr().err
+
+
+def test_table_of_the_wrong_kind_is_refused(run, data_dir, tmp_path, capsys):
+    assert run("frame-signals", f"{data_dir}/recordings.parquet", tmp_path) == 1
+    assert "lacks the columns: pos, value" in capsys.readouterr().err
+
+
+def test_each_job_takes_what_the_one_before_wrote(run, spark, tmp_path):
+    random, landing = np.random.default_rng(16), tmp_path / "landing"
+    landing.mkdir()
+    for level, label in [(1, "Normal_0"), (3, "IR_007_1")]:
+        frames = random.normal(0, level, (30, 32, 32))
+        (landing / f"{label}.npz").write_bytes(npz_bytes(data=frames[:20], labels=np.array([label] * 20)))
+        (landing / f"{label}.mat").write_bytes(mat_bytes({"x": frames[20:].ravel()}))
+    signals, model = tmp_path / "recordings/signals", tmp_path / "trained/model"
+
+    assert run("build-features", landing, tmp_path / "archives") == 0
+    assert run("train", tmp_path / "archives/features", tmp_path / "trained", "--kind", "logistic_regression") == 0
+    assert run("ingest-signals", landing, tmp_path / "recordings") == 0
+    assert run("diagnose", signals, model, tmp_path / "diagnosed") == 0
+    assert run("signal-features", signals, tmp_path / "framed") == 0
+    assert run("stratified-split", tmp_path / "framed/features", tmp_path / "split") == 0
+
+    verdicts = spark.read.parquet(str(tmp_path / "diagnosed/verdicts")).select("verdict", "n_frames", "agrees")
+    assert_rows(verdicts, [("Normal", 10, True), ("Inner_Race", 10, True)])
+    assert spark.read.parquet(str(tmp_path / "split/sets/split=test")).count() == 4

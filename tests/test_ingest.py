@@ -166,6 +166,7 @@ def test_signals_are_flattened_row_by_row_and_written_as_csv(spark, tmp_path):
     expected = [(i, name, pos, pos + 1, label) for i, (name, label) in enumerate(named) for pos in range(6)]
     expected += [(3, "scalar.mat", 0, 200, "normal"), *((4, "bad values.mat", pos, None, "normal") for pos in (0, 1))]
     assert_rows(found, expected)
+    assert_rows(spark.read.csv(str(tmp_path / "out/signals_csv"), found.schema, header=True, escape='"'), expected)
     report = json.loads((tmp_path / "out/report.json").read_text())
     assert report == {"rows": 21, "skipped_files": 1, "columns": found.columns}
 
