@@ -47,8 +47,12 @@ def is_finite(number: str) -> str:
 
 
 def all_finite(columns: Iterable[str]) -> str:
-    """True if every named column holds a real number; false, never null, otherwise."""
-    return f"coalesce({' AND '.join(is_finite(quoted(column)) for column in columns)}, false)"
+    """True if every named column holds a real number.
+
+    Use it in filters as it is. Wrapped in a function, the terms become a single constraint,
+    which the optimiser rewrites once for every combination of the columns' aliases.
+    """
+    return f"({' AND '.join(is_finite(quoted(column)) for column in columns)})"
 
 
 def finite_or_null(number: str) -> str:

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.errors import UnusableDataError
-from rotorlens.functions.expressions import all_finite, quoted
+from rotorlens.functions.expressions import all_finite, once, quoted
 from rotorlens.models.boosting import BoostedTrees
 from rotorlens.models.forest import Forest
 from rotorlens.models.kernel_svm import KernelSvm
@@ -83,9 +83,8 @@ class FaultModel:
         prepared = rows.selectExpr(*kept, f"{all_finite(FEATURES)} AS _complete", f"array({vector}) AS _scaled")
         return (
             self.classifier.with_shares(prepared)
-            .selectExpr(
-                *kept, *(f"if(_complete, _shares[{i}], null) AS {name}" for i, name in enumerate(PROBABILITY_COLUMNS))
-            )
+            .selectExpr(*kept, f"{once('if(_complete, _shares, null)')} AS _known")
+            .selectExpr(*kept, *(f"_known[{place}] AS {name}" for place, name in enumerate(PROBABILITY_COLUMNS)))
             .selectExpr(
                 *kept,
                 f"CASE {confidence} {winner} END AS prediction",

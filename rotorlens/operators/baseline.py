@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from rotorlens.errors import UnusableDataError
 from rotorlens.functions.expressions import all_finite, double_array, exprs, text_literal
+from rotorlens.operators.joins import merge_join
 from rotorlens.operators.profile import per_feature
 from rotorlens.operators.sizing import measure, small_table
 from rotorlens.vocabulary import CLASSES, FEATURES, HEALTHY
@@ -89,7 +90,7 @@ def operating_points(rows: DataFrame, recordings: DataFrame) -> DataFrame:
         return f"sum(if(label = '{HEALTHY}', {total}, null)) OVER (PARTITION BY motor_load_hp)"
 
     return (
-        per_recording.join(catalogue, "source_file")
+        merge_join(per_recording, catalogue, ["source_file"])
         .groupBy("label", "fault_size_mils", "motor_load_hp")
         .agg(*exprs("sum(n) AS n", "count(*) AS n_recordings", *(f"sum({name}) AS {name}" for name in indicators)))
         .selectExpr(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from rotorlens.functions.expressions import exprs, is_finite
 from rotorlens.functions.labels import signal_label
 from rotorlens.operators.framing import condense
+from rotorlens.operators.joins import merge_join
 
 _WORD = 64
 
@@ -37,11 +38,9 @@ def inventory(signals: DataFrame, recordings: DataFrame) -> DataFrame:
         "n_finite": "sum(bit_count(good))",
         "n_expected": f"max({_last_marked('present')}) + 1",
     }
+    totals = _masks(signals).groupBy("source_file").agg(*exprs(*(f"{text} AS {name}" for name, text in counts.items())))
     return (
-        _masks(signals)
-        .groupBy("source_file")
-        .agg(*exprs(*(f"{count} AS {name}" for name, count in counts.items())))
-        .join(known_rates(recordings), "source_file", "left")
+        merge_join(totals, known_rates(recordings), ["source_file"], "left")
         .withColumn("label", signal_label())
         .selectExpr("source_file", "label", *counts, "sample_rate_hz", "n_expected / sample_rate_hz AS duration_s")
     )

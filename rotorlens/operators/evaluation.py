@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rotorlens.functions.expressions import exprs, text_array
+from rotorlens.operators.joins import merge_join
 from rotorlens.operators.sizing import small_table
 from rotorlens.vocabulary import CLASSES, MODEL_KINDS
 
@@ -22,7 +23,7 @@ _TEXT_LINES = {"Accuracy": "accuracy", "Precision": "precision", "Recall": "reca
 def with_truth(predictions: DataFrame, rows: DataFrame) -> DataFrame:
     """The distinct predictions whose sample has a `label`, with that label."""
     truth = rows.select("sample_id", "label").where("label IS NOT NULL")
-    return predictions.where("prediction IS NOT NULL").distinct().join(truth, "sample_id")
+    return merge_join(predictions.where("prediction IS NOT NULL").distinct(), truth, ["sample_id"])
 
 
 def outcome_counts(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -29,8 +29,8 @@ def array_mean(arrays: Column, weight: Column | None = None) -> Column:
 
 
 def _measured(frames: DataFrame, measures: Column) -> DataFrame:
-    kept = [name for name in frames.columns if name != "spec"]
-    return frames.withColumn("measures", measures).select(*kept, "measures.*")
+    measured = frames.withColumn("_measures", measures).selectExpr("*", f"{once('_measures')} AS _fields")
+    return measured.selectExpr("* EXCEPT (spec, _measures, _fields)", "_fields.*")
 
 
 def with_features(frames: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joining many rows to a few rows per key, when one key may own much of the table."""
+"""Joins that broadcast only what has been measured, and that tolerate a key which owns much of a table."""
 
 from collections.abc import Sequence
 
@@ -28,4 +28,12 @@ def lookup(rows: DataFrame, side: DataFrame | Measured, keys: Sequence[str], how
     plain_columns = ", ".join(quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
     salted = rows.selectExpr("*", f"pmod(hash({plain_columns}), {_SALTS}) AS _salt")
     copies = side.table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return merge_join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data.
+
+    Left to itself, Spark judges by compressed file sizes and can broadcast many millions of rows.
+    """
+    return left.join(right.hint("merge"), list(keys), how)

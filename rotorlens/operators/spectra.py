@@ -20,7 +20,7 @@ from rotorlens.functions.labels import file_class, signal_label
 from rotorlens.operators.coverage import known_rates
 from rotorlens.operators.frames import array_mean
 from rotorlens.operators.framing import FRAME_LENGTH, complete_frames
-from rotorlens.operators.joins import lookup
+from rotorlens.operators.joins import lookup, merge_join
 from rotorlens.vocabulary import AMPLITUDE_FEATURES, HEALTHY
 
 _BINS = FRAME_LENGTH // 2
@@ -105,14 +105,14 @@ def spectral_peaks(signals: DataFrame, recordings: DataFrame, count: int = 5) ->
     def peak_bins(spectra: np.ndarray) -> np.ndarray:
         return strongest_peaks(spectra, count)
 
-    return (
+    peaks = (
         _averaged(_transformed(signals, magnitude_kernel), "source_file")
         .withColumn("bins", map_to_array(peak_bins, "spectrum"))
         .selectExpr("*", "posexplode(CAST(array_compact(bins) AS array<int>)) AS (earlier, bin)")
         .selectExpr("source_file", "earlier + 1 AS place", "bin", "spectrum[bin - 1] AS mean_magnitude")
-        .join(known_rates(recordings), "source_file", "left")
-        .selectExpr("* EXCEPT (sample_rate_hz)", f"{_hertz('bin')} AS frequency_hz")
     )
+    with_rate = merge_join(peaks, known_rates(recordings), ["source_file"], "left")
+    return with_rate.selectExpr("* EXCEPT (sample_rate_hz)", f"{_hertz('bin')} AS frequency_hz")
 
 
 def noise_ratios(signals: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from rotorlens.errors import StorageError
 from rotorlens.functions.expressions import finite_columns
+from rotorlens.operators.joins import merge_join
 from rotorlens.operators.sizing import spread, tallied
 from rotorlens.sources.feature_csv import (
     RECORD_COLUMNS,
@@ -69,8 +70,7 @@ def _revisions(current: DataFrame, lines: DataFrame) -> DataFrame:
     """The rows that a batch of lines changes: the last record of each sample, unless a later one is stored."""
     held = current.selectExpr("sample_id", "source_file", "outcome AS last_outcome", "origin AS held")
     return (
-        last_records(lines)
-        .join(held, "sample_id", "left")
+        merge_join(last_records(lines), held, ["sample_id"], "left")
         .where("held IS NULL OR origin > held")
         .selectExpr("*", "if(last_outcome IN ('kept', 'updated'), 'updated', 'inserted') AS outcome")
         .drop("last_outcome", "held")

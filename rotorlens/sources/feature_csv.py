@@ -9,7 +9,7 @@ in the header, and rows without a `sample_id` are numbered from 0.
 """
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, DoubleType, NumericType, StringType
 
 from rotorlens.errors import UnusableDataError
 from rotorlens.functions.arrays import double_fields
@@ -122,17 +122,23 @@ def _read_feature_parquet(spark: SparkSession, path: str) -> DataFrame:
     return rows
 
 
+def _as_double(column: str, kind: DataType) -> str:
+    if isinstance(kind, DoubleType):
+        return column
+    return f"{decimal_or_null(column) if isinstance(kind, StringType) else f'double({column})'} AS {column}"
+
+
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """The feature table in the shape of `feature_rows`, from Parquet or from one `.csv` file."""
     if path.endswith(".csv"):
-        rows, number = _read_by_header(spark, path, infer_types=False), decimal_or_null
+        rows = _read_by_header(spark, path, infer_types=False)
     else:
-        rows, number = _read_feature_parquet(spark, path), "double({})".format
+        rows = _read_feature_parquet(spark, path)
     if lacking := [name for name in ("sample_id", *FEATURES) if name not in rows.columns]:
         raise UnusableDataError(f"{path} lacks the columns: {', '.join(lacking)}.")
     return rows.selectExpr(
         "sample_id",
-        *(f"{number(feature)} AS {feature}" for feature in FEATURES),
+        *(_as_double(feature, rows.schema[feature].dataType) for feature in FEATURES),
         *(name if name in rows.columns else f"string(null) AS {name}" for name in (*LABEL_COLUMNS, "source_file")),
     )
 

@@ -6,7 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorlens.operators.sizing import small_table
+from rotorlens.operators.joins import lookup
+from rotorlens.operators.sizing import measure, small_table
 from rotorlens.sources.storage import is_complete, names_descending, write_table
 
 
@@ -54,10 +55,9 @@ class KeyedTable:
             return base
         layers = [self._load(name).selectExpr("*", f"{layer} AS layer") for layer, name in enumerate(live[1:])]
         changes = reduce(DataFrame.unionByName, layers)
-        latest = changes.groupBy(keys).max("layer").toDF(*keys, "layer")
-        if len(layers) > 1:
-            changes = changes.join(latest, [*keys, "layer"], "left_semi")
-        return base.join(latest, keys, "left_anti").unionByName(changes.drop("layer")).select(base.columns)
+        latest = measure(changes.groupBy(keys).max("layer").toDF(*keys, "last_layer"))
+        current = lookup(changes, latest, keys).where("layer = last_layer").select(base.columns)
+        return current.unionByName(lookup(base, latest, keys, "left_anti"))
 
     def put(self, rows: DataFrame) -> None:
         """Commit `rows` in place of those with the same keys. Committing the same rows again changes nothing."""

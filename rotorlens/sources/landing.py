@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.functions.clock import utc_zoneless
 from rotorlens.functions.expressions import text_literal
+from rotorlens.operators.joins import merge_join
 from rotorlens.session import sibling_session
 from rotorlens.sources.storage import listed_files, require
 
@@ -70,7 +71,7 @@ def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 def _empty_deliveries(scan: DataFrame) -> DataFrame:
     with_bytes = scan.selectExpr(f"{_canonical('_metadata.file_path')} AS uri")
     listed = listed_files(scan).selectExpr(f"{_canonical('uri')} AS uri")
-    empty = listed.join(with_bytes.hint("merge"), "uri", "left_anti")
+    empty = merge_join(listed, with_bytes, ["uri"], "left_anti")
     return _identified(empty.selectExpr("uri", "CAST(null AS timestamp_ntz) AS delivered_at", "X'' AS content"))
 
 

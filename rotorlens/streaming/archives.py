@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.functions.arrays import double_fields
 from rotorlens.functions.expressions import exprs
+from rotorlens.operators.joins import lookup, merge_join
 from rotorlens.sources import archives
 from rotorlens.sources.decoding import refusals
 from rotorlens.sources.keyed_table import KeyedTable
@@ -34,8 +35,8 @@ def _winning_rows(decoded: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(*exprs(f"max({_RECENCY}) AS offered"))
     )
     held = stored.where("frame_index IS NULL").selectExpr("file_name", f"{_RECENCY} AS held")
-    winners = offered.join(held, "file_name", "left").where("held IS NULL OR offered > held").select("offered.file_id")
-    return decoded.join(winners, "file_id", "left_semi").drop("reason").distinct()
+    winners = merge_join(offered, held, ["file_name"], "left").where("held IS NULL OR offered > held")
+    return lookup(decoded, winners.select("offered.file_id"), ["file_id"], "left_semi").drop("reason").distinct()
 
 
 def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -59,7 +60,7 @@ def refresh_features(
         decoded = checkpoint(archives.archive_features(batch))
         side_by_side(
             batch.sparkSession,
-            partial(table.put, _winning_rows(decoded, table.read())),
+            lambda: table.put(_winning_rows(decoded, table.read())),
             partial(quarantine_table(spark, output).put, refusals(decoded).distinct()),
         )
 

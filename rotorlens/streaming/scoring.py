@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rotorlens.functions.arrays import double_fields
 from rotorlens.functions.expressions import exprs
 from rotorlens.models.fault_model import SCORE_COLUMNS, FaultModel
+from rotorlens.operators.joins import merge_join
 from rotorlens.plans.scoring import upload_responses, upload_scores
 from rotorlens.sources.landing import read_empty_deliveries, stream_deliveries
 from rotorlens.sources.requests import parse_requests
@@ -70,9 +71,8 @@ def watch_uploads_job(
         session = batch.sparkSession
         # A file of zero bytes starts a batch but is not among its rows.
         known = read_appended(session, f"{output}/receipts", _RECEIPT_SCHEMA).where("status = 'empty'")
-        empty = read_empty_deliveries(session, landing).join(
-            known.selectExpr("upload_id AS file_id"), "file_id", "left_anti"
-        )
+        receipted = known.selectExpr("upload_id AS file_id")
+        empty = merge_join(read_empty_deliveries(session, landing), receipted, ["file_id"], "left_anti")
         uploads = batch.unionByName(empty).selectExpr("file_id AS upload_id", "file_name", "string(content) AS body")
         scores = checkpoint(upload_scores(uploads, fault_model))
         side_by_side(

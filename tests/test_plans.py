@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from rotorlens.models.training_set import IS_USABLE
 from rotorlens.operators import splits
+from rotorlens.operators.frames import with_features
 from rotorlens.operators.framing import complete_frames
 from rotorlens.plans import evaluation, frames, profiling, signals, spectra
 from rotorlens.sources.requests import parse_requests
 from rotorlens.sources.tables import read_table
 from rotorlens.streaming.running import without_nearby_copies
+from rotorlens.vocabulary import FEATURES
 from tests.support import settings
 
 
@@ -29,10 +32,10 @@ def shuffles(table):
         (profiling.outlier_samples, 0),
         (profiling.feature_head_tail, 0),
         (profiling.class_box_stats, 1),
-        (signals.signal_inventory, 2),
+        (signals.signal_inventory, 3),
         (signals.signal_statistics, 2),
         (spectra.signal_indicator_table, 2),
-        (evaluation.model_leaderboard, 4),
+        (evaluation.model_leaderboard, 6),
     ],
     ids=lambda value: getattr(value, "__name__", None),
 )
@@ -56,6 +59,22 @@ def test_filter_on_the_status_does_not_parse_requests_again(spark, data_dir):
     assert (plan.count("ArrowEvalPython"), plan.count("RLIKE")) == (1, 1)
 
 
+def test_filters_on_features_and_predictions_compute_neither_again(spark, data_dir, saved_model):
+    features = with_features(read_table(spark, data_dir, "frames")).where("kurtosis > 1")
+    plan = plan_of(saved_model.score(features).where("prediction = 'Ball'"))
+    assert plan.count("ArrowEvalPython") == 2
+
+
+def test_renamed_features_do_not_multiply_the_optimisers_constraints(spark, data_dir):
+    usable = read_table(spark, data_dir, "feature_rows").where(IS_USABLE)
+    renamed = usable.selectExpr("*", *(f"{name} AS copy_of_{name}" for name in FEATURES[:10]))
+    assert renamed._jdf.queryExecution().optimizedPlan().constraints().size() < 200
+
+
+def test_well_compressed_predictions_are_not_broadcast(spark, data_dir):
+    assert "Broadcast" not in plan_of(evaluation.model_leaderboard(spark, data_dir))
+
+
 def test_one_long_recording_is_framed_by_all_tasks(spark):
     samples = spark.range(400 * 1024).selectExpr("'endurance' AS source_file", "id AS pos", "1D AS value")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
