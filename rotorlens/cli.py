@@ -94,7 +94,7 @@ QUERIES = {
 _ARGUMENT_HELP = {
     "landing": "folder of delivered files",
     "signals": "Parquet table of samples",
-    "features": "the feature table, as Parquet or as one .csv file",
+    "features": "the feature table, as Parquet or as CSV with a header",
     "exports": "folder of feature CSV exports",
     "csv_file": "a CSV file with a header",
     "predictions": "Parquet table of logged predictions",

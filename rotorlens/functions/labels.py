@@ -1,14 +1,20 @@
-"""Rules that turn typed labels and file names into bearing conditions."""
+"""Rules that turn typed labels, file names and scores into bearing conditions."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rotorlens.functions.expressions import quoted, text_literal
-from rotorlens.vocabulary import HEALTHY, UNKNOWN
-
-# Standard test-rig labels are one of these stems, an underscore and the motor load.
-LABEL_STEMS = {"Normal": "Normal", "IR_007": "Inner_Race", "Ball_007": "Ball", "OR_007_6": "Outer_Race"}
-MOTOR_LOADS = range(4)
+from rotorlens.vocabulary import CLASSES, HEALTHY, UNKNOWN
+
+# The standard test-rig labels of each class. The last digit is the motor load.
+STANDARD_LABELS = {
+    "Normal": ("Normal_0", "Normal_1", "Normal_2", "Normal_3"),
+    "Inner_Race": ("IR_007_0", "IR_007_1", "IR_007_2", "IR_007_3"),
+    "Ball": ("Ball_007_0", "Ball_007_1", "Ball_007_2", "Ball_007_3"),
+    "Outer_Race": ("OR_007_6_0", "OR_007_6_1", "OR_007_6_2", "OR_007_6_3"),
+}
 
 # Keywords of upper-cased free-text labels. The first hit wins: NORMAL itself contains OR.
 LABEL_KEYWORDS = {
@@ -32,7 +38,7 @@ def _first_hit(text: str, rules: dict[str, tuple[str, ...]], otherwise: str) ->
 
 def dictionary_class(column: str) -> Column:
     """The class of a standard label, matched exactly; null for anything else."""
-    entries = [f"'{stem}_{load}', '{name}'" for stem, name in LABEL_STEMS.items() for load in MOTOR_LOADS]
+    entries = [f"'{label}', '{name}'" for name, labels in STANDARD_LABELS.items() for label in labels]
     return F.expr(f"try_element_at(map({', '.join(entries)}), {quoted(column)})")
 
 
@@ -49,3 +55,9 @@ def file_class(column: str = "source_file") -> Column:
 def signal_label(column: str = "source_file") -> Column:
     """The class that a recording's name hints at, in the lower case of the raw-signal tables."""
     return _first_hit(quoted(column), {name.lower(): marks for name, marks in FILE_NAME_MARKS.items()}, HEALTHY.lower())
+
+
+def leading_class(columns: Sequence[str]) -> str:
+    """Expression for the class whose column is greatest, the first on ties. `columns` are in the order of classes."""
+    cases = " ".join(f"WHEN {column} THEN '{name}'" for column, name in zip(columns, CLASSES, strict=True))
+    return f"CASE greatest({', '.join(columns)}) {cases} END"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.errors import UnusableDataError
 from rotorlens.functions.expressions import all_finite, once, quoted
+from rotorlens.functions.labels import leading_class
 from rotorlens.models.boosting import BoostedTrees
 from rotorlens.models.forest import Forest
 from rotorlens.models.kernel_svm import KernelSvm
@@ -36,7 +37,8 @@ class Classifier(Protocol):
 
 def probability_map(prefix: str = "") -> str:
     """Expression for `probabilities` by class name, from probability columns or from such fields after `prefix`."""
-    return f"map({', '.join(f'{name!r}, {prefix}p_{name.lower()}' for name in CLASSES)}) AS probabilities"
+    entries = (f"'{name}', {prefix}{column}" for name, column in zip(CLASSES, PROBABILITY_COLUMNS, strict=True))
+    return f"map({', '.join(entries)}) AS probabilities"
 
 
 @dataclass(frozen=True)
@@ -78,8 +80,6 @@ class FaultModel:
         """
         kept = [quoted(name) for name in rows.columns if name not in SCORE_COLUMNS]
         vector = ", ".join(f"coalesce({value}, 0D)" for value in self.scaler.expressions().values())
-        winner = " ".join(f"WHEN p_{name.lower()} THEN '{name}'" for name in CLASSES)
-        confidence = f"greatest({', '.join(PROBABILITY_COLUMNS)})"
         prepared = rows.selectExpr(*kept, f"{all_finite(FEATURES)} AS _complete", f"array({vector}) AS _scaled")
         return (
             self.classifier.with_shares(prepared)
@@ -87,8 +87,8 @@ class FaultModel:
             .selectExpr(*kept, *(f"_known[{place}] AS {name}" for place, name in enumerate(PROBABILITY_COLUMNS)))
             .selectExpr(
                 *kept,
-                f"CASE {confidence} {winner} END AS prediction",
-                f"{confidence} AS confidence",
+                f"{leading_class(PROBABILITY_COLUMNS)} AS prediction",
+                f"greatest({', '.join(PROBABILITY_COLUMNS)}) AS confidence",
                 *PROBABILITY_COLUMNS,
             )
         )

@@ -22,7 +22,7 @@ from rotorlens.functions.expressions import exprs
 from rotorlens.models.training_set import TrainingSet
 from rotorlens.sources.storage import write_table
 from rotorlens.sources.tables import read_table, table_path
-from rotorlens.vocabulary import CLASSES
+from rotorlens.vocabulary import CLASSES, FEATURES
 from rotorlens.workspace import run_folder, side_by_side
 
 TABLE = "forest_trees"
@@ -52,34 +52,41 @@ def _node_arrays(trees: pa.ListArray) -> dict[str, np.ndarray]:
     roots = np.cumsum(sizes) - sizes
     features = as_numbers(nodes.field("feature_index")).astype(np.intp)
     children = np.column_stack([as_numbers(nodes.field(side)) for side in ("left_node", "right_node")])
-    is_leaf = features < 0
+    is_split = features >= 0
+    in_own_tree = (children > 0) & (children < np.repeat(sizes, sizes)[:, None])
+    if not in_own_tree[is_split].all() or features.max() >= len(FEATURES):
+        raise UnusableDataError("The forest refers to a node or a feature that does not exist.")
+    onward = np.where(is_split[:, None], children + np.repeat(roots, sizes)[:, None], np.arange(len(nodes))[:, None])
     return {
         "roots": roots,
-        "is_split": ~is_leaf,
+        "is_split": is_split,
         "features": np.maximum(features, 0),
         "thresholds": as_numbers(nodes.field("threshold")),
-        "children": np.where(
-            is_leaf[:, None], np.arange(len(nodes))[:, None], children + np.repeat(roots, sizes)[:, None]
-        ).ravel(),
+        "children": onward.ravel(),
         "shares": as_numbers(nodes.field("shares")).reshape(-1, len(CLASSES)),
     }
 
 
+def _pick(array: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`array[places]` without the bounds check, which takes a third of the time. Trees are checked on loading."""
+    return array.take(places, axis=0, mode="clip")
+
+
 def _summed_shares(nodes: dict[str, np.ndarray], x: np.ndarray, max_depth: int) -> np.ndarray:
     """Walk all rows down all trees level by level, now and then sweeping out the walks that have ended."""
-    reached = np.repeat(nodes["roots"], len(x))
+    at = reached = np.repeat(nodes["roots"], len(x))
     walks = np.arange(len(reached))
-    at, row_starts, values = reached, walks % len(x) * x.shape[1], x.ravel()
+    row_starts = np.tile(np.arange(len(x)) * x.shape[1], len(nodes["roots"]))
     for depth in range(1, max_depth + 1):
-        goes_right = values.take(row_starts + nodes["features"].take(at)) > nodes["thresholds"].take(at)
-        at = nodes["children"].take(2 * at + goes_right)
+        goes_right = _pick(x.ravel(), row_starts + _pick(nodes["features"], at)) > _pick(nodes["thresholds"], at)
+        at = _pick(nodes["children"], 2 * at + goes_right)
         if depth % _LEVELS_BETWEEN_SWEEPS == 0 or depth == max_depth:
             reached[walks] = at
-            going_on = np.flatnonzero(nodes["is_split"].take(at))
-            walks, at, row_starts = walks.take(going_on), at.take(going_on), row_starts.take(going_on)
+            going_on = np.flatnonzero(_pick(nodes["is_split"], at))
+            walks, at, row_starts = (_pick(array, going_on) for array in (walks, at, row_starts))
             if not len(walks):
                 break
-    return nodes["shares"].take(reached, axis=0).reshape(-1, len(x), len(CLASSES)).sum(axis=0)
+    return _pick(nodes["shares"], reached).reshape(-1, len(x), len(CLASSES)).sum(axis=0)
 
 
 def _votes(group: Broadcast, max_depth: int | None) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from rotorlens.functions.amplitude import MOMENTS, amplitude_kernel, moment_kernel, sorted_quantile
 from rotorlens.functions.arrays import as_columns, as_numbers, double_fields, map_to_struct
 from rotorlens.functions.expressions import exprs, is_finite, percent
-from rotorlens.functions.labels import signal_label
+from rotorlens.functions.labels import file_class, leading_class, signal_label
 from rotorlens.operators.framing import (
     FRAME_LENGTH,
     STRETCH_LENGTH,
@@ -28,7 +28,7 @@ from rotorlens.operators.framing import (
 )
 from rotorlens.operators.joins import lookup
 from rotorlens.operators.quantiles import FENCE_REACH, FENCES, exact_quantiles, sketched_quartiles
-from rotorlens.vocabulary import AMPLITUDE_FEATURES
+from rotorlens.vocabulary import AMPLITUDE_FEATURES, CLASSES
 from rotorlens.workspace import checkpoint
 
 _SHAPE_OF_MOMENTS = ("try_divide(m4, m2 * m2) - 3 AS kurtosis", "try_divide(m3, m2 * sqrt(m2)) AS skewness")
@@ -249,3 +249,28 @@ def window_indicators(signals: DataFrame, length: int = FRAME_LENGTH) -> DataFra
             "try_divide(peak, level) AS impulse_factor",
         )
     )
+
+
+def majority_verdicts(scored_frames: DataFrame) -> DataFrame:
+    """Per recording with scored frames: the class predicted for most of them, beside the one that its name claims."""
+    votes = {f"votes_{name}": name for name in CLASSES}
+    return (
+        scored_frames.where("prediction IS NOT NULL")
+        .groupBy("source_file")
+        .agg(
+            *exprs(
+                "count(*) AS n_frames",
+                "avg(confidence) AS mean_confidence",
+                *(f"count_if(prediction = '{name}') AS {column}" for column, name in votes.items()),
+            )
+        )
+        .selectExpr(
+            "source_file",
+            "n_frames",
+            f"{leading_class(list(votes))} AS verdict",
+            f"greatest({', '.join(votes)}) / n_frames AS verdict_share",
+            "mean_confidence",
+        )
+        .withColumn("label", file_class())
+        .selectExpr("*", "verdict = label AS agrees")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rotorlens.functions.expressions import all_finite, once
 from rotorlens.operators import baseline
 from rotorlens.operators.classes import value_shares
-from rotorlens.sources.feature_csv import read_records
+from rotorlens.sources.feature_table import read_records
 from rotorlens.sources.storage import write_table
 from rotorlens.sources.tables import read_table
 from rotorlens.vocabulary import FEATURES, FREQUENCY_FEATURES, LABEL_COLUMNS

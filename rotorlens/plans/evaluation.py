@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.functions.arrays import double_fields
 from rotorlens.operators import evaluation
-from rotorlens.sources.feature_csv import read_features
+from rotorlens.sources.feature_table import read_features
 from rotorlens.sources.keyed_table import KeyedTable
 from rotorlens.sources.storage import write_text
 from rotorlens.sources.tables import read_as, table_path

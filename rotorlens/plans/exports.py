@@ -15,10 +15,10 @@ from rotorlens.sources.feature_csv import (
     RECORD_SCHEMA,
     broken_lines,
     last_records,
-    read_features,
     read_numbered_lines,
     records,
 )
+from rotorlens.sources.feature_table import read_features
 from rotorlens.sources.keyed_table import KeyedTable
 from rotorlens.sources.storage import report, write_csv, write_table
 from rotorlens.sources.tables import SCHEMAS, read_table, table_path

@@ -11,7 +11,7 @@ from rotorlens.models.scaler import Scaler, scaler_statistics
 from rotorlens.models.training_set import IS_USABLE
 from rotorlens.operators import classes, splits
 from rotorlens.operators.sizing import measure, tallied
-from rotorlens.sources.feature_csv import read_features
+from rotorlens.sources.feature_table import read_features
 from rotorlens.sources.storage import report, write_table
 from rotorlens.sources.tables import read_table, table_path
 from rotorlens.vocabulary import FEATURES

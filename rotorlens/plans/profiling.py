@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rotorlens.functions.expressions import exprs, percent
 from rotorlens.operators import classes, correlation, outliers, profile
 from rotorlens.operators.sizing import measure, small_table, spread
-from rotorlens.sources.feature_csv import first_records, read_any_csv, read_features, read_records
+from rotorlens.sources.feature_table import first_records, read_any_csv, read_features, read_records
 from rotorlens.sources.storage import report, write_table
 from rotorlens.sources.tables import read_table, table_path
 from rotorlens.vocabulary import FEATURES, LABEL_COLUMNS

@@ -5,15 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.functions.expressions import exprs, text_array
-from rotorlens.functions.labels import file_class
 from rotorlens.models.fault_model import SCORE_COLUMNS, FaultModel, probability_map
 from rotorlens.models.forest import Forest
 from rotorlens.models.training_set import IS_USABLE
 from rotorlens.operators.evaluation import four_class_matrix, outcome_counts, report_by_class
 from rotorlens.operators.frames import with_features
 from rotorlens.operators.framing import complete_frames
+from rotorlens.operators.recordings import majority_verdicts
 from rotorlens.operators.sizing import small_table, spread, tallied
-from rotorlens.sources.feature_csv import read_features
+from rotorlens.sources.feature_table import read_features
 from rotorlens.sources.requests import parse_requests
 from rotorlens.sources.storage import report, write_document, write_json, write_table
 from rotorlens.sources.tables import read_as, read_table, table_path
@@ -123,30 +123,7 @@ def model_card_job(spark: SparkSession, features: str, model: str, output: str)
 def diagnose_job(spark: SparkSession, signals: str, model: str, output: str) -> DataFrame:
     """Diagnose each raw recording by the class that a saved model predicts for most of its frames."""
     scored = FaultModel.load(spark, model).score(with_features(complete_frames(read_as(spark, signals, "signals"))))
-    most_votes = f"greatest({', '.join(CLASSES)})"
-    verdict = f"CASE {most_votes} {' '.join(f'WHEN {name} THEN {name!r}' for name in CLASSES)} END"
-    verdicts = (
-        scored.groupBy("source_file")
-        .agg(
-            *exprs(
-                "count(prediction) AS n_frames",
-                "avg(confidence) AS mean_confidence",
-                *(f"count_if(prediction = '{name}') AS {name}" for name in CLASSES),
-            )
-        )
-        .where("n_frames > 0")
-        .withColumn("label", file_class())
-        .selectExpr(
-            "source_file",
-            "n_frames",
-            f"{verdict} AS verdict",
-            f"{most_votes} / n_frames AS verdict_share",
-            "mean_confidence",
-            "label",
-            f"{verdict} = label AS agrees",
-        )
-    )
-    return write_table(verdicts, f"{output}/verdicts")
+    return write_table(majority_verdicts(scored), f"{output}/verdicts")
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:

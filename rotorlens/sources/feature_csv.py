@@ -1,22 +1,15 @@
-"""The feature table as CSV, in two forms.
+"""Exports of the feature table.
 
-A folder holds exports: a header and unquoted lines of `sample_id`, the 19 features, `label`
-and `label_original`. Exports are read as text and split here, because Spark's CSV reader
+An export has a header and unquoted lines of `sample_id`, the 19 features, `label` and
+`label_original`. Exports are read as text and split here, because Spark's CSV reader
 cannot tell a broken line, which is set aside, from a bad number, which becomes null.
-
-A path that ends in `.csv` is one ordinary CSV file. Its columns are found by their names
-in the header, and rows without a `sample_id` are numbered from 0.
 """
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import DataType, DoubleType, NumericType, StringType
+from pyspark.sql import DataFrame, SparkSession
 
-from rotorlens.errors import UnusableDataError
 from rotorlens.functions.arrays import double_fields
-from rotorlens.functions.expressions import decimal_or_null, exprs, matches, quoted, text_literal
+from rotorlens.functions.expressions import decimal_or_null, exprs, matches, text_literal
 from rotorlens.operators.joins import lookup
-from rotorlens.operators.sizing import spread
-from rotorlens.sources.csv_files import LABEL_CANDIDATES, NEVER_FEATURES
 from rotorlens.sources.storage import require
 from rotorlens.vocabulary import FEATURES, LABEL_COLUMNS
 from rotorlens.workspace import checkpoint
@@ -24,9 +17,6 @@ from rotorlens.workspace import checkpoint
 RECORD_COLUMNS = ("sample_id", *FEATURES, *LABEL_COLUMNS)
 RECORD_SCHEMA = f"sample_id bigint, {double_fields(FEATURES)}, label string, label_original string"
 
-# Tables built from archives or recordings identify a frame by these columns, whose hash serves as its `sample_id`.
-_FRAME_KEYS = (("file_id", "frame_index"), ("source_file", "frame_id"))
-
 _IS_RECORD = matches("line", f"[0-9]{{1,18}}+(?:,[^,]*+){{{len(RECORD_COLUMNS) - 1}}}")
 _LINE = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
 
@@ -35,7 +25,7 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(require(spark, folder, "the feature CSV exports"), lineSep="\n")
 
 
-def _numbered_per_file(scan: DataFrame, columns: list[str], number: str) -> DataFrame:
+def numbered_per_file(scan: DataFrame, columns: list[str], number: str) -> DataFrame:
     """Select `columns` from a file scan and add each row's place in its file.
 
     Rows are numbered within each split of a file and then shifted by the sizes of the earlier
@@ -52,12 +42,17 @@ def _numbered_per_file(scan: DataFrame, columns: list[str], number: str) -> Data
     return lookup(rows, shifts, split).selectExpr("*", f"_slot + _shift AS {number}").drop(*split, "_slot", "_shift")
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The `line`s of all exports in a folder. Large files are split between tasks."""
+    return _scan(spark, folder).selectExpr(_LINE)
+
+
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of exports in the shape of the `feature_lines` table. The last number in a file's name is its id."""
     number = "try_cast(regexp_extract(_metadata.file_name, '([0-9]+)[^0-9]*$') AS bigint)"
     unnumbered = "raise_error('The name of an export must hold its number: ' || _metadata.file_name)"
     columns = [f"coalesce({number}, {unnumbered}) AS export_id", _LINE]
-    return _numbered_per_file(_scan(spark, folder), columns, "line_no").select("export_id", "line_no", "line")
+    return numbered_per_file(_scan(spark, folder), columns, "line_no").select("export_id", "line_no", "line")
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -94,66 +89,8 @@ def broken_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _read_by_header(spark: SparkSession, path: str, infer_types: bool, label_column: str | None = None) -> DataFrame:
-    """One CSV file with a `sample_id` and a `label`, which is null if no column has a label's name."""
-    scan = spark.read.csv(require(spark, path, "the CSV file"), header=True, escape='"', inferSchema=infer_types)
-    label = label_column or next((name for name in LABEL_CANDIDATES if name in scan.columns), None)
-    others = [name for name in scan.columns if name != label and name.lower() not in ("label", "sample_id")]
-    columns = [*map(quoted, others), f"string({quoted(label) if label else 'null'}) AS label"]
-    if "sample_id" in scan.columns:
-        return scan.selectExpr(*columns, "bigint(sample_id) AS sample_id")
-    return _numbered_per_file(scan, columns, "sample_id")
-
-
-def read_any_csv(spark: SparkSession, path: str, label_column: str | None = None) -> tuple[DataFrame, list[str]]:
-    """A CSV file of unknown layout with inferred types, and the names of its numeric feature columns."""
-    rows = _read_by_header(spark, path, infer_types=True, label_column=label_column)
-    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    if not (features := [name for name in numeric if name not in ("sample_id", *NEVER_FEATURES)]):
-        raise UnusableDataError(f"{path} has no numeric columns.")
-    return rows, features
-
-
-def _read_feature_parquet(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.parquet(require(spark, path, "the feature table"))
-    keys = next((keys for keys in _FRAME_KEYS if set(keys) <= set(rows.columns)), None)
-    if keys and "sample_id" not in rows.columns:
-        return rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS sample_id")
-    return rows
-
-
-def _as_double(column: str, kind: DataType) -> str:
-    if isinstance(kind, DoubleType):
-        return column
-    return f"{decimal_or_null(column) if isinstance(kind, StringType) else f'double({column})'} AS {column}"
-
-
-def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """The feature table in the shape of `feature_rows`, from Parquet or from one `.csv` file."""
-    if path.endswith(".csv"):
-        rows = _read_by_header(spark, path, infer_types=False)
-    else:
-        rows = _read_feature_parquet(spark, path)
-    if lacking := [name for name in ("sample_id", *FEATURES) if name not in rows.columns]:
-        raise UnusableDataError(f"{path} lacks the columns: {', '.join(lacking)}.")
-    return rows.selectExpr(
-        "sample_id",
-        *(_as_double(feature, rows.schema[feature].dataType) for feature in FEATURES),
-        *(name if name in rows.columns else f"string(null) AS {name}" for name in (*LABEL_COLUMNS, "source_file")),
-    )
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The typed records of a folder of exports or of one `.csv` file. Large files are split between tasks."""
-    if path.endswith(".csv"):
-        return read_features(spark, path).select(*RECORD_COLUMNS)
-    return records(spread(_scan(spark, path).selectExpr(_LINE)))
-
-
-def first_records(spark: SparkSession, path: str, count: int = 5) -> list[Row]:
-    """What `read_records` starts with, in the order of file names and lines."""
-    if path.endswith(".csv"):
-        return read_records(spark, path).orderBy("sample_id").take(count)
+def leading_records(spark: SparkSession, folder: str, count: int) -> DataFrame:
+    """The first records of a folder of exports, in the order of file names and lines."""
     place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS place"
-    first = _scan(spark, path).selectExpr(_LINE, place).where(_IS_RECORD).orderBy("place").limit(count)
-    return records(first.drop("place")).collect()
+    first = _scan(spark, folder).selectExpr(_LINE, place).where(_IS_RECORD).orderBy("place").limit(count)
+    return records(first.drop("place"))

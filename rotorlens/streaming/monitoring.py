@@ -17,7 +17,7 @@ from rotorlens.functions.expressions import double_array, exprs, percent
 from rotorlens.models.fault_model import FaultModel
 from rotorlens.operators.baseline import class_means, healthy_means
 from rotorlens.operators.profile import MOMENTS_AND_RANGE, per_feature
-from rotorlens.sources.feature_csv import read_features
+from rotorlens.sources.feature_table import read_features
 from rotorlens.sources.keyed_table import KeyedTable
 from rotorlens.sources.requests import parse_requests
 from rotorlens.streaming.running import (
@@ -48,19 +48,21 @@ def _monitor(
     every: str | None,
 ) -> DataFrame:
     spark = requests.sparkSession
-    judged = (
+    checked = (
         parse_requests(each_request_once(requests))
         .selectExpr("*", f"{_REASON} AS reason")
         .selectExpr("* EXCEPT (status, n_features)", "if(reason IS NULL, 'counted', 'set_aside') AS outcome")
     )
-    filing = judged.writeStream.format("parquet").partitionBy("outcome").option("path", f"{output}/requests")
+    filing = checked.writeStream.format("parquet").partitionBy("outcome").option("path", f"{output}/requests")
     intake = launch(filing, output, "intake", every)
-
-    filed = spark.readStream.schema(judged.schema).parquet(f"{output}/requests")
-    windows = aggregate(with_event_time(filed.where("outcome = 'counted'"), "measured_at", slack=ALLOWED_DELAY))
-    table = KeyedTable(spark, f"{output}/windows", windows.schema.toNullable().toDDL(), keys)
-    updates = windows.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.put(changed))
-    attend(intake, launch(updates, output, "windows", every))
+    try:
+        filed = spark.readStream.schema(checked.schema).parquet(f"{output}/requests")
+        windows = aggregate(with_event_time(filed.where("outcome = 'counted'"), "measured_at", slack=ALLOWED_DELAY))
+        table = KeyedTable(spark, f"{output}/windows", windows.schema.toNullable().toDDL(), keys)
+        updates = windows.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.put(changed))
+        attend(intake, launch(updates, output, "windows", every))
+    finally:
+        intake.stop()
     return table.read()
 
 

@@ -63,6 +63,10 @@ def test_each_job_takes_what_the_one_before_wrote(run, spark, tmp_path):
 
     assert run("build-features", landing, tmp_path / "archives") == 0
     assert run("train", tmp_path / "archives/features", tmp_path / "trained", "--kind", "logistic_regression") == 0
+    for form in ("features", "features_csv"):
+        assert run("compare-conditions", tmp_path / "archives" / form, tmp_path / "compared") == 0
+        comparison = spark.read.parquet(str(tmp_path / "compared/comparison"))
+        assert_rows(comparison.select("label", "n").distinct(), [("Normal", 20), ("Inner_Race", 20)])
     assert run("ingest-signals", landing, tmp_path / "recordings") == 0
     assert run("diagnose", signals, model, tmp_path / "diagnosed") == 0
     assert run("signal-features", signals, tmp_path / "framed") == 0

@@ -8,7 +8,8 @@ import pytest
 from rotorlens.errors import MissingInputError, UnusableDataError
 from rotorlens.plans import conditions, exports, profiling
 from rotorlens.sources import keyed_table
-from rotorlens.sources.feature_csv import RECORD_COLUMNS, read_features, read_numbered_lines
+from rotorlens.sources.feature_csv import RECORD_COLUMNS, read_numbered_lines
+from rotorlens.sources.feature_table import read_features
 from rotorlens.vocabulary import FEATURES
 from tests.support import INF, NAN, assert_rows, feature_row, settings, write_rows
 

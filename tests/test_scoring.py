@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from rotorlens.errors import MissingInputError
+from rotorlens.errors import MissingInputError, UnusableDataError
 from rotorlens.models.fault_model import SCORE_COLUMNS, FaultModel
 from rotorlens.models.forest import Forest
 from rotorlens.plans import scoring
@@ -123,6 +123,12 @@ def test_forest_too_large_for_one_broadcast_scores_the_same_in_groups(spark, dat
     assert_rows(found.select(shown), saved_model.score(rows).select(shown).collect())
 
 
+@pytest.mark.parametrize("trees", [[], [(0, [(0, 0.5, 1, 2, [0.25] * 4)])]], ids=["no trees", "dangling children"])
+def test_broken_forest_is_refused(spark, tmp_path, trees):
+    with pytest.raises(UnusableDataError, match="forest"):
+        FaultModel.load(spark, write_rows(write_stump(tmp_path), "forest_trees", trees))
+
+
 def test_absent_forest_is_named(spark, tmp_path):
     write_rows(tmp_path, "scaler_params", [(name, place, 0.0, 1.0) for place, name in enumerate(FEATURES)])
     with pytest.raises(MissingInputError, match="forest_trees"):
