@@ -117,6 +117,7 @@ def _summary(function: Callable[..., DataFrame]) -> str:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A job's parameters become its arguments, and those with defaults its options."""
     parser = argparse.ArgumentParser("rotorlens", description="Vibration analytics and fault classification on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in JOBS.items():

@@ -8,8 +8,10 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def utc_instant(zoneless: str) -> str:
+    """Expression for the instant that a zoneless UTC timestamp stands for."""
     return f"timestamp_seconds(CAST({zoneless} - {_EPOCH} AS DECIMAL(20, 6)))"
 
 
 def utc_zoneless(instant: str) -> str:
+    """Expression for an instant as a zoneless UTC timestamp."""
     return f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})"

@@ -25,6 +25,7 @@ def quoted(name: str) -> str:
 
 
 def text_literal(text: str) -> str:
+    """A text constant, safe to embed whatever characters it has."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -34,10 +35,12 @@ def double_literal(value: float | None) -> str:
 
 
 def text_array(texts: Iterable[str]) -> str:
+    """A constant array of texts."""
     return f"array({', '.join(map(text_literal, texts))})"
 
 
 def double_array(values: Iterable[float | None]) -> str:
+    """A constant array of doubles, with null for None."""
     return f"array({', '.join(map(double_literal, values))})"
 
 

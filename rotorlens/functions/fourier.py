@@ -17,6 +17,7 @@ def magnitude_kernel(frames: np.ndarray) -> np.ndarray:
 
 
 def power_kernel(frames: np.ndarray) -> np.ndarray:
+    """The squared magnitudes of bins 1 to n/2."""
     return np.square(magnitude_kernel(frames))
 
 

@@ -28,6 +28,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(cls, training: TrainingSet, n_iterations: int = N_ITERATIONS) -> "BoostedTrees":
+        """Boost all classes at once; each fit is a long chain of short stages."""
         def against_the_rest(index: int) -> tuple[str, GBTClassificationModel]:
             learner = GBTClassifier(
                 maxIter=n_iterations, maxDepth=MAX_DEPTH, stepSize=LEARNING_RATE, seed=training.seed
@@ -49,6 +50,7 @@ class BoostedTrees:
             side_by_side(spark, *(partial(trees.save, f"{target}/{name}") for name, trees in self.ensembles.items()))
 
     def with_shares(self, rows: DataFrame) -> DataFrame:
+        """Each ensemble's probability for its own class, rescaled so that they add up to one."""
         scored = rows.withColumn("_vector", array_to_vector(rows["_scaled"]))
         for name, trees in self.ensembles.items():
             scorer = trees.copy().setFeaturesCol("_vector").setProbabilityCol("_odds")

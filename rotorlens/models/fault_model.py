@@ -28,6 +28,8 @@ _VOCABULARY = {"features": list(FEATURES), "classes": list(CLASSES)}
 
 
 class Classifier(Protocol):
+    """What the four kinds of model have in common, besides class methods `fit` and `load`."""
+
     def with_shares(self, rows: DataFrame) -> DataFrame:
         """Add `_shares`, the four class probabilities, for the standardised features in the array `_scaled`."""
 
@@ -43,6 +45,8 @@ def probability_map(prefix: str = "") -> str:
 
 @dataclass(frozen=True)
 class FaultModel:
+    """Turns unscaled features into a predicted class. `training_rows` is unknown for a model made elsewhere."""
+
     kind: str
     scaler: Scaler
     classifier: Classifier

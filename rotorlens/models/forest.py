@@ -143,6 +143,7 @@ class Forest:
 
     @classmethod
     def from_table(cls, trees: DataFrame, nodes_per_broadcast: int = NODES_PER_BROADCAST) -> "Forest":
+        """Broadcast the trees, after counting their nodes, in as many groups as the limit calls for."""
         sizes = sorted(trees.selectExpr("tree_id", "size(nodes) AS n_nodes").collect())
         if not sizes:
             raise UnusableDataError("The forest has no trees.")
@@ -174,9 +175,11 @@ class Forest:
         write_table(self.trees, table_path(folder, TABLE))
 
     def cut_at(self, max_depth: int) -> "Forest":
+        """The shallower forest that the upper levels of these trees make."""
         return replace(self, max_depth=max_depth)
 
     def with_shares(self, rows: DataFrame) -> DataFrame:
+        """The mean, over all trees, of the shares in the leaf that a row reaches."""
         first, *others = self.groups
         rows = rows.withColumn("_votes", _votes(first, self.max_depth))
         for group in others:

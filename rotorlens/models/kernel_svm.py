@@ -70,6 +70,8 @@ def _decisions(x: np.ndarray, landmarks: np.ndarray, gamma: float, machines: np.
 
 @dataclass(frozen=True)
 class KernelSvm:
+    """The kernel's width and landmarks, and per `present` class a row of `machines` and of `calibration`."""
+
     present: np.ndarray
     gamma: float
     landmarks: np.ndarray
@@ -78,6 +80,7 @@ class KernelSvm:
 
     @classmethod
     def fit(cls, training: TrainingSet, n_landmarks: int = N_LANDMARKS) -> "KernelSvm":
+        """Fit on all rows. The rows with the smallest draws, a seeded random sample, also serve as landmarks."""
         variance = training.table.selectExpr("explode(x) AS value").selectExpr("var_pop(value)").first()[0]
         gamma = 1 / (len(FEATURES) * variance) if variance else 1.0
         landmarks = np.array([row.x for row in training.table.orderBy("draw").take(n_landmarks)])

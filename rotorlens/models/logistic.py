@@ -67,6 +67,7 @@ class Logistic:
 
     @classmethod
     def fit(cls, training: TrainingSet) -> "Logistic":
+        """Minimise the summed cross-entropy plus the penalty on the weights; intercepts go free."""
         with training.blocks() as blocks:
             return cls(training.present, fit_softmax(blocks, training.present, np.asarray, len(FEATURES)))
 

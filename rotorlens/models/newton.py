@@ -24,6 +24,8 @@ _SHORTEST_STEP = 1e-12
 
 
 class Solution(NamedTuple):
+    """The best weights found, the penalised loss that they attain, and the steps tried."""
+
     weights: np.ndarray
     loss: float
     iterations: int

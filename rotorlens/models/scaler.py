@@ -37,6 +37,7 @@ class Scaler:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaler":
+        """The scaler in a table with one row per feature. It fails, naming them, if any are missing or unsound."""
         # One row more than a valid table has is enough to tell that a feature is listed twice.
         listed = table.where(table.feature.isin(*FEATURES)).select("feature", "center", "spread")
         found = listed.take(len(FEATURES) + 1)
@@ -53,6 +54,7 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "Scaler":
+        """The means and population deviations of the given rows."""
         return cls.from_table(scaler_statistics(rows))
 
     @classmethod

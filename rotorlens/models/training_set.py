@@ -83,6 +83,7 @@ class TrainingSet:
 
     @property
     def n_bytes(self) -> int:
+        """The size of all features as plain doubles."""
         return 8 * len(FEATURES) * self.n_rows
 
     def for_mllib(self, label: str, n_classes: int) -> DataFrame:

@@ -17,6 +17,7 @@ RADAR_LABELS = (HEALTHY, "Ball")
 
 
 def complete_rows(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The rows in which none of the features is missing."""
     return rows.where(all_finite(features))
 
 

@@ -50,6 +50,7 @@ def label_census(frames: DataFrame) -> DataFrame:
 
 
 def class_counts(rows: DataFrame) -> DataFrame:
+    """The rows `n` per label, null included."""
     return rows.groupBy("label").agg(*exprs("count(*) AS n"))
 
 

@@ -42,8 +42,9 @@ def _padded_length(n: int) -> int:
 
 
 def _layout(n: int, capacity: int) -> _Layout:
+    """The matrix for `n` samples: never taller than wide, with panels that hold as many values as a row."""
     padded = _padded_length(n)
-    n_columns = min(padded, max(_padded_length(capacity), 1 << padded.bit_length() // 2))
+    n_columns = min(padded, max(_padded_length(capacity), 1 << (padded.bit_length() // 2)))
     n_rows = padded // n_columns
     return _Layout(n_rows, n_columns, n_columns // n_rows)
 

@@ -35,14 +35,13 @@ def tree_reduce(
     Partitions are merged in a tree, so no process receives more than a few dozen summaries.
     """
 
-    def merge_stored(summaries: list[bytes]) -> np.ndarray:
-        return reduce(merge, (np.frombuffer(summary).reshape(shape) for summary in summaries), np.zeros(shape))
+    def merge_stored(stored: pa.RecordBatch | pa.Table) -> np.ndarray:
+        summaries = (np.frombuffer(summary).reshape(shape) for summary in stored["summary"].to_pylist())
+        return reduce(merge, summaries, np.zeros(shape))
 
     n_summaries = table.rdd.getNumPartitions()
-    partial = _fold_partitions(table, summarize, merge)
+    folded = _fold_partitions(table, summarize, merge)
     while n_summaries > _FAN_IN:
         n_summaries = math.ceil(n_summaries / _FAN_IN)
-        partial = _fold_partitions(
-            partial.repartition(n_summaries), lambda batch: merge_stored(batch["summary"].to_pylist()), merge
-        )
-    return merge_stored([row.summary for row in partial.collect()])
+        folded = _fold_partitions(folded.repartition(n_summaries), merge_stored, merge)
+    return merge_stored(folded.toArrow())

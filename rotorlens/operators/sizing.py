@@ -31,6 +31,7 @@ class Measured:
     figures: dict[str, Any]
 
     def where(self, condition: str) -> "Measured":
+        """Some of the rows, for which the same bounds still hold."""
         return replace(self, table=self.table.where(condition))
 
 

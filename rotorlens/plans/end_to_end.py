@@ -18,41 +18,45 @@ from rotorlens.workspace import run_folder
 _KEYS = ("file_id", "frame_index")
 
 
-def _stage(spark: SparkSession, folder: str, work: Callable[[str], object]) -> str:
+def _stage(spark: SparkSession, folder: str, work: Callable[..., object], *inputs: object) -> str:
     """Fill `folder` unless an earlier run finished it. The marker comes last, so half-written output is redone."""
     marker = f"{folder}/_finished.json"
     if exists(spark, marker):
         logger.info("%s is finished already.", folder)
     else:
-        work(folder)
+        work(*inputs, folder)
         write_document(spark, marker, {"application": spark.sparkContext.applicationId})
     return folder
 
 
-def run_chain(files: DataFrame, output: str) -> DataFrame:
-    """Build features from the archives among `files`, split them, train and save a forest, and apply it.
+def _split(features: DataFrame, folder: str) -> None:
+    usable = split_usable(features, _KEYS)
+    write_table(usable.rows, f"{folder}/sets", partition_by=["split"])
+    report(features.sparkSession, folder, **usable.figures)
 
-    Run again on the same `output`, it picks up after the last finished stage.
-    """
-    spark = files.sparkSession
 
-    def split(folder: str) -> None:
-        usable = split_usable(spark.read.parquet(f"{ingest}/features"), _KEYS)
-        write_table(usable.rows, f"{folder}/sets", partition_by=["split"])
-        report(spark, folder, **usable.figures)
+def _train(sets: DataFrame, folder: str) -> None:
+    training = TrainingSet.of(sets.where("split = 'train'"), keys=_KEYS)
+    FaultModel.fit("random_forest", training).save(sets.sparkSession, f"{folder}/model")
+
 
-    def train(folder: str) -> None:
-        training = TrainingSet.of(sets.where("split = 'train'"), keys=_KEYS)
-        FaultModel.fit("random_forest", training).save(spark, f"{folder}/model")
+def _predict(sets: DataFrame, model_folder: str, folder: str) -> None:
+    model = FaultModel.load(sets.sparkSession, model_folder)
+    write_evaluation(model.kind, write_predictions(model, sets, _KEYS, folder), folder)
 
-    def predict(folder: str) -> None:
-        model = FaultModel.load(spark, f"{trained}/model")
-        write_evaluation(model.kind, write_predictions(model, sets, _KEYS, folder), folder)
 
-    ingest = _stage(spark, f"{output}/ingest", lambda folder: write_archive_features(files, folder))
-    sets = spark.read.parquet(f"{_stage(spark, f'{output}/split', split)}/sets")
-    trained = _stage(spark, f"{output}/training", train)
-    results = _stage(spark, f"{output}/results", predict)
+def run_chain(files: DataFrame, output: str) -> DataFrame:
+    """Build features from the archives among `files`, split them, train and save a forest, and apply it.
+
+    Run again on the same `output`, it picks up after the last finished stage. To take in
+    archives that were delivered since, give it a new `output`.
+    """
+    spark = files.sparkSession
+    ingested = _stage(spark, f"{output}/ingest", write_archive_features, files)
+    split = _stage(spark, f"{output}/split", _split, spark.read.parquet(f"{ingested}/features"))
+    sets = spark.read.parquet(f"{split}/sets")
+    trained = _stage(spark, f"{output}/training", _train, sets)
+    results = _stage(spark, f"{output}/results", _predict, sets, f"{trained}/model")
     return spark.read.parquet(f"{results}/predictions").select(*_KEYS, "label", "split", "prediction", "confidence")
 
 

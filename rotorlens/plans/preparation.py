@@ -26,6 +26,7 @@ class UsableSplit(NamedTuple):
     figures: dict[str, object]
 
     def side(self, name: str) -> DataFrame:
+        """The `train` or the `test` rows."""
         return self.rows.where(f"split = '{name}'")
 
 

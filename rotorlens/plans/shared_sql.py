@@ -11,15 +11,18 @@ def each(template: str, names: Iterable[str] = FEATURES, between: str = ", ") ->
 
 
 def finite(number: str) -> str:
+    """The number, or null for NaN and infinities."""
     return f"CASE WHEN isfinite({number}) THEN {number} END"
 
 
 def decimal(text: str) -> str:
+    """The finite decimal number that a text spells, or null."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {finite(f'TRY_CAST({text} AS DOUBLE)')} END"
 
 
 def lines_of(text: str) -> str:
+    """The non-empty lines of a text."""
     return rf"list_filter(regexp_split_to_array(coalesce({text}, ''), '\r?\n'), lambda line: line != '')"
 
 

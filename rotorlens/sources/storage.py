@@ -32,6 +32,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Some clusters turn the `_SUCCESS` marker off, but it is how a finished write is told from an interrupted one.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _java(spark: SparkSession, class_name: str) -> Any:
     return getattr(spark._jvm, class_name)
@@ -43,6 +46,7 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
@@ -98,7 +102,7 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     """Write Parquet in place of any earlier table and return the stored rows."""
     spark = table.sparkSession
     with replacing(spark, path) as target:
-        table.write.parquet(target, partitionBy=list(partition_by) or None)
+        table.write.options(**_MARK_SUCCESS).parquet(target, partitionBy=list(partition_by) or None)
     stored = spark.read.schema(table.schema).parquet(path)
     return stored.select(table.columns) if partition_by else stored
 
@@ -114,7 +118,7 @@ def write_csv(table: DataFrame, path: str) -> DataFrame:
 def write_json(table: DataFrame, path: str) -> None:
     """Write one JSON document per row in place of any earlier ones."""
     with replacing(table.sparkSession, path) as target:
-        table.write.json(target, ignoreNullFields=False)
+        table.write.options(**_MARK_SUCCESS).json(target, ignoreNullFields=False)
 
 
 def write_text(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -135,6 +139,7 @@ def write_document(spark: SparkSession, path: str, content: dict[str, Any]) -> N
 
 
 def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The content of a file made by `write_document`."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:

@@ -30,6 +30,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table called `name`, as one file or as a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 

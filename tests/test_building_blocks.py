@@ -85,6 +85,13 @@ def test_keyed_table_replaces_all_rows_of_a_key_and_compacts(spark, tmp_path):
     assert [path.name for path in tmp_path.glob("*snapshot")] == ["000000000003-snapshot"]
 
 
+def test_commits_are_found_on_a_cluster_that_writes_no_success_markers(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.put(spark.range(3))
+    assert table.read().count() == 3
+
+
 def test_output_is_replaced_only_by_a_complete_one_and_never_deleted(spark, tmp_path):
     path = str(tmp_path / "table")
     write_table(spark.range(3), path)
