@@ -75,7 +75,7 @@ def correlations(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
     return small_table(rows.sparkSession, cells, "feature_a string, feature_b string, n bigint, r double")
 
 
-def strong_pairs(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The redundant pairs of a correlation matrix, each once, with the earlier column first."""
+def strong_pairs(matrix: DataFrame, features: Sequence[str] = FEATURES, both_orders: bool = False) -> DataFrame:
+    """The redundant pairs of a correlation matrix: each once with the earlier column first, or in `both_orders`."""
     place_a, place_b = (f"array_position({text_array(features)}, {side})" for side in ("feature_a", "feature_b"))
-    return matrix.where(f"abs(r) > {STRONG_CORRELATION}D AND {place_a} < {place_b}")
+    return matrix.where(f"abs(r) > {STRONG_CORRELATION}D AND {place_a} {'!=' if both_orders else '<'} {place_b}")

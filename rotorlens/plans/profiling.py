@@ -71,9 +71,9 @@ def _write_distributions(rows: DataFrame, features: Sequence[str], output: str)
 def _write_correlations(rows: DataFrame, features: Sequence[str], output: str) -> DataFrame:
     """Write the correlation matrix and its strong pairs, and count those per feature."""
     matrix = write_table(correlation.correlations(rows, features), f"{output}/correlations")
-    pairs = write_table(correlation.strong_pairs(matrix, features), f"{output}/high_correlations")
-    partners = pairs.selectExpr("explode(array(feature_a, feature_b)) AS feature")
-    return partners.groupBy("feature").agg(*exprs("int(count(*)) AS strong_partners"))
+    write_table(correlation.strong_pairs(matrix, features), f"{output}/high_correlations")
+    partners = correlation.strong_pairs(matrix, features, both_orders=True)
+    return partners.groupBy(*exprs("feature_a AS feature")).agg(*exprs("int(count(*)) AS strong_partners"))
 
 
 def write_profile(rows: DataFrame, output: str, features: Sequence[str] = FEATURES) -> DataFrame:

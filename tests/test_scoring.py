@@ -123,6 +123,16 @@ def test_forest_too_large_for_one_broadcast_scores_the_same_in_groups(spark, dat
     assert_rows(found.select(shown), saved_model.score(rows).select(shown).collect())
 
 
+@pytest.mark.parametrize(("depth", "expected"), [(1, "Ball"), (2, "Normal"), (20, "Normal")])
+def test_forest_cut_at_a_depth_answers_from_the_nodes_there(spark, tmp_path, depth, expected):
+    leaves = [(-1, 0.0, -1, -1, [0.0, 0.0, 1.0, 0.0])] * 3
+    splits = [(0, 9.0, 1, 2, [0.25] * 4), (1, 9.0, 3, 4, [1.0, 0.0, 0.0, 0.0])]
+    model = FaultModel.load(spark, write_rows(write_stump(tmp_path), "forest_trees", [(0, splits + leaves)]))
+    rows = read_table(spark, write_rows(tmp_path, "feature_rows", [feature_row(1, None)]), "feature_rows")
+    shallow = FaultModel(model.kind, model.scaler, model.classifier.cut_at(depth))
+    assert shallow.score(rows).first().prediction == expected
+
+
 @pytest.mark.parametrize("trees", [[], [(0, [(0, 0.5, 1, 2, [0.25] * 4)])]], ids=["no trees", "dangling children"])
 def test_broken_forest_is_refused(spark, tmp_path, trees):
     with pytest.raises(UnusableDataError, match="forest"):
