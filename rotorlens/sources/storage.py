@@ -127,6 +127,22 @@ def write_text(table: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         table.write.save(target, "text", partitionBy=list(partition_by) or None)
 
 
+def write_files(contents: DataFrame, path: str, ending: str, terminator: str) -> None:
+    """Write each value of a table's one binary column, plus a terminator, as a file whose name has the given ending.
+
+    Spark's text writer copies bytes unchanged, reaches every file system and commits each task exactly once.
+    """
+    spark = contents.sparkSession
+    with replacing(spark, path) as target:
+        writer = contents.select(contents[0].cast("string")).write.options(**_MARK_SUCCESS, maxRecordsPerFile=1)
+        writer.text(target, compression="none", lineSep=terminator)
+        file_system, pattern = _locate(spark, f"{target}/part-*.txt")
+        for written in file_system.globStatus(pattern):
+            if written.getLen():
+                source = written.getPath().toString()
+                _move(spark, source, source.removesuffix(".txt") + ending)
+
+
 def write_document(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Write one small JSON file in place of any earlier one."""
     with replacing(spark, path) as target:
