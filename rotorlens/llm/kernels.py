@@ -141,7 +141,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of `findings`, which has at most one row per `ROW_KEY`; null where it has none."""
     replaced = [name for name in findings.columns if name not in ROW_KEY]
-    return merge_join(keyed(docs).drop(*replaced), findings, ROW_KEY, "left")
+    return merge_join(keyed(docs).drop(*replaced), findings, ROW_KEY, "left").drop(*ROW_KEY)
 
 
 def valid_text(name: str = "text") -> Column:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorlens.functions.expressions import exprs
+from rotorlens.functions.expressions import quoted
 from rotorlens.llm.components import connected_components
 from rotorlens.llm.kernels import ROW_KEY, attach, keyed, settle, with_results
 from rotorlens.llm.minhash import OnePermutation, shingle_sets
@@ -41,7 +41,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
         sets = shingle_sets(chunk["text"], shingle_words)
         return [to_lists(np.concatenate(sets).view(np.int64), bounds_of(np.array(list(map(len, sets)))))]
 
-    texts = merge_join(docs, nodes.select("node", "row.*"), ROW_KEY).dropDuplicates(list(ROW_KEY))
+    texts = merge_join(docs, nodes.select("node", "first.*").drop("doc_id"), ROW_KEY).dropDuplicates(list(ROW_KEY))
     return settle(with_results(texts, list_shingles, "shingles array<bigint>", "text").select("node", "shingles")).table
 
 
@@ -119,6 +119,21 @@ def _components(docs: DataFrame, nodes: DataFrame, shingle_words: int, percent:
     return components
 
 
+def _groups(docs: DataFrame, percent: int, shingle_words: int, hasher: OnePermutation) -> DataFrame:
+    """Per `ROW_KEY`: `n_shingles`, and as `first` the id and key of its group's first row; null if it has no words."""
+    texts = keyed(docs.select("doc_id", "text"))
+    sketches = _sketches(texts, shingle_words, hasher)
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *ROW_KEY)).alias("first")
+    distinct_sets = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles", "buckets").agg(first)
+    # The checkpoint fixes the numbers for good, and no result depends on their order.
+    nodes = settle(distinct_sets.withColumn("node", F.monotonically_increasing_id())).table
+    linked = merge_join(nodes, _components(texts, nodes, shingle_words, percent), ["node"], "left")
+    rooted = linked.selectExpr("digest", "first", "coalesce(root, node) AS root")
+    named = merge_join(rooted.drop("first"), rooted.groupBy("root").agg(F.min("first").alias("first")), ["root"])
+    rows = sketches.select(*ROW_KEY, "digest", "n_shingles").distinct()
+    return merge_join(rows, named, ["digest"], "left").select(*ROW_KEY, "n_shingles", "first")
+
+
 def group_near_duplicates(
     docs: DataFrame, percent: int = 75, shingle_words: int = 5, bands: int = 48, rows: int = 5
 ) -> DataFrame:
@@ -129,21 +144,19 @@ def group_near_duplicates(
     no shingles and no links. A null id is never the least unless all are null; a repeated row gets the
     same answer twice. By default, a pair right at 75 % shares no bucket about twice in a million times.
     """
-    texts = keyed(docs.select("doc_id", "text"))
-    sketches = _sketches(texts, shingle_words, OnePermutation(bands, rows))
-    distinct_sets = (
-        sketches.where("n_shingles > 0")
-        .groupBy("digest", "n_shingles", "buckets")
-        .agg(*exprs("min(doc_id) AS least_id", f"min(struct({', '.join(ROW_KEY)})) AS row"))
-    )
-    # The checkpoint fixes the numbers for good, and no result depends on their order.
-    nodes = settle(distinct_sets.withColumn("node", F.monotonically_increasing_id())).table
-    linked = merge_join(nodes, _components(texts, nodes, shingle_words, percent), ["node"], "left")
-    rooted = linked.selectExpr("digest", "least_id", "coalesce(root, node) AS root")
-    named = merge_join(rooted, rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), ["root"])
-    findings = merge_join(sketches.select(*ROW_KEY, "digest", "n_shingles").distinct(), named, ["digest"], "left")
+    groups = _groups(docs, percent, shingle_words, OnePermutation(bands, rows))
     return (
-        attach(docs, findings.select(*ROW_KEY, "n_shingles", "component_id"))
+        attach(docs, groups.selectExpr(*ROW_KEY, "n_shingles", "first.doc_id AS component_id"))
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
         .withColumn("kept", F.expr("doc_id <=> component_id"))
     )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, percent: int = 75, shingle_words: int = 5, bands: int = 48, rows: int = 5
+) -> DataFrame:
+    """Exactly one row of each group of `group_near_duplicates`, even where its least id is null or used twice."""
+    groups = _groups(docs, percent, shingle_words, OnePermutation(bands, rows))
+    is_first = " AND ".join(f"first.{name} = {name}" for name in ROW_KEY)
+    staying = merge_join(keyed(docs), groups.where(f"first IS NULL OR {is_first}"), ROW_KEY, "left_semi")
+    return staying.dropDuplicates(list(ROW_KEY)).select(*map(quoted, docs.columns))

@@ -132,4 +132,4 @@ def with_repeats(docs: DataFrame, passages: DataFrame, repeats: DataFrame) -> Da
     )
     start = F.col("first") + F.col("position") % (1 << OFFSET_BITS)
     spans = F.collect_set(F.struct(start.alias("start"), (start + F.col("length")).alias("end")))
-    return attach(docs, settle(located.groupBy(*ROW_KEY).agg(spans.alias("removed"))).table).drop(*ROW_KEY)
+    return attach(docs, settle(located.groupBy(*ROW_KEY).agg(spans.alias("removed"))).table)

@@ -1,6 +1,8 @@
-"""The text tables of a data folder, read with declared schemas."""
+"""The text tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rotorlens.operators.sizing import spread
 from rotorlens.sources.storage import require
@@ -9,11 +11,16 @@ from rotorlens.sources.tables import table_path
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
-    "benchmark": "item_id bigint, text string",
+    "benchmark": "item_id string, text string",
 }
 
 
+def conformed(table: DataFrame, name: str) -> DataFrame:
+    """Just the columns of the table called `name`, in its types."""
+    return table.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])))
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, dealt over the cores if it is too small to occupy them."""
-    path = require(spark, table_path(data_dir, name), f"the {name} table")
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(path), least_task_bytes=1 << 20)
+    stored = spark.read.parquet(require(spark, table_path(data_dir, name), f"the {name} table"))
+    return spread(conformed(stored, name), least_task_bytes=1 << 20)
