@@ -3,10 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorlens.llm import warc
+from rotorlens.llm.byte_bpe import ByteBpe
+from rotorlens.llm.decontamination import decontaminate
+from rotorlens.llm.kernels import settle
+from rotorlens.llm.language_id import LanguageProfiles
+from rotorlens.llm.language_model import LanguageModel
+from rotorlens.llm.main_text import BlockLabeller
 from rotorlens.llm.near_duplicates import group_near_duplicates
 from rotorlens.llm.prefix_doubling import remove_repeated_bytes
 from rotorlens.llm.suffix_trees import remove_repeated_words
 from rotorlens.llm.tables import read_corpus_table
+from rotorlens.workspace import run_folder
+
+
+def _documents_with_fold(spark: SparkSession, data_dir: str, n_folds: int) -> DataFrame:
+    """All documents. One fold is `held_out` of training, so that its results say how well a model generalises."""
+    held_out = F.expr(f"crc32(string(doc_id)) % {n_folds} <=> 2")
+    return read_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by token counts and by a log-bilinear model, both of six folds in seven."""
+    docs = _documents_with_fold(spark, data_dir, 7)
+    model = LanguageModel.fit(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document quotes the benchmark, and which items."""
+    searched = decontaminate(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    items = "bigint(size(item_ids)) AS n_items", "sha2(array_join(item_ids, ','), 256) AS items_sha256"
+    return searched.selectExpr("doc_id", "n_words", "n_hit", *items, "contaminated")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in the shared folder and report what reading the archives gives back for each."""
+    folder = run_folder(spark, "warc")
+    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    measures = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha1("payload")}
+    records = settle(warc.read_records(spark, folder).withColumns(measures).drop("payload", "archive", "url")).table
+    return warc.resolve_revisits(records, *measures).select("page_id", *measures, "record_type", "refers_to")
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +55,24 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return BlockLabeller.fit(pages).extract(pages).select("page_id", "url", "text", "n_chars")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the default vocabulary and decode it again."""
+    vocabulary = ByteBpe.from_ranks()
+    decoded = vocabulary.decode(vocabulary.encode(read_corpus_table(spark, data_dir, "documents"), offsets=False))
+    return decoded.selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded_bytes, 256) AS decoded_sha256",
+    )
+
+
 def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to sequences of 35 words that occur more than once."""
     cut = remove_repeated_words(read_corpus_table(spark, data_dir, "documents"))
@@ -24,6 +80,13 @@ def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by profiles of three folds in four."""
+    docs = _documents_with_fold(spark, data_dir, 4)
+    identified = LanguageProfiles.fit(docs.where("NOT held_out")).identify(docs)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one that stays."""
     grouped = group_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
