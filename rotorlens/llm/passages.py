@@ -118,7 +118,7 @@ def candidate_passages(docs: DataFrame, unit: Unit, window: int, windows_per_pas
         return [*(key[rows] for key in numbers(chunk, *ROW_KEY)), firsts, contents.to_arrow()]
 
     docs = docs.select("doc_id", "text")
-    marked = attach(docs, settle(_unique_runs(docs, unit, window)).table)
+    marked = keyed(attach(docs, settle(_unique_runs(docs, unit, window)).table))
     passages = map_chunks(marked, cut_passages, "_row_id bigint, _row_text bigint, first bigint, content binary")
     # 21 bits of partition and 26 of row leave room for the offset. The checkpoint fixes the numbers for good.
     number = "shiftleft(bigint(spark_partition_id()), 26) + monotonically_increasing_id() % shiftleft(1L, 33)"
