@@ -17,15 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorlens.functions.expressions import exprs
-from rotorlens.llm.hashing import chain, hash_windows, hash_words, mix
+from rotorlens.llm.hashing import chain, hash_ranges, hash_windows, hash_words, mix
 from rotorlens.llm.kernels import map_chunks, map_groups, numbers, settle, with_results
 from rotorlens.llm.passages import OFFSET_BITS, WORDS, candidate_passages, with_repeats
-from rotorlens.llm.ragged import SPAN_LIST, Spans, Texts, owners, ranges, run_bounds
+from rotorlens.llm.ragged import SPAN_LIST, Spans, Texts, bounds_of, from_lists, owners, ranges, run_bounds
 from rotorlens.operators.joins import lookup, merge_join
 
 _SHORTEST_PREFIX = 12
-# A suffix travels with its words to the end of its passage, so passages are short. They overlap, and lose no window.
-_WINDOWS_PER_PASSAGE = 96
+# A suffix travels with all its words, so the tree holds overlapping strings of about this many windows each.
+# Their content decides where they start, which keeps the suffixes of near copies equal. No window is lost.
+_WINDOWS_PER_STRING = 24
+_WINDOWS_PER_PASSAGE = 256
+_CHUNK_SIZE = 1 << 15
+_SPACE = np.uint8(ord(" "))
 _LEAF_KEY = ("stem", "digest")
 
 
@@ -68,38 +72,82 @@ class _Node:
             stack.extend((child, depth) for child in node.children.values())
 
 
-def _suffixes(passages: DataFrame, min_words: int) -> DataFrame:
-    """The suffixes of all subtrees that can hold a maximal repeat. A `stem` is the hash of the shortest prefix."""
+@dataclass(frozen=True)
+class _Suffixes:
+    """Suffixes of some passages, as ranges of `spelling`, in which every word is followed by one space.
 
-    def list_stems(chunk: pa.RecordBatch) -> list[np.ndarray]:
+    A `stem` is the hash of the shortest prefix.
+    """
+
+    spelling: Texts
+    starts: np.ndarray
+    ends: np.ndarray
+    stems: np.ndarray
+    preceding: np.ndarray
+    positions: np.ndarray
+
+    @classmethod
+    def of(cls, chunk: pa.RecordBatch, min_words: int) -> "_Suffixes":
+        """All suffixes of at least `min_words` words or, if the passages come with `picks`, just those."""
         texts = Texts.of(chunk["content"])
         words = texts.words()
         hashes, counts = hash_words(texts, words), words.counts - min_words + 1
-        origins = chunk["passage"].to_numpy() << OFFSET_BITS
-        starts = ranges(words.bounds[:-1], counts)
-        # What precedes a passage differs from every word and from what precedes any other passage.
-        preceding = np.roll(hashes, 1).view(np.int64)
-        preceding[words.bounds[:-1]] = origins
-        stems = hash_windows(hashes, min(_SHORTEST_PREFIX, min_words)).view(np.int64)
-        return [stems[starts], preceding[starts], ranges(origins, counts)]
-
-    def spell_suffixes(chunk: pa.RecordBatch) -> list[list[bytes] | np.ndarray]:
-        texts = Texts.of(chunk["content"])
-        words = texts.words()
-        positions = chunk["position"].to_numpy()
-        offsets = positions % (1 << OFFSET_BITS)
-        preceding = hash_words(texts, words).view(np.int64)[words.bounds[:-1] + offsets - 1]
-        contents = zip(chunk["content"].to_pylist(), offsets.tolist(), strict=True)
-        spelt = [b" ".join(content.split()[offset:]) + b" " for content, offset in contents]
-        return [spelt, np.where(offsets > 0, preceding, positions)]
-
-    passages = passages.select("passage", "content")
-    stems = map_chunks(passages, list_stems, "stem bigint, preceding bigint, position bigint")
+        firsts, positions = ranges(words.bounds[:-1], counts), ranges(chunk["passage"].to_numpy() << OFFSET_BITS, counts)
+        stems = mix(hash_windows(hashes, min(_SHORTEST_PREFIX, min_words))[firsts]).view(np.int64)
+        opens_string = (stems % _WINDOWS_PER_STRING == 0) | (positions % (1 << OFFSET_BITS) == 0)
+        strings = run_bounds(np.cumsum(opens_string))
+        limits = np.repeat(firsts[strings[1:] - 1] + min_words, np.diff(strings))
+        # What precedes a string differs from every word and from what precedes any other string.
+        preceding = np.where(opens_string, positions, hashes.view(np.int64)[firsts - 1])
+
+        spelling = Texts(np.append(texts.data, _SPACE), texts.bounds).excerpts(words.starts, words.ends + 1)
+        spelling.data[spelling.bounds[1:] - 1] = _SPACE
+        columns = spelling.bounds[firsts], spelling.bounds[limits], stems, preceding, positions
+        if "picks" not in chunk.column_names:
+            return cls(spelling, *columns)
+        picks, bounds = from_lists(chunk["picks"])
+        offsets = picks.field("position").to_numpy() % (1 << OFFSET_BITS)
+        picked = np.repeat(bounds_of(counts)[:-1], np.diff(bounds)) + offsets
+        return cls(spelling, *(column[picked] for column in columns))
+
+
+def _with_picks(passages: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """The passages that have some of the `suffixes`, with those rows as `picks`."""
+    located = suffixes.select(F.shiftright("position", OFFSET_BITS).alias("passage"), F.struct("*").alias("pick"))
+    picks = located.repartition("passage").groupBy("passage").agg(F.collect_list("pick").alias("picks"))
+    return merge_join(passages, picks, ["passage"])
+
+
+def _suffixes(passages: DataFrame, min_words: int) -> DataFrame:
+    """The suffixes of all subtrees that can hold a maximal repeat, each with the `digest` of its words."""
+
+    def list_stems(chunk: pa.RecordBatch) -> list[np.ndarray]:
+        suffixes = _Suffixes.of(chunk, min_words)
+        return [suffixes.stems, suffixes.preceding, suffixes.positions]
+
+    def digest_suffixes(chunk: pa.RecordBatch) -> list[np.ndarray]:
+        suffixes = _Suffixes.of(chunk, min_words)
+        digests = hash_ranges(suffixes.spelling.data, suffixes.starts, suffixes.ends).view(np.int64)
+        return [suffixes.stems, suffixes.preceding, suffixes.positions, digests]
+
+    schema = "stem bigint, preceding bigint, position bigint"
+    stems = map_chunks(passages, list_stems, schema)
     diverse = stems.groupBy("stem").agg(F.expr("min(preceding) < max(preceding) AS diverse")).where("diverse")
-    starts = settle(merge_join(stems.drop("preceding"), diverse, ["stem"], "left_semi")).table
-    located = merge_join(starts.withColumn("passage", F.shiftright("position", OFFSET_BITS)), passages, ["passage"])
-    spelt = with_results(located, spell_suffixes, "suffix binary, preceding bigint", "content", "position")
-    return settle(spelt.select("stem", F.xxhash64("suffix").alias("digest"), "suffix", "preceding", "position")).table
+    starts = settle(merge_join(stems, diverse, ["stem"], "left_semi").select("position")).table
+    return settle(map_chunks(_with_picks(passages, starts), digest_suffixes, f"{schema}, digest bigint", _CHUNK_SIZE)).table
+
+
+def _leaves(passages: DataFrame, suffixes: DataFrame, min_words: int) -> DataFrame:
+    """One row for all equal suffixes, however many: their words, and the least and greatest of what precedes them."""
+
+    def spell_leaves(chunk: pa.RecordBatch) -> list[pa.Array]:
+        picked = _Suffixes.of(chunk, min_words)
+        return [*chunk["picks"].flatten().flatten(), picked.spelling.excerpts(picked.starts, picked.ends).to_arrow()]
+
+    summary = "min(preceding) AS least", "max(preceding) AS greatest", "min(position) AS position"
+    distinct = suffixes.groupBy(*_LEAF_KEY).agg(*exprs(*summary))
+    schema = "stem bigint, digest bigint, least bigint, greatest bigint, position bigint, suffix binary"
+    return settle(map_chunks(_with_picks(passages, distinct), spell_leaves, schema, _CHUNK_SIZE).drop("position")).table
 
 
 def _list_prefixes(chunk: pa.RecordBatch) -> list[np.ndarray]:
@@ -164,10 +212,9 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 35, max_leaves: int
     A subtree has at most `max_leaves` distinct suffixes, which bounds memory and does not change the result.
     """
     passages = candidate_passages(docs, WORDS, min_words, _WINDOWS_PER_PASSAGE)
-    suffixes = _suffixes(passages, min_words)
-    # Equal suffixes are one leaf, however many there are.
-    leaves = suffixes.groupBy(*_LEAF_KEY, "suffix").agg(*exprs("min(preceding) AS least", "max(preceding) AS greatest"))
-    subtrees = _partitioned(settle(leaves).table, max_leaves)
+    contents = passages.select("passage", "content")
+    suffixes = _suffixes(contents, min_words)
+    subtrees = _partitioned(_leaves(contents, suffixes, min_words), max_leaves)
     depths = map_groups(subtrees, ["subtree"], _search_subtrees, "stem bigint, digest bigint, length bigint")
     repeats = merge_join(suffixes.select(*_LEAF_KEY, "position"), depths.where(f"length >= {min_words}"), _LEAF_KEY)
     schema = f"n_words bigint, n_removed bigint, removed {SPAN_LIST}, kept_text binary"
