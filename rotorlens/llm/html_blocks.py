@@ -148,7 +148,7 @@ class _BlockParser(HTMLParser):
         attributes = dict(attrs)
         hidden = tag in _INVISIBLE or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         self._in_link |= tag == "a"
-        if tag in _INLINE and not hidden:
+        if tag in _INLINE and not hidden and not self._open[tag]:
             return
         if tag not in _INLINE and tag not in _INVISIBLE and tag not in _VOID:
             while self._stack[-1].tag == "p" or self._stack[-1].tag in _ENDED_BY.get(tag, ()):
@@ -179,7 +179,7 @@ class _BlockParser(HTMLParser):
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space collapsed. A `<br>` ends a block."""
     parser = _BlockParser()
-    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("﻿")))
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     parser.close()
     parser.end_block()
     return parser.blocks

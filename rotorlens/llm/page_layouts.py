@@ -14,7 +14,7 @@ import numpy as np
 from rotorlens.llm.html_blocks import PART_TAGS, PART_WORDS, Block, leaf_blocks
 
 # Starts the text of every main block until the page has been parsed. It is a noncharacter, so no real text has it.
-_MAIN = "﷐"
+_MAIN = "\ufdd0"
 _BEFORE = ("notice", "header", "menu", "form", "advert", "sidebar")
 _WITHIN = ("advert", "sidebar", "form", "notice", "menu", "comments", "footer")
 _AFTER = ("advert", "sidebar", "comments", "form", "menu", "footer", "notice")
