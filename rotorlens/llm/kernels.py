@@ -15,7 +15,7 @@ from rotorlens.llm.ragged import bounds_of, run_bounds
 from rotorlens.operators.joins import merge_join
 from rotorlens.operators.sizing import Measured, measure
 
-Kernel = Callable[[pa.RecordBatch], Sequence[np.ndarray | pa.Array | Sequence]]
+Kernel = Callable[[pa.RecordBatch], Iterable[np.ndarray | pa.Array | Sequence]]
 
 # Identifies a document even where ids are null or used twice: rows that agree in it have the same text.
 ROW_KEY = ("_row_id", "_row_text")
@@ -132,6 +132,14 @@ def settle(table: DataFrame, **aggregates: str) -> Measured:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same keys, of which one may have most of the rows.
+
+    Spark splits a hot key between tasks only if both sides come straight from a shuffle, so the aggregate gets one.
+    """
+    return merge_join(rows, summary.hint("rebalance"), keys, how)
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """The documents with the columns of `ROW_KEY`."""
     parts = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)), F.xxhash64("text")

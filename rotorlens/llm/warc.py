@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 from rotorlens.errors import UnusableDataError
 from rotorlens.functions.expressions import exprs
 from rotorlens.llm import warc_format
-from rotorlens.llm.kernels import chunks, settle
+from rotorlens.llm.kernels import chunks, join_summary, settle
 from rotorlens.llm.warc_format import Capture
-from rotorlens.operators.joins import lookup, merge_join
+from rotorlens.operators.joins import lookup
 from rotorlens.sources import storage
 
 ARCHIVE_ENDING = ".warc.zst"
@@ -125,5 +125,5 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     responses = records.where("record_type = 'response'")
     originals = responses.select(F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), *columns)
     revisits = records.where("record_type = 'revisit'").drop(*columns)
-    resolved = merge_join(revisits, originals.dropDuplicates(["original_id"]).hint("rebalance"), ["original_id"], "left")
+    resolved = join_summary(revisits, originals.dropDuplicates(["original_id"]), ["original_id"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True)
