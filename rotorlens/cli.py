@@ -5,10 +5,11 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass, replace
 from types import ModuleType
-from typing import get_args
+from typing import Any, get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.errors import RotorlensError
 from rotorlens.plans import (
@@ -17,6 +18,7 @@ from rotorlens.plans import (
     evaluation,
     exports,
     frames,
+    indicators,
     ingest,
     preparation,
     profiling,
@@ -55,6 +57,7 @@ JOBS = {
     "fit-scaler": preparation.fit_scaler_job,
     "train": training.train_job,
     "train-all": training.train_all_job,
+    "train-by-group": indicators.train_by_group_job,
     "logistic-weights": training.logistic_weights_job,
     "tune-forest": training.tune_forest_job,
     "archives-to-model": end_to_end.archives_to_model_job,
@@ -63,6 +66,7 @@ JOBS = {
     "score-one": scoring.score_one_job,
     "score-requests": scoring.score_requests_job,
     "score-uploads": scoring.score_uploads_job,
+    "apply-model": scoring.apply_model_job,
     "rescore": scoring.rescore_job,
     "model-card": scoring.model_card_job,
     "diagnose": scoring.diagnose_job,
@@ -88,7 +92,7 @@ def _queries(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 QUERIES = {
     **_queries(ingest, frames, signals, spectra, exports, profiling, conditions),
-    **_queries(preparation, training, end_to_end, evaluation, scoring),
+    **_queries(preparation, training, indicators, end_to_end, evaluation, scoring),
 }
 
 _ARGUMENT_HELP = {
@@ -106,6 +110,15 @@ _ARGUMENT_HELP = {
     "output": "folder to write to",
     "kind": "logistic_regression, random_forest, boosted_trees or svm",
     "label_column": "the column that holds the classes, if it has none of the usual names",
+    "positional": "read the input as exports: unquoted lines of id, 19 features and two labels, whatever their header",
+    "feature_columns": "the columns to use; all numeric ones if the option is given without names",
+    "classes": "the labels to learn; all that occur if the option is given without names",
+    "group_column": "the column, such as the recording, whose rows stay on one side of the split",
+    "baseline": "the class to compare the others with",
+    "test_share": "share of the rows to hold out",
+    "seed": "seed of the split and of the model",
+    "max_depth": "depth of the trees",
+    "max_training_rows": "most rows that trees are fitted on, drawn in the classes' proportions",
     "n_batches": "number of commits to merge in",
     "every": "keep running with this interval, such as '30 seconds', rather than catch up and stop",
     "max_files": "most files per micro-batch",
@@ -116,21 +129,38 @@ def _summary(function: Callable[..., DataFrame]) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _job_parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[1:]
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
+    kind = {"action": "store_true"} if annotation is bool else {"type": (get_args(annotation) or [annotation])[0]}
+    several = {"nargs": "*"} if get_origin(annotation) is Sequence else {}
+    command.add_argument("--" + name.replace("_", "-"), default=default, help=_ARGUMENT_HELP[name], **kind, **several)
+
+
+def _run_job(job: Callable[..., DataFrame], spark: SparkSession, arguments: dict[str, Any]) -> DataFrame:
+    for parameter in _job_parameters(job):
+        if is_dataclass(options := parameter.default):
+            given = {field.name: arguments.pop(field.name) for field in fields(options)}
+            arguments[parameter.name] = replace(options, **given)
+    return job(spark, **arguments)
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """A job's parameters become its arguments, and those with defaults its options."""
+    """A job's parameters become its arguments, and those with defaults, or their fields, its options."""
     parser = argparse.ArgumentParser("rotorlens", description="Vibration analytics and fault classification on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=_summary(job), description=_summary(job))
-        _, *parameters = inspect.signature(job).parameters.values()
-        for parameter in parameters:
-            details = {"help": _ARGUMENT_HELP[parameter.name]}
+        for parameter in _job_parameters(job):
             if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, **details)
+                command.add_argument(parameter.name, help=_ARGUMENT_HELP[parameter.name])
+            elif is_dataclass(parameter.default):
+                for field in fields(parameter.default):
+                    _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
             else:
-                kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, type=kind, default=parameter.default, **details)
+                _add_option(command, parameter.name, parameter.annotation, parameter.default)
     query = commands.add_parser(
         "query",
         help="Answer one question about the tables of a data folder.",
@@ -151,7 +181,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(LARGE_STATE_SETTINGS)
     try:
         if (command := arguments.pop("command")) in JOBS:
-            result = JOBS[command](spark, **arguments)
+            result = _run_job(JOBS[command], spark, arguments)
         else:
             result = QUERIES[arguments["name"]](spark, arguments["data_dir"])
             if arguments["output"]:

@@ -7,9 +7,9 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorlens.models.training_set import TrainingSet
-from rotorlens.sources.storage import exists, replacing, require
-from rotorlens.vocabulary import CLASSES
+from rotorlens.models.options import MAX_TRAINING_ROWS
+from rotorlens.models.training_set import TrainingSet, with_mllib_label
+from rotorlens.sources.storage import names_descending, replacing, require
 from rotorlens.workspace import side_by_side
 
 # The trees per class, their depth, and the learning rate.
@@ -18,44 +18,55 @@ MAX_DEPTH = 6
 LEARNING_RATE = 0.1
 
 _FOLDER = "boosted_trees"
+_FITS_AT_ONCE = 4
+_ROWS_PER_PARTITION = 30_000
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """One ensemble for each class that was present in training."""
+    """One ensemble for each class that was present in training, by the index of the class."""
 
-    ensembles: dict[str, GBTClassificationModel]
+    ensembles: dict[int, GBTClassificationModel]
 
     @classmethod
-    def fit(cls, training: TrainingSet, n_iterations: int = N_ITERATIONS) -> "BoostedTrees":
-        """Boost all classes at once; each fit is a long chain of short stages."""
-        def against_the_rest(index: int) -> tuple[str, GBTClassificationModel]:
-            learner = GBTClassifier(
-                maxIter=n_iterations, maxDepth=MAX_DEPTH, stepSize=LEARNING_RATE, seed=training.seed
-            )
-            return CLASSES[index], learner.fit(training.for_mllib(f"target = {index}", 2))
+    def fit(
+        cls,
+        training: TrainingSet,
+        n_iterations: int = N_ITERATIONS,
+        max_depth: int = MAX_DEPTH,
+        max_training_rows: int = MAX_TRAINING_ROWS,
+    ) -> "BoostedTrees":
+        """Boost on at most `max_training_rows` rows, a few classes at once; each is a long chain of short stages."""
+        sample = training.sample(max_training_rows, _ROWS_PER_PARTITION)
 
-        fits = (partial(against_the_rest, index) for index in training.present)
-        return cls(dict(side_by_side(training.table.sparkSession, *fits)))
+        def against_the_rest(vectors: DataFrame, index: int) -> tuple[int, GBTClassificationModel]:
+            learner = GBTClassifier(maxIter=n_iterations, maxDepth=max_depth, stepSize=LEARNING_RATE, seed=sample.seed)
+            return index, learner.fit(with_mllib_label(vectors, f"target = {index}", 2))
+
+        with sample.vectors() as vectors:
+            fits = (partial(against_the_rest, vectors, index) for index in sample.present)
+            return cls(dict(side_by_side(vectors.sparkSession, *fits, at_most=_FITS_AT_ONCE)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BoostedTrees":
         path = require(spark, f"{folder}/{_FOLDER}", "the boosted trees")
-        names = [name for name in CLASSES if exists(spark, f"{path}/{name}")]
-        loads = (partial(GBTClassificationModel.load, f"{path}/{name}") for name in names)
-        return cls(dict(zip(names, side_by_side(spark, *loads), strict=True)))
+        indexes = sorted(map(int, names_descending(spark, f"{path}/[0-9]*")))
+        loads = (partial(GBTClassificationModel.load, f"{path}/{index}") for index in indexes)
+        return cls(dict(zip(indexes, side_by_side(spark, *loads, at_most=_FITS_AT_ONCE), strict=True)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         with replacing(spark, f"{folder}/{_FOLDER}") as target:
-            side_by_side(spark, *(partial(trees.save, f"{target}/{name}") for name, trees in self.ensembles.items()))
+            saves = (partial(trees.save, f"{target}/{index}") for index, trees in self.ensembles.items())
+            side_by_side(spark, *saves, at_most=_FITS_AT_ONCE)
 
-    def with_shares(self, rows: DataFrame) -> DataFrame:
+    def with_shares(self, rows: DataFrame, n_classes: int) -> DataFrame:
         """Each ensemble's probability for its own class, rescaled so that they add up to one."""
         scored = rows.withColumn("_vector", array_to_vector(rows["_scaled"]))
-        for name, trees in self.ensembles.items():
+        for index, trees in self.ensembles.items():
             scorer = trees.copy().setFeaturesCol("_vector").setProbabilityCol("_odds")
             scored = scorer.setRawPredictionCol("").setPredictionCol("").transform(scored)
-            scored = scored.withColumn(f"_is_{name}", vector_to_array(scored["_odds"])[1]).drop("_odds")
-        beliefs = [f"_is_{name}" for name in self.ensembles]
-        shares = (f"_is_{name} / ({' + '.join(beliefs)})" if name in self.ensembles else "0D" for name in CLASSES)
+            scored = scored.withColumn(f"_is_{index}", vector_to_array(scored["_odds"])[1]).drop("_odds")
+        beliefs = [f"_is_{index}" for index in self.ensembles]
+        total = " + ".join(beliefs)
+        shares = (f"_is_{index} / ({total})" if index in self.ensembles else "0D" for index in range(n_classes))
         return scored.selectExpr("*", f"array({', '.join(shares)}) AS _shares").drop("_vector", *beliefs)

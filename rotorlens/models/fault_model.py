@@ -7,12 +7,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.errors import UnusableDataError
-from rotorlens.functions.expressions import all_finite, once, quoted
-from rotorlens.functions.labels import leading_class
+from rotorlens.functions.expressions import all_finite, once, quoted, text_array
 from rotorlens.models.boosting import BoostedTrees
 from rotorlens.models.forest import Forest
 from rotorlens.models.kernel_svm import KernelSvm
 from rotorlens.models.logistic import Logistic
+from rotorlens.models.options import STANDARD
 from rotorlens.models.scaler import Scaler
 from rotorlens.models.training_set import TrainingSet
 from rotorlens.sources.storage import exists, read_document, replacing, write_document
@@ -24,14 +24,14 @@ SCORE_COLUMNS = ("prediction", "confidence", *PROBABILITY_COLUMNS)
 
 _CLASSIFIERS = dict(zip(MODEL_KINDS, (Logistic, Forest, BoostedTrees, KernelSvm), strict=True))
 _MANIFEST = "model.json"
-_VOCABULARY = {"features": list(FEATURES), "classes": list(CLASSES)}
+_BARE_FOREST = {"kind": "random_forest", "features": FEATURES, "classes": CLASSES}
 
 
 class Classifier(Protocol):
     """What the four kinds of model have in common, besides class methods `fit` and `load`."""
 
-    def with_shares(self, rows: DataFrame) -> DataFrame:
-        """Add `_shares`, the four class probabilities, for the standardised features in the array `_scaled`."""
+    def with_shares(self, rows: DataFrame, n_classes: int) -> DataFrame:
+        """Add `_shares`, the class probabilities, for the standardised features in the array `_scaled`."""
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write what the class's `load` reads from the same folder."""
@@ -51,48 +51,64 @@ class FaultModel:
     scaler: Scaler
     classifier: Classifier
     training_rows: int | None = None
+    classes: tuple[str, ...] = CLASSES
 
     @classmethod
     def fit(cls, kind: str, training: TrainingSet, **settings: int) -> "FaultModel":
         """Train one of the `MODEL_KINDS`. `settings` go to that classifier's own `fit`."""
         if kind not in _CLASSIFIERS:
             raise ValueError(f"The kind of model must be one of {', '.join(MODEL_KINDS)}, not {kind}.")
-        return cls(kind, training.scaler, _CLASSIFIERS[kind].fit(training, **settings), training.n_rows)
+        n_rows = min(training.n_rows, (STANDARD.settings_of(kind) | settings).get("max_training_rows", training.n_rows))
+        return cls(kind, training.scaler, _CLASSIFIERS[kind].fit(training, **settings), n_rows, training.classes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FaultModel":
         """Load a saved model. A folder with just `scaler_params` and `forest_trees` tables is a forest."""
         path = f"{folder}/{_MANIFEST}"
-        manifest = read_document(spark, path) if exists(spark, path) else {"kind": "random_forest", **_VOCABULARY}
-        kind = manifest["kind"]
-        if kind not in _CLASSIFIERS or any(manifest[key] != names for key, names in _VOCABULARY.items()):
-            raise UnusableDataError(f"The model at {folder} is of an unknown kind or has other features or classes.")
-        parts = (partial(part.load, spark, folder) for part in (Scaler, _CLASSIFIERS[kind]))
-        return cls(kind, *side_by_side(spark, *parts), manifest.get("training_rows"))
+        manifest = read_document(spark, path) if exists(spark, path) else _BARE_FOREST
+        if (kind := manifest["kind"]) not in _CLASSIFIERS:
+            raise UnusableDataError(f"The model at {folder} is of an unknown kind.")
+        loads = partial(Scaler.load, spark, folder, manifest["features"]), partial(_CLASSIFIERS[kind].load, spark, folder)
+        scaler, classifier = side_by_side(spark, *loads)
+        if isinstance(classifier, Forest) and classifier.n_inputs > len(scaler.features):
+            raise UnusableDataError("The forest refers to a feature that does not exist.")
+        return cls(kind, scaler, classifier, manifest.get("training_rows"), tuple(manifest["classes"]))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace the folder as a whole, so that a scaler is never found beside another run's classifier."""
-        manifest = {"kind": self.kind, "training_rows": self.training_rows, **_VOCABULARY}
+        names = {"features": self.scaler.features, "classes": self.classes}
+        manifest = {"kind": self.kind, "training_rows": self.training_rows, **names}
         with replacing(spark, folder) as target:
             write_document(spark, f"{target}/{_MANIFEST}", manifest)
             side_by_side(spark, *(partial(part.save, spark, target) for part in (self.scaler, self.classifier)))
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add the `SCORE_COLUMNS` to a table or stream with the 19 features; null where one is missing.
-
-        Of equally probable classes, the first is predicted.
-        """
-        kept = [quoted(name) for name in rows.columns if name not in SCORE_COLUMNS]
+    def _decided(self, rows: DataFrame, probabilities: dict[str, str]) -> DataFrame:
+        """Add the prediction, its confidence, and the given expressions over the array of probabilities, `_known`."""
+        if lacking := [feature for feature in self.scaler.features if feature not in rows.columns]:
+            raise UnusableDataError(f"The model needs features that the input lacks: {', '.join(lacking)}.")
+        kept = [quoted(name) for name in rows.columns if name not in ("prediction", "confidence", *probabilities)]
         vector = ", ".join(f"coalesce({value}, 0D)" for value in self.scaler.expressions().values())
-        prepared = rows.selectExpr(*kept, f"{all_finite(FEATURES)} AS _complete", f"array({vector}) AS _scaled")
+        prepared = rows.selectExpr(*kept, f"{all_finite(self.scaler.features)} AS _complete", f"array({vector}) AS _scaled")
         return (
-            self.classifier.with_shares(prepared)
+            self.classifier.with_shares(prepared, len(self.classes))
             .selectExpr(*kept, f"{once('if(_complete, _shares, null)')} AS _known")
-            .selectExpr(*kept, *(f"_known[{place}] AS {name}" for place, name in enumerate(PROBABILITY_COLUMNS)))
             .selectExpr(
                 *kept,
-                f"{leading_class(PROBABILITY_COLUMNS)} AS prediction",
-                f"greatest({', '.join(PROBABILITY_COLUMNS)}) AS confidence",
-                *PROBABILITY_COLUMNS,
+                f"element_at({text_array(self.classes)}, int(array_position(_known, array_max(_known)))) AS prediction",
+                "array_max(_known) AS confidence",
+                *(f"{value} AS {name}" for name, value in probabilities.items()),
             )
         )
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add `prediction`, `confidence` and `probabilities` by class to a table or stream with the model's features.
+
+        They are null where a feature is missing. Of equally probable classes, the first is predicted.
+        """
+        return self._decided(rows, {"probabilities": f"map_from_arrays({text_array(self.classes)}, _known)"})
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Like `predict`, but add the `SCORE_COLUMNS`, which only a model of the four bearing conditions can fill."""
+        if self.classes != CLASSES:
+            raise UnusableDataError(f"This job needs a model of the classes {', '.join(CLASSES)}.")
+        return self._decided(rows, {name: f"_known[{place}]" for place, name in enumerate(PROBABILITY_COLUMNS)})

@@ -5,9 +5,7 @@ The table has one row per tree with its nodes in a list, the root first. A vecto
 holds the class `shares` of its training rows.
 """
 
-import math
-from dataclasses import dataclass, replace
-from functools import partial, reduce
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +17,11 @@ from pyspark.sql import functions as F
 from rotorlens.errors import UnusableDataError
 from rotorlens.functions.arrays import as_numbers, map_to_array, pieces
 from rotorlens.functions.expressions import exprs
-from rotorlens.models.training_set import TrainingSet
+from rotorlens.models.options import MAX_TRAINING_ROWS
+from rotorlens.models.training_set import TrainingSet, with_mllib_label
 from rotorlens.sources.storage import write_table
 from rotorlens.sources.tables import read_table, table_path
-from rotorlens.vocabulary import CLASSES, FEATURES
-from rotorlens.workspace import run_folder, side_by_side
+from rotorlens.workspace import run_folder
 
 TABLE = "forest_trees"
 
@@ -32,18 +30,12 @@ N_TREES = 100
 MAX_DEPTH = 20
 MIN_ROWS_PER_LEAF = 2
 
-# MLlib keeps a growing forest in one process. On very large sets leaves get more rows, so that it still fits there.
-MAX_LEAVES_PER_TREE = 200_000
-
-# About 130 MB of node arrays. A larger forest is applied in groups of trees, one stage after another.
+# About 130 MB of node arrays, and four times what the default sample of training rows grows on real data.
+# A larger forest is applied in groups of trees, one stage after another.
 NODES_PER_BROADCAST = 2_000_000
 
 _LEVELS_BETWEEN_SWEEPS = 3
-_MAX_GROVES = 4
-_ROWS_WORTH_A_GROVE = 6000
-
-# MLlib adds the partition's number to the seed, so the seeds of groves must lie far apart.
-_SEED_STRIDE = 1 << 20
+_ROWS_PER_PARTITION = 4000
 
 
 def _node_arrays(trees: pa.ListArray) -> dict[str, np.ndarray]:
@@ -54,8 +46,8 @@ def _node_arrays(trees: pa.ListArray) -> dict[str, np.ndarray]:
     children = np.column_stack([as_numbers(nodes.field(side)) for side in ("left_node", "right_node")])
     is_split = features >= 0
     in_own_tree = (children > 0) & (children < np.repeat(sizes, sizes)[:, None])
-    if not in_own_tree[is_split].all() or features.max() >= len(FEATURES):
-        raise UnusableDataError("The forest refers to a node or a feature that does not exist.")
+    if not in_own_tree[is_split].all():
+        raise UnusableDataError("The forest refers to a node that does not exist.")
     onward = np.where(is_split[:, None], children + np.repeat(roots, sizes)[:, None], np.arange(len(nodes))[:, None])
     return {
         "roots": roots,
@@ -63,7 +55,7 @@ def _node_arrays(trees: pa.ListArray) -> dict[str, np.ndarray]:
         "features": np.maximum(features, 0),
         "thresholds": as_numbers(nodes.field("threshold")),
         "children": onward.ravel(),
-        "shares": as_numbers(nodes.field("shares")).reshape(-1, len(CLASSES)),
+        "shares": as_numbers(nodes.field("shares")).reshape(len(nodes), -1),
     }
 
 
@@ -72,33 +64,32 @@ def _pick(array: np.ndarray, places: np.ndarray) -> np.ndarray:
     return array.take(places, axis=0, mode="clip")
 
 
-def _summed_shares(nodes: dict[str, np.ndarray], x: np.ndarray, max_depth: int) -> np.ndarray:
+def _summed_shares(nodes: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     """Walk all rows down all trees level by level, now and then sweeping out the walks that have ended."""
     at = reached = np.repeat(nodes["roots"], len(x))
     walks = np.arange(len(reached))
     row_starts = np.tile(np.arange(len(x)) * x.shape[1], len(nodes["roots"]))
-    for depth in range(1, max_depth + 1):
-        goes_right = _pick(x.ravel(), row_starts + _pick(nodes["features"], at)) > _pick(nodes["thresholds"], at)
-        at = _pick(nodes["children"], 2 * at + goes_right)
-        if depth % _LEVELS_BETWEEN_SWEEPS == 0 or depth == max_depth:
-            reached[walks] = at
-            going_on = np.flatnonzero(_pick(nodes["is_split"], at))
-            walks, at, row_starts = (_pick(array, going_on) for array in (walks, at, row_starts))
-            if not len(walks):
-                break
-    return _pick(nodes["shares"], reached).reshape(-1, len(x), len(CLASSES)).sum(axis=0)
-
-
-def _votes(group: Broadcast, max_depth: int | None) -> Column:
+    for _ in range(0, len(nodes["features"]), _LEVELS_BETWEEN_SWEEPS):
+        for _ in range(_LEVELS_BETWEEN_SWEEPS):
+            goes_right = _pick(x.ravel(), row_starts + _pick(nodes["features"], at)) > _pick(nodes["thresholds"], at)
+            at = _pick(nodes["children"], 2 * at + goes_right)
+        reached[walks] = at
+        going_on = np.flatnonzero(_pick(nodes["is_split"], at))
+        walks, at, row_starts = (_pick(array, going_on) for array in (walks, at, row_starts))
+        if not len(walks):
+            break
+    return _pick(nodes["shares"], reached).reshape(len(nodes["roots"]), len(x), -1).sum(axis=0)
+
+
+def _votes(group: Broadcast) -> Column:
     def forest_votes(x: np.ndarray) -> np.ndarray:
         nodes = group.value
-        depth = len(nodes["features"]) if max_depth is None else max_depth
-        return np.concatenate([_summed_shares(nodes, x[piece], depth) for piece in pieces(len(x), len(nodes["roots"]))])
+        return np.concatenate([_summed_shares(nodes, x[piece]) for piece in pieces(len(x), len(nodes["roots"]))])
 
     return map_to_array(forest_votes, "_scaled")
 
 
-def _tree_table(spark: SparkSession, mllib_folder: str, first_id: int) -> DataFrame:
+def _tree_table(spark: SparkSession, mllib_folder: str) -> DataFrame:
     """Reshape the node table of a saved MLlib forest, whose node ids are already places in a list."""
     node = """struct(
         if(leftChild < 0, -1, split.featureIndex) AS feature_index,
@@ -108,7 +99,7 @@ def _tree_table(spark: SparkSession, mllib_folder: str, first_id: int) -> DataFr
         transform(impurityStats, count -> count / total) AS shares)"""
     return (
         spark.read.parquet(f"{mllib_folder}/data")
-        .selectExpr(f"{first_id}L + treeID AS tree_id", "nodeData.*")
+        .selectExpr("bigint(treeID) AS tree_id", "nodeData.*")
         .selectExpr("*", "aggregate(impurityStats, 0D, (total, count) -> total + count) AS total")
         # The bootstrap of a handful of rows can be empty, and such a tree has no opinion.
         .where("total > 0")
@@ -117,34 +108,19 @@ def _tree_table(spark: SparkSession, mllib_folder: str, first_id: int) -> DataFr
     )
 
 
-def _grow(training: TrainingSet, tree_ids: range, max_depth: int, folder: str) -> DataFrame:
-    learner = RandomForestClassifier(
-        numTrees=len(tree_ids),
-        maxDepth=max_depth,
-        minInstancesPerNode=MIN_ROWS_PER_LEAF,
-        minWeightFractionPerNode=1 / MAX_LEAVES_PER_TREE,
-        featureSubsetStrategy="sqrt",
-        seed=training.seed + tree_ids.start * _SEED_STRIDE,
-        # Otherwise every task receives all trees grown so far at every level.
-        cacheNodeIds=True,
-    )
-    learner.fit(training.for_mllib("target", len(CLASSES))).save(folder)
-    return _tree_table(training.table.sparkSession, folder, tree_ids.start)
-
-
 @dataclass(frozen=True)
 class Forest:
-    """A table of trees. With `max_depth`, walks stop there, as if the trees had been grown no deeper."""
+    """A table of trees that read the first `n_inputs` features."""
 
     trees: DataFrame
     n_trees: int
+    n_inputs: int
     groups: tuple[Broadcast, ...]
-    max_depth: int | None = None
 
     @classmethod
     def from_table(cls, trees: DataFrame, nodes_per_broadcast: int = NODES_PER_BROADCAST) -> "Forest":
         """Broadcast the trees, after counting their nodes, in as many groups as the limit calls for."""
-        sizes = sorted(trees.selectExpr("tree_id", "size(nodes) AS n_nodes").collect())
+        sizes = sorted(trees.selectExpr("tree_id", "size(nodes) AS n_nodes", "array_max(nodes.feature_index) AS top").collect())
         if not sizes:
             raise UnusableDataError("The forest has no trees.")
         per_group = max(1, nodes_per_broadcast // max(tree.n_nodes for tree in sizes))
@@ -154,18 +130,31 @@ class Forest:
             group = trees.where(f"tree_id BETWEEN {members[0].tree_id} AND {members[-1].tree_id}").toArrow()
             nodes = _node_arrays(group.sort_by("tree_id")["nodes"].combine_chunks())
             groups.append(trees.sparkSession.sparkContext.broadcast(nodes))
-        return cls(trees, len(sizes), tuple(groups))
+        return cls(trees, len(sizes), max(tree.top for tree in sizes) + 1, tuple(groups))
 
     @classmethod
-    def fit(cls, training: TrainingSet, n_trees: int = N_TREES, max_depth: int = MAX_DEPTH) -> "Forest":
-        """Grow the trees in a few groves at once, since MLlib leaves the executors idle between levels."""
+    def fit(
+        cls,
+        training: TrainingSet,
+        n_trees: int = N_TREES,
+        max_depth: int = MAX_DEPTH,
+        max_training_rows: int = MAX_TRAINING_ROWS,
+    ) -> "Forest":
+        """Grow the trees on at most `max_training_rows` rows, with the same settings however many there are."""
         spark = training.table.sparkSession
         folder = run_folder(spark, "forest")
-        per_grove = math.ceil(n_trees / min(_MAX_GROVES, math.ceil(training.n_rows / _ROWS_WORTH_A_GROVE)))
-        groves = [range(n_trees)[start : start + per_grove] for start in range(0, n_trees, per_grove)]
-        growing = (partial(_grow, training, ids, max_depth, f"{folder}/grove-{ids.start}") for ids in groves)
-        trees = reduce(DataFrame.unionByName, side_by_side(spark, *growing))
-        return cls.from_table(write_table(trees, table_path(folder, TABLE)))
+        learner = RandomForestClassifier(
+            numTrees=n_trees,
+            maxDepth=max_depth,
+            minInstancesPerNode=MIN_ROWS_PER_LEAF,
+            featureSubsetStrategy="sqrt",
+            seed=training.seed,
+            # Otherwise every task receives all trees grown so far at every level.
+            cacheNodeIds=True,
+        )
+        with training.sample(max_training_rows, _ROWS_PER_PARTITION).vectors() as vectors:
+            learner.fit(with_mllib_label(vectors, "target", len(training.classes))).save(f"{folder}/grown")
+        return cls.from_table(write_table(_tree_table(spark, f"{folder}/grown"), table_path(folder, TABLE)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forest":
@@ -174,17 +163,13 @@ class Forest:
     def save(self, spark: SparkSession, folder: str) -> None:
         write_table(self.trees, table_path(folder, TABLE))
 
-    def cut_at(self, max_depth: int) -> "Forest":
-        """The shallower forest that the upper levels of these trees make."""
-        return replace(self, max_depth=max_depth)
-
-    def with_shares(self, rows: DataFrame) -> DataFrame:
+    def with_shares(self, rows: DataFrame, n_classes: int) -> DataFrame:
         """The mean, over all trees, of the shares in the leaf that a row reaches."""
         first, *others = self.groups
-        rows = rows.withColumn("_votes", _votes(first, self.max_depth))
+        rows = rows.withColumn("_votes", _votes(first))
         for group in others:
             # The shuffle ends the stage, so a task never needs more than one group of trees.
             rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-            rows = rows.withColumn("_votes", F.zip_with("_votes", _votes(group, self.max_depth), lambda a, b: a + b))
-        means = ", ".join(f"_votes[{place}] / {self.n_trees}" for place in range(len(CLASSES)))
+            rows = rows.withColumn("_votes", F.zip_with("_votes", _votes(group), lambda a, b: a + b))
+        means = ", ".join(f"_votes[{place}] / {self.n_trees}" for place in range(n_classes))
         return rows.selectExpr("* EXCEPT (_votes)", f"array({means}) AS _shares")

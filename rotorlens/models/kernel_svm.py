@@ -18,7 +18,6 @@ from rotorlens.models.logistic import fit_softmax, softmax_shares, with_ones
 from rotorlens.models.newton import minimize
 from rotorlens.models.training_set import TrainingSet
 from rotorlens.sources.storage import read_document, require, write_document
-from rotorlens.vocabulary import FEATURES
 
 # The price of a margin violation.
 C = 10.0
@@ -82,7 +81,7 @@ class KernelSvm:
     def fit(cls, training: TrainingSet, n_landmarks: int = N_LANDMARKS) -> "KernelSvm":
         """Fit on all rows. The rows with the smallest draws, a seeded random sample, also serve as landmarks."""
         variance = training.table.selectExpr("explode(x) AS value").selectExpr("var_pop(value)").first()[0]
-        gamma = 1 / (len(FEATURES) * variance) if variance else 1.0
+        gamma = 1 / (training.n_features * variance) if variance else 1.0
         landmarks = np.array([row.x for row in training.table.orderBy("draw").take(n_landmarks)])
         present = training.present
         with training.blocks() as blocks:
@@ -99,10 +98,10 @@ class KernelSvm:
         content = {name: np.asarray(value).tolist() for name, value in asdict(self).items()}
         write_document(spark, f"{folder}/{_DOCUMENT}", content)
 
-    def with_shares(self, rows: DataFrame) -> DataFrame:
+    def with_shares(self, rows: DataFrame, n_classes: int) -> DataFrame:
         present, gamma, landmarks, machines, calibration = asdict(self).values()
 
         def svm_shares(x: np.ndarray) -> np.ndarray:
-            return softmax_shares(_decisions(x, landmarks, gamma, machines), calibration, present)
+            return softmax_shares(_decisions(x, landmarks, gamma, machines), calibration, present, n_classes)
 
         return rows.withColumn("_shares", map_to_array(svm_shares, "_scaled"))

@@ -10,7 +10,6 @@ from rotorlens.functions.arrays import map_to_array
 from rotorlens.models.newton import Solution, minimize
 from rotorlens.models.training_set import TrainingSet
 from rotorlens.sources.storage import read_document, require, write_document
-from rotorlens.vocabulary import CLASSES, FEATURES
 
 # The inverse strength of the L2 penalty, and the most steps that a fit may take.
 C = 1.0
@@ -30,9 +29,9 @@ def _log_softmax(scores: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
-def softmax_shares(inputs: np.ndarray, weights: np.ndarray, present: Sequence[int]) -> np.ndarray:
-    """The probabilities of the four classes; zero for those that were not `present` in training."""
-    shares = np.zeros((len(inputs), len(CLASSES)))
+def softmax_shares(inputs: np.ndarray, weights: np.ndarray, present: Sequence[int], n_classes: int) -> np.ndarray:
+    """The probabilities of all classes; zero for those that were not `present` in training."""
+    shares = np.zeros((len(inputs), n_classes))
     shares[:, present] = np.exp(_log_softmax(with_ones(inputs) @ weights.T))
     return shares
 
@@ -69,7 +68,7 @@ class Logistic:
     def fit(cls, training: TrainingSet) -> "Logistic":
         """Minimise the summed cross-entropy plus the penalty on the weights; intercepts go free."""
         with training.blocks() as blocks:
-            return cls(training.present, fit_softmax(blocks, training.present, np.asarray, len(FEATURES)))
+            return cls(training.present, fit_softmax(blocks, training.present, np.asarray, training.n_features))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Logistic":
@@ -80,10 +79,10 @@ class Logistic:
         solution = self.solution._replace(weights=self.solution.weights.tolist())
         write_document(spark, f"{folder}/{_DOCUMENT}", {"present": list(self.present), **solution._asdict()})
 
-    def with_shares(self, rows: DataFrame) -> DataFrame:
+    def with_shares(self, rows: DataFrame, n_classes: int) -> DataFrame:
         weights, present = self.solution.weights, self.present
 
         def logistic_shares(x: np.ndarray) -> np.ndarray:
-            return softmax_shares(x, weights, present)
+            return softmax_shares(x, weights, present, n_classes)
 
         return rows.withColumn("_shares", map_to_array(logistic_shares, "_scaled"))

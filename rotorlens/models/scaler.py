@@ -5,6 +5,7 @@ through, so the scaler is a pair of SQL aggregates and its application a project
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,27 +21,28 @@ from rotorlens.vocabulary import FEATURES
 TABLE = "scaler_params"
 
 
-def scaler_statistics(rows: DataFrame) -> DataFrame:
+def scaler_statistics(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per feature: `n`, its mean as `center`, and as `spread` its population deviation, or 1 if it is constant."""
     center = "if(min(value) = max(value), min(value), avg(value)) AS center"
     spread = "if(min(value) = max(value), 1D, stddev_pop(value)) AS spread"
-    statistics = per_feature(rows, FEATURES, [], "count(value) AS n", center, spread)
+    statistics = per_feature(rows, features, [], "count(value) AS n", center, spread)
     return statistics.select("feature", "feature_index", "n", "center", "spread")
 
 
 @dataclass(frozen=True)
 class Scaler:
-    """The center and spread of each feature, in column order."""
+    """The center and spread of each of the `features`."""
 
+    features: tuple[str, ...]
     centers: tuple[float, ...]
     spreads: tuple[float, ...]
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "Scaler":
+    def from_table(cls, table: DataFrame, features: Sequence[str] = FEATURES) -> "Scaler":
         """The scaler in a table with one row per feature. It fails, naming them, if any are missing or unsound."""
         # One row more than a valid table has is enough to tell that a feature is listed twice.
-        listed = table.where(table.feature.isin(*FEATURES)).select("feature", "center", "spread")
-        found = listed.take(len(FEATURES) + 1)
+        listed = table.where(table.feature.isin(*features)).select("feature", "center", "spread")
+        found = listed.take(len(features) + 1)
         sound = {
             feature: (center, spread)
             for feature, center, spread in found
@@ -48,28 +50,28 @@ class Scaler:
         }
         if len({row.feature for row in found}) < len(found):
             raise UnusableDataError("The scaler lists a feature more than once.")
-        if lacking := [feature for feature in FEATURES if feature not in sound]:
+        if lacking := [feature for feature in features if feature not in sound]:
             raise UnusableDataError(f"The scaler lacks a usable center and spread for: {', '.join(lacking)}.")
-        return cls(*zip(*(sound[feature] for feature in FEATURES), strict=True))
+        return cls(tuple(features), *zip(*(sound[feature] for feature in features), strict=True))
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> "Scaler":
+    def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> "Scaler":
         """The means and population deviations of the given rows."""
-        return cls.from_table(scaler_statistics(rows))
+        return cls.from_table(scaler_statistics(rows, features), features)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Scaler":
-        return cls.from_table(read_table(spark, folder, TABLE))
+    def load(cls, spark: SparkSession, folder: str, features: Sequence[str] = FEATURES) -> "Scaler":
+        return cls.from_table(read_table(spark, folder, TABLE), features)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        rows = zip(FEATURES, range(len(FEATURES)), self.centers, self.spreads, strict=True)
+        rows = zip(self.features, range(len(self.features)), self.centers, self.spreads, strict=True)
         write_table(small_table(spark, rows, SCHEMAS[TABLE]), table_path(folder, TABLE))
 
-    def expressions(self) -> dict[str, str]:
-        """The standardised value of each feature; null where it is missing."""
+    def expressions(self, prefix: str = "") -> dict[str, str]:
+        """The standardised value of each feature column, or of such fields after `prefix`; null where it is missing."""
         return {
-            feature: f"({finite_or_null(feature)} - {double_literal(center)}) / {double_literal(spread)}"
-            for feature, center, spread in zip(FEATURES, self.centers, self.spreads, strict=True)
+            name: f"({finite_or_null(prefix + quoted(name))} - {double_literal(center)}) / {double_literal(spread)}"
+            for name, center, spread in zip(self.features, self.centers, self.spreads, strict=True)
         }
 
     def transform(self, rows: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -12,22 +13,22 @@ from pyspark.sql import DataFrame
 
 from rotorlens.errors import UnusableDataError
 from rotorlens.functions.arrays import as_numbers
-from rotorlens.functions.expressions import all_finite, text_array, text_literal
+from rotorlens.functions.expressions import quoted, text_array
+from rotorlens.models.options import STANDARD, TrainingOptions
 from rotorlens.models.scaler import Scaler
-from rotorlens.operators.sizing import spread
-from rotorlens.vocabulary import CLASSES, FEATURES, SEED
+from rotorlens.operators import splits
+from rotorlens.operators.classes import class_counts, few_classes
+from rotorlens.operators.sizing import measure, spread
 from rotorlens.workspace import checkpoint
 
-# A row can train or test a model if it has one of the four classes and all its features.
-IS_USABLE = f"label IN ({', '.join(map(text_literal, CLASSES))}) AND {all_finite(FEATURES)}"
+IS_USABLE = STANDARD.is_usable
 
-_MAX_ROWS_PER_PARTITION = 2_000_000
+_ROWS_PER_PARTITION = 100_000
 _BLOCK_BYTES = 1 << 20
 
 
-def _partition_count(n_rows: int) -> int:
-    """Few partitions, because each sends a histogram for every node of a tree, and several fits run at once."""
-    return max(2, math.ceil(math.sqrt(n_rows) / 200), math.ceil(n_rows / _MAX_ROWS_PER_PARTITION))
+def _arranged(rows: DataFrame, n_rows: int, rows_per_partition: int) -> DataFrame:
+    return rows.repartition(math.ceil(n_rows / rows_per_partition), "draw").sortWithinPartitions("draw")
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,12 +39,13 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def unpacked(blocks: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The feature matrix and class indexes of each block of `TrainingSet.blocks`."""
     for x, target in zip(blocks["x"], blocks["target"], strict=True):
-        yield np.frombuffer(x.as_py()).reshape(-1, len(FEATURES)), np.frombuffer(target.as_py(), np.int32)
+        indexes = np.frombuffer(target.as_py(), np.int32)
+        yield np.frombuffer(x.as_py()).reshape(len(indexes), -1), indexes
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Checkpointed rows of standardised features `x`, class index `target` and a pseudo-random `draw`.
+    """Checkpointed rows of standardised features `x`, `target` among the `classes` and a pseudo-random `draw`.
 
     Their partitions and order follow from the keys alone. MLlib seeds its bootstrap by
     partition, so this is what makes a model independent of how its table was stored.
@@ -51,6 +53,7 @@ class TrainingSet:
 
     table: DataFrame
     scaler: Scaler
+    classes: tuple[str, ...]
     n_rows: int
     present: tuple[int, ...]
     seed: int
@@ -61,36 +64,52 @@ class TrainingSet:
         rows: DataFrame,
         class_rows: Mapping[str, int] | None = None,
         keys: Sequence[str] = ("sample_id",),
-        seed: int = SEED,
+        options: TrainingOptions = STANDARD,
     ) -> "TrainingSet":
         """Fit a scaler on usable rows and lay them out for fitting. Known `class_rows` save a pass to count them."""
-        class_rows = dict(rows.groupBy("label").count().collect()) if class_rows is None else class_rows
-        counts = [class_rows.get(name, 0) for name in CLASSES]
+        class_rows = dict(few_classes(class_counts(rows))) if class_rows is None else class_rows
+        classes = tuple(options.classes or sorted(name for name, n in class_rows.items() if n))
+        counts = [class_rows.get(name, 0) for name in classes]
         if not sum(counts):
             raise UnusableDataError("There are no usable rows to train on.")
-        arranged = checkpoint(
-            rows.selectExpr(*FEATURES, "label", f"xxhash64('training', {seed}L, {', '.join(keys)}) AS draw")
-            .repartition(_partition_count(sum(counts)), "draw")
-            .sortWithinPartitions("draw")
+        drawn = rows.selectExpr(
+            f"struct({', '.join(map(quoted, options.feature_columns))}) AS features",
+            f"int(array_position({text_array(classes)}, label)) - 1 AS target",
+            f"xxhash64('training', {options.seed}L, {', '.join(map(quoted, keys))}) AS draw",
         )
-        scaler = Scaler.fit(arranged)
-        table = arranged.selectExpr(
-            f"array({', '.join(scaler.expressions().values())}) AS x",
-            f"int(array_position({text_array(CLASSES)}, label)) - 1 AS target",
-            "draw",
-        )
-        return cls(table, scaler, sum(counts), tuple(index for index, n in enumerate(counts) if n), seed)
+        arranged = checkpoint(_arranged(drawn, sum(counts), _ROWS_PER_PARTITION))
+        scaler = Scaler.fit(arranged.select("features.*"), options.feature_columns)
+        table = arranged.selectExpr(f"array({', '.join(scaler.expressions('features.').values())}) AS x", "target", "draw")
+        return cls(table, scaler, classes, sum(counts), tuple(np.flatnonzero(counts).tolist()), options.seed)
+
+    def sample(self, max_rows: int, rows_per_partition: int) -> "TrainingSet":
+        """All rows or, if they are more, exactly `max_rows` of them, drawn by the seed in the classes' proportions."""
+        rows, n_rows = self.table, min(self.n_rows, max_rows)
+        if n_rows < self.n_rows:
+            labelled = rows.withColumn("label", rows.target)
+            drawn = splits.stratified(labelled, ["draw"], Fraction(n_rows, self.n_rows), self.seed).rows
+            rows = drawn.where("split = 'test'").select(rows.columns)
+        arranged = measure(_arranged(rows, n_rows, rows_per_partition), present="sort_array(collect_set(target))")
+        return replace(self, table=arranged.table, n_rows=n_rows, present=tuple(arranged.figures["present"]))
+
+    @property
+    def n_features(self) -> int:
+        """The length of `x`."""
+        return len(self.scaler.features)
 
     @property
     def n_bytes(self) -> int:
         """The size of all features as plain doubles."""
-        return 8 * len(FEATURES) * self.n_rows
+        return 8 * self.n_features * self.n_rows
 
-    def for_mllib(self, label: str, n_classes: int) -> DataFrame:
-        """`features` and `label` columns. Declaring the number of classes spares MLlib a pass to count them."""
-        rows = self.table.selectExpr("x", f"double({label}) AS label")
-        rows = rows.select(array_to_vector(rows.x).alias("features"), "label")
-        return rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
+    @contextmanager
+    def vectors(self) -> Iterator[DataFrame]:
+        """The rows cached as MLlib's `features`, beside their `target`."""
+        vectors = self.table.select(array_to_vector(self.table.x).alias("features"), "target").persist()
+        try:
+            yield vectors
+        finally:
+            vectors.unpersist()
 
     @contextmanager
     def blocks(self) -> Iterator[DataFrame]:
@@ -101,3 +120,9 @@ class TrainingSet:
             yield blocks
         finally:
             blocks.unpersist()
+
+
+def with_mllib_label(vectors: DataFrame, label: str, n_classes: int) -> DataFrame:
+    """`features` and `label` columns. Declaring the number of classes spares MLlib a pass to count them."""
+    rows = vectors.selectExpr("features", f"double({label}) AS label")
+    return rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}})

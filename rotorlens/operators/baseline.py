@@ -27,18 +27,25 @@ def class_means(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
     return per_feature(labelled, features, ["label"], "count(value) AS n", "avg(value) AS class_mean")
 
 
-def healthy_means(means: DataFrame) -> list[float | None]:
+def healthy_means(means: DataFrame, healthy: str = HEALTHY) -> list[float | None]:
     """The healthy class's part of `class_means`, in feature order."""
-    baseline = sorted(means.where(f"label = '{HEALTHY}'").select("feature_index", "class_mean").collect())
+    baseline = sorted(means.where(means.label == healthy).select("feature_index", "class_mean").collect())
     if not baseline:
-        raise UnusableDataError(f"There is no usable row labelled {HEALTHY} to serve as the baseline.")
+        raise UnusableDataError(f"There is no usable row labelled {healthy} to serve as the baseline.")
     return [entry.class_mean for entry in baseline]
 
 
-def deviations(means: DataFrame) -> DataFrame:
+def deviations(means: DataFrame, healthy: str = HEALTHY) -> DataFrame:
     """Add to `class_means` the `deviation` from the healthy class. Without such a class it fails."""
     means = checkpoint(means)
-    return means.selectExpr("*", f"class_mean - {double_array(healthy_means(means))}[feature_index] AS deviation")
+    baseline = double_array(healthy_means(means, healthy))
+    return means.selectExpr("*", f"class_mean - {baseline}[feature_index] AS deviation")
+
+
+def by_feature(differences: DataFrame) -> DataFrame:
+    """Transpose `deviations` to a row per feature. Labels are free text, so they key maps rather than name columns."""
+    by_label = "map_from_entries(sort_array(collect_list(struct(label, {0})))) AS {0}"
+    return differences.groupBy("feature_index", "feature").agg(*exprs(*map(by_label.format, ("class_mean", "deviation"))))
 
 
 def pivoted(cells: DataFrame, rows: Sequence[str], column: str, value: str, headings: dict[str, str]) -> DataFrame:
@@ -55,13 +62,13 @@ def means_by_class(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataF
     return pivoted(cells, ["feature", "feature_index"], "label", "class_mean", {name: name.lower() for name in CLASSES})
 
 
-def radar_outlines(means: DataFrame, labels: Sequence[str] = RADAR_LABELS) -> DataFrame:
+def radar_outlines(means: DataFrame, n_features: int, labels: Sequence[str] = RADAR_LABELS) -> DataFrame:
     """The `class_means` of some labels as points around a circle, with the first repeated to close the outline."""
     return means.where(means.label.isin(*labels)).selectExpr(
         "label",
-        f"explode(if(feature_index = 0, array(0, {len(FEATURES)}), array(feature_index))) AS point_no",
+        f"explode(if(feature_index = 0, array(0, {n_features}), array(feature_index))) AS point_no",
         "feature",
-        f"{math.tau!r}D * feature_index / {len(FEATURES)} AS angle",
+        f"{math.tau!r}D * feature_index / {n_features} AS angle",
         "class_mean AS value",
     )
 
@@ -71,7 +78,7 @@ def radar_comparison(rows: DataFrame, labels: Sequence[str] = RADAR_LABELS) -> D
     means = measure(class_means(complete_rows(rows.where(rows.label.isin(*labels)))), labels="collect_set(label)")
     if absent := [label for label in labels if label not in means.figures["labels"]]:
         raise UnusableDataError(f"There is no complete row labelled {' or '.join(absent)} to draw.")
-    return radar_outlines(means.table, labels)
+    return radar_outlines(means.table, len(FEATURES), labels)
 
 
 def operating_points(rows: DataFrame, recordings: DataFrame) -> DataFrame:

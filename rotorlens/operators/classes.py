@@ -1,7 +1,8 @@
 """Counting and encoding labels. Labels are free text, so nothing here assumes that there are few."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from rotorlens.errors import UnusableDataError
 from rotorlens.functions.expressions import exprs, percent
 from rotorlens.functions.labels import dictionary_class, keyword_class
 from rotorlens.operators.joins import lookup
@@ -13,6 +14,9 @@ from rotorlens.vocabulary import CLASSES, UNKNOWN
 IMBALANCE_LIMIT = 1.5
 _BAR_WIDTH = 50
 
+# A model holds a probability per class in every node or row of weights.
+MAX_MODEL_CLASSES = 1000
+
 
 def normalized_labels(frames: DataFrame) -> DataFrame:
     """Keep the typed label as `label_original` and add its `dictionary_label` and its class, `label`."""
@@ -54,6 +58,13 @@ def class_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("label").agg(*exprs("count(*) AS n"))
 
 
+def few_classes(per_class: DataFrame) -> list[Row]:
+    """Fetch, in order, a table with a row per class. It fails if they are too many for a model."""
+    if len(found := per_class.take(MAX_MODEL_CLASSES + 1)) > MAX_MODEL_CLASSES:
+        raise UnusableDataError(f"There are more than {MAX_MODEL_CLASSES} labels; name the classes to learn.")
+    return sorted(found)
+
+
 def distribution(rows: DataFrame) -> DataFrame:
     """Per class: count, share of all rows, place by size and a text bar."""
     counts = measure(class_counts(rows), total="coalesce(sum(n), 0)")

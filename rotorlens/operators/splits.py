@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rotorlens.functions.expressions import exprs
+from rotorlens.functions.expressions import exprs, quoted
 from rotorlens.operators.joins import lookup
 from rotorlens.operators.ordering import numbered
 from rotorlens.operators.sizing import estimated_bytes, measure
@@ -25,6 +25,8 @@ TEST_SHARE = Fraction(1, 5)
 _BYTES_PER_ROW = 64
 _MAX_BUCKET_BITS = 18
 
+# The unit at the cut is for testing unless leaving it out comes at least as close to the quota.
+_NEARER_WITH_CUT = "2 * (reached - quota) < weight"
 _SPLIT = "if(ticket < cut OR (ticket = cut AND cut_is_test), 'test', 'train') AS split"
 
 
@@ -50,11 +52,8 @@ def _histogram(units: DataFrame) -> DataFrame:
     return units.groupBy("stratum", "bucket").agg(*exprs("sum(weight) AS weight"))
 
 
-def _cuts(units: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Per `stratum`: the ticket, `cut`, at which the units' `weight` adds up to the `quota` that its buckets carry.
-
-    The unit at the cut is for testing unless leaving it out comes at least as close to the quota.
-    """
+def _cuts(units: DataFrame, buckets: DataFrame, cut_is_test: str = _NEARER_WITH_CUT) -> DataFrame:
+    """Per `stratum`: the ticket, `cut`, at which the units' `weight` adds up to the `quota` that its buckets carry."""
 
     def reaching_quota(table: DataFrame, order: str, start: str) -> DataFrame:
         running = f"sum(weight) OVER (PARTITION BY stratum ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
@@ -65,7 +64,7 @@ def _cuts(units: DataFrame, buckets: DataFrame) -> DataFrame:
         "stratum", "bucket", "quota", "reached - weight AS before"
     )
     return reaching_quota(lookup(units, cut_buckets, ["stratum", "bucket"]), "ticket", "before").selectExpr(
-        "stratum", "quota", "ticket AS cut", "2 * (reached - quota) < weight AS cut_is_test"
+        "stratum", "quota", "ticket AS cut", f"{cut_is_test} AS cut_is_test"
     )
 
 
@@ -87,34 +86,43 @@ def stratified(
     rows: DataFrame, keys: Sequence[str] = ("sample_id",), test_share: Fraction = TEST_SHARE, seed: int = SEED
 ) -> Stratified:
     """Add `split` and `class_test_rows` to the labelled rows, keeping class proportions. `keys` identify a row."""
-    labelled = rows.where("label IS NOT NULL").selectExpr("*", "label AS stratum", _ticket(keys, seed))
+    labelled = rows.where("label IS NOT NULL").selectExpr("*", "label AS stratum", _ticket([*map(quoted, keys)], seed))
     units = labelled.selectExpr("stratum", "ticket", "1L AS weight", _bucket(estimated_bytes(rows) // _BYTES_PER_ROW))
     buckets = measure(_histogram(units), total="coalesce(sum(weight), 0)")
     n_rows = buckets.figures["total"]
     classes = _class_quotas(buckets.table, n_rows, math.ceil(n_rows * test_share))
     cuts = _cuts(units, buckets.table.join(classes, "stratum"))
-    assigned = lookup(labelled, cuts, ["stratum"], "left")
-    return Stratified(assigned.selectExpr(*rows.columns, "coalesce(quota, 0) AS class_test_rows", _SPLIT), classes)
+    columns = *map(quoted, rows.columns), "coalesce(quota, 0) AS class_test_rows", _SPLIT
+    return Stratified(lookup(labelled, cuts, ["stratum"], "left").selectExpr(*columns), classes)
 
 
-def grouped(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add `split` and `group_rows` to the labelled rows, keeping each recording on one side.
+def grouped(
+    rows: DataFrame,
+    keys: Sequence[str] = ("sample_id",),
+    test_share: Fraction = TEST_SHARE,
+    seed: int = SEED,
+    group: str = "source_file",
+) -> DataFrame:
+    """Add `split` and `group_rows` to the labelled rows, keeping each `group`, such as a recording, on one side.
 
     Frames of one recording resemble each other, so a model that is tested on frames of
-    recordings it trained on looks better than it is. A row without a recording stands alone.
+    recordings it trained on looks better than it is. A row without a group stands alone.
+    With two groups or more, neither side is empty.
     """
-    ticket = _ticket(["source_file", "if(source_file IS NULL, sample_id, null)"], seed)
+    ticket = _ticket([quoted(group), *(f"if({quoted(group)} IS NULL, {quoted(key)}, null)" for key in keys)], seed)
     labelled = rows.where("label IS NOT NULL").selectExpr("*", ticket)
     groups = measure(
         labelled.groupBy("ticket").agg(*exprs("count(*) AS weight", "0 AS stratum")), total="coalesce(sum(weight), 0)"
     )
     units = groups.table.selectExpr("*", _bucket(groups.n_rows))
-    buckets = _histogram(units).selectExpr("*", f"{math.ceil(groups.figures['total'] * test_share)}L AS quota")
-    sides = lookup(units, _cuts(units, buckets), ["stratum"], "left")
+    n_rows = groups.figures["total"]
+    buckets = _histogram(units).selectExpr("*", f"{math.ceil(n_rows * test_share)}L AS quota")
+    cuts = _cuts(units, buckets, f"reached < {n_rows} AND (reached = weight OR {_NEARER_WITH_CUT})")
+    sides = lookup(units, cuts, ["stratum"], "left")
     return lookup(labelled, sides.selectExpr("ticket", "weight AS group_rows", _SPLIT), ["ticket"]).drop("ticket")
 
 
-def dealt_into_folds(rows: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
+def dealt_into_folds(rows: DataFrame, n_folds: int, keys: Sequence[str] = ("sample_id",), seed: int = SEED) -> DataFrame:
     """Add a `fold` to each row. Dealing class after class keeps fold sizes within one, overall and per class."""
-    dealt = numbered(rows.selectExpr("*", _ticket(["sample_id"], seed)), ["label", "ticket"], "turn")
-    return dealt.selectExpr(*rows.columns, f"int(turn % {n_folds}) AS fold")
+    dealt = numbered(rows.selectExpr("*", _ticket([*map(quoted, keys)], seed)), ["label", "ticket"], "turn")
+    return dealt.selectExpr(*map(quoted, rows.columns), f"int(turn % {n_folds}) AS fold")

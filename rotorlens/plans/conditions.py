@@ -1,5 +1,6 @@
 """Comparing bearing conditions with the healthy baseline."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,43 +8,64 @@ from pyspark.sql import DataFrame, SparkSession
 from rotorlens.functions.expressions import all_finite, once
 from rotorlens.operators import baseline
 from rotorlens.operators.classes import value_shares
-from rotorlens.sources.feature_table import read_records
-from rotorlens.sources.storage import write_table
+from rotorlens.sources.feature_table import Records, read_records
+from rotorlens.sources.storage import report, write_table
 from rotorlens.sources.tables import read_table
 from rotorlens.vocabulary import FEATURES, FREQUENCY_FEATURES, LABEL_COLUMNS
 from rotorlens.workspace import side_by_side
 
-_COMPARISON_COLUMNS = ("label", "feature", "n", "class_mean", "deviation")
 
+def _deviations(records: Records, rows: DataFrame, output: str) -> DataFrame:
+    """Compare the class means of some of the records, and account for the lines that are none."""
+    means = baseline.class_means(rows, records.features)
+    steps = partial(baseline.deviations, means), partial(records.write_set_aside, output)
+    differences, n_set_aside = side_by_side(rows.sparkSession, *steps)
+    report(rows.sparkSession, output, lines_set_aside=n_set_aside)
+    return differences
 
-def compare_conditions_job(spark: SparkSession, exports: str, output: str) -> DataFrame:
-    """Compare each condition's mean features with the healthy ones, over the complete records of CSV exports."""
-    rows = read_records(spark, exports)
-    complete = rows.selectExpr("*", f"{once(all_finite(FEATURES))} AS is_complete").where("is_complete")
+
+def write_comparison(differences: DataFrame, path: str) -> DataFrame:
+    """Store a row per label and feature, and beside it the same figures with features as rows."""
+    stored, _ = side_by_side(
+        differences.sparkSession,
+        partial(write_table, differences.select("label", "feature", "n", "class_mean", "deviation"), path),
+        partial(write_table, baseline.by_feature(differences), f"{path}_by_feature"),
+    )
+    return stored
+
+
+def compare_conditions_job(
+    spark: SparkSession, features: str, output: str, positional: bool = False, feature_columns: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Compare each condition's mean features with the healthy ones, over the complete records of a table."""
+    records = read_records(spark, features, positional, feature_columns)
+    complete = records.rows.selectExpr("*", f"{once(all_finite(records.features))} AS _complete").where("_complete")
     comparison, _ = side_by_side(
         spark,
-        partial(baseline.deviations, baseline.class_means(complete)),
-        lambda: write_table(value_shares(rows, *LABEL_COLUMNS), f"{output}/label_shares"),
+        partial(_deviations, records, complete, output),
+        lambda: write_table(value_shares(records.rows, *LABEL_COLUMNS), f"{output}/label_shares"),
     )
     stored, _ = side_by_side(
         spark,
-        partial(write_table, comparison.select(*_COMPARISON_COLUMNS), f"{output}/comparison"),
-        partial(write_table, baseline.radar_outlines(comparison), f"{output}/radar"),
+        partial(write_comparison, comparison, f"{output}/comparison"),
+        partial(write_table, baseline.radar_outlines(comparison, len(records.features)), f"{output}/radar"),
     )
     return stored
 
 
-def average_deviation_job(spark: SparkSession, exports: str, output: str) -> DataFrame:
-    """Compare each condition's mean features with the healthy ones, using every value that CSV exports have."""
-    differences = baseline.deviations(baseline.class_means(read_records(spark, exports)))
-    return write_table(differences.select(*_COMPARISON_COLUMNS), f"{output}/deviations")
+def average_deviation_job(
+    spark: SparkSession, features: str, output: str, positional: bool = False, feature_columns: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Compare each condition's mean features with the healthy ones, using every value that a table has."""
+    records = read_records(spark, features, positional, feature_columns)
+    return write_comparison(_deviations(records, records.rows, output), f"{output}/deviations")
 
 
-def frequency_deviation_job(spark: SparkSession, exports: str, output: str) -> DataFrame:
-    """Show how each condition in CSV exports differs from the healthy one in the five frequency-domain features."""
-    differences = baseline.deviations(baseline.class_means(read_records(spark, exports), FREQUENCY_FEATURES))
+def frequency_deviation_job(spark: SparkSession, features: str, output: str, positional: bool = False) -> DataFrame:
+    """Show how each condition differs from the healthy one in the five frequency-domain features."""
+    records = read_records(spark, features, positional, FREQUENCY_FEATURES)
     headings = {name: name for name in FREQUENCY_FEATURES}
-    by_label = baseline.pivoted(differences, ["label"], "feature", "deviation", headings)
+    by_label = baseline.pivoted(_deviations(records, records.rows, output), ["label"], "feature", "deviation", headings)
     return write_table(by_label, f"{output}/frequency_deviations")
 
 

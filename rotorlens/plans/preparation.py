@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.errors import UnusableDataError
+from rotorlens.functions.expressions import exprs, quoted
+from rotorlens.models.options import STANDARD, TrainingOptions
 from rotorlens.models.scaler import Scaler, scaler_statistics
 from rotorlens.models.training_set import IS_USABLE
 from rotorlens.operators import classes, splits
@@ -14,7 +16,7 @@ from rotorlens.operators.sizing import measure, tallied
 from rotorlens.sources.feature_table import read_features
 from rotorlens.sources.storage import report, write_table
 from rotorlens.sources.tables import read_table, table_path
-from rotorlens.vocabulary import FEATURES
+from rotorlens.vocabulary import FEATURES, SEED
 from rotorlens.workspace import run_folder, side_by_side
 
 
@@ -38,33 +40,49 @@ def _write_sets(rows: DataFrame, output: str, **facts: object) -> DataFrame:
     return stored
 
 
-def split_usable(rows: DataFrame, keys: Sequence[str] = ("sample_id",)) -> UsableSplit:
-    """Split the usable rows by class. It fails if there are too few of them."""
-    assigned = splits.stratified(rows.where(IS_USABLE).select(*keys, "label", *FEATURES), keys)
-    n_rows, per_class = side_by_side(rows.sparkSession, rows.count, assigned.classes.collect)
-    class_rows = {entry.stratum: entry.n for entry in sorted(per_class)}
-    if sum(class_rows.values()) < 2:
-        raise UnusableDataError("A split needs at least two rows with 19 finite features and one of the four classes.")
+def split_usable(
+    rows: DataFrame, keys: Sequence[str] = ("sample_id",), options: TrainingOptions = STANDARD, group: str | None = None
+) -> UsableSplit:
+    """Split the usable rows by class, which fails if there are too few, or else keeping each `group` on one side."""
+    usable, features = rows.where(options.is_usable), list(map(quoted, options.feature_columns))
+    how = keys, options.exact_test_share, options.seed
+    if group:
+        assigned = splits.grouped(usable, *how, group)
+        sizes = assigned.groupBy("label").agg(*exprs("count(*)", "count_if(split = 'test')"))
+    else:
+        assigned, sizes = splits.stratified(usable.select(*map(quoted, keys), "label", *features), *how)
+    n_rows, per_class = side_by_side(rows.sparkSession, rows.count, partial(classes.few_classes, sizes))
+    class_rows = {label: n for label, n, _ in per_class}
+    if sum(class_rows.values()) < 2 and not group:
+        raise UnusableDataError("A split needs at least two rows that have a class and only finite features.")
     return UsableSplit(
-        assigned.rows.select(*keys, "label", "split", *FEATURES),
-        {entry.stratum: entry.n - entry.quota for entry in per_class},
+        assigned.select(*map(quoted, keys), "label", "split", *features),
+        {label: n - n_test for label, n, n_test in per_class},
         {"class_rows": class_rows, "unusable_rows": n_rows - sum(class_rows.values())},
     )
 
 
-def stratified_split_job(spark: SparkSession, features: str, output: str) -> DataFrame:
-    """Split the labelled samples 80/20, reproducibly, keeping class proportions."""
-    return _write_sets(splits.stratified(read_features(spark, features)).rows, output)
+def stratified_split_job(
+    spark: SparkSession, features: str, output: str, test_share: float = STANDARD.test_share, seed: int = SEED
+) -> DataFrame:
+    """Split the labelled samples, by default 80/20, reproducibly and keeping class proportions."""
+    share = TrainingOptions(test_share=test_share).exact_test_share
+    return _write_sets(splits.stratified(read_features(spark, features), test_share=share, seed=seed).rows, output)
 
 
-def grouped_split_job(spark: SparkSession, features: str, output: str) -> DataFrame:
-    """Split the labelled samples about 80/20 so that no recording has frames on both sides."""
-    return _write_sets(splits.grouped(read_features(spark, features)), output)
+def grouped_split_job(
+    spark: SparkSession, features: str, output: str, test_share: float = STANDARD.test_share, seed: int = SEED
+) -> DataFrame:
+    """Split the labelled samples, by default about 80/20, so that no recording has frames on both sides."""
+    share = TrainingOptions(test_share=test_share).exact_test_share
+    return _write_sets(splits.grouped(read_features(spark, features), test_share=share, seed=seed), output)
 
 
-def split_and_scale_job(spark: SparkSession, features: str, output: str) -> DataFrame:
+def split_and_scale_job(
+    spark: SparkSession, features: str, output: str, test_share: float = STANDARD.test_share, seed: int = SEED
+) -> DataFrame:
     """Split the usable samples by class, fit a scaler on the training side only, and scale both sides."""
-    split = split_usable(read_features(spark, features))
+    split = split_usable(read_features(spark, features), options=TrainingOptions(test_share=test_share, seed=seed))
     scaler = Scaler.fit(split.side("train"))
     stored, _ = side_by_side(
         spark,

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.functions.expressions import exprs, percent
 from rotorlens.operators import classes, correlation, outliers, profile
-from rotorlens.operators.sizing import measure, small_table, spread
-from rotorlens.sources.feature_table import first_records, read_any_csv, read_features, read_records
+from rotorlens.operators.sizing import small_table, spread
+from rotorlens.sources.feature_table import read_features, read_labelled, read_records, with_sample_id
 from rotorlens.sources.storage import report, write_table
 from rotorlens.sources.tables import read_table, table_path
 from rotorlens.vocabulary import FEATURES, LABEL_COLUMNS
@@ -26,26 +26,29 @@ def _figures(table: DataFrame, section: str, item: str, **measures: str) -> Data
     )
 
 
-def overview_job(spark: SparkSession, exports: str, output: str) -> DataFrame:
-    """Take a first look at feature CSV exports: size, classes, leading statistics and missing values."""
-    loaded = measure(read_records(spark, exports))
-    rows = loaded.table
-    shape = small_table(spark, [(loaded.n_rows, len(_DATA_COLUMNS))], "n_rows bigint, n_columns int")
+def overview_job(spark: SparkSession, features: str, output: str, positional: bool = False) -> DataFrame:
+    """Take a first look at a feature table: size, classes, leading statistics and missing values."""
+    records = read_records(spark, features, positional)
+    # Stored as Parquet, the text is parsed once and each section reads only its own columns.
+    rows = write_table(records.rows, run_folder(spark, "overview_records"))
+    n_rows = rows.count()
+    shape = small_table(spark, [(n_rows, len(_DATA_COLUMNS))], "n_rows bigint, n_columns int")
     counts = classes.class_counts(rows.where("label IS NOT NULL"))
     statistics = {name: name for name in ("mean", "std", "min", "q1", "median", "q3", "max")}
     missing = profile.missing_values(rows, _DATA_COLUMNS)
     sections = [
         _figures(shape, "shape", "'table'", rows="n_rows", columns="n_columns"),
-        _figures(counts, "class", "label", count="n", percent=percent("n", loaded.n_rows)),
+        _figures(counts, "class", "label", count="n", percent=percent("n", n_rows)),
         _figures(profile.summary(rows, _OVERVIEW_FEATURES), "stats", "feature", count="n", **statistics),
         _figures(missing, "missing", "column_name", count="n_missing", percent="pct"),
     ]
-    stored, shown = side_by_side(
+    stored, shown, n_set_aside = side_by_side(
         spark,
         partial(write_table, reduce(DataFrame.unionByName, sections), f"{output}/overview"),
-        lambda: [record.asDict() for record in first_records(spark, exports)],
+        lambda: [record.asDict() for record in records.leading.collect()],
+        partial(records.write_set_aside, output),
     )
-    report(spark, output, columns=list(_DATA_COLUMNS), label_column="label", first_records=shown)
+    report(spark, output, columns=_DATA_COLUMNS, label_column="label", first_records=shown, lines_set_aside=n_set_aside)
     return stored
 
 
@@ -108,8 +111,9 @@ def profile_job(spark: SparkSession, features: str, output: str) -> DataFrame:
 
 def profile_csv_job(spark: SparkSession, csv_file: str, output: str, label_column: str | None = None) -> DataFrame:
     """Write the same profile for a CSV file of any layout, finding its label and numeric columns by itself."""
-    rows, features = read_any_csv(spark, csv_file, label_column)
-    return write_profile(rows, output, features)
+    table = read_labelled(spark, csv_file, label_column=label_column)
+    rows = with_sample_id(table.whole(), table.keys).drop("label_original", "source_file")
+    return write_profile(rows, output, table.features)
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rotorlens.errors import UnusableDataError
 from rotorlens.functions.expressions import exprs, text_array
 from rotorlens.models.fault_model import SCORE_COLUMNS, FaultModel, probability_map
 from rotorlens.models.forest import Forest
@@ -13,7 +14,7 @@ from rotorlens.operators.frames import with_features
 from rotorlens.operators.framing import complete_frames
 from rotorlens.operators.recordings import majority_verdicts
 from rotorlens.operators.sizing import small_table, spread, tallied
-from rotorlens.sources.feature_table import read_features
+from rotorlens.sources.feature_table import read_features, read_labelled
 from rotorlens.sources.requests import parse_requests
 from rotorlens.sources.storage import report, write_document, write_json, write_table
 from rotorlens.sources.tables import read_as, read_table, table_path
@@ -85,6 +86,14 @@ def score_uploads_job(spark: SparkSession, uploads: str, model: str, output: str
     return scores.select("upload_id", "row_index", *SCORE_COLUMNS)
 
 
+def apply_model_job(spark: SparkSession, features: str, model: str, output: str) -> DataFrame:
+    """Predict the class of every row of a table with a saved model, whatever its features and classes."""
+    fault_model = FaultModel.load(spark, model)
+    table = read_labelled(spark, features, fault_model.scaler.features)
+    predictions = fault_model.predict(table.whole()).select(*table.keys, "prediction", "confidence", "probabilities")
+    return write_table(predictions, f"{output}/predictions")
+
+
 def _scored_labelled(rows: DataFrame, model: FaultModel) -> DataFrame:
     return model.score(spread(rows.where(IS_USABLE).select("label", *FEATURES)))
 
@@ -103,7 +112,9 @@ def model_card_job(spark: SparkSession, features: str, model: str, output: str)
     """Describe a saved model, with its accuracy measured on the labelled table, and write that as JSON."""
     fault_model = FaultModel.load(spark, model)
     n_trees = fault_model.classifier.n_trees if isinstance(fault_model.classifier, Forest) else "null"
-    scaled = read_table(spark, model, "scaler_params").orderBy("feature_index").take(len(FEATURES))
+    scaled = read_table(spark, model, "scaler_params").orderBy("feature_index").take(len(FEATURES) + 1)
+    if len(scaled) > len(FEATURES):
+        raise UnusableDataError(f"The scaler at {model} lists more than the {len(FEATURES)} features.")
     card = checkpoint(
         _scored_labelled(read_features(spark, features), fault_model).selectExpr(
             f"'{fault_model.kind}' AS model_type",

@@ -1,49 +1,85 @@
-"""Reading the feature table in whichever form it comes: Parquet, CSV with a header, or a folder of exports.
+"""Reading a labelled table from Parquet or from CSV with a header. Columns are always found by name.
 
-This lets any job take what another one wrote, and a `features.csv` made elsewhere.
+This lets any job take what another one wrote, and a `features.csv` made elsewhere. CSV is read as
+it is written, with RFC 4180 quoting; since a quoted field may span lines, a task reads a whole file.
 """
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import DataType, DoubleType, NumericType, StringType
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, StructType
 
 from rotorlens.errors import UnusableDataError
 from rotorlens.functions.expressions import decimal_or_null, quoted
-from rotorlens.operators.sizing import spread
+from rotorlens.operators.ordering import numbered
+from rotorlens.operators.sizing import measure, small_table, spread, tallied
+from rotorlens.session import sibling_session
 from rotorlens.sources import feature_csv
 from rotorlens.sources.csv_files import LABEL_CANDIDATES, NEVER_FEATURES
-from rotorlens.sources.storage import names_descending, require
+from rotorlens.sources.storage import CSV_DIALECT, names_descending, require, write_table
 from rotorlens.vocabulary import FEATURES, LABEL_COLUMNS
 
-# Tables built from archives or recordings identify a frame by these columns, whose hash serves as its `sample_id`.
-_FRAME_KEYS = (("file_id", "frame_index"), ("source_file", "frame_id"))
-
-
-def _is_or_holds(spark: SparkSession, path: str, ending: str) -> bool:
-    return path.endswith(ending) or any(names_descending(spark, f"{path}/*{ending}"))
-
-
-def _sample_id(columns: list[str]) -> str | None:
-    """Expression for `sample_id`, if the columns identify a row."""
-    if "sample_id" in columns:
-        return "bigint(sample_id) AS sample_id"
-    for keys in _FRAME_KEYS:
-        if set(keys) <= set(columns):
-            # Hashed as text and cut to 18 digits, the id is the same from CSV as from Parquet, and fits an export.
-            return f"shiftrightunsigned(xxhash64({', '.join(f'string({key})' for key in keys)}), 5) AS sample_id"
-    return None
-
-
-def _read_csv(spark: SparkSession, path: str, infer_types: bool, label_column: str | None = None) -> DataFrame:
-    """CSV by its header. `label` is null if no column has a label's name; rows without an id are numbered from 0."""
-    scan = spark.read.csv(require(spark, path, "the CSV file"), header=True, escape='"', inferSchema=infer_types)
-    label = label_column or next((name for name in LABEL_CANDIDATES if name in scan.columns), None)
-    others = [name for name in scan.columns if name != label and name.lower() not in ("label", "sample_id")]
-    columns = [*map(quoted, others), f"string({quoted(label) if label else 'null'}) AS label"]
-    if sample_id := _sample_id(scan.columns):
-        return scan.selectExpr(*columns, sample_id)
-    if len(scan.inputFiles()) > 1:
-        raise UnusableDataError(f"The files in {path} need a sample_id column to tell their rows apart.")
-    return feature_csv.numbered_per_file(scan, columns, "sample_id")
+# The columns that can identify a row. Tables built from archives or recordings have one of the pairs.
+_ROW_KEYS = (("sample_id",), ("file_id", "frame_index"), ("source_file", "frame_id"))
+_ORIGIN = "_origin"
+_ASIDE_SCHEMA = "line string, reason string"
+
+
+class Labelled(NamedTuple):
+    """The `rows` of a table with their `keys`, `label` and numeric `features`, and the CSV lines that are no rows."""
+
+    rows: DataFrame
+    keys: tuple[str, ...]
+    features: tuple[str, ...]
+    set_aside: DataFrame | None
+
+    def whole(self) -> DataFrame:
+        """The rows, for a job that cannot do without any. It fails if a line was set aside."""
+        if self.set_aside is not None:
+            line, reason = self.set_aside.first()
+            raise UnusableDataError(f"{self.set_aside.count()} CSV lines are no rows, such as ({reason}): {line[:200]}")
+        return self.rows.drop(_ORIGIN)
+
+
+def _is_csv(spark: SparkSession, path: str) -> bool:
+    return path.endswith(".csv") or any(names_descending(spark, f"{path}/*.csv"))
+
+
+def _read_csv(spark: SparkSession, path: str, infer_types: bool) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of CSV files with their `_origin`, and the lines that have no id or the wrong number of fields."""
+    # Spark counts a line's fields, and compares a file's header, only among the columns that it parses.
+    reader = sibling_session(spark, {"spark.sql.csv.parser.columnPruning.enabled": "false"}).read
+    dialect = {name: value for name, value in CSV_DIALECT.items() if name != "lineSep"}
+    reader = reader.options(**dialect, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord="_line")
+    try:
+        fields = reader.csv(path, inferSchema=infer_types).schema
+        has_id = "try_cast(sample_id AS bigint) IS NOT NULL" if "sample_id" in fields.names else "true"
+        scan = reader.schema(StructType(list(fields)).add("_line", "string")).csv(path)
+        judged = scan.selectExpr(
+            "*",
+            f"CASE WHEN _line IS NOT NULL THEN 'wrong_field_count' WHEN NOT {has_id} THEN 'bad_sample_id' END AS _reason",
+            f"struct(_metadata.file_path, monotonically_increasing_id()) AS {_ORIGIN}",
+        )
+        lines = measure(judged, n_aside="count(_reason)")
+    except (Py4JJavaError, PySparkException) as error:
+        if "CSV header" not in str(error):
+            raise
+        raise UnusableDataError(f"The CSV files in {path} have different headers; read them one by one.") from error
+    text = F.coalesce("_line", F.concat_ws(",", *map(quoted, fields.names)))
+    aside = lines.table.where("_reason IS NOT NULL").select(text.alias("line"), F.col("_reason").alias("reason"))
+    return lines.table.where("_reason IS NULL").drop("_line", "_reason"), aside if lines.figures["n_aside"] else None
+
+
+def _with_keys(rows: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
+    """Rows that nothing identifies get a `sample_id` from 0: in the order of their CSV files, or of their values."""
+    if keys := next((keys for keys in _ROW_KEYS if set(keys) <= set(rows.columns)), None):
+        return rows.withColumns({"sample_id": F.col("sample_id").cast("bigint")} if "sample_id" in keys else {}), keys
+    order = _ORIGIN if _ORIGIN in rows.columns else F.xxhash64(F.struct(*map(quoted, rows.columns)).cast("string"))
+    return numbered(rows, [order], "sample_id"), ("sample_id",)
 
 
 def _as_double(column: str, kind: DataType) -> str:
@@ -52,49 +88,72 @@ def _as_double(column: str, kind: DataType) -> str:
     return column if isinstance(kind, DoubleType) else f"double({column}) AS {column}"
 
 
-def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet or CSV table, file or folder, in the shape of `feature_rows`. Columns are found by name."""
-    if _is_or_holds(spark, path, ".csv"):
-        rows = _read_csv(spark, path, infer_types=False)
-    else:
-        rows = spark.read.parquet(require(spark, path, "the feature table"))
-    sample_id = _sample_id(rows.columns)
-    lacking = [feature for feature in FEATURES if feature not in rows.columns] + ([] if sample_id else ["sample_id"])
-    if lacking:
-        raise UnusableDataError(f"{path} lacks the columns: {', '.join(lacking)}.")
-    return rows.selectExpr(
-        sample_id,
-        *(_as_double(feature, rows.schema[feature].dataType) for feature in FEATURES),
-        *(name if name in rows.columns else f"string(null) AS {name}" for name in (*LABEL_COLUMNS, "source_file")),
-    )
-
-
-def read_any_csv(spark: SparkSession, path: str, label_column: str | None = None) -> tuple[DataFrame, list[str]]:
-    """A CSV file of unknown layout with inferred types, and the names of its numeric feature columns."""
-    rows = _read_csv(spark, path, infer_types=True, label_column=label_column)
+def read_labelled(
+    spark: SparkSession,
+    path: str,
+    features: Sequence[str] = (),
+    carried: Sequence[str] = (),
+    label_column: str | None = None,
+) -> Labelled:
+    """A Parquet or CSV table, file or folder, with the given `features` or else all that are numeric.
+
+    Beside them it has its keys, `label`, `label_original`, `source_file` and the `carried` columns.
+    The three in the middle are null where the table has no such column.
+    """
+    require(spark, path, "the feature CSV exports or table")
+    rows, set_aside = _read_csv(spark, path, not features) if _is_csv(spark, path) else (spark.read.parquet(path), None)
+    rows, keys = _with_keys(rows)
+    label = label_column or next((name for name in LABEL_CANDIDATES if name in rows.columns), None)
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    if not (features := [name for name in numeric if name not in ("sample_id", *NEVER_FEATURES)]):
+    features = features or [name for name in numeric if name not in (*keys, *carried, label, *NEVER_FEATURES)]
+    if not features:
         raise UnusableDataError(f"{path} has no numeric columns.")
-    return rows, features
-
-
-def _is_exports(spark: SparkSession, path: str) -> bool:
-    """Text is taken for exports, however dirty, except `.csv` files whose header has the features but no id."""
-    if not _is_or_holds(spark, path, ".csv"):
-        return not _is_or_holds(spark, path, ".parquet")
-    first = feature_csv.read_lines(spark, path).first()
-    return first is None or "sample_id" in first.line or not set(FEATURES) <= set(first.line.split(","))
+    if lacking := [name for name in (*features, *carried, label) if name and name not in rows.columns]:
+        raise UnusableDataError(f"{path} lacks the columns: {', '.join(lacking)}.")
+    texts = {"label": label} | {name: name if name in rows.columns else None for name in ("label_original", "source_file")}
+    columns = (
+        {name: quoted(name) for name in (*keys, *carried, *{_ORIGIN} & set(rows.columns))}
+        | {name: _as_double(quoted(name), rows.schema[name].dataType) for name in features}
+        | {name: f"string({quoted(source) if source else 'null'}) AS {name}" for name, source in texts.items()}
+    )
+    return Labelled(rows.selectExpr(*columns.values()), keys, tuple(features), set_aside)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The typed records of exports, or the same columns of a feature table in any other form."""
-    if _is_exports(spark, path):
-        return feature_csv.records(spread(feature_csv.read_lines(spark, path)))
-    return read_features(spark, path).select(*feature_csv.RECORD_COLUMNS)
+def with_sample_id(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a `sample_id` if the keys are others. It is the same from CSV as from Parquet, and fits an export."""
+    hashed = f"shiftrightunsigned(xxhash64({', '.join(f'string({key})' for key in keys)}), 5)"
+    return rows if "sample_id" in keys else rows.selectExpr(f"{hashed} AS sample_id", "*")
 
 
-def first_records(spark: SparkSession, path: str, count: int = 5) -> list[Row]:
-    """What `read_records` starts with."""
-    if _is_exports(spark, path):
-        return feature_csv.leading_records(spark, path, count).collect()
-    return read_records(spark, path).orderBy("sample_id").take(count)
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """A whole table in the shape of `feature_rows`."""
+    table = read_labelled(spark, path, FEATURES)
+    return with_sample_id(table.whole(), table.keys).select("sample_id", *FEATURES, *LABEL_COLUMNS, "source_file")
+
+
+class Records(NamedTuple):
+    """Typed `rows` with their `features`, the `leading` five of them, and the lines that were `set_aside`."""
+
+    rows: DataFrame
+    features: tuple[str, ...]
+    leading: DataFrame
+    set_aside: DataFrame
+
+    def write_set_aside(self, output: str) -> int:
+        """Store the lines that are no records, with a reason, and count them."""
+        lines, tally = tallied(self.set_aside, n="count(*)")
+        write_table(lines, f"{output}/set_aside")
+        return tally.get["n"]
+
+
+def read_records(spark: SparkSession, path: str, positional: bool, features: Sequence[str] = FEATURES) -> Records:
+    """The records of a table whose columns are found by name or, if `positional`, of exports with their fixed fields."""
+    if positional:
+        lines = feature_csv.read_lines(spark, path)
+        leading, broken = feature_csv.leading_records(spark, path, 5), feature_csv.broken_lines(lines)
+        return Records(feature_csv.records(spread(lines)), tuple(features or FEATURES), leading, broken)
+    table = read_labelled(spark, path, features)
+    rows, columns = with_sample_id(table.rows, table.keys), ["sample_id", *map(quoted, table.features), *LABEL_COLUMNS]
+    leading = rows.orderBy(_ORIGIN if _ORIGIN in rows.columns else "sample_id").limit(5).select(columns)
+    set_aside = small_table(spark, [], _ASIDE_SCHEMA) if table.set_aside is None else table.set_aside
+    return Records(rows.select(columns), table.features, leading, set_aside)

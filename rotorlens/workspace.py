@@ -42,8 +42,8 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any], at_most: int = 16) -> list[Any]:
     """Submit independent steps at once, so that short ones fill the cores that long ones leave idle."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_most) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

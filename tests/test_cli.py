@@ -9,6 +9,7 @@ import pytest
 
 import rotorlens
 from rotorlens import cli
+from rotorlens.models.options import STANDARD, TrainingOptions
 from rotorlens.session import LARGE_STATE_SETTINGS
 from tests.support import assert_rows, mat_bytes, npz_bytes, request_body, settings, write_stump
 
@@ -32,6 +33,16 @@ def test_options_take_their_types_from_the_job():
     assert "build-features" in cli.build_parser().format_help()
 
 
+def test_training_options_reach_the_job(run, monkeypatch):
+    def train_job(spark, features: str, options: TrainingOptions = STANDARD):
+        """A stand-in that checks its options."""
+        assert options == TrainingOptions(["a", "b"], [], test_share=0.5, max_depth=4)
+        return spark.range(1)
+
+    monkeypatch.setitem(cli.JOBS, "train", train_job)
+    assert run("train", "in", "--feature-columns", "a", "b", "--classes", "--test-share", 0.5, "--max-depth", 4) == 0
+
+
 def test_job_prints_its_result(run, tmp_path, capsys):
     assert run("score-one", request_body(9), write_stump(tmp_path)) == 0
     assert "|Inner_Race|" in capsys.readouterr().out

@@ -9,7 +9,7 @@ from rotorlens.errors import MissingInputError, UnusableDataError
 from rotorlens.plans import conditions, exports, profiling
 from rotorlens.sources import keyed_table
 from rotorlens.sources.feature_csv import RECORD_COLUMNS, read_numbered_lines
-from rotorlens.sources.feature_table import read_features
+from rotorlens.sources.feature_table import read_features, read_records
 from rotorlens.vocabulary import FEATURES
 from tests.support import INF, NAN, assert_rows, feature_row, settings, write_rows
 
@@ -114,6 +114,7 @@ class TestMerge:
         assert_rows(merge(), self.EXPECTED)
 
 
+@pytest.mark.parametrize("positional", [False, True], ids=["by name", "by position"])
 class TestConditions:
     @pytest.fixture
     def folder(self, tmp_path):
@@ -121,40 +122,78 @@ class TestConditions:
         faulty = [line(3, "Ball", 7), line(4, "ball ", 9, power="n/a"), line(5, "", 100), "broken"]
         return export_folder(tmp_path, healthy, faulty)
 
-    def test_comparison_uses_complete_records_only(self, spark, folder, tmp_path):
-        found = conditions.compare_conditions_job(spark, folder, str(tmp_path / "out"))
+    def test_comparison_uses_complete_records_only(self, spark, folder, tmp_path, positional):
+        found = conditions.compare_conditions_job(spark, folder, str(tmp_path / "out"), positional)
         assert_rows(found.where("feature = 'mean'"), [("Normal", "mean", 2, 2, 0), ("Ball", "mean", 1, 7, 5)])
         radar = spark.read.parquet(str(tmp_path / "out/radar"))
         assert radar.count() == 40
         assert_rows(radar.where("point_no = 19"), [("Normal", 19, "mean", 0, 2), ("Ball", 19, "mean", 0, 7)])
 
-    def test_average_deviation_uses_every_available_value(self, spark, folder, tmp_path):
-        found = conditions.average_deviation_job(spark, folder, str(tmp_path / "out")).where("feature = 'power'")
+    def test_average_deviation_uses_every_available_value(self, spark, folder, tmp_path, positional):
+        found = conditions.average_deviation_job(spark, folder, str(tmp_path / "out"), positional)
         expected = [("Normal", 3, 18, 0), ("Ball", 1, 7, -11), ("ball ", 0, None, None)]
-        assert_rows(found.drop("feature"), expected)
-
-    def test_frequency_family_has_a_row_per_label(self, spark, folder, tmp_path):
-        found = conditions.frequency_deviation_job(spark, folder, str(tmp_path / "out"))
+        assert_rows(found.where("feature = 'power'").drop("feature"), expected)
+        transposed = spark.read.parquet(str(tmp_path / "out/deviations_by_feature")).orderBy("feature_index").collect()
+        assert tuple(row.feature for row in transposed) == FEATURES
+        assert transposed[FEATURES.index("power")].deviation == {"Normal": 0, "Ball": -11, "ball ": None}
+        assert json.loads((tmp_path / "out/report.json").read_text()) == {"lines_set_aside": 1}
+        assert_rows(spark.read.parquet(str(tmp_path / "out/set_aside")), [("broken", "wrong_field_count")])
+
+    def test_frequency_family_has_a_row_per_label(self, spark, folder, tmp_path, positional):
+        found = conditions.frequency_deviation_job(spark, folder, str(tmp_path / "out"), positional)
         assert_rows(found, [("Normal", 0, 0, 0, 0, 0), ("Ball", -11, -11, -11, 5, -11), ("ball ", -9, -9, -9, 7, None)])
 
-    def test_overview_reports_size_classes_statistics_and_gaps(self, spark, folder, tmp_path):
-        found = {row[:3]: row.value for row in profiling.overview_job(spark, folder, str(tmp_path / "out")).collect()}
+    def test_overview_reports_size_classes_statistics_and_gaps(self, spark, folder, tmp_path, positional):
+        overview = profiling.overview_job(spark, folder, str(tmp_path / "out"), positional)
+        found = {row[:3]: row.value for row in overview.collect()}
         assert len(found) == 2 + 2 * 3 + 8 * 5 + 2 * 3
         assert (found["shape", "table", "rows"], found["shape", "table", "columns"]) == (6, 21)
         assert (found["class", "Normal", "percent"], found["missing", "label", "count"]) == (50, 1)
         assert [found["stats", "std", measure] for measure in ("q1", "median", "q3")] == [4, 8, 39.75]
         report = json.loads((tmp_path / "out/report.json").read_text())
-        assert (len(report["columns"]), report["label_column"]) == (21, "label")
+        assert (len(report["columns"]), report["label_column"], report["lines_set_aside"]) == (21, "label", 1)
         assert [record["mean"] for record in report["first_records"]] == [1, 3, 50, 7, 9]
 
     @pytest.mark.parametrize(
         "job", [conditions.compare_conditions_job, conditions.average_deviation_job, conditions.frequency_deviation_job]
     )
-    def test_jobs_fail_clearly_without_a_baseline_or_without_input(self, spark, tmp_path, job):
+    def test_jobs_fail_clearly_without_a_baseline_or_without_input(self, spark, tmp_path, job, positional):
+        folder = export_folder(tmp_path, [line(1, "normal"), line(2, "Ball")])
         with pytest.raises(UnusableDataError, match="Normal"):
-            job(spark, export_folder(tmp_path, [line(1, "normal"), line(2, "Ball")]), str(tmp_path / "out"))
+            job(spark, folder, str(tmp_path / "out"), positional)
         with pytest.raises(MissingInputError):
-            job(spark, str(tmp_path / "absent"), str(tmp_path / "out"))
+            job(spark, str(tmp_path / "absent"), str(tmp_path / "out"), positional)
+
+
+class TestCsvWithIds:
+    def test_extra_column_loses_no_row(self, spark, data_dir, tmp_path):
+        rows = read_features(spark, f"{data_dir}/feature_rows.parquet")
+        rows.write.csv(str(tmp_path / "csv"), header=True, escape='"')
+        overview = profiling.overview_job(spark, str(tmp_path / "csv"), str(tmp_path / "out"))
+        assert overview.where("measure = 'rows'").first().value == rows.count()
+
+    def test_columns_in_another_order_keep_their_values(self, spark, tmp_path):
+        (tmp_path / "a.csv").write_text(f"{HEADER.replace(',mean,std', ',std,mean')}\n{line(1, mean=2, std=3)}")
+        records = read_records(spark, str(tmp_path / "a.csv"), positional=False)
+        assert_rows(records.rows.select("mean", "std"), [(3, 2)])
+
+    def test_files_with_different_headers_are_refused(self, spark, tmp_path):
+        for name, header in [("a.csv", HEADER), ("b.csv", HEADER.replace(",mean,std", ",std,mean"))]:
+            (tmp_path / name).write_text(f"{header}\n{line(1, mean=2, std=3)}")
+        with pytest.raises(UnusableDataError, match="different headers"):
+            read_features(spark, str(tmp_path))
+
+    def test_own_export_reads_back_whatever_its_labels(self, spark, tmp_path):
+        rows = [feature_row(i, label) for i, label in enumerate(["ball, worn", "two\nlines", ' "a\\" ', "cr\r\nlf\r"], -1)]
+        source = f"{write_rows(tmp_path, 'feature_rows', rows)}/feature_rows.parquet"
+        exports.export_features_job(spark, source, str(tmp_path))
+        path, expected = str(tmp_path / "features_csv"), [row[:-1] for row in rows]
+        assert_rows(read_features(spark, path).drop("source_file"), expected)
+        assert_rows(read_records(spark, path, positional=False).rows, expected)
+
+    def test_job_that_needs_every_row_refuses_broken_lines(self, spark, tmp_path):
+        with pytest.raises(UnusableDataError, match="2 CSV lines are no rows"):
+            read_features(spark, export_folder(tmp_path, [line(1), line("x"), line(2) + ",surplus"]))
 
 
 class TestSingleFile:

@@ -105,6 +105,13 @@ def test_card_without_usable_rows_has_no_accuracy(spark, tmp_path):
     assert (card["n_trees"], card["feature_names"], card["accuracy"]) == (1, list(FEATURES), None)
 
 
+def test_card_refuses_a_scaler_with_surplus_features(spark, tmp_path):
+    scaler = [(name, place, 0.0, 1.0) for place, name in enumerate([*FEATURES, "crest"])]
+    write_rows(write_rows(write_stump(tmp_path), "scaler_params", scaler), "feature_rows", [])
+    with pytest.raises(UnusableDataError, match="more than the 19"):
+        scoring.saved_model_card(spark, str(tmp_path))
+
+
 def test_diagnosis_takes_the_majority_and_the_first_class_on_a_tie(spark, tmp_path):
     low, high, stuck = [0.0, 1.0] * 512, [8.0, 9.0] * 512, [9.0] * 1024
     rows = recording("B007", low + high + low + stuck) + recording("IR", low + high) + recording("stuck", stuck)
@@ -123,17 +130,11 @@ def test_forest_too_large_for_one_broadcast_scores_the_same_in_groups(spark, dat
     assert_rows(found.select(shown), saved_model.score(rows).select(shown).collect())
 
 
-@pytest.mark.parametrize(("depth", "expected"), [(1, "Ball"), (2, "Normal"), (20, "Normal")])
-def test_forest_cut_at_a_depth_answers_from_the_nodes_there(spark, tmp_path, depth, expected):
-    leaves = [(-1, 0.0, -1, -1, [0.0, 0.0, 1.0, 0.0])] * 3
-    splits = [(0, 9.0, 1, 2, [0.25] * 4), (1, 9.0, 3, 4, [1.0, 0.0, 0.0, 0.0])]
-    model = FaultModel.load(spark, write_rows(write_stump(tmp_path), "forest_trees", [(0, splits + leaves)]))
-    rows = read_table(spark, write_rows(tmp_path, "feature_rows", [feature_row(1, None)]), "feature_rows")
-    shallow = FaultModel(model.kind, model.scaler, model.classifier.cut_at(depth))
-    assert shallow.score(rows).first().prediction == expected
-
-
-@pytest.mark.parametrize("trees", [[], [(0, [(0, 0.5, 1, 2, [0.25] * 4)])]], ids=["no trees", "dangling children"])
+@pytest.mark.parametrize(
+    "trees",
+    [[], [(0, [(0, 0.5, 1, 2, [0.25] * 4)])], [(0, [(19, 0.5, 1, 2, [0.25] * 4), *[(-1, 0.0, -1, -1, [0.25] * 4)] * 2])]],
+    ids=["no trees", "dangling children", "unknown feature"],
+)
 def test_broken_forest_is_refused(spark, tmp_path, trees):
     with pytest.raises(UnusableDataError, match="forest"):
         FaultModel.load(spark, write_rows(write_stump(tmp_path), "forest_trees", trees))

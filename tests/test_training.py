@@ -4,14 +4,28 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from rotorlens.errors import UnusableDataError
 from rotorlens.models.fault_model import FaultModel
+from rotorlens.models.options import TrainingOptions
 from rotorlens.models.training_set import TrainingSet
-from rotorlens.plans import end_to_end, training
+from rotorlens.operators.sizing import small_table
+from rotorlens.plans import end_to_end, indicators, scoring, training
 from rotorlens.sources.tables import read_table
 from rotorlens.vocabulary import CLASSES, FEATURES, MODEL_KINDS
-from tests.support import NAN, assert_rows, feature_row, npz_bytes, separable_rows, shuffled, stored_rows, write_rows
+from tests.support import (
+    NAN,
+    assert_rows,
+    feature_row,
+    npz_bytes,
+    recording,
+    separable_rows,
+    shuffled,
+    stored_rows,
+    write_rows,
+)
+from tests.test_plans import shuffles
 
 FEW_TREES = {"random_forest": {"n_trees": 10}, "boosted_trees": {"n_iterations": 3}}
 
@@ -25,6 +39,25 @@ def usable_sample_rows(data_dir):
     return [row for row in rows if row[20] in CLASSES and np.isfinite(np.array(row[1:20], float)).all()]
 
 
+def assert_sound_probabilities(predictions, classes):
+    for row in predictions:
+        assert sorted(row.probabilities) == sorted(classes)
+        assert min(row.probabilities.values()) >= 0 and sum(row.probabilities.values()) == pytest.approx(1)
+        assert row.confidence == row.probabilities[row.prediction] == max(row.probabilities.values())
+
+
+@pytest.mark.parametrize(
+    "query",
+    [training.train_logistic_regression, training.train_random_forest, training.train_boosted_trees, training.train_kernel_svm],
+    ids=lambda query: query.__name__,
+)
+def test_each_trainer_gives_every_usable_sample_a_map_of_probabilities(spark, tmp_path, query):
+    rows = [feature_row(number, CLASSES[number % 4], number % 4 + number % 3 / 10) for number in range(80)]
+    predictions = query(spark, write_rows(tmp_path, "feature_rows", [*rows, feature_row(-1, "Unknown")])).collect()
+    assert sorted((row.sample_id, row.prediction) for row in predictions) == [(row[0], row[20]) for row in rows]
+    assert_sound_probabilities(predictions, CLASSES)
+
+
 def test_all_models_reach_their_accuracy_on_held_out_samples(spark, data_dir, tmp_path):
     comparison = training.train_all_job(spark, f"{data_dir}/feature_rows.parquet", str(tmp_path))
     results = {row.model: row for row in comparison.collect()}
@@ -75,7 +108,42 @@ def test_forest_does_not_depend_on_how_its_rows_are_stored(spark, tmp_path):
     assert sorted(first.classifier.trees.collect()) == sorted(second.classifier.trees.collect())
 
 
-def test_forest_grown_in_groves_has_distinct_well_formed_trees(spark, tmp_path):
+@pytest.fixture
+def forest_fits(monkeypatch):
+    """The settings, rows per class and partitions of every forest that MLlib is asked for."""
+    fits, fit = [], RandomForestClassifier.fit
+
+    def note_and_fit(learner, rows):
+        settings = {parameter.name: value for parameter, value in learner.extractParamMap().items()}
+        fits.append((settings, dict(rows.groupBy("label").count().collect()), rows.rdd.getNumPartitions()))
+        return fit(learner, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", note_and_fit)
+    return fits
+
+
+def test_forest_has_the_same_settings_at_every_size_and_partitions_in_proportion(spark, tmp_path, forest_fits):
+    for per_class in (10, 5000):
+        training_set = TrainingSet.of(table_of(spark, tmp_path / str(per_class), separable_rows(per_class)))
+        model = FaultModel.fit("random_forest", training_set, n_trees=3)
+    (small, _, few_partitions), (large, _, many_partitions) = forest_fits
+    assert small == large
+    assert [small[name] for name in ("seed", "maxDepth", "minInstancesPerNode", "minWeightFractionPerNode")] == [42, 20, 2, 0]
+    assert (few_partitions, many_partitions) == (1, 5)
+    assert shuffles(model.score(table_of(spark, tmp_path, separable_rows(1)))) == 0
+
+
+def test_row_bound_draws_a_stratified_sample_for_the_fit_only(spark, tmp_path, forest_fits):
+    source = write_rows(tmp_path, "feature_rows", separable_rows(100, ("Ball", "Normal", "Normal", "Normal")))
+    options = TrainingOptions(max_depth=3, max_training_rows=40)
+    found = training.train_job(spark, f"{source}/feature_rows.parquet", str(tmp_path / "out"), options=options)
+    ((settings, class_rows, _),) = forest_fits
+    assert (settings["maxDepth"], class_rows, found.count()) == (3, {0: 10, 2: 30}, 400)
+    report = json.loads((tmp_path / "out/report.json").read_text())
+    assert report["fitted_rows"] == report["options"]["max_training_rows"] == 40
+
+
+def test_forest_has_distinct_well_formed_trees(spark, tmp_path):
     training_set = TrainingSet.of(table_of(spark, tmp_path, separable_rows(3100)))
     trees = FaultModel.fit("random_forest", training_set, n_trees=7, max_depth=3).classifier.trees.collect()
     assert sorted(tree.tree_id for tree in trees) == list(range(7))
@@ -117,8 +185,9 @@ def test_logistic_weights_need_two_classes(spark, tmp_path):
         training.fit_logistic_coefficients(spark, write_rows(tmp_path, "feature_rows", separable_rows(5, ("Ball",))))
 
 
-def test_cross_validation_picks_the_depth_with_the_best_mean(spark, data_dir):
+def test_cross_validation_picks_the_depth_with_the_best_mean(spark, data_dir, forest_fits):
     results = sorted(training.tune_forest(spark, data_dir).collect())
+    assert sorted(settings["maxDepth"] for settings, *_ in forest_fits) == [5, 5, 5, 10, 10, 10, 20, 20, 20]
     assert [row[:2] for row in results] == [(depth, fold) for depth in (5, 10, 20) for fold in range(3)]
     assert sum(row.test_rows for row in results[:3]) == results[0].total_rows == len(usable_sample_rows(data_dir))
     means = np.reshape([row.accuracy for row in results], (3, 3)).mean(axis=1)
@@ -146,3 +215,58 @@ def test_stopped_chain_resumes_after_its_finished_stages(spark, tmp_path, monkey
     monkeypatch.setattr(end_to_end, "write_archive_features", stop)
     monkeypatch.setattr(end_to_end, "split_usable", stop)
     assert_rows(end_to_end.archives_to_model_job(spark, str(landing), str(tmp_path / "resumed")), unbroken)
+
+
+def test_chain_from_the_sample_archives_is_accurate_on_held_out_frames(spark, larger_data_dir):
+    tested = end_to_end.archives_to_model(spark, larger_data_dir).where("split = 'test'").collect()
+    assert len(tested) >= 100 and np.mean([row.label == row.prediction for row in tested]) >= 0.75
+
+
+class TestAnyTable:
+    LABELS = ("cage's fault", "ok", "shaft", "über", "x.y")
+
+    @pytest.fixture
+    def source(self, spark, tmp_path):
+        random = np.random.default_rng(17)
+        rows = [(f"rig {i % 50}", *random.normal([i % 5, i % 5 % 2], 0.05), self.LABELS[i % 5]) for i in range(500)]
+        table = small_table(spark, [*rows, ("rig 0", NAN, 0, "ok")], "rig string, `rpm (1.0)` double, x double, class string")
+        table.write.parquet(str(tmp_path / "table"))
+        return str(tmp_path / "table")
+
+    @pytest.mark.parametrize("kind", ["logistic_regression", "svm"])
+    def test_features_and_classes_can_come_from_the_data(self, spark, source, tmp_path, kind):
+        options = TrainingOptions(feature_columns=(), classes=(), test_share=0.3, seed=7)
+        predictions = training.train_job(spark, source, str(tmp_path / "out"), kind, options).collect()
+        assert_sound_probabilities(predictions, self.LABELS)
+        assert [row.label == row.prediction for row in predictions if row.split == "test"] == [True] * 150
+        applied = scoring.apply_model_job(spark, source, str(tmp_path / "out/model"), str(tmp_path / "applied"))
+        known = applied.where("prediction IS NOT NULL").select("sample_id", "prediction")
+        assert_rows(known, [(row.sample_id, row.prediction) for row in predictions])
+        with pytest.raises(UnusableDataError, match="model of the classes"):
+            scoring.score_one_job(spark, "{}", str(tmp_path / "out/model"))
+
+    def test_groups_stay_on_one_side_and_classes_are_compared_with_the_baseline(self, spark, source, tmp_path):
+        predictions = indicators.train_by_group_job(spark, source, "rig", str(tmp_path / "out"), "ok").collect()
+        assert_sound_probabilities(predictions, self.LABELS)
+        assert [row.label == row.prediction for row in predictions if row.split == "test"] == [True] * 100
+        means = spark.read.parquet(str(tmp_path / "out/class_means_by_feature")).where("feature = 'rpm (1.0)'").first()
+        assert means.deviation == pytest.approx(dict(zip(self.LABELS, range(-1, 4), strict=True)), abs=0.05)
+        assert json.loads((tmp_path / "out/report.json").read_text())["unusable_rows"] == 1
+
+    @pytest.mark.parametrize("n_recordings", [0, 1, 2])
+    def test_indicators_need_two_recordings_with_a_known_size(self, spark, tmp_path, n_recordings):
+        catalogue = [("IR a", 12000, 0, 7), ("b", 12000, 0, 0)][:n_recordings]
+        noise = np.random.default_rng(18).normal(size=2048)
+        write_rows(tmp_path, "signals", [row for name in ("IR a", "b", "c") for row in recording(name, noise)])
+        found = indicators.train_on_indicators(spark, write_rows(tmp_path, "recordings", [*catalogue, ("c", 12000, 0, None)]))
+        assert found.columns == ["source_file", "frame_id", "label", "split", "prediction", "confidence", "probabilities"]
+        sides = {row.split: row.label for row in found.collect()}
+        assert sorted(sides.values()) == ["Inner_Race_7", "Normal_0"] * (n_recordings == 2)
+        assert_sound_probabilities(found.collect(), [sides.get("train")])
+
+    def test_indicators_tell_type_and_size_of_unseen_sample_recordings(self, spark, larger_data_dir):
+        found = indicators.train_on_indicators(spark, larger_data_dir)
+        assert_sound_probabilities(found.collect(), {row.label for row in found.where("split = 'train'").collect()})
+        recordings = found.selectExpr("*", "int(label = prediction) AS hit").groupBy("source_file", "split").avg("hit")
+        assert recordings.count() == found.select("source_file").distinct().count()
+        assert np.mean([accuracy for _, split, accuracy in recordings.collect() if split == "test"]) >= 0.75
