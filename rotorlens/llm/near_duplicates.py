@@ -2,9 +2,9 @@
 
 Documents with equal sets are one node. In each bucket one node is the hub and is compared with the
 others, so a bucket of n near copies costs n - 1 comparisons. A hub that is unlike some members
-could hide a link between those; so while a bucket still spans several components, its hubs retire
-and others take their place. No link within a bucket is lost, and nodes that are already connected
-are never compared.
+could hide a link between those. So the members of buckets that still span several components are
+dealt into exact buckets by their rarest shingles, where hubs retire and others take their place
+until each is settled. No link within a bucket is lost, and connected nodes are never compared.
 """
 
 import hashlib
@@ -21,6 +21,7 @@ from rotorlens.llm.minhash import OnePermutation, shingle_sets
 from rotorlens.llm.ragged import bounds_of, from_lists, to_lists
 from rotorlens.operators.joins import merge_join
 
+_HUB_ORDER = ("standing", "n_shingles", "node")
 _HUB_GROWTH = 24
 # Up to 1000, Spark picks a group's first rows before the shuffle, so a huge bucket never meets in one task.
 _MOST_HUBS_AT_ONCE = 1000
@@ -45,24 +46,36 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
     return settle(with_results(texts, list_shingles, "shingles array<bigint>", "text").select("node", "shingles")).table
 
 
-def _contested(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` occurs in more than one component."""
-    keys = rows.groupBy(key).agg(F.expr("min(root) < max(root) AS contested")).where("contested")
-    return merge_join(rows, keys, [key], "left_semi")
+def _by_bands(nodes: DataFrame) -> DataFrame:
+    """The members of MinHash buckets with more than one. The node in the fullest buckets is most alike to all."""
+    members = nodes.selectExpr("explode(buckets) AS bucket", "node", "n_shingles")
+    return merge_join(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"]).selectExpr(
+        "* EXCEPT (count)", "node AS root", "n_shingles AS n_shared", "-sum(count) OVER (PARTITION BY node) AS standing"
+    )
+
+
+def _contested(members: DataFrame) -> DataFrame:
+    """The members of buckets that span more than one component."""
+    buckets = members.groupBy("bucket").agg(F.expr("min(root) < max(root) AS contested")).where("contested")
+    return merge_join(members, buckets, ["bucket"], "left_semi")
+
+
+def _may_link(most_common: str, both_sizes: str, percent: int) -> str:
+    return f"{100 + percent} * {most_common} >= {percent} * ({both_sizes})"
 
 
 def _hubs(members: DataFrame, per_bucket: int) -> DataFrame:
-    """Members of small components go first, since once they have retired the bucket is often settled."""
-    turn = F.row_number().over(Window.partitionBy("bucket").orderBy("n_linked", "n_shingles", "node"))
+    turn = F.row_number().over(Window.partitionBy("bucket").orderBy(*_HUB_ORDER))
     return members.withColumn("turn", turn).where(F.col("turn") <= per_bucket)
 
 
 def _star_edges(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """From each hub to the later members of its bucket that are in other components and not ruled out by size."""
     spokes = merge_join(members, hubs.selectExpr("bucket", "struct(*) AS hub"), ["bucket"])
-    may_link = f"{100 + percent} * least(n_shared, hub.n_shared) >= {percent} * (n_shingles + hub.n_shingles)"
-    edges = spokes.where(f"root != hub.root AND {may_link}")
-    ends = "struct(node, root)", "struct(hub.node, hub.root)"
-    return edges.selectExpr(f"least({', '.join(ends)}) AS a", f"greatest({', '.join(ends)}) AS b").distinct()
+    is_later = F.struct(*_HUB_ORDER) > F.struct(*(f"hub.{name}" for name in _HUB_ORDER))
+    may_link = _may_link("least(n_shared, hub.n_shared)", "n_shingles + hub.n_shingles", percent)
+    edges = spokes.where(is_later).where(f"root != hub.root AND {may_link}")
+    return edges.selectExpr("struct(node, root) AS a", "struct(hub.node, hub.root) AS b").distinct()
 
 
 def _count_common(chunk: pa.RecordBatch) -> list[list[int]]:
@@ -76,7 +89,7 @@ def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         side = sets.withColumnRenamed("shingles", f"set_{end}")
         edges = merge_join(edges.withColumn("node", F.col(f"{end}.node")), side, ["node"])
     counted = with_results(edges, _count_common, "common bigint", "set_a", "set_b")
-    return counted.where(f"100 * common >= {percent} * (size(set_a) + size(set_b) - common)").select("a.root", "b.root")
+    return counted.where(_may_link("common", "size(set_a) + bigint(size(set_b))", percent)).select("a.root", "b.root")
 
 
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
@@ -85,26 +98,30 @@ def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _relabelled(members: DataFrame, components: DataFrame) -> DataFrame:
-    sizes = components.groupBy("root").agg(F.count("*").alias("n_linked"))
-    return merge_join(members.drop("root", "n_linked"), merge_join(components, sizes, ["root"]), ["node"])
+    """Members of small components now are hubs first, since once they have retired a bucket is often settled."""
+    sizes = components.groupBy("root").agg(F.count("*").alias("standing"))
+    return merge_join(members.drop("root", "standing"), merge_join(components, sizes, ["root"]), ["node"])
 
 
-def _still_linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Count each member's shingles that another component has too, and drop those with too few for any link.
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Put nodes into new buckets, one for each of their rarest shingles (prefix filtering; Xiao et al. 2008).
 
-    This empties the large buckets of unlike documents that only have some boilerplate in common.
+    Two sets have no more in common than what follows their rarest common shingle in each, `n_shared`. So
+    unlike documents that only have boilerplate in common stay out of its buckets, and no link is lost.
     """
-    nodes = merge_join(members.select("node", "root").distinct(), sets, ["node"])
-    shingles = nodes.select("node", "root", F.explode("shingles").alias("shingle"))
-    shared = _contested(shingles, "shingle").groupBy("node").agg(F.count("*").alias("n_shared"))
-    return merge_join(members.drop("n_shared"), shared, ["node"]).where(f"100 * n_shared >= {percent} * n_shingles")
+    nodes = merge_join(members.select("node", "root", "standing", "n_shingles").distinct(), sets, ["node"])
+    shingles = nodes.withColumn("bucket", F.explode("shingles")).drop("shingles")
+    counted = merge_join(shingles, shingles.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    commonest_first = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
+    ranked = counted.withColumn("n_shared", commonest_first.cast("bigint")).drop("count")
+    rare = settle(ranked.where(f"100 * n_shared >= {percent} * n_shingles")).table
+    sized = merge_join(rare, rare.groupBy("bucket").agg(F.min("n_shingles").alias("smallest")), ["bucket"])
+    return sized.where(_may_link("n_shared", "n_shingles + smallest", percent)).drop("smallest")
 
 
 def _components(docs: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The `root` of every `node` that shares a bucket with another."""
-    unlinked = "node AS root", "1L AS n_linked", "n_shingles AS n_shared"
-    in_buckets = nodes.selectExpr("explode(buckets) AS bucket", "node AS root", "n_shingles")
-    members = settle(_contested(in_buckets, "bucket").withColumnRenamed("root", "node").selectExpr("*", *unlinked))
+    members = settle(_by_bands(nodes))
     sets = _full_sets(docs, merge_join(nodes, members.table.select("node").distinct(), ["node"]), shingle_words)
     components, n_hubs = sets.selectExpr("node", "node AS root"), 1
     while members.n_rows:
@@ -112,9 +129,9 @@ def _components(docs: DataFrame, nodes: DataFrame, shingle_words: int, percent:
         links = _confirmed(_star_edges(members.table, hubs, percent), sets, percent)
         components = settle(_merged(components, links)).table
         waiting = merge_join(members.table, hubs, ["bucket", "node"], "left_anti")
-        members = settle(_contested(settle(_relabelled(waiting, components)).table, "bucket"))
-        if members.n_rows:
-            members = settle(_still_linkable(members.table, sets, percent))
+        members = settle(_contested(settle(_relabelled(waiting, components)).table))
+        if members.n_rows and n_hubs == 1:
+            members = settle(_contested(settle(_by_rare_shingles(members.table, sets, percent)).table))
         n_hubs = min(n_hubs * _HUB_GROWTH, _MOST_HUBS_AT_ONCE)
     return components
 
