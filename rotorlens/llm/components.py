@@ -8,8 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorlens.llm.kernels import numbers, settle
-from rotorlens.operators.joins import merge_join
+from rotorlens.llm.kernels import join_summary, numbers, settle
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -26,7 +25,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_least(links: DataFrame) -> DataFrame:
-    return merge_join(links, links.groupBy("node").agg(F.min(F.least("node", "root")).alias("least")), ["node"])
+    return join_summary(links, links.groupBy("node").agg(F.min(F.least("node", "root")).alias("least")), ["node"])
 
 
 def _shortcut(links: DataFrame) -> DataFrame:

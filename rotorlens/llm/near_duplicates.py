@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rotorlens.functions.expressions import quoted
 from rotorlens.llm.components import connected_components
-from rotorlens.llm.kernels import ROW_KEY, attach, keyed, settle, with_results
+from rotorlens.llm.kernels import ROW_KEY, attach, join_summary, keyed, settle, with_results
 from rotorlens.llm.minhash import OnePermutation, shingle_sets
 from rotorlens.llm.ragged import bounds_of, from_lists, to_lists
 from rotorlens.operators.joins import merge_join
@@ -49,7 +49,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
 def _by_bands(nodes: DataFrame) -> DataFrame:
     """The members of MinHash buckets with more than one. The node in the fullest buckets is most alike to all."""
     members = nodes.selectExpr("explode(buckets) AS bucket", "node", "n_shingles")
-    return merge_join(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"]).selectExpr(
+    return join_summary(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"]).selectExpr(
         "* EXCEPT (count)", "node AS root", "n_shingles AS n_shared", "-sum(count) OVER (PARTITION BY node) AS standing"
     )
 
@@ -57,7 +57,7 @@ def _by_bands(nodes: DataFrame) -> DataFrame:
 def _contested(members: DataFrame) -> DataFrame:
     """The members of buckets that span more than one component."""
     buckets = members.groupBy("bucket").agg(F.expr("min(root) < max(root) AS contested")).where("contested")
-    return merge_join(members, buckets, ["bucket"], "left_semi")
+    return join_summary(members, buckets, ["bucket"], "left_semi")
 
 
 def _may_link(most_common: str, both_sizes: str, percent: int) -> str:
@@ -100,7 +100,7 @@ def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
 def _relabelled(members: DataFrame, components: DataFrame) -> DataFrame:
     """Members of small components now are hubs first, since once they have retired a bucket is often settled."""
     sizes = components.groupBy("root").agg(F.count("*").alias("standing"))
-    return merge_join(members.drop("root", "standing"), merge_join(components, sizes, ["root"]), ["node"])
+    return merge_join(members.drop("root", "standing"), join_summary(components, sizes, ["root"]), ["node"])
 
 
 def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -111,11 +111,11 @@ def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> Data
     """
     nodes = merge_join(members.select("node", "root", "standing", "n_shingles").distinct(), sets, ["node"])
     shingles = nodes.withColumn("bucket", F.explode("shingles")).drop("shingles")
-    counted = merge_join(shingles, shingles.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    counted = join_summary(shingles, shingles.groupBy("bucket").count().where("count > 1"), ["bucket"])
     commonest_first = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
     ranked = counted.withColumn("n_shared", commonest_first.cast("bigint")).drop("count")
     rare = settle(ranked.where(f"100 * n_shared >= {percent} * n_shingles")).table
-    sized = merge_join(rare, rare.groupBy("bucket").agg(F.min("n_shingles").alias("smallest")), ["bucket"])
+    sized = join_summary(rare, rare.groupBy("bucket").agg(F.min("n_shingles").alias("smallest")), ["bucket"])
     return sized.where(_may_link("n_shared", "n_shingles + smallest", percent)).drop("smallest")
 
 
@@ -146,7 +146,7 @@ def _groups(docs: DataFrame, percent: int, shingle_words: int, hasher: OnePermut
     nodes = settle(distinct_sets.withColumn("node", F.monotonically_increasing_id())).table
     linked = merge_join(nodes, _components(texts, nodes, shingle_words, percent), ["node"], "left")
     rooted = linked.selectExpr("digest", "first", "coalesce(root, node) AS root")
-    named = merge_join(rooted.drop("first"), rooted.groupBy("root").agg(F.min("first").alias("first")), ["root"])
+    named = join_summary(rooted.drop("first"), rooted.groupBy("root").agg(F.min("first").alias("first")), ["root"])
     rows = sketches.select(*ROW_KEY, "digest", "n_shingles").distinct()
     return merge_join(rows, named, ["digest"], "left").select(*ROW_KEY, "n_shingles", "first")
 
