@@ -1,14 +1,15 @@
 """Removing repeated word sequences with a suffix tree that is built as many independent subtrees.
 
-Suffixes are grouped by a prefix that grows word by word until its group fits into memory
+Suffixes are grouped by a prefix that grows until its group fits into memory
 (vertical partitioning; Mansour et al. 2011). A task builds the compact tree of each group. An
 internal node is a maximal repeat if its suffixes do not all follow the same word (Gusfield 1997),
 and every repeated window lies within a maximal repeat that is at least as long. A subtree whose
 suffixes all follow one word, as they do inside copied text, has no such node and is never built.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -17,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorlens.functions.expressions import exprs
-from rotorlens.llm.hashing import chain, hash_ranges, hash_windows, hash_words, mix
+from rotorlens.llm.hashing import hash_ranges, hash_windows, hash_words, mix
 from rotorlens.llm.kernels import map_chunks, map_groups, numbers, settle, with_results
 from rotorlens.llm.passages import OFFSET_BITS, WORDS, candidate_passages, with_repeats
-from rotorlens.llm.ragged import SPAN_LIST, Spans, Texts, bounds_of, from_lists, owners, ranges, run_bounds
+from rotorlens.llm.ragged import SPAN_LIST, Spans, Texts, bounds_of, from_lists, ranges, run_bounds
 from rotorlens.operators.joins import lookup, merge_join
 
 _SHORTEST_PREFIX = 12
@@ -33,45 +34,6 @@ _SPACE = np.uint8(ord(" "))
 _LEAF_KEY = ("stem", "digest")
 
 
-@dataclass
-class _Node:
-    """The first `depth` words of `path`, with the leaves that end here and the words that precede its suffixes."""
-
-    path: Sequence[bytes]
-    depth: int
-    preceding: set[int]
-    children: dict[bytes, "_Node"] = field(default_factory=dict)
-    leaves: list[int] = field(default_factory=list)
-
-    def insert(self, leaf: int, words: Sequence[bytes], preceding: set[int]) -> None:
-        node = self
-        while node.depth < len(words):
-            child = node.children.setdefault(words[node.depth], _Node(words, len(words), set()))
-            depth = min(child.depth, len(words))
-            if words[node.depth : depth] != child.path[node.depth : depth]:
-                depth = next(place for place in range(node.depth, depth) if words[place] != child.path[place])
-            if depth < child.depth:
-                child = _Node(words, depth, set(child.preceding), {child.path[depth]: child})
-                node.children[words[node.depth]] = child
-            if not child.is_maximal_repeat:
-                child.preceding |= preceding
-            node = child
-        node.leaves.append(leaf)
-
-    @property
-    def is_maximal_repeat(self) -> bool:
-        return len(self.preceding) > 1
-
-    def longest_repeats(self) -> Iterator[tuple[int, int]]:
-        """Each leaf below this node, with the depth of the deepest maximal repeat on its path."""
-        stack = [(self, 0)]
-        while stack:
-            node, depth = stack.pop()
-            depth = node.depth if node.is_maximal_repeat else depth
-            yield from ((leaf, depth) for leaf in node.leaves)
-            stack.extend((child, depth) for child in node.children.values())
-
-
 @dataclass(frozen=True)
 class _Suffixes:
     """Suffixes of some passages, as ranges of `spelling`, in which every word is followed by one space.
@@ -144,53 +106,84 @@ def _leaves(passages: DataFrame, suffixes: DataFrame, min_words: int) -> DataFra
         picked = _Suffixes.of(chunk, min_words)
         return [*chunk["picks"].flatten().flatten(), picked.spelling.excerpts(picked.starts, picked.ends).to_arrow()]
 
-    summary = "min(preceding) AS least", "max(preceding) AS greatest", "min(position) AS position"
-    distinct = suffixes.groupBy(*_LEAF_KEY).agg(*exprs(*summary))
-    schema = "stem bigint, digest bigint, least bigint, greatest bigint, position bigint, suffix binary"
+    distinct = suffixes.groupBy(*_LEAF_KEY).agg(
+        *exprs("min(preceding) AS least", "max(preceding) AS greatest", "count(*) AS copies", "min(position) AS position")
+    )
+    schema = f"{distinct.schema.toNullable().toDDL()}, suffix binary"
     return settle(map_chunks(_with_picks(passages, distinct), spell_leaves, schema, _CHUNK_SIZE).drop("position")).table
 
 
-def _list_prefixes(chunk: pa.RecordBatch) -> list[np.ndarray]:
-    texts = Texts.of(chunk["suffix"])
-    words = texts.words()
-    rows, depths = owners(words.counts), ranges(1, words.counts)
-    totals = np.cumulative_sum(mix(chain(depths.view(np.uint64), hash_words(texts, words))), include_initial=True)
-    prefixes = (totals[1:] - totals[words.bounds[rows]]).view(np.int64)
-    return [*(key[rows] for key in numbers(chunk, *_LEAF_KEY)), depths, prefixes]
+def _common_words(first: bytes, second: bytes) -> int:
+    """The length of the common prefix of two spelt suffixes."""
+    size = min(len(first), len(second))
+    difference = int.from_bytes(first[:size]) ^ int.from_bytes(second[:size])
+    return first.count(b" ", 0, size - (difference.bit_length() + 7) // 8)
 
 
-def _partitioned(leaves: DataFrame, max_leaves: int) -> DataFrame:
-    """Add `subtree`, the hash of each leaf's shortest prefix that at most `max_leaves` leaves have.
+def _meet_pivots(chunk: pa.RecordBatch) -> list[list[int]]:
+    return [list(map(_common_words, chunk["suffix"].to_pylist(), chunk["pivot"].to_pylist()))]
 
-    `trunk` is the length of its longest prefix that more of them have, or 0: a repeat above all subtrees.
-    """
-
-    def crowded(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key).count().where(F.col("count") > max_leaves).select(key)
 
-    stems = settle(crowded(leaves, "stem"))
-    fitting = lookup(leaves, stems, ["stem"], "left_anti").selectExpr("*", "0L AS trunk", "stem AS subtree")
-    if not stems.n_rows:
-        return fitting
-    others = lookup(leaves, stems, ["stem"], "left_semi")
-    prefixes = map_chunks(others, _list_prefixes, "stem bigint, digest bigint, depth bigint, prefix bigint")
-    on_trunk = lookup(prefixes, settle(crowded(prefixes, "prefix")), ["prefix"], "left_semi")
-    deeper = merge_join(others, on_trunk.groupBy(*_LEAF_KEY).agg(F.max("depth").alias("trunk")), _LEAF_KEY)
-    subtree = "xxhash64(substring_index(string(suffix), ' ', int(trunk) + 1)) AS subtree"
-    return fitting.unionByName(deeper.selectExpr("*", subtree))
+def _partitioned(leaves: DataFrame, max_leaves: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Give each leaf the hash of a prefix, `subtree`, that at most `max_leaves` leaves have.
 
+    In a crowded group, each leaf's prefix grows to the first word in which it differs from a pivot. That is first
+    the commonest leaf, which scatters its near copies at once, and then a random one, as in quicksort. A pivot's
+    path lies above the subtrees, so the repeats on it are returned beside them.
+    """
+    pending, placed, on_pivot_paths = leaves.withColumn("subtree", F.col("stem")), [], []
+    while True:
+        choice = F.min("digest") if placed else F.max_by("digest", "copies")
+        groups = pending.groupBy("subtree").agg(F.count("*").alias("size"), choice.alias("digest"))
+        crowded = settle(groups.where(F.col("size") > max_leaves).drop("size"))
+        placed.append(lookup(pending, crowded, ["subtree"], "left_anti"))
+        if not crowded.n_rows:
+            return reduce(DataFrame.unionByName, placed), on_pivot_paths
+        pivots = lookup(pending, crowded, ["subtree", "digest"]).selectExpr("subtree", "suffix AS pivot", "digest AS met")
+        met = with_results(lookup(pending, pivots, ["subtree"]), _meet_pivots, "length bigint", "suffix", "pivot")
+        longer_prefix = F.expr("xxhash64(substring_index(string(suffix), ' ', int(length) + 1))")
+        split = settle(met.withColumn("subtree", longer_prefix).drop("pivot")).table
+        branches = split.where("digest != met")
+        of_pivots = branches.groupBy("stem", F.col("met").alias("digest")).agg(F.max("length").alias("length"))
+        on_pivot_paths += [branches.select(*_LEAF_KEY, "length"), of_pivots]
+        pending = split.drop("met", "length")
+
+
+@dataclass(slots=True)
+class _Node:
+    """A node at some `depth` in words, with the least and greatest of what precedes the suffixes below it."""
 
-def _search_subtrees(chunk: pa.RecordBatch) -> list[np.ndarray]:
+    depth: int
+    least: int
+    greatest: int
+    parent: "_Node | None" = None
+    repeat_length: int = 0
+
+
+def _build_tree(leaves: Sequence[_Node], suffixes: Sequence[bytes]) -> list[_Node]:
+    """Join the leaves of sorted suffixes into their compact tree. Returns all nodes, children before parents."""
+    path, finished = [], []
+    for node, depth in zip(leaves, [*map(_common_words, suffixes, suffixes[1:]), 0], strict=True):
+        while True:
+            if not path or path[-1].depth < depth:
+                path.append(_Node(depth, node.least, node.greatest))
+            node.parent = parent = path[-1]
+            parent.least, parent.greatest = min(parent.least, node.least), max(parent.greatest, node.greatest)
+            finished.append(node)
+            if parent.depth == depth:
+                break
+            node = path.pop()
+    return finished
+
+
+def _search_subtrees(chunk: pa.RecordBatch) -> list[np.ndarray | list[int]]:
+    """For each leaf, the depth of the deepest maximal repeat on its path."""
     suffixes, least, greatest = (chunk[name].to_pylist() for name in ("suffix", "least", "greatest"))
-    subtrees, trunks = numbers(chunk, "subtree", "trunk")
-    depths = np.zeros(len(chunk), np.int64)
-    for start, end in pairwise(run_bounds(subtrees).tolist()):
-        root = _Node((), 0, set())
-        for leaf in range(start, end):
-            root.insert(leaf, suffixes[leaf].split(), {least[leaf], greatest[leaf]})
-        for leaf, depth in root.longest_repeats():
-            depths[leaf] = depth
-    return [*numbers(chunk, *_LEAF_KEY), np.maximum(depths, trunks)]
+    leaves = list(map(_Node, (suffix.count(b" ") for suffix in suffixes), least, greatest))
+    for start, end in pairwise(run_bounds(chunk["subtree"].to_numpy()).tolist()):
+        for node in reversed(_build_tree(leaves[start:end], suffixes[start:end])):
+            node.repeat_length = node.depth if node.least < node.greatest else node.parent.repeat_length
+    return [*numbers(chunk, *_LEAF_KEY), [leaf.repeat_length for leaf in leaves]]
 
 
 def _cut_words(chunk: pa.RecordBatch) -> list[np.ndarray | pa.Array]:
@@ -214,9 +207,10 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 35, max_leaves: int
     passages = candidate_passages(docs, WORDS, min_words, _WINDOWS_PER_PASSAGE)
     contents = passages.select("passage", "content")
     suffixes = _suffixes(contents, min_words)
-    subtrees = _partitioned(_leaves(contents, suffixes, min_words), max_leaves)
-    depths = map_groups(subtrees, ["subtree"], _search_subtrees, "stem bigint, digest bigint, length bigint")
-    repeats = merge_join(suffixes.select(*_LEAF_KEY, "position"), depths.where(f"length >= {min_words}"), _LEAF_KEY)
+    leaves, above_subtrees = _partitioned(_leaves(contents, suffixes, min_words), max_leaves)
+    within = map_groups(leaves, ["subtree"], _search_subtrees, "stem bigint, digest bigint, length bigint", ["suffix"])
+    deep = reduce(DataFrame.unionByName, above_subtrees, within).where(F.col("length") >= min_words)
+    repeats = merge_join(suffixes.select(*_LEAF_KEY, "position"), deep, _LEAF_KEY)
     schema = f"n_words bigint, n_removed bigint, removed {SPAN_LIST}, kept_text binary"
     cut = with_results(with_repeats(docs, passages, repeats), _cut_words, schema, "text", "removed")
     return cut.withColumn("kept_text", F.col("kept_text").cast("string"))
