@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rotorlens.functions.expressions import exprs
 from rotorlens.llm.hashing import hash_ranges, hash_windows, hash_words, mix
-from rotorlens.llm.kernels import map_chunks, map_groups, numbers, settle, with_results
+from rotorlens.llm.kernels import join_summary, map_chunks, map_groups, numbers, settle, with_results
 from rotorlens.llm.passages import OFFSET_BITS, WORDS, candidate_passages, with_repeats
 from rotorlens.llm.ragged import SPAN_LIST, Spans, Texts, bounds_of, from_lists, ranges, run_bounds
 from rotorlens.operators.joins import lookup, merge_join
@@ -95,7 +95,7 @@ def _suffixes(passages: DataFrame, min_words: int) -> DataFrame:
     schema = "stem bigint, preceding bigint, position bigint"
     stems = map_chunks(passages, list_stems, schema)
     diverse = stems.groupBy("stem").agg(F.expr("min(preceding) < max(preceding) AS diverse")).where("diverse")
-    starts = settle(merge_join(stems, diverse, ["stem"], "left_semi").select("position")).table
+    starts = settle(join_summary(stems, diverse, ["stem"], "left_semi").select("position")).table
     return settle(map_chunks(_with_picks(passages, starts), digest_suffixes, f"{schema}, digest bigint", _CHUNK_SIZE)).table
 
 
