@@ -94,7 +94,7 @@ class FaultModel:
             .selectExpr(*kept, f"{once('if(_complete, _shares, null)')} AS _known")
             .selectExpr(
                 *kept,
-                f"element_at({text_array(self.classes)}, int(array_position(_known, array_max(_known)))) AS prediction",
+                f"get({text_array(self.classes)}, int(array_position(_known, array_max(_known))) - 1) AS prediction",
                 "array_max(_known) AS confidence",
                 *(f"{value} AS {name}" for name, value in probabilities.items()),
             )
