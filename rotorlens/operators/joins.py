@@ -14,16 +14,20 @@ _DEFAULT_BROADCAST_BYTES = 64 << 20
 _SALTS = 16
 
 
-def lookup(rows: DataFrame, side: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, side: DataFrame | Measured, keys: Sequence[str], how: str = "inner", hot_keys: bool = True
+) -> DataFrame:
     """Join `rows` to `side` (inner, left, left_semi or left_anti) without sending a hot key to one task.
 
     The side is broadcast only if its measured size is within `spark.rotorlens.broadcastBytes`.
     Otherwise the join is salted: every key is dealt over several partitions, which adaptive
-    execution is free to split further.
+    execution is free to split further. That copies the side, so turn it off where no key can be hot.
     """
     side = side if isinstance(side, Measured) else measure(side)
     if side.n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
         return rows.join(F.broadcast(side.table), list(keys), how)
+    if not hot_keys:
+        return merge_join(rows, side.table, keys, how)
     # The salt depends only on the row, so a retried task sends every row where it went before.
     plain_columns = ", ".join(quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
     salted = rows.selectExpr("*", f"pmod(hash({plain_columns}), {_SALTS}) AS _salt")

@@ -22,10 +22,10 @@ class RefusedFile(Exception):
     """Raised by a decoder, before it yields anything, with the reason why a file cannot be used."""
 
 
-def _rows_or_reason(decoder: Decoder, content: bytes) -> Iterator[Rows]:
+def _rows_or_reason(decoder: Decoder, content: bytes, problem: str | None) -> Iterator[Rows]:
     try:
-        if not content:
-            raise RefusedFile("empty")
+        if problem or not content:
+            raise RefusedFile(problem or "empty")
         yield from decoder(content)
     except RefusedFile as refusal:
         yield {"reason": [str(refusal)]}
@@ -42,11 +42,12 @@ def decode_files(files: DataFrame, decoders: Mapping[str, Decoder], fields: str
     """Replace each file's `content` by the rows that the decoder for its name's ending yields.
 
     Files with other endings are passed over. The remaining columns of `files` are repeated on
-    the decoded rows. A refused file gives one row with a `reason`, which is null on all others,
-    so a bad file never stops a job.
+    the decoded rows. A refused file, or one that comes with a `problem`, gives one row with a `reason`,
+    which is null on all others, so a bad file never stops a job.
     """
     decoded = StructType.fromDDL(", ".join(filter(None, ["reason string", fields])))
     decoded_schema = to_arrow_schema(decoded)
+    carried = [field for field in files.schema if field.name not in ("content", "problem")]
 
     def with_origin(origin: pa.RecordBatch, parts: list[tuple[int, pa.RecordBatch]]) -> pa.RecordBatch:
         places, batches = zip(*parts, strict=True)
@@ -56,10 +57,11 @@ def decode_files(files: DataFrame, decoders: Mapping[str, Decoder], fields: str
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            origin, parts, size = batch.drop_columns("content"), [], 0
+            origin, parts, size = batch.select([field.name for field in carried]), [], 0
+            problems = batch["problem"].to_pylist() if "problem" in batch.column_names else [None] * len(batch)
             for place, name in enumerate(batch["file_name"].to_pylist()):
                 decoder = next(decoder for ending, decoder in decoders.items() if name.endswith(ending))
-                for rows in _rows_or_reason(decoder, batch["content"][place].as_py()):
+                for rows in _rows_or_reason(decoder, batch["content"][place].as_py(), problems[place]):
                     parts.append((place, _as_batch(rows, decoded_schema)))
                     size += parts[-1][1].get_total_buffer_size()
                     if size >= _OUTPUT_BATCH_BYTES:
@@ -68,7 +70,6 @@ def decode_files(files: DataFrame, decoders: Mapping[str, Decoder], fields: str
             if parts:
                 yield with_origin(origin, parts)
 
-    carried = [field for field in files.schema if field.name != "content"]
     return with_ending(files, *decoders).mapInArrow(decode, StructType(carried + decoded.fields))
 
 

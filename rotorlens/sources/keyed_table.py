@@ -56,8 +56,8 @@ class KeyedTable:
         layers = [self._load(name).selectExpr("*", f"{layer} AS layer") for layer, name in enumerate(live[1:])]
         changes = reduce(DataFrame.unionByName, layers)
         latest = measure(changes.groupBy(keys).max("layer").toDF(*keys, "last_layer"))
-        current = lookup(changes, latest, keys).where("layer = last_layer").select(base.columns)
-        return current.unionByName(lookup(base, latest, keys, "left_anti"))
+        current = lookup(changes, latest, keys, hot_keys=False).where("layer = last_layer").select(base.columns)
+        return current.unionByName(lookup(base, latest, keys, "left_anti", hot_keys=False))
 
     def put(self, rows: DataFrame) -> None:
         """Commit `rows` in place of those with the same keys. Committing the same rows again changes nothing."""

@@ -1,21 +1,31 @@
 """Landing folders: loose files read as deliveries, in the shape of the `raw_files` table.
 
-Any file counts, at any depth, unless its name starts with a dot or an underscore. Its id is
-a hash of its path. To keep its own ids, or several deliveries of one name, a sender stores a
-file as `<id>~<name>` with the name percent-encoded; a name too long for the file system
-continues after `/~`.
+Any file counts, at any depth, and its id is a hash of its path. To keep its own ids, or several
+deliveries of one name, a sender stores a file as `<id>~<name>` with the name percent-encoded; a
+name too long for the file system continues after `/~`.
+
+A delivery that cannot be taken has no content but a `problem`: `hidden_name` if its name starts
+with a dot or an underscore, which Spark refuses to read; `id_clash` if another file has its id;
+`withdrawn` if it changed or went between being listed and being read. Subfolders with such hidden
+names are the senders' work space and are not looked into.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from rotorlens.functions.clock import utc_zoneless
 from rotorlens.functions.expressions import text_literal
-from rotorlens.operators.joins import merge_join
+from rotorlens.operators.joins import lookup, merge_join
+from rotorlens.operators.sizing import Measured, measure, small_table
 from rotorlens.session import sibling_session
-from rotorlens.sources.storage import listed_files, require
+from rotorlens.sources.storage import exists, listed_files, literal_path, matching_files, qualified, require
+
+LISTING_SCHEMA = "uri string, modified_at timestamp_ntz, length bigint"
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NUMBERED_NAME = "^(-?[0-9]+)~(.*)$"
+_VERSION = ("uri", "modified_at", "length")
 
 
 def _unescaped(text: str) -> str:
@@ -24,82 +34,99 @@ def _unescaped(text: str) -> str:
 
 def _canonical(uri: str) -> str:
     """Spark spells one file as `file:/a` in some places and as `file:///a` in others."""
-    return f"regexp_replace({uri}, '^([^/]*)/+', '$1/')"
+    return f"regexp_replace({uri}, '^([^/]*)///', '$1/') AS uri"
 
 
-def _identified(files: DataFrame) -> DataFrame:
+def _identified(files: DataFrame, identity: str = "uri") -> DataFrame:
+    """Add `file_name` and `file_id`, which is a hash of the `identity` unless the sender chose one."""
     stored_as = _unescaped("substring_index(replace(uri, '/~', ''), '/', -1)")
     own_name = _unescaped(f"regexp_extract(stored_as, '{_NUMBERED_NAME}', 2)")
     return (
         files.selectExpr("*", f"{stored_as} AS stored_as")
         .selectExpr("*", f"try_cast(regexp_extract(stored_as, '{_NUMBERED_NAME}', 1) AS bigint) AS own_id")
         .selectExpr(
-            "coalesce(own_id, xxhash64(uri)) AS file_id",
+            "* EXCEPT (stored_as, own_id)",
+            f"coalesce(own_id, xxhash64({identity})) AS file_id",
             f"if(own_id IS NULL, stored_as, {own_name}) AS file_name",
-            "delivered_at",
-            "content",
-        )
-    )
-
-
-def _deliveries(scan: DataFrame) -> DataFrame:
-    return _identified(
-        scan.selectExpr(
-            f"{_canonical('_metadata.file_path')} AS uri",
-            f"{utc_zoneless('modificationTime')} AS delivered_at",
-            "content",
         )
     )
 
 
-def _for_small_files(spark: SparkSession) -> SparkSession:
+def _reader(spark: SparkSession) -> DataFrameReader:
     """By default Spark starts a task to read every 32 files, however small, and a task to list each one."""
-    return sibling_session(
-        spark,
-        {
-            "spark.sql.files.openCostInBytes": "64k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        },
-    )
-
+    settings = {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    return sibling_session(spark, settings).read.format("binaryFile").option("recursiveFileLookup", True)
 
-def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    reader = _for_small_files(spark).read.format("binaryFile")
-    return reader.load(require(spark, folder, "the landing folder"), recursiveFileLookup=True, pathGlobFilter=pattern)
 
+def _files_of(scan: DataFrame) -> DataFrame:
+    modified_at = f"{utc_zoneless('modificationTime')} AS modified_at"
+    return scan.selectExpr(_canonical("_metadata.file_path"), modified_at, "length", "content")
 
-def _empty_deliveries(scan: DataFrame) -> DataFrame:
-    with_bytes = scan.selectExpr(f"{_canonical('_metadata.file_path')} AS uri")
-    listed = listed_files(scan).selectExpr(f"{_canonical('uri')} AS uri")
-    empty = merge_join(listed, with_bytes, ["uri"], "left_anti")
-    return _identified(empty.selectExpr("uri", "CAST(null AS timestamp_ntz) AS delivered_at", "X'' AS content"))
 
+def _hidden_files(spark: SparkSession, folder: str, pattern: str, n_levels: int) -> DataFrame:
+    """Look as deep as other files lie, and one level more. Only the matches are fetched."""
+    levels = (literal_path(folder) + "/[!_.]*" * depth for depth in range(n_levels + 1))
+    uris = [(uri,) for level in levels for uri in matching_files(spark, f"{level}/[_.]{pattern}")]
+    return small_table(spark, uris, "uri string").selectExpr(_canonical("uri"), "'hidden_name' AS problem")
 
-def read_deliveries(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Every file of the folder whose name matches the glob `pattern`, those of zero bytes included."""
-    scan = _scan(spark, folder, pattern)
-    return _deliveries(scan).unionByName(_empty_deliveries(scan))
 
+def _listing(scan: DataFrame, folder: str, hidden_pattern: str, identity: str) -> DataFrame:
+    """All files without their content. Spark lists one of zero bytes but yields no row, so it has no time or length."""
+    spark, listed = scan.sparkSession, listed_files(scan).selectExpr(_canonical("uri"))
+    deepest = listed.selectExpr("coalesce(max(regexp_count(uri, '/')), 0)").first()[0]
+    n_levels = max(deepest - qualified(spark, folder).count("/"), 1)
+    visible = merge_join(listed, _files_of(scan).drop("content"), ["uri"], "left")
+    files = visible.unionByName(_hidden_files(spark, folder, hidden_pattern, n_levels), allowMissingColumns=True)
+    problem = "coalesce(problem, if(count(*) OVER (PARTITION BY file_id) > 1, 'id_clash', null)) AS problem"
+    return _identified(files, identity).selectExpr("* EXCEPT (problem)", problem)
 
-def read_empty_deliveries(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files of zero bytes, which Spark lists but never turns into rows."""
-    return _empty_deliveries(_scan(spark, folder, pattern))
 
+def _without_content(listing: DataFrame) -> DataFrame:
+    return listing.selectExpr("file_id", "file_name", "delivered_at", "X'' AS content", "problem")
 
-def watching(max_files: int | None) -> dict[str, str]:
-    """Options for a stream of files, at most `max_files` per micro-batch.
 
-    By default Spark ignores a new file whose modification time is a week behind the newest,
-    which would silently lose late deliveries that keep their original time.
-    """
-    limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
-    return {"recursiveFileLookup": "true", "maxFileAge": "36500d", **limit}
+def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return _reader(spark).load(require(spark, folder, "the landing folder"), pathGlobFilter=pattern)
 
 
-def stream_deliveries(spark: SparkSession, folder: str, pattern: str = "*", max_files: int | None = None) -> DataFrame:
-    """The files of the folder as they arrive, except those of zero bytes."""
-    reader = _for_small_files(spark).readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**watching(max_files))
-    return _deliveries(reader.load(require(spark, folder, "the landing folder"), pathGlobFilter=pattern))
+def read_deliveries(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Every file of the folder whose name matches the glob `pattern`, those of zero bytes included."""
+    scan = _scan(spark, folder, pattern)
+    unread = measure(_listing(scan, folder, pattern, "uri").where("length IS NULL OR problem IS NOT NULL"))
+    sound = lookup(_identified(_files_of(scan)), unread, ["uri"], "left_anti", hot_keys=False)
+    others = _without_content(unread.table.withColumnRenamed("modified_at", "delivered_at"))
+    columns = "file_id", "file_name", "modified_at AS delivered_at", "content", "string(null) AS problem"
+    return sound.selectExpr(*columns).unionByName(others)
+
+
+def list_versions(spark: SparkSession, folder: str, pattern: str, hidden_pattern: str) -> DataFrame:
+    """The `LISTING_SCHEMA`, name, id and problem of each file. One that is overwritten gets a new id, unless it has its own."""
+    return _listing(_scan(spark, folder, pattern), folder, hidden_pattern, ", ".join(_VERSION))
+
+
+def _load(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        return small_table(spark, [], f"{LISTING_SCHEMA}, content binary")
+    try:
+        return _files_of(_reader(spark).load(list(map(literal_path, paths))))
+    except AnalysisException:
+        remaining = [path for path in paths if exists(spark, path)]
+        if remaining == paths:
+            raise
+        return _load(spark, remaining)
+
+
+def fetch_versions(versions: Measured) -> DataFrame:
+    """The deliveries for a bounded number of rows of `list_versions` with a `delivered_at`. No other file is touched."""
+    listing, is_readable = versions.table, "length IS NOT NULL AND problem IS NULL"
+    files = _load(listing.sparkSession, [unquote(row.uri) for row in listing.where(is_readable).select("uri").collect()])
+    sound = lookup(files, versions, _VERSION, hot_keys=False).select("file_id", "file_name", "delivered_at", "content", "problem")
+    unread = merge_join(listing, files.select(*_VERSION), _VERSION, "left_anti")
+    explained = unread.selectExpr("* EXCEPT (problem)", f"if({is_readable}, 'withdrawn', problem) AS problem")
+    return sound.unionByName(_without_content(explained))
 
 
 def with_ending(files: DataFrame, *endings: str) -> DataFrame:

@@ -8,6 +8,7 @@ ignore and the storage's own retention rules can clear.
 import json
 import logging
 import posixpath
+import re
 import time
 import uuid
 from collections.abc import Iterator, Sequence
@@ -69,6 +70,23 @@ def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().getName() for status in reversed(file_system.globStatus(location) or []))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and working folder that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def literal_path(path: str) -> str:
+    """A path escaped so that Spark does not take any of its characters for a glob pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The URIs of the files that match a glob pattern, even those that Spark's readers pass over."""
+    file_system, location = _locate(spark, pattern)
+    return [found.getPath().toUri().toString() for found in file_system.globStatus(location) or [] if found.isFile()]
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The `uri` of every file that Spark has listed for a scan, taken from that listing without leaving the JVM."""
     spark = scan.sparkSession
@@ -98,6 +116,21 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     _move(spark, draft, path)
 
 
+@contextmanager
+def appearing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden path to write to; when the block succeeds, all of it appears at the new `path` at once."""
+    draft = posixpath.join(posixpath.dirname(path), "_incoming", uuid.uuid4().hex)
+    yield draft
+    _move(spark, draft, path)
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its path."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return path
+
+
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet in place of any earlier table and return the stored rows."""
     spark = table.sparkSession

@@ -10,7 +10,7 @@ from rotorlens.operators.joins import lookup, merge_join
 from rotorlens.sources import archives
 from rotorlens.sources.decoding import refusals
 from rotorlens.sources.keyed_table import KeyedTable
-from rotorlens.sources.landing import read_empty_deliveries, stream_deliveries
+from rotorlens.streaming.deliveries import WatchedFolder
 from rotorlens.streaming.running import attend, launch
 from rotorlens.vocabulary import FEATURES, LABEL_COLUMNS
 from rotorlens.workspace import checkpoint, side_by_side
@@ -44,34 +44,34 @@ def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/quarantine", "file_id bigint, file_name string, reason string", ["file_id"])
 
 
-def refresh_features(
-    deliveries: DataFrame, output: str, every: str | None = None, landing: str | None = None
-) -> DataFrame:
-    """Decode each new delivery of a stream and let it replace the earlier frames of its name.
+def _feature_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/features", _STORED_SCHEMA, ["file_name"])
 
-    If the stream comes from a `landing` folder, files of zero bytes, which it omits, are looked up there.
-    """
+
+def _refresh(output: str, deliveries: DataFrame, _batch_id: int) -> None:
     spark = deliveries.sparkSession
-    table = KeyedTable(spark, f"{output}/features", _STORED_SCHEMA, ["file_name"])
-
-    def refresh(batch: DataFrame, _batch_id: int) -> None:
-        if landing:
-            batch = batch.unionByName(read_empty_deliveries(spark, landing, _PATTERN))
-        decoded = checkpoint(archives.archive_features(batch))
-        side_by_side(
-            batch.sparkSession,
-            lambda: table.put(_winning_rows(decoded, table.read())),
-            partial(quarantine_table(spark, output).put, refusals(decoded).distinct()),
-        )
-
-    attend(launch(deliveries.writeStream.foreachBatch(refresh), output, "archives", every))
-    frames = table.read().where("frame_index IS NOT NULL")
+    table, decoded = _feature_table(spark, output), checkpoint(archives.archive_features(deliveries))
+    side_by_side(
+        spark,
+        lambda: table.put(_winning_rows(decoded, table.read())),
+        partial(quarantine_table(spark, output).put, refusals(decoded).distinct()),
+    )
+
+
+def _stored_frames(spark: SparkSession, output: str) -> DataFrame:
+    frames = _feature_table(spark, output).read().where("frame_index IS NOT NULL")
     return frames.select("file_name", "frame_index", "file_id", *FEATURES, *LABEL_COLUMNS)
 
 
+def refresh_features(deliveries: DataFrame, output: str, every: str | None = None) -> DataFrame:
+    """Decode each new delivery of a stream and let it replace the earlier frames of its name."""
+    attend(launch(deliveries.writeStream.foreachBatch(partial(_refresh, output)), output, "archives", every))
+    return _stored_frames(deliveries.sparkSession, output)
+
+
 def refresh_features_job(
     spark: SparkSession, landing: str, output: str, every: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Watch a landing folder and keep the feature table current; a redelivered archive replaces its frames."""
-    deliveries = stream_deliveries(spark, landing, _PATTERN, max_files)
-    return refresh_features(deliveries, output, every, landing)
+    WatchedFolder(spark, landing, _PATTERN, _PATTERN, output, max_files).process(partial(_refresh, output), every)
+    return _stored_frames(spark, output)

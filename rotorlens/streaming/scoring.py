@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rotorlens.functions.arrays import double_fields
 from rotorlens.functions.expressions import exprs
 from rotorlens.models.fault_model import SCORE_COLUMNS, FaultModel
-from rotorlens.operators.joins import merge_join
 from rotorlens.plans.scoring import upload_responses, upload_scores
-from rotorlens.sources.landing import read_empty_deliveries, stream_deliveries
 from rotorlens.sources.requests import parse_requests
 from rotorlens.sources.storage import write_json
+from rotorlens.streaming.deliveries import WatchedFolder
 from rotorlens.streaming.running import append_batch, attend, each_request_once, launch, read_appended, stream_table
 from rotorlens.vocabulary import CLASSES, FEATURES
 from rotorlens.workspace import checkpoint, side_by_side
@@ -56,7 +55,7 @@ def answer_requests_job(
 def _receipts(scores: DataFrame) -> DataFrame:
     """The stored receipts also hold the file's name, by which a sender finds its id and so its response."""
     by_class = (f"count_if(prediction = '{name}') AS n_{name.lower()}" for name in CLASSES)
-    return scores.groupBy("upload_id", "file_name", "status").agg(
+    return scores.groupBy(*exprs("upload_id", "file_name", "coalesce(problem, status) AS status")).agg(
         *exprs("count(prediction) AS n_scored", *by_class, "avg(confidence) AS mean_confidence")
     )
 
@@ -64,23 +63,20 @@ def _receipts(scores: DataFrame) -> DataFrame:
 def watch_uploads_job(
     spark: SparkSession, landing: str, model: str, output: str, every: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Watch a landing folder, score each CSV file as it arrives, and keep a receipt for every file."""
+    """Watch a landing folder, score each CSV file as it arrives, and keep a receipt for every file.
+
+    A file that is overwritten is a new upload. One that cannot be read has the reason as its status.
+    """
     fault_model = FaultModel.load(spark, model)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        # A file of zero bytes starts a batch but is not among its rows.
-        known = read_appended(session, f"{output}/receipts", _RECEIPT_SCHEMA).where("status = 'empty'")
-        receipted = known.selectExpr("upload_id AS file_id")
-        empty = merge_join(read_empty_deliveries(session, landing), receipted, ["file_id"], "left_anti")
-        uploads = batch.unionByName(empty).selectExpr("file_id AS upload_id", "file_name", "string(content) AS body")
+        uploads = batch.selectExpr("file_id AS upload_id", "file_name", "problem", "string(content) AS body")
         scores = checkpoint(upload_scores(uploads, fault_model))
         side_by_side(
-            session,
+            batch.sparkSession,
             partial(append_batch, upload_responses(scores), f"{output}/responses", batch_id, write_json),
             partial(append_batch, _receipts(scores), f"{output}/receipts", batch_id),
         )
 
-    files = stream_deliveries(spark, landing, max_files=max_files)
-    attend(launch(files.writeStream.foreachBatch(score), output, "uploads", every))
+    WatchedFolder(spark, landing, "*", "*.csv", output, max_files).process(score, every)
     return read_appended(spark, f"{output}/receipts", _RECEIPT_SCHEMA)

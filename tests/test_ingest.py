@@ -60,6 +60,18 @@ def test_landing_folder_yields_every_file_with_its_id_and_name(spark, tmp_path):
     assert_rows(found.selectExpr("if(file_id IN (7, 8), file_id, null)", "file_name", "content"), expected)
 
 
+def test_hidden_names_and_clashing_ids_go_to_the_quarantine(spark, tmp_path, either_join):
+    folder = tmp_path / "landing"
+    for name in ("a.npz", "_rig.npz", "7~b.npz", "line/7~c.npz", "line/deep/.d.npz", "_work/e.npz", "_SUCCESS"):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(npz_bytes(data=FRAMES, labels=LABELS))
+    assert ingest.build_features_job(spark, str(folder), str(tmp_path / "out")).count() == len(FRAMES)
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "out/quarantine")).drop("file_id"),
+        [("_rig.npz", "hidden_name"), (".d.npz", "hidden_name"), ("b.npz", "id_clash"), ("c.npz", "id_clash")],
+    )
+
+
 def test_frames_survive_every_storage_layout(spark, tmp_path):
     layouts = [FRAMES, FRAMES.astype(">f4"), FRAMES.astype("<i2"), np.asfortranarray(FRAMES)]
     files = [("a.npz", npz_bytes(i % 2, data=data, labels=LABELS.astype(">U12"))) for i, data in enumerate(layouts)]
