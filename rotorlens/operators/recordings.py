@@ -1,8 +1,8 @@
 """Amplitude statistics of raw recordings. Re-sent samples count once and non-finite ones not at all.
 
 Measures that need exact quartiles take two routes. A recording that fits into one stretch
-is measured whole, in one pass. Longer ones are reduced to counts per distinct value, which
-a converter's resolution usually keeps few, and then measured by distributed aggregates.
+is measured whole, in one pass. Longer ones stay in their strips, from which
+histograms narrow in on the quartiles and aggregates take the rest; no sample is shuffled again.
 """
 
 import numpy as np
@@ -26,7 +26,7 @@ from rotorlens.operators.framing import (
     stretches,
     strips,
 )
-from rotorlens.operators.joins import lookup
+from rotorlens.operators.joins import lookup, merge_join
 from rotorlens.operators.quantiles import FENCE_REACH, FENCES, exact_quantiles, sketched_quartiles
 from rotorlens.vocabulary import AMPLITUDE_FEATURES, CLASSES
 from rotorlens.workspace import checkpoint
@@ -45,14 +45,12 @@ _OUTLIER_FIELDS = pa.struct(
 )
 
 
-def _values_with_quartiles(signals: DataFrame) -> DataFrame:
-    """Each recording's distinct values with their `weight` and `first_pos`, beside its `n` and quartiles."""
-    counts = checkpoint(
-        samples_of(strips(signals))
-        .groupBy("source_file", "value")
-        .agg(*exprs("count(*) AS weight", "min(pos) AS first_pos"))
-    )
-    return lookup(counts, exact_quantiles(counts, ["source_file"], weight="weight"), ["source_file"])
+def _samples_with_quartiles(signals: DataFrame) -> DataFrame:
+    """Each finite sample once, beside its recording's `n`, quartiles, `min` and `max`."""
+    stored = checkpoint(strips(signals))
+    extremes = stored.groupBy("source_file").agg(*exprs("min(array_min(cells)) AS min", "max(array_max(cells)) AS max"))
+    known = merge_join(exact_quantiles(samples_of(stored), ["source_file"]), extremes, ["source_file"])
+    return samples_of(lookup(stored, known, ["source_file"]))
 
 
 def _measure_amplitudes(recordings: pa.Array) -> pa.Array:
@@ -66,11 +64,14 @@ def _measure_amplitudes(recordings: pa.Array) -> pa.Array:
 
 def _long_amplitudes(signals: DataFrame) -> DataFrame:
     # The median is within one standard deviation of the mean, so moments around it convert without cancellation.
-    around_median = [f"sum(weight * pow(value - median, {k})) / n AS a{k}" for k in (1, 2, 3, 4)]
+    # They are taken in units of the range, which keeps fourth powers within that of a double.
+    around_median = [f"avg({' * '.join(['offset'] * k)}) AS a{k}" for k in (1, 2, 3, 4)]
+    constants = (f"max({name}) AS {name}" for name in ("n", "q1", "median", "q3", "min", "max"))
     return (
-        _values_with_quartiles(signals)
-        .groupBy("source_file", "n", "q1", "median", "q3")
-        .agg(*exprs("max(value) AS max", "min(value) AS min", "sum(weight * value * value) AS energy", *around_median))
+        _samples_with_quartiles(signals)
+        .selectExpr("*", "if(max > min, (value - median) / (max - min), 0) AS offset")
+        .groupBy("source_file")
+        .agg(*exprs(*constants, "sum(value * value) AS energy", *around_median))
         .selectExpr(
             "*",
             "a2 - a1 * a1 AS m2",
@@ -79,8 +80,8 @@ def _long_amplitudes(signals: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "*",
-            "median + a1 AS mean",
-            "sqrt(m2) AS std",
+            "median + a1 * (max - min) AS mean",
+            "sqrt(m2) * (max - min) AS std",
             "sqrt(energy / n) AS rms",
             *_SHAPE_OF_MOMENTS,
             "q1 AS p25",
@@ -124,20 +125,18 @@ def _find_outliers(strip_nos: pa.Array, cells: pa.Array) -> pa.Array:
 
 
 def _long_outliers(signals: DataFrame) -> DataFrame:
-    excess = "greatest(low_fence - value, value - high_fence)"
-    return (
-        _values_with_quartiles(signals)
-        .selectExpr("*", *FENCES)
-        .groupBy("source_file", "n", "low_fence", "high_fence")
-        .agg(
-            *exprs(
-                "sum(if(value < low_fence, weight, 0)) AS n_low",
-                "sum(if(value > high_fence, weight, 0)) AS n_high",
-                f"min(if({excess} > 0, struct(-{excess}, first_pos, value), null)) AS worst",
-            )
+    samples, excess = _samples_with_quartiles(signals).selectExpr("*", *FENCES), "greatest(low_fence - value, value - high_fence)"
+    counts = samples.groupBy("source_file").agg(
+        *exprs(
+            *(f"max({name}) AS {name}" for name in ("n", "low_fence", "high_fence")),
+            "count_if(value < low_fence) AS n_low",
+            "count_if(value > high_fence) AS n_high",
         )
-        .selectExpr("* EXCEPT (worst)", "worst.first_pos AS worst_pos", "worst.value AS worst_value")
     )
+    # Spark sorts its input to take the least of structs, so only the outliers go there.
+    worst = samples.where(f"{excess} > 0").groupBy("source_file").agg(*exprs(f"min(struct(-{excess}, pos, value)) AS worst"))
+    located = worst.selectExpr("source_file", "worst.pos AS worst_pos", "worst.value AS worst_value")
+    return merge_join(counts, located, ["source_file"], "left")
 
 
 def fence_outliers(signals: DataFrame, stretch_length: int = STRETCH_LENGTH) -> DataFrame:

@@ -3,13 +3,14 @@
 import json
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rotorlens.operators import coverage, recordings
-from rotorlens.operators.framing import complete_frames
-from rotorlens.plans import signals, signals_sql
+from rotorlens.operators.framing import STRETCH_LENGTH, complete_frames
+from rotorlens.plans import signals, signals_sql, spectra
 from rotorlens.sources.tables import read_table
-from tests.support import INF, NAN, assert_matches_sql, assert_rows, recording, shuffled, write_rows
+from tests.support import INF, NAN, assert_matches_sql, assert_rows, recording, shuffled, textbook_features, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +60,63 @@ def test_long_recordings_get_the_same_statistics_and_outliers_as_short_ones(spar
     assert_matches_sql(recordings.fence_outliers(samples, 256), signals_sql.SIGNAL_OUTLIERS, troubled)
 
 
+def textbook_outliers(values):
+    q1, q3 = np.percentile(values, [25, 75])
+    low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    worst = np.maximum(low - values, values - high).argmax()
+    return len(values), low, high, int((values < low).sum()), int((values > high).sum()), int(worst), values[worst]
+
+
+def test_recordings_on_both_sides_of_the_real_limit_equal_numpy(spark):
+    random = np.random.default_rng(5)
+    named = {"long": 40 + random.standard_t(5, STRETCH_LENGTH + 70_001), "short": random.standard_t(5, 3000)}
+    tables = [pa.table({"source_file": [name] * len(x), "pos": np.arange(len(x)), "value": x}) for name, x in named.items()]
+    samples = spark.createDataFrame(pa.concat_tables(tables)).repartition(4).checkpoint()
+    expected = [(name, len(x), *textbook_features(x[None])[:13]) for name, x in named.items()]
+    assert_rows(recordings.amplitude_statistics(samples), expected)
+    assert_rows(recordings.fence_outliers(samples), [(name, *textbook_outliers(x)) for name, x in named.items()])
+
+
+def test_shape_is_the_same_at_extreme_amplitudes_on_both_routes(spark, tmp_path):
+    values = np.random.default_rng(6).standard_t(5, 200)
+    cases = [(scale, start) for scale in (1e80, 1e-90) for start in (0, STRETCH_LENGTH)]
+    rows = [row for scale, start in cases for row in recording(f"{scale} from {start}", scale * values, start)]
+    found = signals.signal_statistics(spark, write_rows(tmp_path, "signals", rows))
+    expected = (*textbook_features(values[None])[6:8], values.std() / values.max())
+    assert_rows(found.selectExpr("kurtosis", "skewness", "std / max"), [expected] * len(cases))
+
+
+def test_windows_envelope_and_class_summary_equal_numpy(spark, tmp_path):
+    random = np.random.default_rng(7)
+    x, other = random.normal(1, 2, 2100), random.normal(size=900)
+    table = write_rows(tmp_path, "signals", recording("IR", x) * 2 + recording("healthy", other))
+
+    def indicators(w):
+        rms, level, peak = np.sqrt(np.mean(w**2)), np.abs(w).mean(), np.abs(w).max()
+        return w.mean(), w.var(), w.std(), rms, np.ptp(w), *textbook_features(w[None])[6:8], peak / rms, rms / level, peak / level
+
+    windows = [("IR", number, *indicators(x[512 * number :][:1024])) for number in range(3)]
+    assert_rows(signals.signal_window_features(spark, table), windows)
+    spans = {start: x[start : start + 11] for start in range(0, len(x), 11)}
+    envelope = [("IR", start // 11, start, len(span), span.min(), span.max()) for start, span in spans.items()]
+    assert_rows(signals.signal_plot_envelope(spark, table).where("source_file = 'IR'"), envelope)
+    classes = [("inner_race", x), ("normal", other)]
+    summary = [(label, 1, len(v), len(v) / 30, v.mean(), v.std(), v.min(), v.max()) for label, v in classes]
+    assert_rows(signals.signal_class_summary(spark, table), summary)
+
+
+def test_indicator_table_equals_numpy(spark, tmp_path):
+    x = np.random.default_rng(8).normal(1, 2, 1024)
+    write_rows(tmp_path, "recordings", [("OR", 12000, 0, 7)])
+    found = spectra.signal_indicator_table(spark, write_rows(tmp_path, "signals", recording("OR", x)))
+    rms, level, peak = np.sqrt(np.mean(x**2)), np.abs(x).mean(), np.abs(x).max()
+    lines, hertz = np.abs(np.fft.rfft(x))[1:], np.arange(1, 513) * 12000 / 1024
+    in_time = rms, np.ptp(x), *textbook_features(x[None])[6:8], peak / rms, rms / level, peak / level
+    centres = np.average(hertz, weights=lines**2), np.average(hertz, weights=lines), np.average(hertz**2, weights=lines) ** 0.5
+    in_frequency = *centres, hertz[lines.argmax()], textbook_features(lines[None])[6]
+    assert_rows(found, [("OR", 0, *in_time, *in_frequency, x.mean(), x.std(), x.var(), "Outer_Race")])
+
+
 def test_many_long_recordings_are_separated_by_a_join(spark, tmp_path, either_join):
     random = np.random.default_rng(3)
     rows = [row for number in range(30) for row in recording(f"r{number}", random.normal(size=10 + 7 * number))]
