@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rotorlens.errors import RotorlensError
 from rotorlens.plans import (
     conditions,
+    csv_profiles,
     end_to_end,
     evaluation,
     exports,
@@ -30,8 +31,8 @@ from rotorlens.plans import (
 from rotorlens.session import LARGE_STATE_SETTINGS, build_session
 from rotorlens.sources.storage import logger, write_table
 from rotorlens.streaming import archives as archive_streams
+from rotorlens.streaming import closed_hours, monitoring
 from rotorlens.streaming import frames as frame_streams
-from rotorlens.streaming import monitoring
 from rotorlens.streaming import scoring as scoring_streams
 
 JOBS = {
@@ -47,6 +48,7 @@ JOBS = {
     "overview": profiling.overview_job,
     "profile": profiling.profile_job,
     "profile-csv": profiling.profile_csv_job,
+    "profile-csv-files": csv_profiles.profile_csv_files_job,
     "compare-conditions": conditions.compare_conditions_job,
     "average-deviation": conditions.average_deviation_job,
     "frequency-deviation": conditions.frequency_deviation_job,
@@ -70,6 +72,7 @@ JOBS = {
     "rescore": scoring.rescore_job,
     "model-card": scoring.model_card_job,
     "diagnose": scoring.diagnose_job,
+    "fault-episodes": scoring.fault_episodes_job,
     "answer-requests": scoring_streams.answer_requests_job,
     "watch-uploads": scoring_streams.watch_uploads_job,
     "refresh-features": archive_streams.refresh_features_job,
@@ -77,7 +80,7 @@ JOBS = {
     "hourly-classes": monitoring.hourly_classes_job,
     "sensor-statistics": monitoring.sensor_statistics_job,
     "baseline-drift": monitoring.baseline_drift_job,
-    "closed-hours": monitoring.closed_hours_job,
+    "closed-hours": closed_hours.closed_hours_job,
 }
 
 
@@ -91,7 +94,7 @@ def _queries(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 
 QUERIES = {
-    **_queries(ingest, frames, signals, spectra, exports, profiling, conditions),
+    **_queries(ingest, frames, signals, spectra, exports, profiling, csv_profiles, conditions),
     **_queries(preparation, training, indicators, end_to_end, evaluation, scoring),
 }
 
@@ -122,6 +125,7 @@ _ARGUMENT_HELP = {
     "n_batches": "number of commits to merge in",
     "every": "keep running with this interval, such as '30 seconds', rather than catch up and stop",
     "max_files": "most files per micro-batch",
+    "max_lead": "how far a time of receipt may be ahead of the rest of the log, such as '6 hours'",
 }
 
 

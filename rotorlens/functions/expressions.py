@@ -91,3 +91,9 @@ def percent(part: str, whole: str | int) -> str:
 def text_lines(text: str) -> str:
     """The non-empty lines of a text whose lines end in LF or CRLF. A null text has none."""
     return rf"array_remove(split(coalesce({text}, ''), '\r?\n'), '')"
+
+
+def pieces_of(array: str, skip: int, size: int) -> str:
+    """An array less its first `skip` elements, cut into at least one `piece` with the place of its `first` element."""
+    starts = f"sequence(0, greatest(size({array}) - {skip + 1}, 0), {size})"
+    return f"transform({starts}, start -> struct(start AS first, slice({array}, start + {skip + 1}, {size}) AS piece))"

@@ -6,11 +6,16 @@ At [a, b] they hold, over the rows that have both: the count, the mean of a, the
 a's squared deviations, and the sum of the products of both deviations.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rotorlens.functions.arrays import as_numbers, pieces
 from rotorlens.functions.expressions import quoted, text_array
@@ -51,8 +56,8 @@ def _of_incomplete_rows(values: np.ndarray) -> np.ndarray:
     return np.stack([n, first + offset, squares, products])
 
 
-def _summarize(batch: pa.RecordBatch) -> np.ndarray:
-    values, width = np.column_stack([as_numbers(column) for column in batch.columns]), batch.num_columns
+def _summarize(values: np.ndarray) -> np.ndarray:
+    width = values.shape[1]
     complete = np.isfinite(values).all(axis=1)
     total = _of_complete_rows(values[complete]) if complete.any() else np.zeros((4, width, width))
     others = values[~complete]
@@ -61,20 +66,54 @@ def _summarize(batch: pa.RecordBatch) -> np.ndarray:
     return total
 
 
+def _pearson(summary: np.ndarray) -> np.ndarray:
+    """The symmetric matrix of correlations, with NaN where either feature is constant."""
+    _, _, squares, products = summary
+    with np.errstate(all="ignore"):
+        upper = np.triu(np.clip(products / np.sqrt(squares) / np.sqrt(squares.T), -1, 1), 1)
+    return np.where((squares > 0) & (squares.T > 0), upper + upper.T + np.eye(len(upper)), np.nan)
+
+
 def correlations(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per ordered pair of features: the rows `n` that have both, and `r`, null if either is constant on them."""
-    values = rows.selectExpr(*(f"double({quoted(feature)}) AS x{place}" for place, feature in enumerate(features)))
-    n, _, squares, products = tree_reduce(values, _summarize, (4, len(features), len(features)), _merge)
 
-    def pearson(a: int, b: int) -> float | None:
-        if not (squares[a, b] > 0 and squares[b, a] > 0):
-            return None
-        return 1.0 if a == b else np.clip(products[a, b] / np.sqrt(squares[a, b]) / np.sqrt(squares[b, a]), -1, 1)
+    def summarize(batch: pa.RecordBatch) -> np.ndarray:
+        return _summarize(np.column_stack([as_numbers(column) for column in batch.columns]))
 
-    cells = [(features[a], features[b], int(n[a, b]), pearson(min(a, b), max(a, b))) for a, b in np.ndindex(n.shape)]
+    values = rows.selectExpr(*(f"double({quoted(feature)}) AS x{place}" for place, feature in enumerate(features)))
+    summary = tree_reduce(values, summarize, (4, len(features), len(features)), _merge)
+    cells = [
+        (features[a], features[b], int(summary[0, a, b]), None if np.isnan(r) else r)
+        for (a, b), r in np.ndenumerate(_pearson(summary))
+    ]
     return small_table(rows.sparkSession, cells, "feature_a string, feature_b string, n bigint, r double")
 
 
+def correlations_by_table(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same for many tables at once, as `place_a`, `place_b`, `n` and `r` beside the `keys` of each.
+
+    `blocks` has any number of rows per table, each with a non-empty `matrix` of some of its rows. They are
+    summarised where they are, so only their summaries meet.
+    """
+
+    def summarize_blocks(matrices: pa.Array) -> pa.Array:
+        blocks = (as_numbers(matrix.values).reshape(len(matrix), -1) for matrix in matrices)
+        return pa.array([_summarize(block).ravel() for block in blocks], pa.list_(pa.float64()))
+
+    def merge_summaries(group: pa.Table) -> pa.Table:
+        flat = as_numbers(group["summary"].combine_chunks()).reshape(len(group), 4, -1)
+        width = math.isqrt(flat.shape[2])
+        summary = reduce(_merge, flat.reshape(-1, 4, width, width))
+        place_a, place_b = np.indices((width, width), np.int32).reshape(2, -1)
+        figures = summary[0].ravel().astype(np.int64), pa.array(_pearson(summary).ravel(), from_pandas=True)
+        return pa.table([*group.select(keys).take(0 * place_a).columns, place_a, place_b, *figures], schema=arrow_schema)
+
+    schema = StructType.fromDDL(f"{blocks.select(*keys).schema.toDDL()}, place_a int, place_b int, n bigint, r double")
+    arrow_schema = to_arrow_schema(schema)
+    summaries = blocks.select(*keys, F.arrow_udf(summarize_blocks, "array<double>")("matrix").alias("summary"))
+    return summaries.groupBy(*keys).applyInArrow(merge_summaries, schema)
+
+
 def strong_pairs(matrix: DataFrame, features: Sequence[str] = FEATURES, both_orders: bool = False) -> DataFrame:
     """The redundant pairs of a correlation matrix: each once with the earlier column first, or in `both_orders`."""
     place_a, place_b = (f"array_position({text_array(features)}, {side})" for side in ("feature_a", "feature_b"))

@@ -26,6 +26,7 @@ from rotorlens.vocabulary import FEATURES
 # The features that box plots compare between classes.
 LEADING_FEATURES = FEATURES[:4]
 HISTOGRAM_BINS = 30
+HISTOGRAM_ENDS = ("min - if(min = max, 0.5D, 0D) AS low", "max + if(min = max, 0.5D, 0D) AS high")
 
 MOMENTS_AND_RANGE = (
     "count(value) AS n",
@@ -114,6 +115,16 @@ def head_and_tail(rows: DataFrame, features: Sequence[str] = FEATURES[:10], coun
     return side("head", True).unionByName(side("tail", False))
 
 
+def bin_of_value(low: str = "low", high: str = "high", n_bins: int = HISTOGRAM_BINS) -> str:
+    """Expression for the `bin` of a `value`; the last bin includes its upper edge."""
+    return f"int(least(floor(try_divide({n_bins} * (value - {low}), {high} - {low})), {n_bins - 1})) AS bin"
+
+
+def bin_edges(low: str = "low", high: str = "high", n_bins: int = HISTOGRAM_BINS) -> list[str]:
+    """Expressions for `bin_low` and `bin_high` of a `bin`."""
+    return [f"{low} + (bin + {step}) * ({high} - {low}) / {n_bins} AS bin_{side}" for step, side in enumerate(["low", "high"])]
+
+
 def histograms(
     rows: DataFrame, features: Sequence[str] = FEATURES, extremes: DataFrame | None = None, n_bins: int = HISTOGRAM_BINS
 ) -> DataFrame:
@@ -123,34 +134,24 @@ def histograms(
     """
     if extremes is None:
         extremes = per_feature(rows, features, [], "min(value) AS min", "max(value) AS max")
-    ends = ("min - if(min = max, 0.5D, 0D) AS low", "max + if(min = max, 0.5D, 0D) AS high")
-    ranges = sorted(extremes.selectExpr("feature_index", *ends).collect())
+    ranges = sorted(extremes.selectExpr("feature_index", *HISTOGRAM_ENDS).collect())
     low, high = (f"{double_array(entry[end] for entry in ranges)}[feature_index]" for end in ("low", "high"))
-    place = f"floor(try_divide({n_bins} * (value - {low}), {high} - {low}))"
     counts = (
         _long_form(rows, features)
         .where("value IS NOT NULL")
-        .groupBy(*exprs("feature_index", f"int(least({place}, {n_bins - 1})) AS bin"))
+        .groupBy(*exprs("feature_index", bin_of_value(low, high, n_bins)))
         .agg(*exprs("count(*) AS n"))
     )
     every_bin = [(entry.feature_index, i) for entry in ranges if entry.low is not None for i in range(n_bins)]
     return (
         small_table(rows.sparkSession, every_bin, "feature_index int, bin int")
         .join(counts, ["feature_index", "bin"], "left")
-        .selectExpr(
-            feature_name(features),
-            "bin",
-            f"{low} + bin * ({high} - {low}) / {n_bins} AS bin_low",
-            f"{low} + (bin + 1) * ({high} - {low}) / {n_bins} AS bin_high",
-            "coalesce(n, 0) AS n",
-        )
+        .selectExpr(feature_name(features), "bin", *bin_edges(low, high, n_bins), "coalesce(n, 0) AS n")
     )
 
 
-def box_statistics(rows: DataFrame, features: Sequence[str] = LEADING_FEATURES) -> DataFrame:
-    """Per feature and class: what a box plot draws, and the mean."""
-    keys = ["feature_index", "label"]
-    values = _long_form(rows.where("label IS NOT NULL"), features, "label").where("value IS NOT NULL")
+def boxes(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of finite `value`s: what a box plot draws, and the mean."""
     return (
         lookup(values, exact_quantiles(values, keys).selectExpr("*", *FENCES), keys)
         .groupBy(*keys, "n", "q1", "median", "q3")
@@ -162,8 +163,11 @@ def box_statistics(rows: DataFrame, features: Sequence[str] = LEADING_FEATURES)
                 "count_if(value < low_fence OR value > high_fence) AS n_fliers",
             )
         )
-        .selectExpr(
-            feature_name(features),
-            *("label", "n", "class_mean", "q1", "median", "q3", "whisker_low", "whisker_high", "n_fliers"),
-        )
+        .select(*keys, "n", "class_mean", "q1", "median", "q3", "whisker_low", "whisker_high", "n_fliers")
     )
+
+
+def box_statistics(rows: DataFrame, features: Sequence[str] = LEADING_FEATURES) -> DataFrame:
+    """The `boxes` per feature and class."""
+    values = _long_form(rows.where("label IS NOT NULL"), features, "label").where("value IS NOT NULL")
+    return boxes(values, ["feature_index", "label"]).selectExpr(feature_name(features), "* EXCEPT (feature_index)")

@@ -9,19 +9,23 @@ from rotorlens.functions.expressions import exprs, text_array
 from rotorlens.models.fault_model import SCORE_COLUMNS, FaultModel, probability_map
 from rotorlens.models.forest import Forest
 from rotorlens.models.training_set import IS_USABLE
+from rotorlens.operators.episodes import fault_episodes
 from rotorlens.operators.evaluation import four_class_matrix, outcome_counts, report_by_class
 from rotorlens.operators.frames import with_features
 from rotorlens.operators.framing import complete_frames
+from rotorlens.operators.joins import lookup
 from rotorlens.operators.recordings import majority_verdicts
 from rotorlens.operators.sizing import small_table, spread, tallied
 from rotorlens.sources.feature_table import read_features, read_labelled
 from rotorlens.sources.requests import parse_requests
 from rotorlens.sources.storage import report, write_document, write_json, write_table
 from rotorlens.sources.tables import read_as, read_table, table_path
-from rotorlens.sources.uploads import parse_uploads, upload_lines
+from rotorlens.sources.uploads import upload_lines, upload_verdicts
 from rotorlens.vocabulary import CLASSES, FEATURES
 from rotorlens.workspace import checkpoint, run_folder, side_by_side
 
+PREDICTIONS_PER_RESPONSE = 50_000
+
 
 def _write_by_outcome(rows: DataFrame, path: str) -> DataFrame:
     """Write `outcome=accepted` and `outcome=rejected` in one pass. The `status` of a rejected row is its reason."""
@@ -58,29 +62,33 @@ def score_one_job(spark: SparkSession, body: str, model: str) -> DataFrame:
 
 def upload_scores(uploads: DataFrame, model: FaultModel) -> DataFrame:
     """The scores of every line of the accepted uploads, and one row with just the `status` for each of the others."""
-    return model.score(upload_lines(parse_uploads(uploads))).drop(*FEATURES)
+    return model.score(upload_lines(uploads)).drop(*FEATURES)
+
 
+def upload_responses(scores: DataFrame, page_size: int = PREDICTIONS_PER_RESPONSE) -> DataFrame:
+    """One response per upload with its `count` and its predictions in line order.
 
-def upload_responses(scores: DataFrame) -> DataFrame:
-    """One response per upload with its predictions in line order. It grows with that one file, not with the table."""
+    That of a very long file continues on further documents, numbered by `page` from 0.
+    """
     prediction = f"struct(line.row_index AS index, line.prediction, line.confidence, {probability_map('line.')})"
-    return (
-        scores.where("status = 'success'")
-        .groupBy("upload_id")
-        .agg(*exprs(f"sort_array(collect_list(struct(row_index, {', '.join(SCORE_COLUMNS)}))) AS lines"))
-        .selectExpr(
-            "upload_id",
-            "'success' AS status",
-            "size(lines) AS count",
-            f"transform(lines, line -> {prediction}) AS predictions",
-        )
+    lines = scores.where("status = 'success'").selectExpr("*", f"row_index DIV {page_size} AS page")
+    long_files = lines.where("page > 0").groupBy("upload_id").agg(*exprs("max(row_index) + 1 AS n_lines"))
+    pages = lines.groupBy("upload_id", "page").agg(
+        *exprs(f"sort_array(collect_list(struct(row_index, {', '.join(SCORE_COLUMNS)}))) AS lines")
+    )
+    return lookup(pages, long_files, ["upload_id"], "left").selectExpr(
+        "upload_id",
+        "'success' AS status",
+        "coalesce(n_lines, size(lines)) AS count",
+        "page",
+        f"transform(lines, line -> {prediction}) AS predictions",
     )
 
 
 def score_uploads_job(spark: SparkSession, uploads: str, model: str, output: str) -> DataFrame:
     """Score every line of uploaded CSV files, write one JSON response per file, and set bad files aside."""
     bodies = read_as(spark, uploads, "score_uploads").select("upload_id", "body")
-    scored = upload_scores(spread(bodies), FaultModel.load(spark, model))
+    scored = upload_scores(bodies, FaultModel.load(spark, model))
     scores = _write_by_outcome(scored, f"{output}/uploads").where("outcome = 'accepted'")
     write_json(upload_responses(scores), f"{output}/responses")
     return scores.select("upload_id", "row_index", *SCORE_COLUMNS)
@@ -137,6 +145,17 @@ def diagnose_job(spark: SparkSession, signals: str, model: str, output: str) ->
     return write_table(majority_verdicts(scored), f"{output}/verdicts")
 
 
+def fault_episodes_job(spark: SparkSession, requests: str, model: str, output: str) -> DataFrame:
+    """Score a request log and list each sensor's fault episodes: when a fault began, its type, and whether it lasts."""
+    fault_model = FaultModel.load(spark, model)
+    log = parse_requests(read_as(spark, requests, "score_requests").drop("received_at").distinct())
+    status = """CASE WHEN status != 'success' THEN status WHEN sensor_id IS NULL THEN 'no_sensor'
+                     WHEN measured_at IS NULL THEN 'no_measurement_time' ELSE status END AS status"""
+    scored = fault_model.score(log).drop(*FEATURES).selectExpr("* EXCEPT (status)", status)
+    counted = _write_by_outcome(scored, f"{output}/requests").where("outcome = 'accepted'")
+    return write_table(fault_episodes(counted), f"{output}/episodes")
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every logged request: exactly 19 numbers, a wrong count, or malformed."""
     return validate_requests_job(spark, table_path(data_dir, "score_requests"), run_folder(spark, "validate_requests"))
@@ -145,7 +164,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every uploaded file, and whether its header names the features in the expected order."""
     uploads = read_table(spark, data_dir, "score_uploads").select("upload_id", "body")
-    return parse_uploads(spread(uploads)).drop("vectors")
+    return upload_verdicts(uploads)
 
 
 def score_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,3 +200,9 @@ def saved_model_card(spark: SparkSession, data_dir: str) -> DataFrame:
 def diagnose_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's verdict on every recording, beside the class that its name claims."""
     return diagnose_job(spark, table_path(data_dir, "signals"), data_dir, run_folder(spark, "diagnose_recordings"))
+
+
+def sensor_fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's unbroken runs of requests that the saved forest does not find healthy."""
+    requests = table_path(data_dir, "score_requests")
+    return fault_episodes_job(spark, requests, data_dir, run_folder(spark, "sensor_fault_episodes"))

@@ -1,8 +1,10 @@
-"""Small unquoted CSV files of unknown layout, as they turn up in a landing folder."""
+"""CSV files of unknown layout, as they turn up in a landing folder."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rotorlens.functions.expressions import decimal_or_null, exprs, text_array, text_lines
+from rotorlens.functions.expressions import decimal_or_null, exprs, once, pieces_of, text_array, text_lines, text_literal
 from rotorlens.sources.landing import with_ending
 
 ENDING = ".csv"
@@ -11,6 +13,19 @@ ENDING = ".csv"
 LABEL_CANDIDATES = ("label", "Label", "fault", "Fault", "class", "Class")
 NEVER_FEATURES = ("label", "label_original", "fault")
 
+# The names that mark the label column when a file is explored, most telling first.
+PROFILE_LABEL_CANDIDATES = ("label", "Label", "class", "fault")
+
+# RFC 4180: a field that starts with a quote runs to the closing one, and doubles those within it.
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORDS_PER_PIECE = 1024
+
+
+def _first_present(candidates: Sequence[str], header: str) -> str:
+    return f"get(filter({text_array(candidates)}, name -> array_contains({header}, name)), 0)"
+
 
 def _lines_by_file(files: DataFrame) -> DataFrame:
     """Each file's `lines` and `header` fields. Invalid UTF-8 has no lines, and no lines means a null header."""
@@ -35,7 +50,7 @@ def csv_previews(files: DataFrame) -> DataFrame:
 
 def csv_columns(files: DataFrame) -> DataFrame:
     """Per column of each CSV file: its missing values, the type that all its values fit, and its role."""
-    label_name = f"get(filter({text_array(LABEL_CANDIDATES)}, name -> array_contains(header, name)), 0)"
+    label_name = _first_present(LABEL_CANDIDATES, "header")
     present = "line_no > 0 AND cell != ''"
     return (
         _lines_by_file(files)
@@ -62,3 +77,29 @@ def csv_columns(files: DataFrame) -> DataFrame:
             f"NOT (is_text OR is_label OR array_contains({text_array(NEVER_FEATURES)}, column_name)) AS is_feature",
         )
     )
+
+
+def _fields(record: str) -> str:
+    """The unquoted fields of a record. Most have no quote, and splitting them is several times faster."""
+    unquoted = f"""if(startswith(field, '"'), replace(regexp_replace(field, {text_literal(f"^{_QUOTED}")}, '$1'), '""', '"'), field)"""
+    matched = f"regexp_extract_all(',' || {record}, {text_literal(f',({_FIELD})')})"
+    return f"""if(contains({record}, '"'), transform({matched}, field -> {unquoted}), split({record}, ','))"""
+
+
+def quoted_csv_pieces(files: DataFrame) -> DataFrame:
+    """Replace each file's `content` by its `header` and its data `rows` of fields, in pieces from row `first` on.
+
+    Quoting is honoured, empty lines are skipped, and a long file is dealt over many tasks. Every file has a piece
+    with `first` 0; its header is null if it is empty or not `is_text`. `label_no` counts the label column from 1.
+    """
+    records = f"array_remove(regexp_extract_all(coalesce(text, ''), {text_literal(_RECORD)}), '')"
+    label_no = f"int(array_position(header, {_first_present(PROFILE_LABEL_CANDIDATES, 'header')})) AS label_no"
+    return (
+        files.selectExpr("* EXCEPT (content)", "try_validate_utf8(string(content)) AS text")
+        .selectExpr("* EXCEPT (text)", "text IS NOT NULL AS is_text", f"{once(records)} AS records")
+        .selectExpr("*", f"{once(_fields('get(records, 0)'))} AS header")
+        .selectExpr("* EXCEPT (records)", label_no, f"{pieces_of('records', 1, _RECORDS_PER_PIECE)} AS pieces")
+        .selectExpr("* EXCEPT (pieces)", "inline_outer(pieces)")
+        .repartition("file_id", "first")
+        .selectExpr("* EXCEPT (piece)", f"transform(piece, record -> {_fields('record')}) AS rows")
+    )

@@ -2,18 +2,27 @@
 
 import json
 import math
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorlens.functions.expressions import matches, once
+from rotorlens.functions.expressions import once, text_literal
 from rotorlens.vocabulary import FEATURES
 
-# The body that nearly every client sends: one member, an array of JSON numbers.
+# The body that nearly every client sends: an array of JSON numbers, perhaps beside members without nested objects.
 _SPACE = r"[ \t\r\n]*+"
 _NUMBER = rf"{_SPACE}-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+{_SPACE}"
-_PLAIN_BODY = rf'{_SPACE}\{{{_SPACE}"features"{_SPACE}:{_SPACE}\[{_NUMBER}(?:,{_NUMBER})*+\]{_SPACE}\}}{_SPACE}'
+_UNESCAPED = r'[^"\\\x00-\x1f]'
+_STRING = rf'"(?:{_UNESCAPED}++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"'
+_SCALAR = rf"(?>{_NUMBER}|{_SPACE}(?:{_STRING}|true|false|null){_SPACE})"
+_FLAT_VALUE = rf"(?>{_SCALAR}|{_SPACE}\[(?:{_SCALAR}(?:,{_SCALAR})*+|{_SPACE})\]{_SPACE})"
+_OTHER_MEMBER = rf'{_SPACE}(?!"features")"{_UNESCAPED}*+"{_SPACE}:{_FLAT_VALUE}'
+_FEATURES_MEMBER = rf'{_SPACE}"features"{_SPACE}:{_SPACE}\[({_NUMBER}(?:,{_NUMBER})*+)\]{_SPACE}'
+_PLAIN_BODY = rf"\A{_SPACE}\{{(?:{_OTHER_MEMBER},)*+{_FEATURES_MEMBER}(?:,{_OTHER_MEMBER})*+\}}{_SPACE}\z"
+
+_BRACKET_OR_TEXT = re.compile(r'[][{}]|(?:"(?:[^"\\]++|\\.?)*+"?|[^][{}"]++)++', re.DOTALL)
 
 _IS_ACCEPTED = f"n_features = {len(FEATURES)}"
 
@@ -22,10 +31,32 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def _loads(text: str) -> object:
+    return json.loads(text, parse_int=float, parse_constant=_refuse_constant)
+
+
+def _without_depth(body: str) -> str:
+    """Check and then empty everything below the members' own brackets, innermost first, so without recursion."""
+    levels: list[list[str]] = [[]]
+    for token in _BRACKET_OR_TEXT.findall(body):
+        if token in ("[", "{"):
+            levels.append([])
+        levels[-1].append(token)
+        if token in ("]", "}") and len(levels) > 1:
+            _loads(closed := "".join(levels.pop()))
+            levels[-1].append(closed if len(levels) <= 2 else "[]")
+    if len(levels) > 1:
+        raise ValueError("A bracket is never closed.")
+    return "".join(levels[0])
+
+
 def _strict_features(body: str) -> list[float] | None:
     try:
-        document = json.loads(body, parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        try:
+            document = _loads(body)
+        except RecursionError:
+            document = _loads(_without_depth(body))
+    except ValueError:
         return None
     values = document.get("features") if isinstance(document, dict) else None
     if isinstance(values, list) and all(isinstance(value, float) and math.isfinite(value) for value in values):
@@ -46,13 +77,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     needed because `from_json` forgives trailing text, and a bad member after a good one of
     the same name.
     """
-    plain_values = "CAST(split(substring_index(substring_index(body, '[', -1), ']', 1), ',') AS array<double>)"
+    listed = f"regexp_extract(body, {text_literal(_PLAIN_BODY)})"
+    numbers = "if(listed != '', CAST(split(listed, ',') AS array<double>), unusual)"
     overflows = "greatest(array_max(numbers), -array_min(numbers)) = double('inf')"
     strict_parser = F.arrow_udf(_parse_unusual_bodies, "array<double>")
     return (
-        requests.selectExpr("*", f"{once(matches('body', _PLAIN_BODY))} AS is_plain")
-        .withColumn("unusual", strict_parser(F.expr("if(is_plain, null, body)")))
-        .selectExpr("*", f"{once(f'if(is_plain, {plain_values}, unusual)')} AS numbers")
+        requests.selectExpr("*", f"{once(listed)} AS listed")
+        .withColumn("unusual", strict_parser(F.expr("if(listed != '', null, body)")))
+        .selectExpr("*", f"{once(numbers)} AS numbers")
         .selectExpr("*", f"if({overflows}, null, array_size(numbers)) AS n_features")
         .selectExpr(
             *(name for name in requests.columns if name != "body"),

@@ -16,6 +16,7 @@ SCHEMAS = {
         f"sample_id bigint, {double_fields(FEATURES)}, label string, label_original string, source_file string"
     ),
     "feature_lines": "export_id bigint, line_no bigint, line string",
+    "feature_csvs": "file_id bigint, file_name string, content binary",
     "past_predictions": "run_id bigint, model string, sample_id bigint, prediction string",
     "score_requests": (
         "request_id bigint, sensor_id bigint, measured_at timestamp_ntz, received_at timestamp_ntz, body string"

@@ -2,38 +2,41 @@
 
 from pyspark.sql import DataFrame
 
-from rotorlens.functions.expressions import DECIMAL, exprs, matches, text_lines, text_literal
+from rotorlens.functions.expressions import DECIMAL, exprs, matches, pieces_of, text_lines, text_literal
+from rotorlens.operators.joins import lookup
+from rotorlens.operators.sizing import measure
 from rotorlens.vocabulary import FEATURES
+from rotorlens.workspace import checkpoint
 
 _NUMBER_LINE = f"{DECIMAL}(?:,{DECIMAL}){{{len(FEATURES) - 1}}}"
 _LINES_PER_PIECE = 256
 
 
-def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Replace each upload's `body` by its shape, its data lines as `vectors`, and a `status`.
-
-    One bad line rejects the whole file. Features are taken by position, so a header
-    that differs from the expected one is flagged but is no reason to reject.
-    """
+def _parsed_pieces(uploads: DataFrame) -> DataFrame:
+    """Each upload's data lines as `vectors`, from line `first` on. A long file is dealt over many tasks to be parsed."""
     vector = f"if({matches('line', _NUMBER_LINE)}, CAST(split(line, ',') AS array<double>), null)"
+    pieces = uploads.selectExpr("* EXCEPT (body)", f"{text_lines('body')} AS lines").selectExpr(
+        "* EXCEPT (lines)",
+        "coalesce(array_size(split(get(lines, 0), ',')), 0) AS n_columns",
+        f"get(lines, 0) <=> {text_literal(','.join(FEATURES))} AS header_matches",
+        f"{pieces_of('lines', 1, _LINES_PER_PIECE)} AS pieces",
+    )
+    return (
+        pieces.selectExpr("* EXCEPT (pieces)", "inline_outer(pieces)")
+        .repartition("upload_id", "first")
+        .selectExpr("* EXCEPT (piece)", f"transform(piece, line -> {vector}) AS vectors")
+    )
+
+
+def _verdicts(pieces: DataFrame) -> DataFrame:
     is_bad = "vector IS NULL OR greatest(array_max(vector), -array_min(vector)) = double('inf')"
+    counts = "sum(size(vectors)) AS n_rows", f"sum(size(filter(vectors, vector -> {is_bad}))) AS n_bad_rows"
     return (
-        uploads.selectExpr("* EXCEPT (body)", f"{text_lines('body')} AS lines")
+        pieces.groupBy(*(name for name in pieces.columns if name not in ("first", "vectors")))
+        .agg(*exprs(*counts))
         .selectExpr(
-            "* EXCEPT (lines)",
-            "get(lines, 0) AS header",
-            f"transform(slice(lines, 2, size(lines)), line -> {vector}) AS vectors",
-        )
-        .selectExpr(
-            "* EXCEPT (header, vectors)",
-            "coalesce(array_size(split(header, ',')), 0) AS n_columns",
-            "bigint(size(vectors)) AS n_rows",
-            f"bigint(size(filter(vectors, vector -> {is_bad}))) AS n_bad_rows",
-            f"header <=> {text_literal(','.join(FEATURES))} AS header_matches",
-            "vectors",
-        )
-        .selectExpr(
-            "*",
+            "* EXCEPT (header_matches)",
+            "header_matches",
             f"""CASE WHEN n_rows = 0 THEN 'empty'
                      WHEN n_columns != {len(FEATURES)} THEN 'wrong_count'
                      WHEN n_bad_rows > 0 THEN 'bad_rows'
@@ -42,18 +45,27 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def upload_lines(parsed: DataFrame) -> DataFrame:
-    """One row per data line of an accepted upload, and one without a `row_index` for a rejected one.
+def upload_verdicts(uploads: DataFrame) -> DataFrame:
+    """Replace each upload's `body` by its shape and a `status`.
 
-    The lines of a long file are dealt over many tasks.
+    One bad line rejects the whole file. Features are taken by position, so a header
+    that differs from the expected one is flagged but is no reason to reject.
     """
-    lines = "posexplode_outer(if(status = 'success', vectors, null)) AS (row_index, vector)"
-    return (
-        parsed.selectExpr("* EXCEPT (n_columns, n_rows, n_bad_rows, header_matches, vectors)", lines)
-        .repartition(*exprs("upload_id", f"row_index DIV {_LINES_PER_PIECE}"))
+    return _verdicts(_parsed_pieces(uploads))
+
+
+def upload_lines(uploads: DataFrame) -> DataFrame:
+    """One row of features per data line of an accepted upload, and one with just the `status` for a rejected one."""
+    pieces, carried = checkpoint(_parsed_pieces(uploads)), [name for name in uploads.columns if name != "body"]
+    rejected = measure(_verdicts(pieces).where("status != 'success'").select(*carried, "status"))
+    accepted = (
+        lookup(pieces, rejected, ["upload_id"], "left_anti")
+        .selectExpr(*carried, "first", "posexplode(vectors) AS (place, vector)")
         .selectExpr(
-            "* EXCEPT (row_index, vector)",
-            "bigint(row_index) AS row_index",
+            *carried,
+            "'success' AS status",
+            "bigint(first + place) AS row_index",
             *(f"vector[{place}] AS {name}" for place, name in enumerate(FEATURES)),
         )
     )
+    return accepted.unionByName(rejected.table, allowMissingColumns=True)

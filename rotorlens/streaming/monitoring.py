@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.errors import UnusableDataError
-from rotorlens.functions.clock import utc_instant, utc_zoneless
+from rotorlens.functions.clock import utc_zoneless
 from rotorlens.functions.expressions import double_array, exprs, percent
 from rotorlens.models.fault_model import FaultModel
 from rotorlens.operators.baseline import class_means, healthy_means
@@ -20,14 +20,7 @@ from rotorlens.operators.profile import MOMENTS_AND_RANGE, per_feature
 from rotorlens.sources.feature_table import read_features
 from rotorlens.sources.keyed_table import KeyedTable
 from rotorlens.sources.requests import parse_requests
-from rotorlens.streaming.running import (
-    attend,
-    each_request_once,
-    launch,
-    stream_table,
-    with_event_time,
-    without_nearby_copies,
-)
+from rotorlens.streaming.running import attend, each_request_once, launch, stream_table, with_event_time
 from rotorlens.vocabulary import CLASSES, FEATURES
 
 # How long after its measurement a request may be received and still count.
@@ -66,8 +59,11 @@ def _monitor(
     return table.read()
 
 
-def _class_shares(scored: DataFrame) -> DataFrame:
-    """The classes are columns of one aggregate, so their shares need no second aggregation of the stream."""
+def class_shares(scored: DataFrame) -> DataFrame:
+    """Count, share and mean confidence per `window` and predicted class.
+
+    The classes are columns of one aggregate, so their shares need no second aggregation of the stream.
+    """
     entries = ", ".join(
         f"""struct('{name}' AS prediction, count_if(prediction = '{name}') AS n,
             avg(if(prediction = '{name}', confidence, null)) AS mean_confidence)"""
@@ -86,7 +82,7 @@ def hourly_classes(requests: DataFrame, model: FaultModel, output: str, every: s
     """Keep the count, share and mean confidence of each predicted class per hour."""
 
     def aggregate(counted: DataFrame) -> DataFrame:
-        return _class_shares(model.score(counted).selectExpr("*", "window(event_time, '1 hour')"))
+        return class_shares(model.score(counted).selectExpr("*", "window(event_time, '1 hour')"))
 
     return _monitor(requests, aggregate, ["window_start"], output, every)
 
@@ -119,27 +115,6 @@ def baseline_drift(
     return _monitor(requests, aggregate, ["window_start", "prediction"], output, every)
 
 
-def closed_hours(requests: DataFrame, model: FaultModel, output: str, every: str | None = None) -> DataFrame:
-    """Publish each hour's class counts once, when measurements two hours past its end have been seen.
-
-    Requests for a closed hour are dropped and its state is freed, so this monitor runs in
-    bounded memory. Requests stamped ahead of their receipt are ignored: one wrong sensor
-    clock would otherwise close every open hour.
-    """
-    fresh = (
-        parse_requests(without_nearby_copies(requests.where("measured_at <= received_at"), "request_id"))
-        .where("status = 'success'")
-        .selectExpr("request_id", *FEATURES, f"{utc_instant('measured_at')} AS measured")
-        .withWatermark("measured", ALLOWED_DELAY)
-        # With the window as its event time, a request is only too late once its whole hour is.
-        .selectExpr("request_id", *FEATURES, "window(measured, '1 hour')")
-        .dropDuplicates(["request_id", "window"])
-    )
-    hours = _class_shares(model.score(fresh))
-    attend(launch(hours.writeStream.format("parquet").option("path", f"{output}/hours"), output, "hours", every))
-    return requests.sparkSession.read.schema(hours.schema).parquet(f"{output}/hours")
-
-
 def hourly_classes_job(
     spark: SparkSession, inbox: str, model: str, output: str, every: str | None = None, max_files: int | None = None
 ) -> DataFrame:
@@ -168,11 +143,3 @@ def baseline_drift_job(
     requests = stream_table(spark, inbox, "score_requests", max_files)
     labelled = read_features(spark, features)
     return baseline_drift(requests, labelled, FaultModel.load(spark, model), output, every)
-
-
-def closed_hours_job(
-    spark: SparkSession, inbox: str, model: str, output: str, every: str | None = None, max_files: int | None = None
-) -> DataFrame:
-    """Publish each hour's class counts once and for good, dropping requests for hours that have closed."""
-    requests = stream_table(spark, inbox, "score_requests", max_files)
-    return closed_hours(requests, FaultModel.load(spark, model), output, every)

@@ -56,7 +56,7 @@ def test_stratified_split_does_not_shuffle_the_table(spark, data_dir):
 
 def test_filter_on_the_status_does_not_parse_requests_again(spark, data_dir):
     plan = plan_of(parse_requests(read_table(spark, data_dir, "score_requests")).where("status = 'success'"))
-    assert (plan.count("ArrowEvalPython"), plan.count("RLIKE")) == (1, 1)
+    assert (plan.count("ArrowEvalPython"), plan.count("regexp_extract")) == (1, 1)
 
 
 def test_filters_on_features_and_predictions_compute_neither_again(spark, data_dir, saved_model):

@@ -85,6 +85,7 @@ STATED_IN_SQL = {
     scoring.saved_model_class_report: scoring_sql.SAVED_MODEL_CLASS_REPORT,
     scoring.saved_model_card: scoring_sql.MODEL_CARD,
     scoring.diagnose_recordings: scoring_sql.RECORDING_DIAGNOSES,
+    scoring.sensor_fault_episodes: scoring_sql.FAULT_EPISODES,
 }
 
 

@@ -9,9 +9,20 @@ from rotorlens.errors import MissingInputError, UnusableDataError
 from rotorlens.models.fault_model import SCORE_COLUMNS, FaultModel
 from rotorlens.models.forest import Forest
 from rotorlens.plans import scoring
+from rotorlens.sources import requests
 from rotorlens.sources.tables import read_table
 from rotorlens.vocabulary import CLASSES, FEATURES
-from tests.support import assert_rows, feature_row, recording, request_body, upload_body, write_rows, write_stump
+from tests.support import (
+    assert_rows,
+    feature_row,
+    recording,
+    request_body,
+    settings,
+    shuffled,
+    upload_body,
+    write_rows,
+    write_stump,
+)
 
 NOON = datetime(2025, 3, 3, 12)
 
@@ -29,10 +40,15 @@ def test_only_one_json_object_with_finite_numbers_is_well_formed(spark, tmp_path
         '{"features": "first", "features": [1, 2]}': 2,
         '{"f\\u0065atures": [' + "9" * 300 + "]}": 1,
         '{"features": [' + ",".join(["1"] * 50_000) + "]}": 50_000,
+        '{"a": "\\"features\\": [1]", "features": [1, 2], "b": [], "c": [null, "]"], "d": -1e3}': 2,
+        '{"features": [1], "deep": ' + '[{"a]": ' * 50_000 + "0" + "}]" * 50_000 + "}": 1,
     }
     malformed = [None, "", "null", "[1]", '[{"features": [1]}]', '{"Features": [1]}', "{'features': [1]}"]
     malformed += ['{"features": [1]', '{"features": [1]} x', '{"features": [1]}{}', '{"features": [1], "features": 2}']
     malformed += ['{"features": null}', '{"features": "[1]"}', '{"features": [1], "other": NaN}', "[" * 100_000]
+    malformed += [f'{{"features": [1], "a": {value}}}' for value in ('"\\x"', '"\n"', "01", "[1,]", "nul", "", "1,")]
+    malformed += ['{"features": [1], "deep": ' + "[" * 50_000 + "1 2" + "]" * 50_000 + "}"]
+    malformed += ['{"features": ' + "[" * 50_000 + "]" * 50_000 + "}"]
     elements = ["null", '"1"', "true", "NaN", "-Infinity", "1e999", "-1e999", "9" * 400, "[1]"]
     elements += ["01", "1.", ".5", "+1", ""]
     malformed += [f'{{"features": [1, {element}]}}' for element in elements]
@@ -45,6 +61,33 @@ def test_only_one_json_object_with_finite_numbers_is_well_formed(spark, tmp_path
     )
 
 
+def test_flat_extra_members_never_reach_the_python_parser(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(requests, "_strict_features", lambda body: None)
+    bodies = ['{"site": "Süd \\u00e9", "features": [1, 2], "firmware": 2.1, "tags": ["a"], "ok": true}']
+    bodies += ['{"site": {}, "features": [1, 2]}']
+    table = write_rows(tmp_path, "score_requests", [(i, 1, NOON, NOON, body) for i, body in enumerate(bodies)])
+    assert_rows(scoring.validate_requests(spark, table).drop("status"), [(0, 2), (1, None)])
+
+
+def test_episodes_are_runs_of_faults_in_the_order_of_measurement(spark, tmp_path, either_join):
+    def at(hour):
+        return NOON.replace(hour=hour)
+
+    history = [(1, 1, 9), (1, 2, 9), (1, 2, 0), (1, 2, 9), (1, 9, 9), (2, 0, 9), (2, 1, 0), (3, 0, 0), (None, 0, 9)]
+    rows = [(i, sensor, at(hour), NOON, request_body(value)) for i, (sensor, hour, value) in enumerate(history)]
+    rows += [(20, 1, None, NOON, request_body(0)), (21, 1, at(5), NOON, "{")]
+    log, out = f"{write_rows(tmp_path, 'score_requests', shuffled(rows * 2))}/score_requests.parquet", tmp_path / "out"
+    expected = [(1, 1, at(1), at(2), at(2), 2), (1, 2, at(2), at(9), None, 2), (2, 1, at(0), at(0), at(1), 1)]
+    found = scoring.fault_episodes_job(spark, log, write_stump(tmp_path), str(out))
+    assert_rows(found, [(*episode, "Inner_Race", 0.5) for episode in expected])
+    uncounted = spark.read.parquet(str(out / "requests/outcome=rejected")).select("request_id", "status")
+    assert_rows(uncounted, [(8, "no_sensor"), (20, "no_measurement_time"), (21, "malformed")])
+
+
+def test_empty_log_has_no_episodes(spark, tmp_path):
+    assert scoring.sensor_fault_episodes(spark, write_rows(write_stump(tmp_path), "score_requests", [])).isEmpty()
+
+
 def test_requests_get_json_responses_and_a_value_on_the_threshold_goes_left(spark, tmp_path):
     bodies = [request_body(3), request_body(3.0000001), '{"features": [1]}']
     table = write_rows(tmp_path, "score_requests", [(i, 1, NOON, NOON, body) for i, body in enumerate(bodies)])
@@ -89,6 +132,17 @@ def test_each_accepted_upload_gets_one_response_in_line_order(spark, tmp_path):
     assert_rows(rejected.select("upload_id", "status"), [(2, "bad_rows")])
 
 
+def test_long_upload_is_parsed_by_many_tasks_and_answered_in_pages(spark, tmp_path):
+    rows = [(1, NOON, upload_body(*range(5000))), (2, NOON, upload_body(*range(5000), "x"))]
+    uploads = read_table(spark, write_rows(write_stump(tmp_path), "score_uploads", rows), "score_uploads")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scores = scoring.upload_scores(uploads, FaultModel.load(spark, str(tmp_path)))
+    assert scores.where("upload_id = 1").selectExpr("spark_partition_id()").distinct().count() > 4
+    assert_rows(scores.where("upload_id = 2").select("status"), [("bad_rows",)])
+    pages = scoring.upload_responses(scores, 2000).select("page", "count", "predictions.index")
+    assert_rows(pages, [(page, 5000, list(range(5000))[2000 * page :][:2000]) for page in range(3)])
+
+
 def test_rescoring_has_a_row_for_every_class_and_counts_unusable_rows(spark, tmp_path):
     samples = [("Ball", 9.0), ("Ball", 1.0), ("Unknown", 1.0), ("Ball", None)]
     rows = [feature_row(number, *sample) for number, sample in enumerate(samples)]
@@ -98,6 +152,21 @@ def test_rescoring_has_a_row_for_every_class_and_counts_unusable_rows(spark, tmp
     assert json.loads((tmp_path / "out/report.json").read_text()) == {"usable_rows": 2, "unusable_rows": 2}
 
 
+def test_class_report_of_the_saved_model_by_hand(spark, tmp_path):
+    samples = [("Normal", 1.0)] * 3 + [("Normal", 9.0), ("Inner_Race", 9.0), ("Ball", 1.0)]
+    write_rows(write_stump(tmp_path), "feature_rows", [feature_row(i, *sample) for i, sample in enumerate(samples)])
+    assert_rows(
+        scoring.saved_model_class_report(spark, str(tmp_path)).drop("model", "is_average"),
+        [
+            ("Ball", 0, 0, 0, 1),
+            ("Inner_Race", 1 / 2, 1, 2 / 3, 1),
+            ("Normal", 3 / 4, 3 / 4, 3 / 4, 4),
+            ("macro avg", 5 / 12, 7 / 12, 17 / 36, 6),
+            ("weighted avg", 7 / 12, 2 / 3, 11 / 18, 6),
+        ],
+    )
+
+
 def test_card_without_usable_rows_has_no_accuracy(spark, tmp_path):
     source = f"{write_rows(tmp_path, 'feature_rows', [])}/feature_rows.parquet"
     scoring.model_card_job(spark, source, write_stump(tmp_path), str(tmp_path / "out"))

@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from rotorlens.errors import UnusableDataError
 from rotorlens.session import LARGE_STATE_SETTINGS
 from rotorlens.sources.keyed_table import KeyedTable
-from rotorlens.streaming import archives, frames, monitoring, scoring
+from rotorlens.streaming import archives, closed_hours, frames, monitoring, scoring
+from rotorlens.streaming.deliveries import WatchedFolder
 from rotorlens.streaming.running import HORIZON_SETTING, stream_table
 from tests.support import (
     NAN,
@@ -176,16 +177,33 @@ def test_drift_needs_a_whole_baseline(spark, tmp_path, label, message):
         monitoring.baseline_drift_job(spark, inbox, features, write_stump(tmp_path), str(tmp_path / "out"))
 
 
-def test_closed_hours_are_published_once_and_never_revised(spark, tmp_path):
-    def after(*requests):
-        inbox = deliver(tmp_path / "inbox", "score_requests", requests)
-        hours = monitoring.closed_hours_job(spark, inbox, write_stump(tmp_path), str(tmp_path / "out"))
-        return hours.select("window_start", "n")
+class TestClosedHours:
+    @pytest.fixture
+    def after(self, spark, tmp_path):
+        def hours_after(*requests):
+            inbox = deliver(tmp_path / "inbox", "score_requests", requests)
+            hours = closed_hours.closed_hours_job(spark, inbox, write_stump(tmp_path), str(tmp_path / "out"))
+            return hours.select("window_start", "n")
 
-    wrong_clock = request(9, 99, delay=-95)
-    assert_rows(after(request(1, 1.5), request(2, 2.1), request(3, 4.9), wrong_clock), [(at(1), 1)])
-    too_late, late_but_open = request(4, 1.6, delay=4), request(5, 2.2, delay=3)
-    assert_rows(after(too_late, late_but_open, request(2, 2.1), request(6, 5)), [(at(1), 1), (at(2), 2)])
+        return hours_after
+
+    def test_hours_are_published_once_and_never_revised(self, spark, after, tmp_path):
+        wrong_clock, before_1970 = request(9, 99, delay=-95), request(8, -500_000, delay=500_002)
+        assert_rows(after(request(1, 1.5), request(2, 2.1), request(3, 4.9), wrong_clock, before_1970), [(at(1), 1)])
+        too_late, late_but_open, broken = request(4, 1.6, delay=4), request(5, 2.2, delay=3), (7, 1, at(5), at(5), "{")
+        assert_rows(after(too_late, late_but_open, broken, request(2, 2.1), request(6, 5)), [(at(1), 1), (at(2), 2)])
+        rejects = spark.read.parquet(str(tmp_path / "out/rejects")).select("request_id", "reason")
+        assert_rows(rejects, [(9, "stamped_ahead"), (8, "late"), (4, "late"), (7, "malformed")])
+
+    def test_one_request_far_ahead_closes_nothing_but_a_log_that_moves_on_does(self, spark, after, tmp_path, monkeypatch):
+        stop_after_first_call(monkeypatch, closed_hours, "write_document")
+        with pytest.raises(StreamingQueryException):
+            after(request(1, 1.5), request(2, 2.1), request(3, 5000))
+        assert_rows(after(request(4, 2.5), request(5, 5)), [(at(1), 1), (at(2), 2)])
+        after_a_pause = (request(number, 900 + number / 10) for number in (6, 7, 8))
+        assert_rows(after(*after_a_pause), [(at(1), 1), (at(2), 2), (at(5), 1)])
+        rejects = spark.read.parquet(str(tmp_path / "out/rejects")).select("request_id", "reason")
+        assert_rows(rejects, [(3, "implausible_time")])
 
 
 def test_frames_complete_across_batches_and_restarts_and_appear_once(spark, tmp_path):
@@ -239,3 +257,47 @@ def test_archives_are_picked_up_from_a_landing_folder(spark, tmp_path):
     backdated.write_bytes(archive(1))
     os.utime(backdated, (10**9, 10**9))
     assert archives.refresh_features_job(spark, str(landing), str(tmp_path / "out")).count() == 3
+
+
+def test_overwritten_archive_replaces_its_frames_even_with_an_older_time(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    path, arguments = tmp_path / "landing/rig [1] 50% ü.npz", (spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    for n_frames, modified in [(3, 10**9), (1, 10**9 + 5), (2, 10**8)]:
+        path.write_bytes(archive(n_frames))
+        os.utime(path, (modified, modified))
+        assert_rows(archives.refresh_features_job(*arguments).select("file_name"), [(path.name,)] * n_frames)
+    archives.refresh_features_job(*arguments)
+    assert len(list(tmp_path.glob("out/manifest/*/*.parquet"))) == 3
+
+
+def test_overwritten_hidden_and_withdrawn_uploads_get_receipts_of_their_own(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    for name in ("a.csv", "_b.csv", "c.csv"):
+        (landing / name).write_text(upload_body(0))
+    WatchedFolder(spark, str(landing), "*", "*.csv", output).survey()
+    (landing / "c.csv").rename(tmp_path / "c.csv")
+    scoring.watch_uploads_job(spark, str(landing), write_stump(tmp_path), output)
+    (landing / "a.csv").write_text(upload_body(0, 9))
+    assert scoring.watch_uploads_job(spark, str(landing), str(tmp_path), output).select("upload_id").distinct().count() == 4
+    assert_rows(
+        spark.read.parquet(f"{output}/receipts").select("file_name", "status", "n_scored"),
+        [("a.csv", "success", 1), ("a.csv", "success", 2), ("_b.csv", "hidden_name", 0), ("c.csv", "withdrawn", 0)],
+    )
+
+
+def test_watcher_with_an_interval_goes_on_surveying(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    folder, seen = WatchedFolder(spark, str(tmp_path / "landing"), "*", "*", str(tmp_path / "out")), []
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(folder.process, lambda batch, _: seen.extend(batch.collect()), "1 second")
+        deadline = time.monotonic() + 120
+        while len(spark.streams.active) < 2 and not job.done() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        (tmp_path / "a.csv").write_text("late")
+        (tmp_path / "a.csv").rename(tmp_path / "landing/a.csv")
+        while not seen and not job.done() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.stop()
+    assert [(row.file_name, row.content) for row in seen] == [("a.csv", b"late")]
