@@ -107,7 +107,7 @@ def compare_digests(first: str | None, second: str | None) -> float:
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """How alike two columns of digests are, from 0 to 1. Equal digests give 1; an empty or null one gives 0 otherwise."""
+    """How alike two columns of digests are, from 0 to 1. Equal ones give 1, and else an empty or null one gives 0."""
 
     def compare(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
         return pa.array(map(compare_digests, firsts.to_pylist(), seconds.to_pylist()), pa.float64())
@@ -135,7 +135,8 @@ class Fingerprinter:
         precedence = self.precedence
 
         def fingerprint(texts: pa.Array) -> pa.Array:
-            parts = (_digests(Texts.of(chunk["text"]), precedence) for chunk in chunks([pa.record_batch({"text": texts})]))
+            batch = pa.record_batch({"text": texts})
+            parts = (_digests(Texts.of(chunk["text"]), precedence) for chunk in chunks([batch]))
             return pa.array([digest for part in parts for digest in part], pa.string())
 
         return F.arrow_udf(fingerprint, "string")(text)

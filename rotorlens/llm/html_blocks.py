@@ -19,7 +19,9 @@ _INLINE = frozenset(
     "small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INVISIBLE = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+_INVISIBLE = frozenset(
+    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -81,7 +83,7 @@ _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class Block(NamedTuple):
-    """Text between two block tags. `path` has the bits of all elements around it, and `parent` those of the innermost."""
+    """Text between two block tags. `path` has the bits of all elements around it, `parent` those of the innermost."""
 
     text: str
     path: int

@@ -49,7 +49,8 @@ def trigram_vectors(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     blocks = np.arange(dimensions // 64, dtype=np.uint64)
     bound = np.zeros((len(trigrams), len(blocks)), np.uint64)
     for place in range(3):
-        letters, uses = np.unique(trigrams >> place * _CODE_POINT_BITS & (1 << _CODE_POINT_BITS) - 1, return_inverse=True)
+        points = (trigrams >> place * _CODE_POINT_BITS) % (1 << _CODE_POINT_BITS)
+        letters, uses = np.unique(points, return_inverse=True)
         seeds = np.repeat(letters.astype(np.uint64)[:, None] + 1, len(blocks), axis=1)
         bound ^= np.roll(mix(chain(seeds, blocks)), place, axis=1)[uses]
     return np.unpackbits(bound.view(np.uint8), axis=1)
@@ -124,4 +125,5 @@ class LanguageProfiles:
             best = np.where(norms.any(axis=1), cosines.argmax(axis=1), -1)
             return [names[best], cosines[rows, best].clip(0, 1)]
 
-        return with_results(docs, compare_profiles, "lang_pred string, score double", valid_text(), chunk_size=_CHUNK_SIZE)
+        schema = "lang_pred string, score double"
+        return with_results(docs, compare_profiles, schema, valid_text(), chunk_size=_CHUNK_SIZE)

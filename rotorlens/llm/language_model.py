@@ -84,7 +84,8 @@ def _trained(network: LogBilinear, frequent: _Frequent, docs: DataFrame, seed: i
             yield pa.record_batch({"n_tokens": [n_tokens], "state": [copy.state.tobytes()]})
 
     def weighted_sum(copies: pa.RecordBatch) -> np.ndarray:
-        return sum(row["n_tokens"] * np.append(np.frombuffer(row["state"], np.float32), 1) for row in copies.to_pylist())
+        rows = copies.to_pylist()
+        return sum(row["n_tokens"] * np.append(np.frombuffer(row["state"], np.float32), 1) for row in rows)
 
     copies = settle(docs.mapInArrow(train_copy, "n_tokens bigint, state binary"))
     if not copies.n_rows:

@@ -40,7 +40,9 @@ class _Step(NamedTuple):
     squashed: np.ndarray
 
 
-def _read(inputs: np.ndarray, recurrent: np.ndarray, schedule: list[np.ndarray], tape: list[_Step] | None) -> np.ndarray:
+def _read(
+    inputs: np.ndarray, recurrent: np.ndarray, schedule: list[np.ndarray], tape: list[_Step] | None
+) -> np.ndarray:
     """The state after each row, from `inputs` that already hold its share of the four gates."""
     size = len(recurrent)
     states = np.empty((len(inputs), size), inputs.dtype)
@@ -106,12 +108,15 @@ class BiLstm:
         of_inputs, of_recurrent = map(np.stack, zip(*unwound, strict=True))
         return [vectors.T @ of_inputs, of_inputs.sum(axis=1), of_recurrent, errors @ states, errors.sum(keepdims=True)]
 
-    def train(self, examples: Sequence[tuple[np.ndarray, np.ndarray]], n_steps: int, random: np.random.Generator) -> None:
+    def train(
+        self, examples: Sequence[tuple[np.ndarray, np.ndarray]], n_steps: int, random: np.random.Generator
+    ) -> None:
         """Change the weights by Adam steps on random batches of non-empty sequences, given as vectors and labels."""
         means, squares = ([np.zeros_like(weight) for weight in self.weights] for _ in range(2))
         fast, slow = _ADAM_DECAYS
         for step in range(1, n_steps + 1):
-            vectors, labels = zip(*(examples[i] for i in random.integers(len(examples), size=_BATCH_SEQUENCES)), strict=True)
+            batch = [examples[place] for place in random.integers(len(examples), size=_BATCH_SEQUENCES)]
+            vectors, labels = zip(*batch, strict=True)
             gradients = self.gradients(np.vstack(vectors), np.array(list(map(len, labels))), np.concatenate(labels))
             rate = _LEARNING_RATE * min(1, 2 * (1 - (step - 1) / n_steps))
             for weight, gradient, mean, square in zip(self.weights, gradients, means, squares, strict=True):

@@ -46,7 +46,8 @@ FROM docs LEFT JOIN totals USING (doc_id)"""
 ARCHIVED_PAYLOADS = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 marked AS (
-    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS original
+    SELECT *, max(page_id) OVER (PARTITION BY payload) AS last_id,
+        CASE WHEN strlen(payload) >= 1000 THEN nullif(last_id, page_id) END AS original
     FROM payloads)
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
     CASE WHEN original IS NULL THEN 'response' ELSE 'revisit' END AS record_type, original AS refers_to

@@ -54,7 +54,8 @@ class _Suffixes:
         texts = Texts.of(chunk["content"])
         words = texts.words()
         hashes, counts = hash_words(texts, words), words.counts - min_words + 1
-        firsts, positions = ranges(words.bounds[:-1], counts), ranges(chunk["passage"].to_numpy() << OFFSET_BITS, counts)
+        firsts = ranges(words.bounds[:-1], counts)
+        positions = ranges(chunk["passage"].to_numpy() << OFFSET_BITS, counts)
         stems = mix(hash_windows(hashes, min(_SHORTEST_PREFIX, min_words))[firsts]).view(np.int64)
         opens_string = (stems % _WINDOWS_PER_STRING == 0) | (positions % (1 << OFFSET_BITS) == 0)
         strings = run_bounds(np.cumsum(opens_string))
@@ -96,7 +97,8 @@ def _suffixes(passages: DataFrame, min_words: int) -> DataFrame:
     stems = map_chunks(passages, list_stems, schema)
     diverse = stems.groupBy("stem").agg(F.expr("min(preceding) < max(preceding) AS diverse")).where("diverse")
     starts = settle(join_summary(stems, diverse, ["stem"], "left_semi").select("position")).table
-    return settle(map_chunks(_with_picks(passages, starts), digest_suffixes, f"{schema}, digest bigint", _CHUNK_SIZE)).table
+    digested = map_chunks(_with_picks(passages, starts), digest_suffixes, f"{schema}, digest bigint", _CHUNK_SIZE)
+    return settle(digested).table
 
 
 def _leaves(passages: DataFrame, suffixes: DataFrame, min_words: int) -> DataFrame:
@@ -107,7 +109,8 @@ def _leaves(passages: DataFrame, suffixes: DataFrame, min_words: int) -> DataFra
         return [*chunk["picks"].flatten().flatten(), picked.spelling.excerpts(picked.starts, picked.ends).to_arrow()]
 
     distinct = suffixes.groupBy(*_LEAF_KEY).agg(
-        *exprs("min(preceding) AS least", "max(preceding) AS greatest", "count(*) AS copies", "min(position) AS position")
+        *exprs("min(preceding) AS least", "max(preceding) AS greatest"),
+        *exprs("count(*) AS copies", "min(position) AS position"),
     )
     schema = f"{distinct.schema.toNullable().toDDL()}, suffix binary"
     return settle(map_chunks(_with_picks(passages, distinct), spell_leaves, schema, _CHUNK_SIZE).drop("position")).table
@@ -139,7 +142,8 @@ def _partitioned(leaves: DataFrame, max_leaves: int) -> tuple[DataFrame, list[Da
         placed.append(lookup(pending, crowded, ["subtree"], "left_anti"))
         if not crowded.n_rows:
             return reduce(DataFrame.unionByName, placed), on_pivot_paths
-        pivots = lookup(pending, crowded, ["subtree", "digest"]).selectExpr("subtree", "suffix AS pivot", "digest AS met")
+        chosen = lookup(pending, crowded, ["subtree", "digest"], hot_keys=False)
+        pivots = chosen.selectExpr("subtree", "suffix AS pivot", "digest AS met")
         met = with_results(lookup(pending, pivots, ["subtree"]), _meet_pivots, "length bigint", "suffix", "pivot")
         longer_prefix = F.expr("xxhash64(substring_index(string(suffix), ' ', int(length) + 1))")
         split = settle(met.withColumn("subtree", longer_prefix).drop("pivot")).table
