@@ -68,8 +68,8 @@ class FaultModel:
         manifest = read_document(spark, path) if exists(spark, path) else _BARE_FOREST
         if (kind := manifest["kind"]) not in _CLASSIFIERS:
             raise UnusableDataError(f"The model at {folder} is of an unknown kind.")
-        loads = partial(Scaler.load, spark, folder, manifest["features"]), partial(_CLASSIFIERS[kind].load, spark, folder)
-        scaler, classifier = side_by_side(spark, *loads)
+        load_scaler = partial(Scaler.load, spark, folder, manifest["features"])
+        scaler, classifier = side_by_side(spark, load_scaler, partial(_CLASSIFIERS[kind].load, spark, folder))
         if isinstance(classifier, Forest) and classifier.n_inputs > len(scaler.features):
             raise UnusableDataError("The forest refers to a feature that does not exist.")
         return cls(kind, scaler, classifier, manifest.get("training_rows"), tuple(manifest["classes"]))
@@ -88,7 +88,8 @@ class FaultModel:
             raise UnusableDataError(f"The model needs features that the input lacks: {', '.join(lacking)}.")
         kept = [quoted(name) for name in rows.columns if name not in ("prediction", "confidence", *probabilities)]
         vector = ", ".join(f"coalesce({value}, 0D)" for value in self.scaler.expressions().values())
-        prepared = rows.selectExpr(*kept, f"{all_finite(self.scaler.features)} AS _complete", f"array({vector}) AS _scaled")
+        complete = all_finite(self.scaler.features)
+        prepared = rows.selectExpr(*kept, f"{complete} AS _complete", f"array({vector}) AS _scaled")
         return (
             self.classifier.with_shares(prepared, len(self.classes))
             .selectExpr(*kept, f"{once('if(_complete, _shares, null)')} AS _known")

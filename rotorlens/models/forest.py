@@ -120,7 +120,8 @@ class Forest:
     @classmethod
     def from_table(cls, trees: DataFrame, nodes_per_broadcast: int = NODES_PER_BROADCAST) -> "Forest":
         """Broadcast the trees, after counting their nodes, in as many groups as the limit calls for."""
-        sizes = sorted(trees.selectExpr("tree_id", "size(nodes) AS n_nodes", "array_max(nodes.feature_index) AS top").collect())
+        shapes = trees.selectExpr("tree_id", "size(nodes) AS n_nodes", "array_max(nodes.feature_index) AS top")
+        sizes = sorted(shapes.collect())
         if not sizes:
             raise UnusableDataError("The forest has no trees.")
         per_group = max(1, nodes_per_broadcast // max(tree.n_nodes for tree in sizes))

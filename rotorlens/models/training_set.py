@@ -79,7 +79,8 @@ class TrainingSet:
         )
         arranged = checkpoint(_arranged(drawn, sum(counts), _ROWS_PER_PARTITION))
         scaler = Scaler.fit(arranged.select("features.*"), options.feature_columns)
-        table = arranged.selectExpr(f"array({', '.join(scaler.expressions('features.').values())}) AS x", "target", "draw")
+        scaled = ", ".join(scaler.expressions("features.").values())
+        table = arranged.selectExpr(f"array({scaled}) AS x", "target", "draw")
         return cls(table, scaler, classes, sum(counts), tuple(np.flatnonzero(counts).tolist()), options.seed)
 
     def sample(self, max_rows: int, rows_per_partition: int) -> "TrainingSet":

@@ -45,7 +45,8 @@ def deviations(means: DataFrame, healthy: str = HEALTHY) -> DataFrame:
 def by_feature(differences: DataFrame) -> DataFrame:
     """Transpose `deviations` to a row per feature. Labels are free text, so they key maps rather than name columns."""
     by_label = "map_from_entries(sort_array(collect_list(struct(label, {0})))) AS {0}"
-    return differences.groupBy("feature_index", "feature").agg(*exprs(*map(by_label.format, ("class_mean", "deviation"))))
+    maps = exprs(by_label.format("class_mean"), by_label.format("deviation"))
+    return differences.groupBy("feature_index", "feature").agg(*maps)
 
 
 def pivoted(cells: DataFrame, rows: Sequence[str], column: str, value: str, headings: dict[str, str]) -> DataFrame:

@@ -106,7 +106,8 @@ def correlations_by_table(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
         summary = reduce(_merge, flat.reshape(-1, 4, width, width))
         place_a, place_b = np.indices((width, width), np.int32).reshape(2, -1)
         figures = summary[0].ravel().astype(np.int64), pa.array(_pearson(summary).ravel(), from_pandas=True)
-        return pa.table([*group.select(keys).take(0 * place_a).columns, place_a, place_b, *figures], schema=arrow_schema)
+        repeated_keys = group.select(keys).take(np.zeros_like(place_a)).columns
+        return pa.table([*repeated_keys, place_a, place_b, *figures], schema=arrow_schema)
 
     schema = StructType.fromDDL(f"{blocks.select(*keys).schema.toDDL()}, place_a int, place_b int, n bigint, r double")
     arrow_schema = to_arrow_schema(schema)

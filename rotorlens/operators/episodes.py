@@ -35,7 +35,8 @@ def fault_episodes(scored: DataFrame) -> DataFrame:
     )
     following = requests.selectExpr("sensor_id", "place", "measured_at AS cleared_at")
     episodes = numbered(merge_join(runs, following, ["sensor_id", "place"], "left"), ["place"], "turn")
-    return lookup(episodes, episodes.groupBy("sensor_id").agg(*exprs("min(turn) AS first_turn")), ["sensor_id"]).selectExpr(
+    firsts = episodes.groupBy("sensor_id").agg(*exprs("min(turn) AS first_turn"))
+    return lookup(episodes, firsts, ["sensor_id"]).selectExpr(
         "sensor_id",
         "turn - first_turn + 1 AS episode_no",
         *("first_at", "last_at", "cleared_at", "n"),

@@ -122,7 +122,8 @@ def bin_of_value(low: str = "low", high: str = "high", n_bins: int = HISTOGRAM_B
 
 def bin_edges(low: str = "low", high: str = "high", n_bins: int = HISTOGRAM_BINS) -> list[str]:
     """Expressions for `bin_low` and `bin_high` of a `bin`."""
-    return [f"{low} + (bin + {step}) * ({high} - {low}) / {n_bins} AS bin_{side}" for step, side in enumerate(["low", "high"])]
+    numbers = {"bin_low": "bin", "bin_high": "(bin + 1)"}
+    return [f"{low} + {number} * ({high} - {low}) / {n_bins} AS {name}" for name, number in numbers.items()]
 
 
 def histograms(

@@ -125,7 +125,8 @@ def _find_outliers(strip_nos: pa.Array, cells: pa.Array) -> pa.Array:
 
 
 def _long_outliers(signals: DataFrame) -> DataFrame:
-    samples, excess = _samples_with_quartiles(signals).selectExpr("*", *FENCES), "greatest(low_fence - value, value - high_fence)"
+    samples = _samples_with_quartiles(signals).selectExpr("*", *FENCES)
+    excess = "greatest(low_fence - value, value - high_fence)"
     counts = samples.groupBy("source_file").agg(
         *exprs(
             *(f"max({name}) AS {name}" for name in ("n", "low_fence", "high_fence")),
@@ -134,7 +135,8 @@ def _long_outliers(signals: DataFrame) -> DataFrame:
         )
     )
     # Spark sorts its input to take the least of structs, so only the outliers go there.
-    worst = samples.where(f"{excess} > 0").groupBy("source_file").agg(*exprs(f"min(struct(-{excess}, pos, value)) AS worst"))
+    outliers = samples.where(f"{excess} > 0")
+    worst = outliers.groupBy("source_file").agg(*exprs(f"min(struct(-{excess}, pos, value)) AS worst"))
     located = worst.selectExpr("source_file", "worst.pos AS worst_pos", "worst.value AS worst_value")
     return merge_join(counts, located, ["source_file"], "left")
 

@@ -122,7 +122,9 @@ def grouped(
     return lookup(labelled, sides.selectExpr("ticket", "weight AS group_rows", _SPLIT), ["ticket"]).drop("ticket")
 
 
-def dealt_into_folds(rows: DataFrame, n_folds: int, keys: Sequence[str] = ("sample_id",), seed: int = SEED) -> DataFrame:
+def dealt_into_folds(
+    rows: DataFrame, n_folds: int, keys: Sequence[str] = ("sample_id",), seed: int = SEED
+) -> DataFrame:
     """Add a `fold` to each row. Dealing class after class keeps fold sizes within one, overall and per class."""
     dealt = numbered(rows.selectExpr("*", _ticket([*map(quoted, keys)], seed)), ["label", "ticket"], "turn")
     return dealt.selectExpr(*map(quoted, rows.columns), f"int(turn % {n_folds}) AS fold")

@@ -40,7 +40,13 @@ def _typed_columns(pieces: DataFrame) -> DataFrame:
     present = (
         cells.where("cell != ''")
         .groupBy(*exprs(*_FILE, "place + 1 AS column_no"))
-        .agg(*exprs("count(*) AS n", f"any({decimal_or_null('cell')} IS NULL) AS has_text", "any(cell RLIKE '[.eE]') AS has_fraction"))
+        .agg(
+            *exprs(
+                "count(*) AS n",
+                f"any({decimal_or_null('cell')} IS NULL) AS has_text",
+                "any(cell RLIKE '[.eE]') AS has_fraction",
+            )
+        )
     )
     named = (
         pieces.groupBy(*_FILE, "header", "label_no")
@@ -62,18 +68,22 @@ def _typed_columns(pieces: DataFrame) -> DataFrame:
 
 def _numeric_blocks(pieces: DataFrame, columns: DataFrame) -> DataFrame:
     """Each piece's `labels` and the `matrix` of its `numeric` columns."""
-    numeric = columns.where("dtype != 'object'").groupBy(*_FILE).agg(*exprs("sort_array(collect_list(column_no)) AS numeric"))
+    by_file = columns.where("dtype != 'object'").groupBy(*_FILE)
+    numeric = by_file.agg(*exprs("sort_array(collect_list(column_no)) AS numeric"))
+    numbers = "transform(numeric, number -> try_cast(try_element_at(row, number) AS double))"
     return lookup(pieces, numeric, _FILE).selectExpr(
         *_FILE,
         "numeric",
         f"transform(rows, row -> {_LABEL.format('row')}) AS labels",
-        "transform(rows, row -> transform(numeric, number -> try_cast(try_element_at(row, number) AS double))) AS matrix",
+        f"transform(rows, row -> {numbers}) AS matrix",
     )
 
 
 def _write_files(pieces: DataFrame, output: str) -> None:
     """Each file's shape and status, and its first and last rows."""
-    status = """CASE WHEN problem IS NOT NULL THEN problem WHEN NOT is_text THEN 'unreadable' WHEN header IS NULL THEN 'empty'
+    status = """CASE WHEN problem IS NOT NULL THEN problem
+                     WHEN NOT is_text THEN 'unreadable'
+                     WHEN header IS NULL THEN 'empty'
                      WHEN label_no IS NULL THEN 'unlabelled' ELSE 'labelled' END AS status"""
     described = pieces.groupBy(*exprs(*_FILE, "file_name", status, "coalesce(array_size(header), 0) AS n_columns"))
     files = write_table(described.agg(*exprs("sum(size(rows)) AS n_rows")), f"{output}/files")
@@ -90,15 +100,17 @@ def _write_classes(pieces: DataFrame, columns: DataFrame, output: str) -> DataFr
     counts = labels.where("label IS NOT NULL").groupBy(*_FILE, "label").agg(*exprs("count(*) AS n"))
     shares = lookup(counts, label_columns, _FILE).selectExpr(*counts.columns, f"{percent('n', 'n_rows')} AS pct")
     sizes = write_table(shares, f"{output}/class_distribution").groupBy(*_FILE)
-    balance = merge_join(label_columns, sizes.agg(*exprs("count(*) AS n_classes", "max(n) / min(n) AS imbalance")), _FILE, "left")
-    flagged = balance.fillna({"n_classes": 0}).selectExpr("* EXCEPT (n_rows)", f"imbalance > {IMBALANCE_LIMIT}D AS imbalanced")
+    ratios = sizes.agg(*exprs("count(*) AS n_classes", "max(n) / min(n) AS imbalance"))
+    balance = merge_join(label_columns, ratios, _FILE, "left").fillna({"n_classes": 0})
+    flagged = balance.selectExpr("* EXCEPT (n_rows)", f"imbalance > {IMBALANCE_LIMIT}D AS imbalanced")
     return write_table(flagged, f"{output}/class_imbalance")
 
 
 def _write_distributions(values: DataFrame, columns: DataFrame, output: str) -> DataFrame:
     """Statistics, histograms and each file's columns with most outliers. Returns the figures of each column."""
     moments = values.groupBy(*_COLUMN).agg(*exprs(*profile.MOMENTS_AND_RANGE))
-    statistics = write_table(merge_join(moments, exact_quantiles(values, _COLUMN).drop("n"), _COLUMN), f"{output}/statistics")
+    quartiles = exact_quantiles(values, _COLUMN).drop("n")
+    statistics = write_table(merge_join(moments, quartiles, _COLUMN), f"{output}/statistics")
     limits = statistics.selectExpr(*_COLUMN, *profile.HISTOGRAM_ENDS, *FENCES)
     filled = checkpoint(
         lookup(values, limits, _COLUMN)
@@ -107,7 +119,8 @@ def _write_distributions(values: DataFrame, columns: DataFrame, output: str) ->
     )
     bins = limits.selectExpr("*", f"explode(sequence(0, {profile.HISTOGRAM_BINS - 1})) AS bin")
     histograms = merge_join(bins, filled, [*_COLUMN, "bin"], "left")
-    write_table(histograms.selectExpr(*_COLUMN, "bin", *profile.bin_edges(), "coalesce(n, 0) AS n"), f"{output}/histograms")
+    drawn = histograms.selectExpr(*_COLUMN, "bin", *profile.bin_edges(), "coalesce(n, 0) AS n")
+    write_table(drawn, f"{output}/histograms")
     totals = filled.groupBy(*_COLUMN).agg(*exprs("sum(outliers) AS outliers", "max(n) AS tallest_bin"))
     ranked = merge_join(totals, columns, _COLUMN).selectExpr(
         *(*_COLUMN, "column_name", "outliers"),

@@ -83,11 +83,13 @@ FROM votes GROUP BY source_file, label"""
 FAULT_EPISODES = f"""
 WITH ordered AS (
     SELECT *, count(*) FILTER (prediction = 'Normal') OVER history AS run, lead(measured_at) OVER history AS next_at
-    FROM (SELECT DISTINCT request_id, sensor_id, measured_at FROM score_requests) JOIN ({REQUEST_SCORES}) USING (request_id)
+    FROM (SELECT DISTINCT request_id, sensor_id, measured_at FROM score_requests)
+    JOIN ({REQUEST_SCORES}) USING (request_id)
     WHERE sensor_id IS NOT NULL AND measured_at IS NOT NULL
     WINDOW history AS (PARTITION BY sensor_id ORDER BY measured_at, request_id)
 ), faults AS (
-    SELECT *, count(*) OVER (PARTITION BY sensor_id, run, prediction) AS votes FROM ordered WHERE prediction != 'Normal')
+    SELECT *, count(*) OVER (PARTITION BY sensor_id, run, prediction) AS votes
+    FROM ordered WHERE prediction != 'Normal')
 SELECT sensor_id, row_number() OVER (PARTITION BY sensor_id ORDER BY run) AS episode_no, min(measured_at) AS first_at,
     max(measured_at) AS last_at, last(next_at ORDER BY measured_at, request_id) AS cleared_at, count(*) AS n,
     first(prediction ORDER BY votes DESC, prediction) AS fault, avg(confidence) AS mean_confidence

@@ -4,7 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rotorlens.functions.expressions import decimal_or_null, exprs, once, pieces_of, text_array, text_lines, text_literal
+from rotorlens.functions.expressions import (
+    decimal_or_null,
+    exprs,
+    once,
+    pieces_of,
+    text_array,
+    text_lines,
+    text_literal,
+)
 from rotorlens.sources.landing import with_ending
 
 ENDING = ".csv"
@@ -81,7 +89,8 @@ def csv_columns(files: DataFrame) -> DataFrame:
 
 def _fields(record: str) -> str:
     """The unquoted fields of a record. Most have no quote, and splitting them is several times faster."""
-    unquoted = f"""if(startswith(field, '"'), replace(regexp_replace(field, {text_literal(f"^{_QUOTED}")}, '$1'), '""', '"'), field)"""
+    inner = f"regexp_replace(field, {text_literal(f'^{_QUOTED}')}, '$1')"
+    unquoted = f"""if(startswith(field, '"'), replace({inner}, '""', '"'), field)"""
     matched = f"regexp_extract_all(',' || {record}, {text_literal(f',({_FIELD})')})"
     return f"""if(contains({record}, '"'), transform({matched}, field -> {unquoted}), split({record}, ','))"""
 

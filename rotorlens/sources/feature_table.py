@@ -61,7 +61,7 @@ def _read_csv(spark: SparkSession, path: str, infer_types: bool) -> tuple[DataFr
         scan = reader.schema(StructType(list(fields)).add("_line", "string")).csv(path)
         judged = scan.selectExpr(
             "*",
-            f"CASE WHEN _line IS NOT NULL THEN 'wrong_field_count' WHEN NOT {has_id} THEN 'bad_sample_id' END AS _reason",
+            f"if(_line IS NOT NULL, 'wrong_field_count', if({has_id}, null, 'bad_sample_id')) AS _reason",
             f"struct(_metadata.file_path, monotonically_increasing_id()) AS {_ORIGIN}",
         )
         lines = measure(judged, n_aside="count(_reason)")
@@ -110,7 +110,8 @@ def read_labelled(
         raise UnusableDataError(f"{path} has no numeric columns.")
     if lacking := [name for name in (*features, *carried, label) if name and name not in rows.columns]:
         raise UnusableDataError(f"{path} lacks the columns: {', '.join(lacking)}.")
-    texts = {"label": label} | {name: name if name in rows.columns else None for name in ("label_original", "source_file")}
+    optional = {name: name if name in rows.columns else None for name in ("label_original", "source_file")}
+    texts = {"label": label, **optional}
     columns = (
         {name: quoted(name) for name in (*keys, *carried, *{_ORIGIN} & set(rows.columns))}
         | {name: _as_double(quoted(name), rows.schema[name].dataType) for name in features}
@@ -147,7 +148,7 @@ class Records(NamedTuple):
 
 
 def read_records(spark: SparkSession, path: str, positional: bool, features: Sequence[str] = FEATURES) -> Records:
-    """The records of a table whose columns are found by name or, if `positional`, of exports with their fixed fields."""
+    """The records of a table whose columns are found by name or, if `positional`, of exports with fixed fields."""
     if positional:
         lines = feature_csv.read_lines(spark, path)
         leading, broken = feature_csv.leading_records(spark, path, 5), feature_csv.broken_lines(lines)

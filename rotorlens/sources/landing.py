@@ -103,7 +103,7 @@ def read_deliveries(spark: SparkSession, folder: str, pattern: str = "*") -> Dat
 
 
 def list_versions(spark: SparkSession, folder: str, pattern: str, hidden_pattern: str) -> DataFrame:
-    """The `LISTING_SCHEMA`, name, id and problem of each file. One that is overwritten gets a new id, unless it has its own."""
+    """The `LISTING_SCHEMA`, name, id and problem of each file. An overwritten one gets a new id unless it names one."""
     return _listing(_scan(spark, folder, pattern), folder, hidden_pattern, ", ".join(_VERSION))
 
 
@@ -120,10 +120,12 @@ def _load(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def fetch_versions(versions: Measured) -> DataFrame:
-    """The deliveries for a bounded number of rows of `list_versions` with a `delivered_at`. No other file is touched."""
+    """The deliveries for a bounded number of rows of `list_versions` with a `delivered_at`. Only these are opened."""
     listing, is_readable = versions.table, "length IS NOT NULL AND problem IS NULL"
-    files = _load(listing.sparkSession, [unquote(row.uri) for row in listing.where(is_readable).select("uri").collect()])
-    sound = lookup(files, versions, _VERSION, hot_keys=False).select("file_id", "file_name", "delivered_at", "content", "problem")
+    paths = [unquote(row.uri) for row in listing.where(is_readable).select("uri").collect()]
+    files = _load(listing.sparkSession, paths)
+    unchanged = lookup(files, versions, _VERSION, hot_keys=False)
+    sound = unchanged.select("file_id", "file_name", "delivered_at", "content", "problem")
     unread = merge_join(listing, files.select(*_VERSION), _VERSION, "left_anti")
     explained = unread.selectExpr("* EXCEPT (problem)", f"if({is_readable}, 'withdrawn', problem) AS problem")
     return sound.unionByName(_without_content(explained))

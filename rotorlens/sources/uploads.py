@@ -13,7 +13,7 @@ _LINES_PER_PIECE = 256
 
 
 def _parsed_pieces(uploads: DataFrame) -> DataFrame:
-    """Each upload's data lines as `vectors`, from line `first` on. A long file is dealt over many tasks to be parsed."""
+    """Each upload's data lines as `vectors`, from line `first` on. A long file is parsed by many tasks."""
     vector = f"if({matches('line', _NUMBER_LINE)}, CAST(split(line, ',') AS array<double>), null)"
     pieces = uploads.selectExpr("* EXCEPT (body)", f"{text_lines('body')} AS lines").selectExpr(
         "* EXCEPT (lines)",

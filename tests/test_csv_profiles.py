@@ -15,7 +15,7 @@ from tests.support import assert_rows, stored_rows
 
 
 def is_number(cell):
-    return bool(re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", cell)) and np.isfinite(float(cell))
+    return re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", cell) and np.isfinite(float(cell))
 
 
 def column_type(cells):

@@ -184,7 +184,8 @@ class TestCsvWithIds:
             read_features(spark, str(tmp_path))
 
     def test_own_export_reads_back_whatever_its_labels(self, spark, tmp_path):
-        rows = [feature_row(i, label) for i, label in enumerate(["ball, worn", "two\nlines", ' "a\\" ', "cr\r\nlf\r"], -1)]
+        labels = ["ball, worn", "two\nlines", ' "a\\" ', "cr\r\nlf\r"]
+        rows = [feature_row(sample_id, label) for sample_id, label in enumerate(labels, -1)]
         source = f"{write_rows(tmp_path, 'feature_rows', rows)}/feature_rows.parquet"
         exports.export_features_job(spark, source, str(tmp_path))
         path, expected = str(tmp_path / "features_csv"), [row[:-1] for row in rows]

@@ -201,7 +201,11 @@ def test_forest_too_large_for_one_broadcast_scores_the_same_in_groups(spark, dat
 
 @pytest.mark.parametrize(
     "trees",
-    [[], [(0, [(0, 0.5, 1, 2, [0.25] * 4)])], [(0, [(19, 0.5, 1, 2, [0.25] * 4), *[(-1, 0.0, -1, -1, [0.25] * 4)] * 2])]],
+    [
+        [],
+        [(0, [(0, 0.5, 1, 2, [0.25] * 4)])],
+        [(0, [(19, 0.5, 1, 2, [0.25] * 4), *[(-1, 0.0, -1, -1, [0.25] * 4)] * 2])],
+    ],
     ids=["no trees", "dangling children", "unknown feature"],
 )
 def test_broken_forest_is_refused(spark, tmp_path, trees):

@@ -70,7 +70,7 @@ def textbook_outliers(values):
 def test_recordings_on_both_sides_of_the_real_limit_equal_numpy(spark):
     random = np.random.default_rng(5)
     named = {"long": 40 + random.standard_t(5, STRETCH_LENGTH + 70_001), "short": random.standard_t(5, 3000)}
-    tables = [pa.table({"source_file": [name] * len(x), "pos": np.arange(len(x)), "value": x}) for name, x in named.items()]
+    tables = [pa.table({"source_file": [name] * len(x), "pos": range(len(x)), "value": x}) for name, x in named.items()]
     samples = spark.createDataFrame(pa.concat_tables(tables)).repartition(4).checkpoint()
     expected = [(name, len(x), *textbook_features(x[None])[:13]) for name, x in named.items()]
     assert_rows(recordings.amplitude_statistics(samples), expected)
@@ -93,7 +93,8 @@ def test_windows_envelope_and_class_summary_equal_numpy(spark, tmp_path):
 
     def indicators(w):
         rms, level, peak = np.sqrt(np.mean(w**2)), np.abs(w).mean(), np.abs(w).max()
-        return w.mean(), w.var(), w.std(), rms, np.ptp(w), *textbook_features(w[None])[6:8], peak / rms, rms / level, peak / level
+        factors = peak / rms, rms / level, peak / level
+        return w.mean(), w.var(), w.std(), rms, np.ptp(w), *textbook_features(w[None])[6:8], *factors
 
     windows = [("IR", number, *indicators(x[512 * number :][:1024])) for number in range(3)]
     assert_rows(signals.signal_window_features(spark, table), windows)
@@ -112,7 +113,8 @@ def test_indicator_table_equals_numpy(spark, tmp_path):
     rms, level, peak = np.sqrt(np.mean(x**2)), np.abs(x).mean(), np.abs(x).max()
     lines, hertz = np.abs(np.fft.rfft(x))[1:], np.arange(1, 513) * 12000 / 1024
     in_time = rms, np.ptp(x), *textbook_features(x[None])[6:8], peak / rms, rms / level, peak / level
-    centres = np.average(hertz, weights=lines**2), np.average(hertz, weights=lines), np.average(hertz**2, weights=lines) ** 0.5
+    square_mean = np.average(hertz**2, weights=lines)
+    centres = np.average(hertz, weights=lines**2), np.average(hertz, weights=lines), np.sqrt(square_mean)
     in_frequency = *centres, hertz[lines.argmax()], textbook_features(lines[None])[6]
     assert_rows(found, [("OR", 0, *in_time, *in_frequency, x.mean(), x.std(), x.var(), "Outer_Race")])
 

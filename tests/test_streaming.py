@@ -195,7 +195,7 @@ class TestClosedHours:
         rejects = spark.read.parquet(str(tmp_path / "out/rejects")).select("request_id", "reason")
         assert_rows(rejects, [(9, "stamped_ahead"), (8, "late"), (4, "late"), (7, "malformed")])
 
-    def test_one_request_far_ahead_closes_nothing_but_a_log_that_moves_on_does(self, spark, after, tmp_path, monkeypatch):
+    def test_one_request_far_ahead_closes_nothing_but_several_do(self, spark, after, tmp_path, monkeypatch):
         stop_after_first_call(monkeypatch, closed_hours, "write_document")
         with pytest.raises(StreamingQueryException):
             after(request(1, 1.5), request(2, 2.1), request(3, 5000))
@@ -279,7 +279,8 @@ def test_overwritten_hidden_and_withdrawn_uploads_get_receipts_of_their_own(spar
     (landing / "c.csv").rename(tmp_path / "c.csv")
     scoring.watch_uploads_job(spark, str(landing), write_stump(tmp_path), output)
     (landing / "a.csv").write_text(upload_body(0, 9))
-    assert scoring.watch_uploads_job(spark, str(landing), str(tmp_path), output).select("upload_id").distinct().count() == 4
+    receipts = scoring.watch_uploads_job(spark, str(landing), str(tmp_path), output)
+    assert receipts.select("upload_id").distinct().count() == 4
     assert_rows(
         spark.read.parquet(f"{output}/receipts").select("file_name", "status", "n_scored"),
         [("a.csv", "success", 1), ("a.csv", "success", 2), ("_b.csv", "hidden_name", 0), ("c.csv", "withdrawn", 0)],

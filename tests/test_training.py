@@ -48,7 +48,12 @@ def assert_sound_probabilities(predictions, classes):
 
 @pytest.mark.parametrize(
     "query",
-    [training.train_logistic_regression, training.train_random_forest, training.train_boosted_trees, training.train_kernel_svm],
+    [
+        training.train_logistic_regression,
+        training.train_random_forest,
+        training.train_boosted_trees,
+        training.train_kernel_svm,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_each_trainer_gives_every_usable_sample_a_map_of_probabilities(spark, tmp_path, query):
@@ -128,7 +133,7 @@ def test_forest_has_the_same_settings_at_every_size_and_partitions_in_proportion
         model = FaultModel.fit("random_forest", training_set, n_trees=3)
     (small, _, few_partitions), (large, _, many_partitions) = forest_fits
     assert small == large
-    assert [small[name] for name in ("seed", "maxDepth", "minInstancesPerNode", "minWeightFractionPerNode")] == [42, 20, 2, 0]
+    assert small | {"seed": 42, "maxDepth": 20, "minInstancesPerNode": 2, "minWeightFractionPerNode": 0} == small
     assert (few_partitions, many_partitions) == (1, 5)
     assert shuffles(model.score(table_of(spark, tmp_path, separable_rows(1)))) == 0
 
@@ -229,7 +234,8 @@ class TestAnyTable:
     def source(self, spark, tmp_path):
         random = np.random.default_rng(17)
         rows = [(f"rig {i % 50}", *random.normal([i % 5, i % 5 % 2], 0.05), self.LABELS[i % 5]) for i in range(500)]
-        table = small_table(spark, [*rows, ("rig 0", NAN, 0, "ok")], "rig string, `rpm (1.0)` double, x double, class string")
+        schema = "rig string, `rpm (1.0)` double, x double, class string"
+        table = small_table(spark, [*rows, ("rig 0", NAN, 0, "ok")], schema)
         table.write.parquet(str(tmp_path / "table"))
         return str(tmp_path / "table")
 
@@ -258,8 +264,9 @@ class TestAnyTable:
         catalogue = [("IR a", 12000, 0, 7), ("b", 12000, 0, 0)][:n_recordings]
         noise = np.random.default_rng(18).normal(size=2048)
         write_rows(tmp_path, "signals", [row for name in ("IR a", "b", "c") for row in recording(name, noise)])
-        found = indicators.train_on_indicators(spark, write_rows(tmp_path, "recordings", [*catalogue, ("c", 12000, 0, None)]))
-        assert found.columns == ["source_file", "frame_id", "label", "split", "prediction", "confidence", "probabilities"]
+        folder = write_rows(tmp_path, "recordings", [*catalogue, ("c", 12000, 0, None)])
+        found = indicators.train_on_indicators(spark, folder)
+        assert found.columns == "source_file frame_id label split prediction confidence probabilities".split()
         sides = {row.split: row.label for row in found.collect()}
         assert sorted(sides.values()) == ["Inner_Race_7", "Normal_0"] * (n_recordings == 2)
         assert_sound_probabilities(found.collect(), [sides.get("train")])
