@@ -143,7 +143,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, de
     command.add_argument("--" + name.replace("_", "-"), default=default, help=_ARGUMENT_HELP[name], **kind, **several)
 
 
-def _run_job(job: Callable[..., DataFrame], spark: SparkSession, arguments: dict[str, Any]) -> DataFrame:
+def _call(job: Callable[..., DataFrame], spark: SparkSession, arguments: dict[str, Any]) -> DataFrame:
     for parameter in _job_parameters(job):
         if is_dataclass(options := parameter.default):
             given = {field.name: arguments.pop(field.name) for field in fields(options)}
@@ -185,7 +185,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(LARGE_STATE_SETTINGS)
     try:
         if (command := arguments.pop("command")) in JOBS:
-            result = _run_job(JOBS[command], spark, arguments)
+            result = _call(JOBS[command], spark, arguments)
         else:
             result = QUERIES[arguments["name"]](spark, arguments["data_dir"])
             if arguments["output"]:

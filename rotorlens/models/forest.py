@@ -35,7 +35,7 @@ MIN_ROWS_PER_LEAF = 2
 NODES_PER_BROADCAST = 2_000_000
 
 _LEVELS_BETWEEN_SWEEPS = 3
-_ROWS_PER_PARTITION = 4000
+_ROWS_PER_PARTITION = 8000
 
 
 def _node_arrays(trees: pa.ListArray) -> dict[str, np.ndarray]:

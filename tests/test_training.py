@@ -128,13 +128,13 @@ def forest_fits(monkeypatch):
 
 
 def test_forest_has_the_same_settings_at_every_size_and_partitions_in_proportion(spark, tmp_path, forest_fits):
-    for per_class in (10, 5000):
+    for per_class in (10, 6000):
         training_set = TrainingSet.of(table_of(spark, tmp_path / str(per_class), separable_rows(per_class)))
         model = FaultModel.fit("random_forest", training_set, n_trees=3)
     (small, _, few_partitions), (large, _, many_partitions) = forest_fits
     assert small == large
     assert small | {"seed": 42, "maxDepth": 20, "minInstancesPerNode": 2, "minWeightFractionPerNode": 0} == small
-    assert (few_partitions, many_partitions) == (1, 5)
+    assert (few_partitions, many_partitions) == (1, 3)
     assert shuffles(model.score(table_of(spark, tmp_path, separable_rows(1)))) == 0
 
 
