@@ -77,6 +77,8 @@ _WORD_SLOTS = 64
 N_FEATURES = 2 * _PATH_SLOTS + _WORD_SLOTS + 4
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" or "tag-social" name something else than their element.
+_ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits; any of eight is beyond Unicode already.
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
@@ -107,10 +109,10 @@ def part_bits(parts: Iterable[str]) -> int:
 
 def _element_bits(tag: str, attributes: dict[str, str | None]) -> int:
     bits = _TAG_BITS.get(tag, _TAG_BITS["div"])
-    # Classes of the whole page, such as "with-sidebar", say nothing about any one block.
+    # Classes of the whole page, such as "sidebar-left", say nothing about any one block.
     if attributes and tag not in _LAYOUT_TAGS[0]:
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        for word in map(str.lower, _NAME_WORD.findall(names)):
+        for word in map(str.lower, _NAME_WORD.findall(_ABOUT_OTHERS.sub("", names))):
             bits |= _WORD_BITS.get(word) or 1 << _NAMED_SLOTS + zlib.crc32(word.encode()) % (_PATH_SLOTS - _NAMED_SLOTS)
     return bits
 
