@@ -4,6 +4,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -74,7 +75,7 @@ _TAG_BITS = {tag: 1 << place for place, tags in enumerate(_LAYOUT_TAGS, len(_PAR
 _NAMED_SLOTS = len(_PART_BITS) + len(_LAYOUT_TAGS)
 _PATH_SLOTS = 32
 _WORD_SLOTS = 64
-N_FEATURES = 2 * _PATH_SLOTS + _WORD_SLOTS + 4
+N_FEATURES = 2 * _PATH_SLOTS + _WORD_SLOTS + 5
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-social" name something else than their element.
@@ -85,7 +86,10 @@ _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class Block(NamedTuple):
-    """Text between two block tags. `path` has the bits of all elements around it, `parent` those of the innermost."""
+    """Text between two block tags. `path` has the bits of all elements around it, `parent` those of the innermost.
+
+    It is `in_densest` if it lies within the page's element with the most unlinked text directly below it.
+    """
 
     text: str
     path: int
@@ -93,13 +97,17 @@ class Block(NamedTuple):
     link_share: float
     levels_up: int
     levels_down: int
+    in_densest: bool = False
 
 
-class _Element(NamedTuple):
+@dataclass(slots=True)
+class _Element:
     tag: str
     path: int
     own: int
     hidden: bool
+    first_block: int
+    density: float = 0
 
 
 def part_bits(parts: Iterable[str]) -> int:
@@ -122,31 +130,46 @@ class _BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
-        self._stack = [_Element("", 0, 0, False)]
+        self._blocks: list[Block] = []
+        self._stack = [_Element("", 0, 0, False, 0)]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link, self._n_linked = False, 0
         self._last_depth = self._lowest_depth = 1
-
-    def end_block(self) -> None:
+        self._densest = 0.0, 0, 0
+
+    def finish(self) -> list[Block]:
+        self.close()
+        self._end_block()
+        while self._stack:
+            self._close_element()
+        _, start, end = self._densest
+        self._blocks[start:end] = (Block(*block[:-1], True) for block in self._blocks[start:end])
+        return self._blocks
+
+    def _end_block(self) -> None:
         if not self._pieces:
             return
         raw, top, depth = "".join(self._pieces), self._stack[-1], len(self._stack)
         if text := " ".join(raw.split()):
             moves = self._last_depth - self._lowest_depth, depth - self._lowest_depth
-            self.blocks.append(Block(text, top.path, top.own, self._n_linked / len(raw), *moves))
+            self._blocks.append(Block(text, top.path, top.own, self._n_linked / len(raw), *moves))
             self._last_depth = self._lowest_depth = depth
+            # A paragraph counts for its container. Other text counts for its own element, and half for the container.
+            unlinked = len(text) * (1 - self._blocks[-1].link_share)
+            for element, share in zip(reversed(self._stack), (0, 1) if top.tag == "p" else (1, 0.5), strict=False):
+                element.density += share * unlinked
         self._pieces, self._n_linked = [], 0
 
     def _close_element(self) -> str:
         if not self._stack[-1].hidden:
-            self.end_block()
-        tag = self._stack.pop().tag
-        self._open[tag] -= 1
+            self._end_block()
+        element = self._stack.pop()
+        self._open[element.tag] -= 1
+        self._densest = max(self._densest, (element.density, element.first_block, len(self._blocks)))
         self._lowest_depth = min(self._lowest_depth, len(self._stack))
         self._in_link = False
-        return tag
+        return element.tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(attrs)
@@ -159,10 +182,10 @@ class _BlockParser(HTMLParser):
                 self._close_element()
         top = self._stack[-1]
         if not (hidden := bool(hidden) or top.hidden):
-            self.end_block()
+            self._end_block()
         if tag not in _VOID:
             own = _element_bits(tag, attributes)
-            self._stack.append(_Element(tag, top.path | own, own, hidden))
+            self._stack.append(_Element(tag, top.path | own, own, hidden, len(self._blocks)))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -184,20 +207,18 @@ def leaf_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space collapsed. A `<br>` ends a block."""
     parser = _BlockParser()
     parser.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
-    parser.close()
-    parser.end_block()
-    return parser.blocks
+    return parser.finish()
 
 
 def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
-    """Per block: its tag path, its parent, the shares of its hashed words, its length, links and step in the tree."""
+    """Per block: its tag path, its parent, the shares of its hashed words, its length, links and place in the tree."""
     if not blocks:
         return np.zeros((0, N_FEATURES), np.float32)
-    contents, paths, parents, link_shares, ups, downs = zip(*blocks, strict=True)
+    contents, paths, parents, link_shares, ups, downs, in_densest = zip(*blocks, strict=True)
     structure = np.unpackbits(np.column_stack([paths, parents]).astype("<u4").view(np.uint8), axis=1)
     texts = Texts.of(pa.array(contents, pa.large_string())).lowered()
     words = texts.words()
     cells = owners(words.counts) * _WORD_SLOTS + (hash_words(texts, words) % _WORD_SLOTS).view(np.int64)
     counts = np.bincount(cells, minlength=len(blocks) * _WORD_SLOTS).reshape(len(blocks), _WORD_SLOTS)
-    sizes = np.log(np.minimum(texts.lengths, 1000)) / 4 - 1, link_shares, *np.minimum([ups, downs], 4) / 2
+    sizes = np.log(np.minimum(texts.lengths, 1000)) / 4 - 1, link_shares, in_densest, *np.minimum([ups, downs], 4) / 2
     return np.hstack([structure, counts / words.counts[:, None], np.column_stack(sizes)], dtype=np.float32)

@@ -32,9 +32,9 @@ def _sample(pages: DataFrame, n_pages: int, max_bytes: int) -> list[str]:
 
 
 def _marked_labels(blocks: Sequence[Block]) -> np.ndarray:
-    """The blocks that markup puts into the article and into no other part. A header within it holds its title."""
-    others = part_bits(PART_WORDS.keys() - {"article", "header"})
-    return np.array([bool(block.path & part_bits(["article"])) and not block.path & others for block in blocks], bool)
+    """The blocks, other than bare links, that markup puts into the article and no other part but its header."""
+    parts, article = part_bits(PART_WORDS.keys() - {"header"}), part_bits(["article"])
+    return np.array([block.path & parts == article and block.link_share < 0.8 for block in blocks], bool)
 
 
 @dataclass(frozen=True)

@@ -66,7 +66,8 @@ class PageComposer:
             content = f"{heading}<label>{self._text(6)}</label><input><button>{self._text(2)}</button>"
         elif part == "comments":
             shape = self._random.choice(["<div>{}</div>", "<ul><li>{}</ul>", *["<article>{}</article>"] * named])
-            posts = (f"<div><a>{self._text(2)}</a></div>{self._paragraph()}" for _ in range(self._random.randint(1, 4)))
+            author = self._random.choice(["<div><a>{}</a></div>", "<div>{}</div>", "<h4>{}</h4>", "{}<br>", ""])
+            posts = (author.format(self._text(3)) + self._paragraph(40) for _ in range(self._random.randint(1, 5)))
             content = heading + "".join(map(shape.format, posts))
         else:
             content = self._paragraph(20) + self._random.choice(["", "", f"<a>{self._text(3)}</a>", self._links(2)])
@@ -93,7 +94,8 @@ class PageComposer:
         shape = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br>"])
         blocks = [self._main_block(shape) for _ in range(self._random.choice([1, 2, 3, 5, 8, 14]))]
         while self._chance(0.35):
-            inset = self._boilerplate(self._random.choice(_WITHIN), named=True)
+            part = self._random.choice(_WITHIN)
+            inset = self._boilerplate(part, named=part != "menu" or self._chance(0.3))
             blocks.insert(self._random.randint(0, len(blocks)), inset)
         named, body = self._chance(self._naming), "".join(blocks)
         title = f"<h1>{_MAIN}{self._text(12)}</h1>" * self._chance(0.8)
