@@ -30,6 +30,8 @@ _BITS_PER_FEATURE = 5
 _FEATURES_PER_FILTER = 160
 _NOISE_MARGIN = 0.3
 
+_SHORT_WINDOW_BYTES = 8
+
 # n * log2(n) in fixed point, so that running sums are exact and a window's level depends on its bytes alone.
 _TERMS = np.rint([n * np.log2(max(n, 1)) * (1 << 16) for n in range(FEATURE_BYTES + 1)]).astype(np.int64)
 
@@ -60,13 +62,16 @@ def _count_levels(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _features(texts: Texts, precedence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of each text's distinct features, in order. A text that has none is its own feature."""
+    """The row and hash of each text's distinct features, in order. One that has none gives all its short windows."""
     winners = window_minima((precedence.astype(np.uint64) << 32).take(entropy_levels(texts.data)), _VOTERS)
     starts = np.flatnonzero(np.bincount(winners[_window_starts(texts, FEATURE_BYTES + _VOTERS - 1)]) >= _LEAST_VOTES)
     firsts = np.searchsorted(starts, texts.bounds)
     bare = np.flatnonzero((np.diff(firsts) == 0) & (texts.lengths > 0))
-    ends = np.insert(starts + FEATURE_BYTES, firsts[bare], texts.bounds[bare + 1])
-    starts = np.insert(starts, firsts[bare], texts.bounds[bare])
+    widths = np.minimum(texts.lengths[bare], _SHORT_WINDOW_BYTES)
+    counts = texts.lengths[bare] - widths + 1
+    places, short_starts = np.repeat(firsts[bare], counts), ranges(texts.bounds[bare], counts)
+    ends = np.insert(starts + FEATURE_BYTES, places, short_starts + np.repeat(widths, counts))
+    starts = np.insert(starts, places, short_starts)
     rows, hashes = np.searchsorted(texts.bounds, starts, "right") - 1, hash_ranges(texts.data, starts, ends)
     new = ~pd.Index(chain(rows.view(np.uint64), hashes)).duplicated()
     return rows[new], hashes[new]
@@ -130,7 +135,7 @@ class Fingerprinter:
     def digest(self, text: Column | str) -> Column:
         """The base64 digest of a whole text: 256 bytes for about every 9,000 of its own.
 
-        That of a null or empty text is empty. A text too short or too even to have features resembles only itself.
+        That of a null or empty text is empty. A text too short or too even to have features compares only with such.
         """
         precedence = self.precedence
 

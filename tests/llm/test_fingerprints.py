@@ -61,6 +61,11 @@ def test_likeness_falls_with_the_amount_of_change(spark, fingerprinter):
     assert scores == [compare_digests(other, digests[0]) for other in digests]
 
 
+def test_texts_too_short_for_features_still_resemble_their_edits(spark, fingerprinter):
+    text, changed, unrelated = digests_of(spark, fingerprinter, [prose(15, 1), f"{prose(12, 1)} end", prose(15, 2)])
+    assert compare_digests(text, changed) > 0.5 and compare_digests(text, unrelated) == 0
+
+
 def test_odd_rows(spark, fingerprinter):
     rows = [*odd_rows(), (8, "x" * 5000), (9, "y" * 5000), (10, "tiny")]
     found = fingerprinter.fingerprint(with_clashes(documents(spark, rows), "fingerprint"))
