@@ -31,7 +31,7 @@ def _with_least(links: DataFrame) -> DataFrame:
 def _shortcut(links: DataFrame) -> DataFrame:
     """Move first the greater and then the lesser neighbours of each node to its least one (Kiveris et al. 2014)."""
     both_ways = links.union(links.select("root", "node"))
-    downward = _with_least(both_ways).where("root > node").selectExpr("root AS node", "least AS root")
+    downward = _with_least(both_ways).where("root >= node").selectExpr("root AS node", "least AS root")
     return _with_least(downward).selectExpr("explode(array(node, root)) AS node", "least AS root").distinct()
 
 
@@ -44,8 +44,10 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     links = links.toDF("node", "root")
     while True:
         stored = settle(links)
-        shares = stored.table.repartition(max(1, math.ceil(stored.n_rows / links_per_task)))
-        stars = settle(shares.mapInArrow(_contract, "node bigint, root bigint").distinct()).table
-        if stars.groupBy("node").count().where("count > 1").isEmpty():
+        n_tasks = max(1, math.ceil(stored.n_rows / links_per_task))
+        stars = settle(stored.table.repartition(n_tasks).mapInArrow(_contract, "node bigint, root bigint")).table
+        if n_tasks == 1:
             return stars
+        if not stars.groupBy("node").agg(F.expr("min(root) < max(root) AS disputed")).where("disputed").count():
+            return stars.distinct()
         links = _shortcut(stars)

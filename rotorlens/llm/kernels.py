@@ -1,6 +1,7 @@
 """Running NumPy kernels over a table in chunks of bounded size, and cutting lineage between such steps."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +22,7 @@ Kernel = Callable[[pa.RecordBatch], Iterable[np.ndarray | pa.Array | Sequence]]
 ROW_KEY = ("_row_id", "_row_text")
 
 _CHUNK_SIZE = 1 << 18
+_LEAST_TASK_BYTES = 2 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -124,12 +126,18 @@ def settle(table: DataFrame, **aggregates: str) -> Measured:
     garbage collection, so that a job of many steps would need the disk of all of them at once.
     """
     conf = table.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
+    before = conf.get(_SHUFFLE_CLEANUP, None)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return measure(table, **aggregates)
+        stored = measure(table, **aggregates)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        if before is None:
+            conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            conf.set(_SHUFFLE_CLEANUP, before)
+    # Iterations shrink their tables, and a nearly empty task costs as much to start as a full one.
+    n_tasks = max(table.sparkSession.sparkContext.defaultParallelism, stored.n_bytes // _LEAST_TASK_BYTES)
+    return replace(stored, table=stored.table.coalesce(n_tasks))
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -22,7 +22,7 @@ from rotorlens.llm.ragged import bounds_of, from_lists, to_lists
 from rotorlens.operators.joins import merge_join
 
 _HUB_ORDER = ("standing", "n_shingles", "node")
-_HUB_GROWTH = 24
+_HUB_GROWTH = 100
 # Up to 1000, Spark picks a group's first rows before the shuffle, so a huge bucket never meets in one task.
 _MOST_HUBS_AT_ONCE = 1000
 
