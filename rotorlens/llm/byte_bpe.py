@@ -1,20 +1,23 @@
 """Byte-level BPE with the `tokenizers` library: texts to token ids and offsets, and ids back to bytes."""
 
 import base64
+import math
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from rotorlens.errors import MissingInputError
-from rotorlens.llm.kernels import valid_text, with_results
-from rotorlens.llm.ragged import SPAN_LIST, WHITE_SPACE, Spans, Texts, bounds_of, from_lists, run_bounds, to_lists
+from rotorlens.llm.kernels import chunks, valid_text, with_results
+from rotorlens.llm.ragged import SPAN_LIST, WHITE_SPACE, Spans, Texts, bounds_of, from_lists, to_lists
 
 # The published pattern that goes with the vocabulary: merges never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,9 +30,8 @@ _IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
 _MAY_START_SPACE = _IS_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 _CHUNK_SIZE = 1 << 20
-_MEMO_BYTES = 96 << 20
-_MEMO_BYTES_PER_ENTRY = 150
-_BYTES_PER_CALL = 1 << 14
+_CALL_SIZE = 1 << 15
+_MEMO_BYTES = 16 << 20
 
 
 def byte_alphabet() -> list[str]:
@@ -38,6 +40,18 @@ def byte_alphabet() -> list[str]:
     return [chr(byte if byte in _PRINTABLE else next(spare)) for byte in range(256)]
 
 
+def _last_parts(token: str, ranks: dict[str, int]) -> tuple[str, ...]:
+    """Merge a token's characters by rank until two parts are left: the only merge that can ever form it."""
+    parts = list(token)
+    while len(parts) > 2:
+        pair_ranks = [ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
+        if (lowest := min(pair_ranks)) == math.inf:
+            break
+        place = pair_ranks.index(lowest)
+        parts[place] += parts.pop(place + 1)
+    return tuple(parts)
+
+
 def _pieces(texts: Texts) -> Texts:
     """Cut before the last white space ahead of each word, where the split pattern always starts a new match."""
     is_cut = np.zeros(len(texts.data) + 1, bool)
@@ -52,29 +66,29 @@ class _PieceEncoder:
 
     def __init__(self, tokenizer: Tokenizer, token_lengths: np.ndarray):
         self._tokenizer, self._token_lengths = tokenizer, token_lengths
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
-
-    def _learn(self, pieces: list[bytes], bounds: np.ndarray) -> None:
-        words = [piece.decode() for piece in pieces]
-        [encoding] = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        id_bounds = np.searchsorted(bounds_of(self._token_lengths[ids]), bounds - bounds[0])
-        packed = Texts(ids.view(np.uint8), ids.itemsize * id_bounds).to_arrow().to_pylist()
-        self._memo.update(zip(pieces, packed, strict=True))
-        self._memo_bytes += bounds[-1] - bounds[0] + ids.nbytes + _MEMO_BYTES_PER_ENTRY * len(pieces)
+        self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
+
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """The bytes of each piece's ids, from one call of the library."""
+        words = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        ids = np.array(self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False).ids, np.int32)
+        id_bounds = np.searchsorted(bounds_of(self._token_lengths[ids]), Texts.of(pieces).bounds)
+        return Texts(ids.view(np.uint8), ids.itemsize * id_bounds).to_arrow()
 
     def encode(self, pieces: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the bounds of each piece among them."""
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
+        if self._known_pieces.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
+            self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
         encoded = pieces.to_arrow().dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [piece for piece in distinct if piece not in self._memo]
-        bounds = bounds_of(np.fromiter(map(len, new), np.int64))
-        for start, end in pairwise(run_bounds(bounds[:-1] // _BYTES_PER_CALL)):
-            self._learn(new[start:end], bounds[start : end + 1])
-        packed = Texts.of(pa.array(list(map(self._memo.get, distinct)), pa.large_binary()).take(encoded.indices))
+        matches = pc.index_in(self._known_pieces, encoded.dictionary)
+        slots = np.full(len(encoded.dictionary), -1)
+        slots[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        new = encoded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._known_pieces) + np.arange(len(new))
+        new_ids = (self._packed_ids(call["piece"]) for call in chunks([pa.record_batch({"piece": new})], _CALL_SIZE))
+        self._known_pieces = pa.concat_arrays([self._known_pieces, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        packed = Texts.of(self._known_ids.take(slots[encoded.indices.to_numpy()]))
         return packed.data.view(np.int32), packed.bounds // 4
 
 
@@ -85,6 +99,13 @@ def _character_offsets(texts: Texts, token_lengths: np.ndarray, bounds: np.ndarr
     return spans.to_arrow(characters_before[texts.bounds])
 
 
+def _spelt_out(tokens: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each row of ids. The last of the `tokens` stands for any id that is not among them."""
+    unknown = len(tokens) - 1
+    spelt = Texts.of(tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+    return Texts(spelt.data, spelt.bounds[bounds]).to_arrow()
+
+
 @dataclass(frozen=True)
 class ByteBpe:
     """A byte-level vocabulary without special tokens, whose names are therefore ordinary text."""
@@ -103,12 +124,8 @@ class ByteBpe:
         alphabet = byte_alphabet()
         lines = (line.split() for line in file.read_bytes().splitlines() if line)
         ranks = {base64.b64decode(token).decode("latin-1").translate(alphabet): int(rank) for token, rank in lines}
-        merges = [
-            (token[:cut], token[cut:])
-            for token in sorted(ranks, key=ranks.get)
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        ]
+        splits = (_last_parts(token, ranks) for token in sorted(ranks, key=ranks.get))
+        merges = [parts for parts in splits if len(parts) == 2]
         tokenizer = Tokenizer(models.BPE(ranks, merges, ignore_merges=True))
         to_characters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
@@ -119,28 +136,33 @@ class ByteBpe:
         """The bytes of each id, by the reversed alphabet. Gaps and one entry past the end hold U+FFFD."""
         to_byte = {ord(character): byte for byte, character in enumerate(byte_alphabet())}
         vocabulary = self.tokenizer.get_vocab()
-        spelt = ["�".encode()] * (max(vocabulary.values()) + 2)
+        spelt = ["\ufffd".encode()] * (max(vocabulary.values()) + 2)
         for token, number in vocabulary.items():
             spelt[number] = token.translate(to_byte).encode("latin-1")
         return Texts.of(pa.array(spelt))
 
-    def encode(self, docs: DataFrame, offsets: bool = True) -> DataFrame:
+    def encode(self, docs: DataFrame, offsets: bool = True, round_trip: bool = False) -> DataFrame:
         """Add the token `ids` of each `text` and, unless turned off, their `offsets` in code points.
 
-        A null or empty text has no tokens. Bytes that are not UTF-8 are read as U+FFFD.
+        With `round_trip`, the same pass also decodes the ids into `decoded_bytes`, as `decode` would. A null
+        or empty text has no tokens. Bytes that are not UTF-8 are read as U+FFFD.
         """
-        token_lengths = self._token_bytes().lengths
+        spellings = self._token_bytes()
+        tokens, token_lengths = spellings.to_arrow(), spellings.lengths
         encoder = _PieceEncoder(self.tokenizer, token_lengths)
 
-        def encode_texts(chunk: pa.RecordBatch) -> list[pa.Array]:
+        def encode_texts(chunk: pa.RecordBatch) -> Iterator[pa.Array]:
             texts = Texts.of(chunk["text"])
             pieces = _pieces(texts)
             ids, piece_bounds = encoder.encode(pieces)
             bounds = piece_bounds[np.searchsorted(pieces.bounds, texts.bounds)]
-            id_lists = to_lists(ids, bounds)
-            return [id_lists, _character_offsets(texts, token_lengths[ids], bounds)] if offsets else [id_lists]
+            yield to_lists(ids, bounds)
+            if offsets:
+                yield _character_offsets(texts, token_lengths[ids], bounds)
+            if round_trip:
+                yield _spelt_out(tokens, ids, bounds)
 
-        schema = f"ids array<int>, offsets {SPAN_LIST}" if offsets else "ids array<int>"
+        schema = "ids array<int>" + f", offsets {SPAN_LIST}" * offsets + ", decoded_bytes binary" * round_trip
         return with_results(docs, encode_texts, schema, valid_text(), chunk_size=_CHUNK_SIZE)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
@@ -154,9 +176,7 @@ class ByteBpe:
 
         def decode_ids(chunk: pa.RecordBatch) -> list[pa.Array]:
             flat, bounds = from_lists(chunk["ids"])
-            ids, unknown = flat.fill_null(-1).to_numpy(), len(tokens) - 1
-            spelt = Texts.of(tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-            return [Texts(spelt.data, spelt.bounds[bounds]).to_arrow()]
+            return [_spelt_out(tokens, flat.fill_null(-1).to_numpy(), bounds)]
 
         decoded = with_results(encoded, decode_ids, "decoded_bytes binary", "ids")
         return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,7 @@ ROW_KEY = ("_row_id", "_row_text")
 
 _CHUNK_SIZE = 1 << 18
 _LEAST_TASK_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -43,9 +44,16 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = _CHUNK_SIZE) -> Iterat
             yield batch.slice(start, end - start)
 
 
+def _task_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Python workers are reused, so a task first hands back the memory that allocators kept from the last one."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return chunks(batches, size)
+
+
 def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
-    for chunk in chunks(batches):
+    for chunk in _task_chunks(batches, _CHUNK_SIZE):
         if last_group := run_bounds(*numbers(chunk, *keys))[-2]:
             yield pa.concat_batches([*held, chunk.slice(0, last_group)])
             held = []
@@ -83,7 +91,7 @@ def with_results(
     run = _typed(kernel, fields)
 
     def apply(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in chunks(map(pa.RecordBatch.from_struct_array, rows), chunk_size):
+        for chunk in _task_chunks(map(pa.RecordBatch.from_struct_array, rows), chunk_size):
             yield run(chunk).to_struct_array()
 
     apply.__name__ = kernel.__name__
@@ -97,7 +105,7 @@ def map_chunks(table: DataFrame, kernel: Kernel, schema: str, chunk_size: int =
     run = _typed(kernel, StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(run, chunks(batches, chunk_size))
+        return map(run, _task_chunks(batches, chunk_size))
 
     apply.__name__ = kernel.__name__
     return table.mapInArrow(apply, schema)
@@ -119,6 +127,14 @@ def map_groups(
     return table.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the Arrow batches of a session to 4 MiB, unless it has a limit of its own. No result depends on it.
+
+    By default 10,000 documents travel at once, and each task holds several copies of them outside the heap.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, str(4 << 20)))
+
+
 def settle(table: DataFrame, **aggregates: str) -> Measured:
     """Checkpoint and measure a table, and have Spark free the shuffle files that led to it.
 

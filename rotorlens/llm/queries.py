@@ -63,9 +63,8 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the default vocabulary and decode it again."""
-    vocabulary = ByteBpe.from_ranks()
-    decoded = vocabulary.decode(vocabulary.encode(read_corpus_table(spark, data_dir, "documents"), offsets=False))
-    return decoded.selectExpr(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return ByteBpe.from_ranks().encode(docs, offsets=False, round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",

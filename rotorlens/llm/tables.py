@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rotorlens.llm.kernels import use_small_batches
 from rotorlens.operators.sizing import spread
 from rotorlens.sources.storage import require
 from rotorlens.sources.tables import table_path
@@ -22,5 +23,6 @@ def conformed(table: DataFrame, name: str) -> DataFrame:
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, dealt over the cores if it is too small to occupy them."""
+    use_small_batches(spark)
     stored = spark.read.parquet(require(spark, table_path(data_dir, name), f"the {name} table"))
     return spread(conformed(stored, name), least_task_bytes=1 << 20)
