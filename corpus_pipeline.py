@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rotorlens.llm.byte_bpe import ByteBpe
 from rotorlens.llm.decontamination import decontaminate
+from rotorlens.llm.kernels import use_small_batches
 from rotorlens.llm.language_id import UNDETERMINED, LanguageProfiles
 from rotorlens.llm.near_duplicates import drop_near_duplicates
 from rotorlens.llm.suffix_trees import remove_repeated_words
@@ -22,6 +23,11 @@ MIN_LANGUAGE_SCORE = 0.1
 MIN_JUDGED_CHARACTERS = 50
 
 
+def _stage_input(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    use_small_batches(spark)
+    return conformed(docs, "documents")
+
+
 def _with_cut_text(docs: DataFrame, text: str, n_cut: str) -> DataFrame:
     """Put the cut text in place where any word was cut, and drop the documents that lost all of theirs."""
     was_cut = F.col(n_cut) > 0
@@ -37,7 +43,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     If no document has a `lang` to learn from, all texts with a letter stay.
     """
-    docs = conformed(docs, "documents")
+    docs = _stage_input(spark, docs)
     profiles = LanguageProfiles.fit(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -47,24 +53,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies keep the document with the least id, once. Texts without words all stay."""
-    return drop_near_duplicates(conformed(docs, "documents"))
+    return drop_near_duplicates(_stage_input(spark, docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every sequence of 35 words that occurs more than once; a document that consists of such goes."""
-    return _with_cut_text(remove_repeated_words(conformed(docs, "documents")), "kept_text", "n_removed")
+    return _with_cut_text(remove_repeated_words(_stage_input(spark, docs)), "kept_text", "n_removed")
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more quotes the benchmark, and cut the quotations out of the others."""
-    searched = decontaminate(conformed(docs, "documents"), read_corpus_table(spark, sf_dir, "benchmark"))
+    searched = decontaminate(_stage_input(spark, docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return _with_cut_text(searched.where("NOT contaminated"), "clean_text", "n_hit")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, with a flag that they decode to it again. A null text has none."""
-    vocabulary = ByteBpe.from_ranks()
-    decoded = vocabulary.decode(vocabulary.encode(conformed(docs, "documents"), offsets=False))
+    decoded = ByteBpe.from_ranks().encode(_stage_input(spark, docs), offsets=False, round_trip=True)
     checks = "bigint(size(ids)) AS n_tokens", "decoded_bytes = binary(coalesce(text, '')) AS lossless"
     return decoded.selectExpr("doc_id", "lang", "source", "n_chars", "ids", *checks)
 
