@@ -164,6 +164,11 @@ class Forest:
     def save(self, spark: SparkSession, folder: str) -> None:
         write_table(self.trees, table_path(folder, TABLE))
 
+    def release(self) -> None:
+        """Free the executors' copies of the trees. They are sent again if the forest is used after all."""
+        for group in self.groups:
+            group.unpersist()
+
     def with_shares(self, rows: DataFrame, n_classes: int) -> DataFrame:
         """The mean, over all trees, of the shares in the leaf that a row reaches."""
         first, *others = self.groups

@@ -13,7 +13,7 @@ from rotorlens.sources.landing import read_deliveries
 from rotorlens.sources.storage import report, write_csv, write_table
 from rotorlens.sources.tables import read_table
 from rotorlens.vocabulary import FEATURES, LABEL_COLUMNS
-from rotorlens.workspace import run_folder, side_by_side
+from rotorlens.workspace import checkpoint, run_folder, side_by_side
 
 
 def refused_files(files: DataFrame) -> DataFrame:
@@ -68,9 +68,9 @@ def decode_frames_job(spark: SparkSession, landing: str, output: str) -> DataFra
 
 def ingest_signals_job(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Turn a folder of MAT recordings into one long labelled signal table, with a CSV copy."""
-    files = read_deliveries(spark, landing, f"*{mat_files.ENDING}")
-    signals, written = tallied(mat_files.mat_signals(files), rows="count(*)")
-    refused, skipped = tallied(refused_files(files), skipped_files="count(*)")
+    decoded = checkpoint(mat_files.decoded_recordings(read_deliveries(spark, landing, f"*{mat_files.ENDING}")))
+    signals, written = tallied(mat_files.mat_signals(decoded), rows="count(*)")
+    refused, skipped = tallied(refusals(decoded), skipped_files="count(*)")
     stored, _ = side_by_side(
         spark,
         partial(write_table, signals, f"{output}/signals"),

@@ -30,7 +30,7 @@ def overview_job(spark: SparkSession, features: str, output: str, positional: bo
     """Take a first look at a feature table: size, classes, leading statistics and missing values."""
     records = read_records(spark, features, positional)
     # Stored as Parquet, the text is parsed once and each section reads only its own columns.
-    rows = write_table(records.rows, run_folder(spark, "overview_records"))
+    rows = write_table(records.rows, f"{output}/records")
     n_rows = rows.count()
     shape = small_table(spark, [(n_rows, len(_DATA_COLUMNS))], "n_rows bigint, n_columns int")
     counts = classes.class_counts(rows.where("label IS NOT NULL"))

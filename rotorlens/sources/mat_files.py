@@ -90,16 +90,20 @@ def check(content: bytes) -> list[Rows]:
     return []
 
 
-def mat_signals(files: DataFrame) -> DataFrame:
-    """One labelled row per sample of the usable recordings.
+def decoded_recordings(files: DataFrame) -> DataFrame:
+    """The `samples` of each recording in arrays from `first_pos` on, or one row with the `reason` for refusing it."""
+    return decode_files(files.drop("delivered_at"), {ENDING: _decode}, "first_pos bigint, samples array<double>")
+
+
+def mat_signals(decoded: DataFrame) -> DataFrame:
+    """One labelled row per sample of `decoded_recordings`.
 
     Samples leave Python as arrays and are unrolled in the JVM, so a file's name crosses
     over once per array rather than once per sample. Unrolling costs far more than decoding, so
     the arrays of a long recording are first dealt over many tasks.
     """
     return (
-        decode_files(files.drop("delivered_at"), {ENDING: _decode}, "first_pos bigint, samples array<double>")
-        .repartition("file_id", "first_pos")
+        decoded.repartition("file_id", "first_pos")
         .withColumn("label", signal_label("file_name"))
         .selectExpr("file_id", "file_name", "first_pos", "label", "posexplode(samples) AS (step, value)")
         .selectExpr("file_id", "file_name AS source_file", "first_pos + step AS pos", "value", "label")
