@@ -36,14 +36,12 @@ _LEAF_KEY = ("stem", "digest")
 
 @dataclass(frozen=True)
 class _Suffixes:
-    """Suffixes of some passages, as ranges of `spelling`, in which every word is followed by one space.
+    """Suffixes of some passages, as ranges of their `words`. A `stem` is the hash of the shortest prefix."""
 
-    A `stem` is the hash of the shortest prefix.
-    """
-
-    spelling: Texts
-    starts: np.ndarray
-    ends: np.ndarray
+    texts: Texts
+    words: Spans
+    firsts: np.ndarray
+    limits: np.ndarray
     stems: np.ndarray
     preceding: np.ndarray
     positions: np.ndarray
@@ -62,16 +60,21 @@ class _Suffixes:
         limits = np.repeat(firsts[strings[1:] - 1] + min_words, np.diff(strings))
         # What precedes a string differs from every word and from what precedes any other string.
         preceding = np.where(opens_string, positions, hashes.view(np.int64)[firsts - 1])
-
-        spelling = Texts(np.append(texts.data, _SPACE), texts.bounds).excerpts(words.starts, words.ends + 1)
-        spelling.data[spelling.bounds[1:] - 1] = _SPACE
-        columns = spelling.bounds[firsts], spelling.bounds[limits], stems, preceding, positions
+        columns = firsts, limits, stems, preceding, positions
         if "picks" not in chunk.column_names:
-            return cls(spelling, *columns)
+            return cls(texts, words, *columns)
         picks, bounds = from_lists(chunk["picks"])
         offsets = picks.field("position").to_numpy() % (1 << OFFSET_BITS)
         picked = np.repeat(bounds_of(counts)[:-1], np.diff(bounds)) + offsets
-        return cls(spelling, *(column[picked] for column in columns))
+        return cls(texts, words, *(column[picked] for column in columns))
+
+    def spelt(self) -> Texts:
+        """The words of each suffix, every one followed by a single space."""
+        padded = Texts(np.append(self.texts.data, _SPACE), self.texts.bounds)
+        spaced = padded.excerpts(self.words.starts, self.words.ends + 1)
+        spaced.data[spaced.bounds[1:] - 1] = _SPACE
+        content, edges = spaced.data.tobytes(), spaced.bounds[[self.firsts, self.limits]].tolist()
+        return Texts.of(pa.array([content[start:end] for start, end in zip(*edges, strict=True)], pa.large_binary()))
 
 
 def _with_picks(passages: DataFrame, suffixes: DataFrame) -> DataFrame:
@@ -90,7 +93,8 @@ def _suffixes(passages: DataFrame, min_words: int) -> DataFrame:
 
     def digest_suffixes(chunk: pa.RecordBatch) -> list[np.ndarray]:
         suffixes = _Suffixes.of(chunk, min_words)
-        digests = hash_ranges(suffixes.spelling.data, suffixes.starts, suffixes.ends).view(np.int64)
+        spelt = suffixes.spelt()
+        digests = hash_ranges(spelt.data, spelt.bounds[:-1], spelt.bounds[1:]).view(np.int64)
         return [suffixes.stems, suffixes.preceding, suffixes.positions, digests]
 
     schema = "stem bigint, preceding bigint, position bigint"
@@ -105,8 +109,7 @@ def _leaves(passages: DataFrame, suffixes: DataFrame, min_words: int) -> DataFra
     """One row for all equal suffixes, however many: their words, and the least and greatest of what precedes them."""
 
     def spell_leaves(chunk: pa.RecordBatch) -> list[pa.Array]:
-        picked = _Suffixes.of(chunk, min_words)
-        return [*chunk["picks"].flatten().flatten(), picked.spelling.excerpts(picked.starts, picked.ends).to_arrow()]
+        return [*chunk["picks"].flatten().flatten(), _Suffixes.of(chunk, min_words).spelt().to_arrow()]
 
     distinct = suffixes.groupBy(*_LEAF_KEY).agg(
         *exprs("min(preceding) AS least", "max(preceding) AS greatest"),
