@@ -1,9 +1,10 @@
 """Preparing text for language-model training: extraction, archiving, filtering, deduplication and tokenisation.
 
-Operators on documents take a table with `doc_id` and `text` and share these rules:
+Operators on documents take a table with an integer `doc_id` and `text` and share these rules:
 
 - Every input row gives one output row, with the input's columns and the operator's own.
-  An input column that has the name of one of those is replaced.
+  An input column that has the name of one of those is replaced; names that start with
+  an underscore are reserved for working columns.
 - A null text is an empty text. Other columns, `doc_id` included, may be null too.
 - Every row is a document: a repeated row is a copy, and counts twice in corpus statistics.
 - An empty table gives an empty table with the same columns.

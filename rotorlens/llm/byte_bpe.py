@@ -145,7 +145,8 @@ class ByteBpe:
         """Add the token `ids` of each `text` and, unless turned off, their `offsets` in code points.
 
         With `round_trip`, the same pass also decodes the ids into `decoded_bytes`, as `decode` would. A null
-        or empty text has no tokens. Bytes that are not UTF-8 are read as U+FFFD.
+        or empty text has no tokens. Bytes that are not UTF-8 are read as U+FFFD. Repeated rows all stay.
+        Long texts are taken whole, results replace input columns of the same names, and an empty table stays empty.
         """
         spellings = self._token_bytes()
         tokens, token_lengths = spellings.to_arrow(), spellings.lengths

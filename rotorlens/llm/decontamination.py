@@ -109,8 +109,11 @@ def decontaminate(
     text less the hits) and `contaminated` (at least one word and `percent` of all are hit).
 
     A null or empty text or item has no words. An item without `item_id` causes hits but is not listed, and
-    rows with the same id are listed once. Tasks hold the automaton of at most `max_index_bytes` of items,
-    which takes about 80 times that; a larger benchmark costs one more pass over the documents for each such part.
+    rows with the same id are listed once. Each document row is judged by its text alone, repeated or not.
+    Long texts are taken whole, results replace input columns of the same names, and an empty table stays empty.
+
+    Tasks hold the automaton of at most `max_index_bytes` of items, which takes about 80 times that. A larger
+    benchmark costs one more pass over the documents for each such part.
     """
     shards, earlier = _shards(benchmark, max_index_bytes), None
     shard = next(shards)

@@ -147,5 +147,8 @@ class Fingerprinter:
         return F.arrow_udf(fingerprint, "string")(text)
 
     def fingerprint(self, docs: DataFrame) -> DataFrame:
-        """Add the digest of each `text` as `fingerprint`."""
+        """Add the digest of each `text` as `fingerprint`; it is empty for null, and equal for equal texts.
+
+        Long texts are taken whole, results replace input columns of the same names, and an empty table stays empty.
+        """
         return docs.withColumn("fingerprint", self.digest("text"))

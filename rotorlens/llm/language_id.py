@@ -112,7 +112,8 @@ class LanguageProfiles:
         """Add `lang_pred` and its cosine `score`, clipped to 0 to 1, from the `text` alone.
 
         Ties go to the first language. A null text, one without a letter, and any text if no language
-        was learned, is `und` with a score of 0.
+        was learned, is `und` with a score of 0. Repeated rows get the same answer.
+        Long texts are taken whole, results replace input columns of the same names, and an empty table stays empty.
         """
         names, prototypes = np.array([*self.languages, UNDETERMINED], object), self.prototypes
 

@@ -8,6 +8,7 @@ the model and its unigram baseline are proper distributions over the same tokens
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,8 +27,9 @@ from rotorlens.operators.reduction import tree_reduce
 
 _CHUNK_SIZE = 1 << 20
 _MODELS_PER_MERGE = 16
-# Models are averaged after each share of the documents. The first is small, so that tasks set out alike.
-_SHARES = (1.0, 4.0, 11.0)
+# All documents are dealt into three shares, and models are averaged after each. The first is small, so that
+# the tasks soon have a common start.
+_SHARE_BOUNDS = (0, 1, 5, 16)
 
 
 def _tokens(column: pa.Array) -> tuple[Texts, Spans]:
@@ -112,7 +114,7 @@ class LanguageModel:
     def fit(
         cls, docs: DataFrame, n_symbols: int = 8192, max_broadcast_tokens: int = 500_000, seed: int = 42
     ) -> "LanguageModel":
-        """Count and learn from every token of every `text`, once.
+        """Count and learn from every token of every `text`, once; a repeated row counts twice.
 
         Tasks hold the counts of at most `max_broadcast_tokens` tokens, and the rest are joined. Fitted on
         no rows, the model knows only the unseen token and gives every text the probability 1.
@@ -124,9 +126,9 @@ class LanguageModel:
         masses = frequent.counts[:n_symbols] + 1
         masses[0] = n_tokens + counts.n_rows + 1 - masses[1:].sum()
         network = LogBilinear.untrained(masses / masses.sum(), seed)
-        lots = F.pmod(F.xxhash64("text"), F.lit(int(sum(_SHARES))))
-        for turn, end in enumerate(np.cumsum(_SHARES).tolist()):
-            network = _trained(network, frequent, docs.where((lots >= end - _SHARES[turn]) & (lots < end)), seed + turn)
+        lots = F.pmod(F.xxhash64("text"), F.lit(_SHARE_BOUNDS[-1]))
+        for turn, (start, end) in enumerate(pairwise(_SHARE_BOUNDS)):
+            network = _trained(network, frequent, docs.where(lots.between(start, end - 1)), seed + turn)
         return cls(counts.table, n_tokens, counts.n_rows, network, frequent)
 
     def _rare_token_means(self, docs: DataFrame) -> DataFrame:
@@ -147,7 +149,8 @@ class LanguageModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `n_tokens`, `n_known` and the text's log10 probability by add-one counts (`base_score`) and by the model.
 
-        The latter is `score`. A null or blank text consists of its end alone.
+        The latter is `score`. A null or blank text consists of its end alone, and ids may be null or repeated.
+        Long texts are taken whole, results replace input columns of the same names, and an empty table stays empty.
         """
         frequent, network = self._frequent, self.network
         log_counts, log_priors = np.log10(frequent.counts + 1), np.log(network.priors)

@@ -77,7 +77,7 @@ class BlockLabeller:
         """Add the main `text` of each whole `html`, a block per line, and its code points as `n_chars`.
 
         Every row gives one row, and input columns of those names are replaced. Null or empty html, or a page
-        without main text, gives the empty text. Broken markup is read as far as it goes.
+        without main text, gives the empty text. Broken markup is read as far as it goes. An empty table stays empty.
         """
 
         def extract_text(chunk: pa.RecordBatch) -> list[list]:

@@ -160,6 +160,7 @@ def group_near_duplicates(
     (the least `doc_id` that links lead to) and `kept` (whether that is its own). A null or blank text has
     no shingles and no links. A null id is never the least unless all are null; a repeated row gets the
     same answer twice. By default, a pair right at 75 % shares no bucket about twice in a million times.
+    Long texts are taken whole, results replace input columns of the same names, and an empty table stays empty.
     """
     groups = _groups(docs, percent, shingle_words, OnePermutation(bands, rows))
     return (

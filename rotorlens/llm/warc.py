@@ -74,7 +74,7 @@ def write_archives(
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the greatest id is a response
     and the others revisit it. Equal ids are ordered by url, null is least, and a repeated row gives the same
     record twice. Null html is an empty payload, a missing url is `about:blank`, and other columns are ignored.
-    An archive is closed at `archive_bytes` of uncompressed records; an empty table gives none.
+    An archive is closed at `archive_bytes` of uncompressed records, but never within one. An empty table gives none.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
