@@ -2,9 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but
 the last return the columns of `documents`; other columns are dropped, and text that a stage does not cut
-stays as it was, byte for byte. An empty table passes through every stage.
+stays as it was, byte for byte. Long texts are taken whole, any column may be null, a repeated row is a
+copy, and an empty table passes through every stage.
+
+Run it as `python corpus_pipeline.py <data folder> <output folder>`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from rotorlens.llm.language_id import UNDETERMINED, LanguageProfiles
 from rotorlens.llm.near_duplicates import drop_near_duplicates
 from rotorlens.llm.suffix_trees import remove_repeated_words
 from rotorlens.llm.tables import conformed, read_corpus_table
+from rotorlens.session import build_session
 from rotorlens.sources.storage import write_table
 from rotorlens.workspace import run_folder
 
@@ -83,9 +89,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` of a data folder. Each one's result is kept in the shared folder."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), run_folder(spark, "corpus")
+def write_stages(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Apply the stages to the `documents` of a data folder, storing each one's result under its name."""
+    docs = read_corpus_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = write_table(stage(spark, docs, data_dir), f"{output}/{name}")
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The token ids of the documents that pass all stages, whose results go to the shared folder."""
+    return write_stages(spark, sf_dir, run_folder(spark, "corpus"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder to write to")
+    arguments = parser.parse_args()
+    write_stages(build_session(), arguments.data_dir, arguments.output)
