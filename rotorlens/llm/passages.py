@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorlens.llm.hashing import hash_windows, hash_words, window_minima
-from rotorlens.llm.kernels import ROW_KEY, attach, keyed, map_chunks, numbers, settle
+from rotorlens.llm.kernels import ROW_KEY, attach, keyed, map_chunks, map_groups, numbers, settle
 from rotorlens.llm.ragged import Spans, Texts, from_lists, owners, ranges, run_bounds
 from rotorlens.operators.joins import merge_join
 
@@ -94,6 +94,12 @@ def _unique_runs(docs: DataFrame, unit: Unit, window: int) -> DataFrame:
     )
 
 
+def numbered_passages(passages: DataFrame) -> DataFrame:
+    """Checkpoint rows with a unique `passage`, whose 21 bits of partition and 26 of row leave room for offsets."""
+    number = "shiftleft(bigint(spark_partition_id()), 26) + monotonically_increasing_id() % shiftleft(1L, 33)"
+    return settle(passages.selectExpr("*", f"{number} AS passage")).table
+
+
 def candidate_passages(docs: DataFrame, unit: Unit, window: int, windows_per_passage: int) -> DataFrame:
     """Passages that between them hold every window which may repeat, each occurrence exactly once.
 
@@ -120,16 +126,24 @@ def candidate_passages(docs: DataFrame, unit: Unit, window: int, windows_per_pas
     docs = docs.select("doc_id", "text")
     marked = keyed(attach(docs, settle(_unique_runs(docs, unit, window)).table))
     passages = map_chunks(marked, cut_passages, "_row_id bigint, _row_text bigint, first bigint, content binary")
-    # 21 bits of partition and 26 of row leave room for the offset. The checkpoint fixes the numbers for good.
-    number = "shiftleft(bigint(spark_partition_id()), 26) + monotonically_increasing_id() % shiftleft(1L, 33)"
-    return settle(passages.selectExpr("*", f"{number} AS passage")).table
+    return numbered_passages(passages)
+
+
+def merged_spans(repeats: DataFrame) -> DataFrame:
+    """The maximal runs, from `start` to `end` of a `passage`, that `repeats` (`position`, `length`) cover."""
+
+    def merge_repeats(chunk: pa.RecordBatch) -> list[np.ndarray]:
+        positions, lengths = numbers(chunk, "position", "length")
+        runs = Spans.covering(positions, positions + lengths, np.zeros(1, np.int64))
+        passages, starts = np.divmod(runs.starts, 1 << OFFSET_BITS)
+        return [passages, starts, starts + runs.ends - runs.starts]
+
+    located = repeats.select(F.shiftright("position", OFFSET_BITS).alias("passage"), "position", "length")
+    return map_groups(located, ["passage"], merge_repeats, "passage bigint, start bigint, end bigint")
 
 
 def with_repeats(docs: DataFrame, passages: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Add `removed`: where in each document the `repeats` (`position`, `length`) lie, unordered and overlapping."""
-    located = merge_join(
-        repeats.withColumn("passage", F.shiftright("position", OFFSET_BITS)), passages.drop("content"), ["passage"]
-    )
-    start = F.col("first") + F.col("position") % (1 << OFFSET_BITS)
-    spans = F.collect_set(F.struct(start.alias("start"), (start + F.col("length")).alias("end")))
-    return attach(docs, settle(located.groupBy(*ROW_KEY).agg(spans.alias("removed"))).table)
+    """Add `removed`: where in each document the `repeats` lie, unordered and perhaps overlapping."""
+    located = merge_join(merged_spans(repeats), passages.drop("content"), ["passage"])
+    spans = F.expr("collect_set(struct(first + start AS start, first + end AS end)) AS removed")
+    return attach(docs, settle(located.groupBy(*ROW_KEY).agg(spans)).table)

@@ -1,10 +1,10 @@
 """Removing repeated word sequences with a suffix tree that is built as many independent subtrees.
 
-Suffixes are grouped by a prefix that grows until its group fits into memory
-(vertical partitioning; Mansour et al. 2011). A task builds the compact tree of each group. An
-internal node is a maximal repeat if its suffixes do not all follow the same word (Gusfield 1997),
-and every repeated window lies within a maximal repeat that is at least as long. A subtree whose
-suffixes all follow one word, as they do inside copied text, has no such node and is never built.
+Suffixes are grouped by a prefix that grows until its group fits into memory (vertical partitioning;
+Mansour et al. 2011), and a task builds the compact tree of each group. An internal node is a maximal
+repeat if its suffixes do not all follow the same word (Gusfield 1997), and every repeated window lies
+within a maximal repeat that is at least as long. A subtree whose suffixes all follow one word, as
+they do inside copied text, has no such node and is never built.
 """
 
 from collections.abc import Sequence
@@ -20,103 +20,118 @@ from pyspark.sql import functions as F
 from rotorlens.functions.expressions import exprs
 from rotorlens.llm.hashing import hash_ranges, hash_windows, hash_words, mix
 from rotorlens.llm.kernels import join_summary, map_chunks, map_groups, numbers, settle, with_results
-from rotorlens.llm.passages import OFFSET_BITS, WORDS, candidate_passages, with_repeats
-from rotorlens.llm.ragged import SPAN_LIST, Spans, Texts, bounds_of, from_lists, ranges, run_bounds
+from rotorlens.llm.passages import OFFSET_BITS, WORDS, candidate_passages, merged_spans, numbered_passages, with_repeats
+from rotorlens.llm.ragged import SPAN_LIST, Spans, Texts, from_lists, owners, ranges, run_bounds
 from rotorlens.operators.joins import lookup, merge_join
 
 _SHORTEST_PREFIX = 12
 # A suffix travels with all its words, so the tree holds overlapping strings of about this many windows each.
-# Their content decides where they start, which keeps the suffixes of near copies equal. No window is lost.
+# Their content decides where they start, so near copies have most of them in common. No window is lost.
 _WINDOWS_PER_STRING = 24
 _WINDOWS_PER_PASSAGE = 256
 _CHUNK_SIZE = 1 << 15
 _SPACE = np.uint8(ord(" "))
 _LEAF_KEY = ("stem", "digest")
+# These differ exactly if some suffixes do not all follow the same word.
+_PRECEDING_RANGE = ("min(preceding) AS least", "max(preceding + int(copied)) AS greatest")
+
+
+def _stems(word_hashes: np.ndarray, min_words: int) -> np.ndarray:
+    """The hash of the shortest prefix of each suffix."""
+    return mix(hash_windows(word_hashes, min(_SHORTEST_PREFIX, min_words))).view(np.int64)
+
+
+def _strings(passages: DataFrame, min_words: int) -> DataFrame:
+    """Cut passages into the strings of the tree, in whose `content` every word is followed by one space."""
+
+    def cut_strings(chunk: pa.RecordBatch) -> list[np.ndarray | pa.Array]:
+        texts = Texts.of(chunk["content"])
+        words = texts.words()
+        counts = words.counts - min_words + 1
+        firsts = ranges(words.bounds[:-1], counts)
+        positions = ranges(chunk["passage"].to_numpy() << OFFSET_BITS, counts)
+        stems = _stems(hash_words(texts, words), min_words)[firsts]
+        strings = run_bounds(owners(counts), np.cumsum(stems % _WINDOWS_PER_STRING == 0))
+        heads, limits = strings[:-1], firsts[strings[1:] - 1] + min_words
+
+        spaced = Texts(np.append(texts.data, _SPACE), texts.bounds).excerpts(words.starts, words.ends + 1)
+        spaced.data[spaced.bounds[1:] - 1] = _SPACE
+        contents = spaced.excerpts(spaced.bounds[firsts[heads]], spaced.bounds[limits])
+        return [stems[heads], positions[heads], contents.to_arrow()]
+
+    cut = map_chunks(passages.select("passage", "content"), cut_strings, "stem bigint, position bigint, content binary")
+    return cut.withColumn("digest", F.xxhash64("content"))
 
 
 @dataclass(frozen=True)
 class _Suffixes:
-    """Suffixes of some passages, as ranges of their `words`. A `stem` is the hash of the shortest prefix."""
+    """Suffixes of some strings, as ranges of their bytes. One is `copied` if it is a whole string that has copies."""
 
     texts: Texts
-    words: Spans
-    firsts: np.ndarray
-    limits: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
     stems: np.ndarray
     preceding: np.ndarray
+    copied: np.ndarray
     positions: np.ndarray
 
     @classmethod
     def of(cls, chunk: pa.RecordBatch, min_words: int) -> "_Suffixes":
-        """All suffixes of at least `min_words` words or, if the passages come with `picks`, just those."""
+        """All suffixes of at least `min_words` words or, if the strings come with `picks`, just those."""
         texts = Texts.of(chunk["content"])
         words = texts.words()
-        hashes, counts = hash_words(texts, words), words.counts - min_words + 1
-        firsts = ranges(words.bounds[:-1], counts)
-        positions = ranges(chunk["passage"].to_numpy() << OFFSET_BITS, counts)
-        stems = mix(hash_windows(hashes, min(_SHORTEST_PREFIX, min_words))[firsts]).view(np.int64)
-        opens_string = (stems % _WINDOWS_PER_STRING == 0) | (positions % (1 << OFFSET_BITS) == 0)
-        strings = run_bounds(np.cumsum(opens_string))
-        limits = np.repeat(firsts[strings[1:] - 1] + min_words, np.diff(strings))
+        if "picks" in chunk.column_names:
+            picks, bounds = from_lists(chunk["picks"])
+            rows, offsets = owners(np.diff(bounds)), picks.field("position").to_numpy() % (1 << OFFSET_BITS)
+        else:
+            rows, offsets = owners(words.counts - min_words + 1), ranges(0, words.counts - min_words + 1)
+        hashes, firsts = hash_words(texts, words), words.bounds[rows] + offsets
+        positions = (chunk["passage"].to_numpy() << OFFSET_BITS)[rows] + offsets
         # What precedes a string differs from every word and from what precedes any other string.
-        preceding = np.where(opens_string, positions, hashes.view(np.int64)[firsts - 1])
-        columns = firsts, limits, stems, preceding, positions
-        if "picks" not in chunk.column_names:
-            return cls(texts, words, *columns)
-        picks, bounds = from_lists(chunk["picks"])
-        offsets = picks.field("position").to_numpy() % (1 << OFFSET_BITS)
-        picked = np.repeat(bounds_of(counts)[:-1], np.diff(bounds)) + offsets
-        return cls(texts, words, *(column[picked] for column in columns))
-
-    def spelt(self) -> Texts:
-        """The words of each suffix, every one followed by a single space."""
-        padded = Texts(np.append(self.texts.data, _SPACE), self.texts.bounds)
-        spaced = padded.excerpts(self.words.starts, self.words.ends + 1)
-        spaced.data[spaced.bounds[1:] - 1] = _SPACE
-        content, edges = spaced.data.tobytes(), spaced.bounds[[self.firsts, self.limits]].tolist()
-        return Texts.of(pa.array([content[start:end] for start, end in zip(*edges, strict=True)], pa.large_binary()))
+        preceding = np.where(offsets > 0, hashes.view(np.int64)[firsts - 1], positions)
+        copied = (offsets == 0) & (chunk["count"].to_numpy() > 1)[rows]
+        spans = words.starts[firsts], texts.bounds[rows + 1]
+        return cls(texts, *spans, _stems(hashes, min_words)[firsts], preceding, copied, positions)
 
 
-def _with_picks(passages: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """The passages that have some of the `suffixes`, with those rows as `picks`."""
+def _with_picks(strings: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """The strings that have some of the `suffixes`, with those rows as `picks`."""
     located = suffixes.select(F.shiftright("position", OFFSET_BITS).alias("passage"), F.struct("*").alias("pick"))
     picks = located.repartition("passage").groupBy("passage").agg(F.collect_list("pick").alias("picks"))
-    return merge_join(passages, picks, ["passage"])
+    return merge_join(strings.select("passage", "content", "count"), picks, ["passage"])
 
 
-def _suffixes(passages: DataFrame, min_words: int) -> DataFrame:
+def _suffixes(strings: DataFrame, min_words: int) -> DataFrame:
     """The suffixes of all subtrees that can hold a maximal repeat, each with the `digest` of its words."""
 
     def list_stems(chunk: pa.RecordBatch) -> list[np.ndarray]:
         suffixes = _Suffixes.of(chunk, min_words)
-        return [suffixes.stems, suffixes.preceding, suffixes.positions]
+        return [suffixes.stems, suffixes.preceding, suffixes.copied, suffixes.positions]
 
     def digest_suffixes(chunk: pa.RecordBatch) -> list[np.ndarray]:
         suffixes = _Suffixes.of(chunk, min_words)
-        spelt = suffixes.spelt()
-        digests = hash_ranges(spelt.data, spelt.bounds[:-1], spelt.bounds[1:]).view(np.int64)
-        return [suffixes.stems, suffixes.preceding, suffixes.positions, digests]
+        digests = hash_ranges(suffixes.texts.data, suffixes.starts, suffixes.ends).view(np.int64)
+        return [suffixes.stems, suffixes.preceding, suffixes.copied, suffixes.positions, digests]
 
-    schema = "stem bigint, preceding bigint, position bigint"
-    stems = map_chunks(passages, list_stems, schema)
-    diverse = stems.groupBy("stem").agg(F.expr("min(preceding) < max(preceding) AS diverse")).where("diverse")
+    schema = "stem bigint, preceding bigint, copied boolean, position bigint"
+    stems = map_chunks(strings, list_stems, schema)
+    diverse = stems.groupBy("stem").agg(*exprs(*_PRECEDING_RANGE)).where("least < greatest").select("stem")
     starts = settle(join_summary(stems, diverse, ["stem"], "left_semi").select("position")).table
-    digested = map_chunks(_with_picks(passages, starts), digest_suffixes, f"{schema}, digest bigint", _CHUNK_SIZE)
+    digested = map_chunks(_with_picks(strings, starts), digest_suffixes, f"{schema}, digest bigint", _CHUNK_SIZE)
     return settle(digested).table
 
 
-def _leaves(passages: DataFrame, suffixes: DataFrame, min_words: int) -> DataFrame:
+def _leaves(strings: DataFrame, suffixes: DataFrame, min_words: int) -> DataFrame:
     """One row for all equal suffixes, however many: their words, and the least and greatest of what precedes them."""
 
     def spell_leaves(chunk: pa.RecordBatch) -> list[pa.Array]:
-        return [*chunk["picks"].flatten().flatten(), _Suffixes.of(chunk, min_words).spelt().to_arrow()]
+        picked = _Suffixes.of(chunk, min_words)
+        return [*chunk["picks"].flatten().flatten(), picked.texts.excerpts(picked.starts, picked.ends).to_arrow()]
 
-    distinct = suffixes.groupBy(*_LEAF_KEY).agg(
-        *exprs("min(preceding) AS least", "max(preceding) AS greatest"),
-        *exprs("count(*) AS copies", "min(position) AS position"),
-    )
+    summary = exprs(*_PRECEDING_RANGE, "count(*) AS copies", "min(position) AS position")
+    distinct = suffixes.groupBy(*_LEAF_KEY).agg(*summary)
     schema = f"{distinct.schema.toNullable().toDDL()}, suffix binary"
-    return settle(map_chunks(_with_picks(passages, distinct), spell_leaves, schema, _CHUNK_SIZE).drop("position")).table
+    return settle(map_chunks(_with_picks(strings, distinct), spell_leaves, schema, _CHUNK_SIZE).drop("position")).table
 
 
 def _common_words(first: bytes, second: bytes) -> int:
@@ -193,6 +208,15 @@ def _search_subtrees(chunk: pa.RecordBatch) -> list[np.ndarray | list[int]]:
     return [*numbers(chunk, *_LEAF_KEY), [leaf.repeat_length for leaf in leaves]]
 
 
+def _maximal_repeats(strings: DataFrame, min_words: int, max_leaves: int) -> DataFrame:
+    """The `position` and `length` of repeats that together cover every repeated window of the distinct strings."""
+    suffixes = _suffixes(strings, min_words)
+    leaves, above_subtrees = _partitioned(_leaves(strings, suffixes, min_words), max_leaves)
+    within = map_groups(leaves, ["subtree"], _search_subtrees, "stem bigint, digest bigint, length bigint", ["suffix"])
+    deep = reduce(DataFrame.unionByName, above_subtrees, within).where(F.col("length") >= min_words)
+    return merge_join(suffixes.select(*_LEAF_KEY, "position"), settle(deep).table, _LEAF_KEY)
+
+
 def _cut_words(chunk: pa.RecordBatch) -> list[np.ndarray | pa.Array]:
     texts = Texts.of(chunk["text"])
     words = texts.words()
@@ -208,16 +232,16 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 35, max_leaves: int
     (the maximal runs, as word offsets) and `kept_text`, in which all other white space stays as it was.
     Occurrences may overlap or lie in one document, but never cross documents. A null, empty or shorter
     text loses nothing; a repeated row is a copy and loses all.
+    Long texts are taken whole, results replace input columns of the same names, and an empty table stays empty.
 
     A subtree has at most `max_leaves` distinct suffixes, which bounds memory and does not change the result.
     """
     passages = candidate_passages(docs, WORDS, min_words, _WINDOWS_PER_PASSAGE)
-    contents = passages.select("passage", "content")
-    suffixes = _suffixes(contents, min_words)
-    leaves, above_subtrees = _partitioned(_leaves(contents, suffixes, min_words), max_leaves)
-    within = map_groups(leaves, ["subtree"], _search_subtrees, "stem bigint, digest bigint, length bigint", ["suffix"])
-    deep = reduce(DataFrame.unionByName, above_subtrees, within).where(F.col("length") >= min_words)
-    repeats = merge_join(suffixes.select(*_LEAF_KEY, "position"), deep, _LEAF_KEY)
+    occurrences = _strings(passages, min_words)
+    strings = numbered_passages(occurrences.groupBy(*_LEAF_KEY, "content").count())
+    spans = merge_join(merged_spans(_maximal_repeats(strings, min_words, max_leaves)), strings, ["passage"])
+    located = merge_join(occurrences, settle(spans.select(*_LEAF_KEY, "start", "end")).table, _LEAF_KEY)
+    repeats = located.selectExpr("position + start AS position", "end - start AS length")
     schema = f"n_words bigint, n_removed bigint, removed {SPAN_LIST}, kept_text binary"
     cut = with_results(with_repeats(docs, passages, repeats), _cut_words, schema, "text", "removed")
     return cut.withColumn("kept_text", F.col("kept_text").cast("string"))
