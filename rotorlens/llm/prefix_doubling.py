@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from rotorlens.functions.expressions import exprs
 from rotorlens.llm.hashing import hash_ranges
-from rotorlens.llm.kernels import map_chunks, map_groups, numbers, settle, with_results
+from rotorlens.llm.kernels import join_summary, map_chunks, map_groups, numbers, settle, with_results
 from rotorlens.llm.passages import BYTES, MAX_WINDOW, OFFSET_BITS, anchored_runs, candidate_passages, with_repeats
 from rotorlens.llm.ragged import SPAN_LIST, Spans, Texts, owners, ranges, run_bounds
 from rotorlens.operators.joins import lookup, merge_join
@@ -91,7 +91,7 @@ def _ranked_singly(segments: DataFrame, depth: int) -> DataFrame:
         *_SEGMENT_KEY, "skip", "copies", "position", f"substring(content, int(skip) + 1, {depth}) AS string"
     )
     ranks = strings.groupBy("string").agg(*exprs("min(position + skip) AS new_rank", "sum(copies) AS size"))
-    repeated = merge_join(strings, ranks.where("size > 1"), ["string"])
+    repeated = join_summary(strings, ranks.where("size > 1"), ["string"])
     return repeated.selectExpr(*_SEGMENT_KEY, "skip", "1L AS new_length", "new_rank")
 
 
@@ -101,10 +101,11 @@ def _first_ranks(passages: DataFrame, depth: int, max_group_bytes: int) -> DataF
     distinct = settle(_distinct(segments, *_SEGMENT_KEY, "content")).table
     sizes = distinct.groupBy("anchor").agg(*exprs("sum(length(content)) AS size"))
     crowded = settle(sizes.where(f"size > {max_group_bytes}").select("anchor"))
-    new_runs = _ranked_by_anchor(lookup(distinct, crowded, ["anchor"], "left_anti"), depth)
+    new_runs = settle(_ranked_by_anchor(lookup(distinct, crowded, ["anchor"], "left_anti"), depth)).table
     if crowded.n_rows:
-        new_runs = new_runs.union(_ranked_singly(lookup(distinct, crowded, ["anchor"], "left_semi"), depth))
-    return _handed_back(segments, settle(new_runs).table, _SEGMENT_KEY)
+        others = _ranked_singly(lookup(distinct, crowded, ["anchor"], "left_semi"), depth)
+        new_runs = new_runs.union(settle(others).table)
+    return _handed_back(segments, new_runs, _SEGMENT_KEY)
 
 
 def _paired(ranks: DataFrame, offset: int) -> DataFrame:
@@ -161,6 +162,7 @@ def remove_repeated_bytes(
     Adds `n_bytes`, `n_removed`, `removed` (the maximal runs, as byte offsets) and `kept`, which is binary
     because a run may end within a character. Occurrences may overlap or lie in one document, but never
     cross documents. A null, empty or shorter text loses nothing; a repeated row is a copy and loses all.
+    Long texts are taken whole, results replace input columns of the same names, and an empty table stays empty.
 
     `first_depth` bytes are compared directly before doubling starts, in groups of up to
     `max_group_bytes`. Neither changes the result.
