@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -72,14 +73,20 @@ _WORD_BITS = {word: _PART_BITS[part] for part, words in PART_WORDS.items() for w
 _TAG_BITS = {tag: 1 << place for place, tags in enumerate(_LAYOUT_TAGS, len(_PART_BITS)) for tag in tags} | {
     tag: _PART_BITS[part] for part, tags in PART_TAGS.items() for tag in tags
 }
+_ARTICLE, _HEADER = _PART_BITS["article"], _PART_BITS["header"]
+_BOILERPLATE = sum(_PART_BITS.values()) - _ARTICLE
+_BLOCK_TAGS = frozenset([*_TAG_BITS, *"address br details hgroup hr legend option summary".split()])
+_CONTAINERS = frozenset(["", *"article body center div form html main section".split()])
 _NAMED_SLOTS = len(_PART_BITS) + len(_LAYOUT_TAGS)
 _PATH_SLOTS = 32
 _WORD_SLOTS = 64
-N_FEATURES = 2 * _PATH_SLOTS + _WORD_SLOTS + 5
+N_FEATURES = 2 * _PATH_SLOTS + _WORD_SLOTS + 6
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-social" name something else than their element.
 _ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
+# Words that are telling even when run together with others, as in "commentlist" or "topnav".
+_STEM = re.compile(r"^ads(?!or)|advert|breadcrumb|comment(?!ar[yi]|at)|cookie|footer|newsletter|sidebar|menu$|nav$")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits; any of eight is beyond Unicode already.
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
@@ -88,7 +95,8 @@ _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 class Block(NamedTuple):
     """Text between two block tags. `path` has the bits of all elements around it, `parent` those of the innermost.
 
-    It is `in_densest` if it lies within the page's element with the most unlinked text directly below it.
+    It is `in_densest` if it lies within the page's element with the most unlinked text directly below it, and
+    `beside_article` if markup sets out an article on the page but does not count it as part of one.
     """
 
     text: str
@@ -98,16 +106,28 @@ class Block(NamedTuple):
     levels_up: int
     levels_down: int
     in_densest: bool = False
+    beside_article: bool = False
 
 
 @dataclass(slots=True)
 class _Element:
+    """`n_marks` counts the elements marked as boilerplate on its path, and `prose` its text outside further such."""
+
     tag: str
+    parent: "_Element | None"
     path: int
     own: int
+    n_marks: int
     hidden: bool
     first_block: int
     density: float = 0
+    prose: float = 0
+    has_headline: bool = False
+
+    def may_be_article(self) -> bool:
+        is_plain_article = self.tag == "article" and not self.n_marks
+        is_titled = self.has_headline and self.own & _ARTICLE
+        return bool(self.prose and (self.tag == "main" or is_plain_article or is_titled))
 
 
 def part_bits(parts: Iterable[str]) -> int:
@@ -115,13 +135,19 @@ def part_bits(parts: Iterable[str]) -> int:
     return sum(_PART_BITS[part] for part in parts)
 
 
+@lru_cache(maxsize=4096)
+def _word_bit(word: str) -> int:
+    known = stem[0] if (stem := _STEM.search(word)) else word
+    return _WORD_BITS.get(known) or 1 << _NAMED_SLOTS + zlib.crc32(word.encode()) % (_PATH_SLOTS - _NAMED_SLOTS)
+
+
 def _element_bits(tag: str, attributes: dict[str, str | None]) -> int:
     bits = _TAG_BITS.get(tag, _TAG_BITS["div"])
     # Classes of the whole page, such as "sidebar-left", say nothing about any one block.
     if attributes and tag not in _LAYOUT_TAGS[0]:
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         for word in map(str.lower, _NAME_WORD.findall(_ABOUT_OTHERS.sub("", names))):
-            bits |= _WORD_BITS.get(word) or 1 << _NAMED_SLOTS + zlib.crc32(word.encode()) % (_PATH_SLOTS - _NAMED_SLOTS)
+            bits |= _word_bit(word)
     return bits
 
 
@@ -131,10 +157,12 @@ class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self._blocks: list[Block] = []
-        self._stack = [_Element("", 0, 0, False, 0)]
+        self._homes: list[_Element] = []
+        self._elements = [_Element("", None, 0, 0, 0, False, 0)]
+        self._stack = self._elements.copy()
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._in_link, self._n_linked = False, 0
+        self._link_depth = self._n_linked = 0
         self._last_depth = self._lowest_depth = 1
         self._densest = 0.0, 0, 0
 
@@ -143,9 +171,30 @@ class _BlockParser(HTMLParser):
         self._end_block()
         while self._stack:
             self._close_element()
+        if (article := self._article()) and article.n_marks:
+            self._unmark_wrappers(article)
         _, start, end = self._densest
-        self._blocks[start:end] = (Block(*block[:-1], True) for block in self._blocks[start:end])
-        return self._blocks
+        return [
+            Block(*block[:-2], start <= place < end, bool(article) and not block.path & _ARTICLE)
+            for place, block in enumerate(self._blocks)
+        ]
+
+    def _article(self) -> _Element | None:
+        """The least marked of the elements that may be the article. A marked one must outweigh all unmarked text."""
+        candidates = filter(_Element.may_be_article, self._elements)
+        best = min(candidates, key=lambda element: (element.n_marks, -element.prose), default=None)
+        return best if best and (not best.n_marks or best.prose > self._elements[0].prose) else None
+
+    def _unmark_wrappers(self, wrapper: _Element) -> None:
+        """What encloses the article is no boilerplate, be it a form, a "content-sidebar-wrap" or an unclosed menu."""
+        while wrapper.parent:
+            wrapper.own &= ~_BOILERPLATE
+            wrapper = wrapper.parent
+        for element in self._elements[1:]:
+            element.path = element.parent.path | element.own
+        # Text directly in a wrapper, such as that of an advert that was never closed, keeps the mark.
+        homed = zip(self._blocks, self._homes, strict=True)
+        self._blocks = [block._replace(path=home.path | block.parent) for block, home in homed]
 
     def _end_block(self) -> None:
         if not self._pieces:
@@ -154,11 +203,14 @@ class _BlockParser(HTMLParser):
         if text := " ".join(raw.split()):
             moves = self._last_depth - self._lowest_depth, depth - self._lowest_depth
             self._blocks.append(Block(text, top.path, top.own, self._n_linked / len(raw), *moves))
+            self._homes.append(top)
             self._last_depth = self._lowest_depth = depth
             # A paragraph counts for its container. Other text counts for its own element, and half for the container.
             unlinked = len(text) * (1 - self._blocks[-1].link_share)
             for element, share in zip(reversed(self._stack), (0, 1) if top.tag == "p" else (1, 0.5), strict=False):
                 element.density += share * unlinked
+            top.has_headline |= top.tag == "h1"
+            top.prose += unlinked * (top.tag != "h1")
         self._pieces, self._n_linked = [], 0
 
     def _close_element(self) -> str:
@@ -168,16 +220,29 @@ class _BlockParser(HTMLParser):
         self._open[element.tag] -= 1
         self._densest = max(self._densest, (element.density, element.first_block, len(self._blocks)))
         self._lowest_depth = min(self._lowest_depth, len(self._stack))
-        self._in_link = False
+        if len(self._stack) < self._link_depth:
+            self._link_depth = 0
+        if element.parent and not element.own & _BOILERPLATE & ~_HEADER:
+            element.parent.has_headline |= element.has_headline
+            element.parent.prose += 0 if element.own & _HEADER else element.prose
         return element.tag
 
+    def _stays_in_line(self, tag: str, attributes: dict[str, str | None]) -> bool:
+        """Unknown elements, and inline ones marked as boilerplate, are blocks only where they stand between blocks."""
+        if tag in _BLOCK_TAGS or self._open[tag]:
+            return False
+        if self._pieces or self._stack[-1].tag in _BLOCK_TAGS and self._stack[-1].tag not in _CONTAINERS:
+            return True
+        return tag in _INLINE and not _element_bits(tag, attributes) & _BOILERPLATE
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(attrs)
         hidden = tag in _INVISIBLE or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        self._in_link |= tag == "a"
-        if tag in _INLINE and not hidden and not self._open[tag]:
+        if tag == "a" and ("href" in attributes or not attributes.keys() & {"name", "id"}):
+            self._link_depth = len(self._stack)
+        if not hidden and self._stays_in_line(tag, attributes):
             return
-        if tag not in _INLINE and tag not in _INVISIBLE and tag not in _VOID:
+        if tag in _BLOCK_TAGS and tag not in _VOID:
             while self._stack[-1].tag == "p" or self._stack[-1].tag in _ENDED_BY.get(tag, ()):
                 self._close_element()
         top = self._stack[-1]
@@ -185,18 +250,23 @@ class _BlockParser(HTMLParser):
             self._end_block()
         if tag not in _VOID:
             own = _element_bits(tag, attributes)
-            self._stack.append(_Element(tag, top.path | own, own, hidden, len(self._blocks)))
+            n_marks = top.n_marks + bool(own & _BOILERPLATE)
+            self._elements.append(_Element(tag, top, top.path | own, own, n_marks, hidden, len(self._blocks)))
+            self._stack.append(self._elements[-1])
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        self._in_link &= tag != "a"
+        if tag == "a":
+            self._link_depth = 0
+        elif tag in ("p", "br") and not self._stack[-1].hidden:
+            self._end_block()
         while self._open[tag] and self._close_element() != tag:
             pass
 
     def handle_data(self, data: str) -> None:
-        if not self._stack[-1].hidden:
+        if not self._stack[-1].hidden and (self._pieces or data.strip()):
             self._pieces.append(data)
-            self._n_linked += len(data) * self._in_link
+            self._n_linked += len(data) * bool(self._link_depth)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read `<![...>` as a comment, where the base class may raise an error."""
@@ -214,11 +284,11 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     """Per block: its tag path, its parent, the shares of its hashed words, its length, links and place in the tree."""
     if not blocks:
         return np.zeros((0, N_FEATURES), np.float32)
-    contents, paths, parents, link_shares, ups, downs, in_densest = zip(*blocks, strict=True)
+    contents, paths, parents, link_shares, ups, downs, *flags = zip(*blocks, strict=True)
     structure = np.unpackbits(np.column_stack([paths, parents]).astype("<u4").view(np.uint8), axis=1)
     texts = Texts.of(pa.array(contents, pa.large_string())).lowered()
     words = texts.words()
     cells = owners(words.counts) * _WORD_SLOTS + (hash_words(texts, words) % _WORD_SLOTS).view(np.int64)
     counts = np.bincount(cells, minlength=len(blocks) * _WORD_SLOTS).reshape(len(blocks), _WORD_SLOTS)
-    sizes = np.log(np.minimum(texts.lengths, 1000)) / 4 - 1, link_shares, in_densest, *np.minimum([ups, downs], 4) / 2
+    sizes = np.log(np.minimum(texts.lengths, 1000)) / 4 - 1, link_shares, *flags, *np.minimum([ups, downs], 4) / 2
     return np.hstack([structure, counts / words.counts[:, None], np.column_stack(sizes)], dtype=np.float32)

@@ -26,7 +26,7 @@ class PageComposer:
     def __init__(self, paragraphs: Sequence[str], seed: int):
         self._paragraphs = [paragraph.split()[:150] for paragraph in paragraphs] or [["text"] * 40]
         self._random = random.Random(seed)
-        self._naming = 1.0
+        self._naming, self._article_named = 1.0, True
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
@@ -53,13 +53,16 @@ class PageComposer:
 
     def _boilerplate(self, part: str, named: bool) -> str:
         heading = f"<h3>{self._text(3)}</h3>" * self._chance(0.5)
-        if named and self._chance(0.3):
-            content = heading + "".join(self._paragraph() for _ in range(self._random.randint(1, 3)))
+        # Without a name, prose can be told only from a named article, and only outside it, where a menu may not be.
+        if (named or self._article_named and part != "menu") and self._chance(0.3):
+            content = heading + "".join(self._paragraph() for _ in range(self._random.randint(1, 4)))
         elif part == "menu":
             content = self._links(2)
         elif part == "header":
             title = self._random.choice(["<h1>{}</h1>", "<a>{}</a>", "<div>{}</div>"]).format(self._text(3))
             content = title + self._paragraph(8) * self._chance(0.4) + self._links(2) * self._chance(0.6)
+        elif part == "sidebar" and self._chance(0.2):
+            content = "".join(f"<a><h3>{self._text(8)}</h3>{self._paragraph()}</a>" for _ in range(3))
         elif part == "sidebar":
             content = heading + self._links(8) + self._paragraph(20) * self._chance(0.3)
         elif part == "form":
@@ -91,13 +94,13 @@ class PageComposer:
         return other.format(short=_MAIN + self._text(6), long=_MAIN + self._text())
 
     def _article(self) -> str:
-        shape = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br>"])
+        shape = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br>", "<div><div><p>{}</div></div>"])
         blocks = [self._main_block(shape) for _ in range(self._random.choice([1, 2, 3, 5, 8, 14]))]
         while self._chance(0.35):
             part = self._random.choice(_WITHIN)
             inset = self._boilerplate(part, named=part != "menu" or self._chance(0.3))
             blocks.insert(self._random.randint(0, len(blocks)), inset)
-        named, body = self._chance(self._naming), "".join(blocks)
+        named, body = self._article_named, "".join(blocks)
         title = f"<h1>{_MAIN}{self._text(12)}</h1>" * self._chance(0.8)
         if named and self._chance(0.15):
             title = self._wrap("header", title, named)
@@ -114,6 +117,7 @@ class PageComposer:
     def page(self) -> tuple[list[Block], np.ndarray]:
         """The blocks of a new page, and which of them are its main text."""
         self._naming = self._random.choice([1.0, 1.0, 0.7, 0.0])
+        self._article_named = self._chance(max(self._naming, 0.5))
         density = self._random.choice([0.0, 0.2, 0.4, 0.4, 0.6, 0.6])
         article = "" if self._naming == 1 and self._chance(0.08) else self._article()
         if self._chance(0.2):

@@ -31,6 +31,14 @@ LAYOUTS = [
     f"<body><div><ul>{LINKS}</ul></div><div>{STORY}</div><div><h3>More</h3><ul>{LINKS}</ul></div><div>{OTHER}</div>",
     f"<body><table><tr><td class=menu><ul>{LINKS}</ul><td>{STORY}<tr><td class=footer>{OTHER}</table>",
     STORY,
+    f"<body><form><nav>{LINKS}</nav><div id=content>{STORY}</div><footer>{OTHER}</footer></form>",
+    f'<body><div class="content-sidebar-wrap"><main>{STORY}</main><div class=sidebar><p>{FIRST}</div></div>',
+    f'<body><article class="post comments-open">{STORY}</article><ol class=commentlist><li><p>{FIRST}</ol>',
+    f"<body><nav><ul>{LINKS}</ul><div class=ad>{OTHER}<article>{STORY}</article><footer>{OTHER}</footer>",
+    f"<body><aside><article><h1>{OTHER}</h1>{f'<p>{FIRST}' * 4}</article></aside><article>{STORY}</article>",
+    f"<body><article><h1>{TITLE}</h1><p>{FIRST}</p> <span class=ad>{OTHER}</span><p>{SECOND}</p></article>",
+    f"<body><article><a name=top>{STORY}</article><div>{f'<a href=x><h3>{TITLE}</h3><p>{FIRST}</p></a>' * 3}</div>",
+    f"<body><nav>{LINKS}</nav><article>{STORY}</article><div>{f'<p>{FIRST}' * 3}</div><footer>{OTHER}</footer>",
 ]
 
 
@@ -48,8 +56,10 @@ def labeller(spark, data_dir):
         ('a<span hidden>b<span>c</span>d</span><div style="display: none"><p>e</div><svg><path/></svg>f', ["af"]),
         ('\ufeff<a title="x > y">1 < 2</a><![odd]>&#' + "9" * 5000 + ";", ["1 < 2\ufffd"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
+        ("<p><x-term>a</x-term> b <math><mi>c</mi></math></p><x-box>d</x-box><x-box>e</x-box>", ["a b c", "d", "e"]),
+        ("<pre><span class=comment>a</span> b</pre>c</p>d</br>e", ["a b", "c", "d", "e"]),
     ],
-    ids=range(6),
+    ids=range(8),
 )
 def test_blocks_are_the_visible_text(page, expected):
     assert [block.text for block in leaf_blocks(page)] == expected
