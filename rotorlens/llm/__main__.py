@@ -17,31 +17,43 @@ from rotorlens.llm.language_model import LanguageModel
 from rotorlens.llm.main_text import BlockLabeller
 from rotorlens.llm.near_duplicates import drop_near_duplicates
 from rotorlens.llm.prefix_doubling import remove_repeated_bytes
+from rotorlens.llm.saved_models import is_saved
 from rotorlens.llm.suffix_trees import remove_repeated_words
 from rotorlens.llm.warc import write_archives
 from rotorlens.session import build_session
 from rotorlens.sources.storage import require, write_table
 
 
+def _fitted[Model](kind: type[Model], training: DataFrame, folder: str | None) -> Model:
+    """The model that is saved in the folder. If there is none yet, one is fitted and saved there."""
+    spark = training.sparkSession
+    if folder and is_saved(spark, folder):
+        return kind.load(spark, folder)
+    model = kind.fit(training)
+    if folder:
+        model.save(spark, folder)
+    return model
+
+
 def _archive(pages: DataFrame, output: str) -> None:
     """Write pages as compressed WARC archives."""
     write_archives(pages, output)
 
 
-def _extract_text(pages: DataFrame, output: str) -> None:
+def _extract_text(pages: DataFrame, output: str, model: str | None) -> None:
     """Turn pages into documents of their main text."""
-    extracted = BlockLabeller.fit(pages).extract(pages)
+    extracted = _fitted(BlockLabeller, pages, model).extract(pages)
     write_table(extracted.drop("html").withColumnRenamed("page_id", "doc_id"), output)
 
 
-def _identify_language(labelled: DataFrame, documents: DataFrame, output: str) -> None:
+def _identify_language(labelled: DataFrame, documents: DataFrame, output: str, model: str | None) -> None:
     """Predict each document's language from those of labelled ones."""
-    write_table(LanguageProfiles.fit(labelled).identify(documents), output)
+    write_table(_fitted(LanguageProfiles, labelled, model).identify(documents), output)
 
 
-def _score(training: DataFrame, documents: DataFrame, output: str) -> None:
+def _score(training: DataFrame, documents: DataFrame, output: str, model: str | None) -> None:
     """Score documents with a language model of the training ones."""
-    write_table(LanguageModel.fit(training).score(documents), output)
+    write_table(_fitted(LanguageModel, training, model).score(documents), output)
 
 
 def _drop_near_copies(documents: DataFrame, output: str) -> None:
@@ -64,9 +76,9 @@ def _decontaminate(documents: DataFrame, benchmark: DataFrame, output: str) -> N
     write_table(decontaminate(documents, benchmark).drop("text").withColumnRenamed("clean_text", "text"), output)
 
 
-def _fingerprint(documents: DataFrame, output: str) -> None:
-    """Replace each text by its similarity digest."""
-    write_table(Fingerprinter.fit(documents).fingerprint(documents).drop("text"), output)
+def _fingerprint(documents: DataFrame, output: str, model: str | None) -> None:
+    """Replace each text by its similarity digest. Digests of several runs compare only if these share a model."""
+    write_table(_fitted(Fingerprinter, documents, model).fingerprint(documents).drop("text"), output)
 
 
 def _tokenize(documents: DataFrame, output: str) -> None:
@@ -86,6 +98,11 @@ COMMANDS = {
     "fingerprint": _fingerprint,
     "tokenize": _tokenize,
 }
+# The parameters of commands that are not tables to read, with their spelling and help.
+_FOLDERS = {
+    "output": ("output", "folder to write to"),
+    "model": ("--model", "folder of a saved model to use; if it has none, the fitted one is saved there"),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -95,14 +112,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     for name, function in COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         for parameter in inspect.signature(function).parameters:
-            command.add_argument(parameter, help="folder to write to" if parameter == "output" else "Parquet table")
+            spelling, purpose = _FOLDERS.get(parameter, (parameter, "Parquet table"))
+            command.add_argument(spelling, help=purpose)
     arguments = vars(parser.parse_args(argv))
-    function, output = COMMANDS[arguments.pop("command")], arguments.pop("output")
+    function = COMMANDS[arguments.pop("command")]
+    folders = {name: arguments.pop(name) for name in _FOLDERS if name in arguments}
     spark = build_session()
     use_small_batches(spark)
     try:
         paths = [require(spark, path, f"the {name} table") for name, path in arguments.items()]
-        function(*map(spark.read.parquet, paths), output)
+        function(*map(spark.read.parquet, paths), **folders)
     except RotorlensError as error:
         print(f"rotorlens: {error}", file=sys.stderr)
         return 1

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorlens.llm.hashing import chain, hash_ranges, window_minima
 from rotorlens.llm.kernels import chunks
 from rotorlens.llm.ragged import Texts, bounds_of, ranges
+from rotorlens.llm.saved_models import read_model, write_model
 from rotorlens.operators.reduction import tree_reduce
 
 # The published parameters of the method.
@@ -122,7 +123,7 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Fingerprinter:
-    """The `precedence` of each entropy level, rarest first. Keep it: only digests made with the same one compare."""
+    """The `precedence` of each entropy level, rarest first. Save it: only digests made with the same one compare."""
 
     precedence: np.ndarray
 
@@ -132,6 +133,15 @@ class Fingerprinter:
         counts = tree_reduce(docs.select("text"), _count_levels, (ENTROPY_LEVELS,))
         return cls(np.lexsort([-np.arange(ENTROPY_LEVELS), counts]).argsort())
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the precedence in a folder."""
+        write_model(spark, folder, type(self), precedence=self.precedence.tolist())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Fingerprinter":
+        """What `save` stored."""
+        return cls(np.array(read_model(spark, folder, cls)["precedence"]))
+
     def digest(self, text: Column | str) -> Column:
         """The base64 digest of a whole text: 256 bytes for about every 9,000 of its own.
 

@@ -12,13 +12,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorlens.errors import UnusableDataError
 from rotorlens.llm.hashing import chain, mix
 from rotorlens.llm.kernels import map_chunks, numbers, settle, valid_text, with_results
 from rotorlens.llm.ragged import to_lists
+from rotorlens.llm.saved_models import read_model, write_model
 
 UNDETERMINED = "und"
 _CODE_POINT_BITS = 21
@@ -108,6 +109,17 @@ class LanguageProfiles:
         table = cells.table.toArrow().sort_by([("lang", "ascending"), ("pos", "ascending")])
         return cls(tuple(table["lang"].unique().to_pylist()), table["sum"].to_numpy().reshape(-1, dimensions))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the languages and their prototypes in a folder."""
+        cells, shape = self.prototypes.ravel().tolist(), self.prototypes.shape
+        write_model(spark, folder, type(self), languages=self.languages, shape=shape, cells=cells)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageProfiles":
+        """What `save` stored."""
+        stored = read_model(spark, folder, cls)
+        return cls(tuple(stored["languages"]), np.reshape(stored["cells"], stored["shape"]))
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred` and its cosine `score`, clipped to 0 to 1, from the `text` alone.
 

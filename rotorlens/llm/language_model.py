@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorlens.functions.expressions import exprs
@@ -22,8 +22,10 @@ from rotorlens.llm.hashing import hash_ranges, hash_words
 from rotorlens.llm.kernels import ROW_KEY, attach, chunks, keyed, map_chunks, numbers, settle, with_results
 from rotorlens.llm.log_bilinear import LogBilinear, batch_sizes
 from rotorlens.llm.ragged import Spans, Texts, owners, row_sums
+from rotorlens.llm.saved_models import read_model, write_model
 from rotorlens.operators.joins import merge_join
 from rotorlens.operators.reduction import tree_reduce
+from rotorlens.sources.storage import require, write_table
 
 _CHUNK_SIZE = 1 << 20
 _MODELS_PER_MERGE = 16
@@ -131,6 +133,21 @@ class LanguageModel:
             network = _trained(network, frequent, docs.where(lots.between(start, end - 1)), seed + turn)
         return cls(counts.table, n_tokens, counts.n_rows, network, frequent)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the counts as a table, and then the network, in a folder."""
+        write_table(self.counts, f"{folder}/counts")
+        sizes = {"n_tokens": self.n_tokens, "n_types": self.n_types, "n_frequent": len(self._frequent.hashes)}
+        network = {"priors": self.network.priors.tolist(), "state": self.network.state.tolist()}
+        write_model(spark, folder, type(self), **sizes, **network)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """What `save` stored. The model goes on reading its counts from that folder."""
+        stored = read_model(spark, folder, cls)
+        counts = spark.read.parquet(require(spark, f"{folder}/counts", "the token counts"))
+        network = LogBilinear.untrained(np.array(stored["priors"]), seed=0).with_state(np.array(stored["state"]))
+        return cls(counts, stored["n_tokens"], stored["n_types"], network, _Frequent.of(counts, stored["n_frequent"]))
+
     def _rare_token_means(self, docs: DataFrame) -> DataFrame:
         """Means over each document's tokens that tasks do not hold. Unlike sums, repeated rows leave them alone."""
         frequent = self._frequent

@@ -10,7 +10,7 @@ from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorlens.llm.html_blocks import N_FEATURES, PART_WORDS, Block, block_vectors, leaf_blocks, part_bits
@@ -18,6 +18,7 @@ from rotorlens.llm.kernels import valid_text, with_results
 from rotorlens.llm.lstm import BiLstm
 from rotorlens.llm.page_layouts import PageComposer
 from rotorlens.llm.ragged import bounds_of
+from rotorlens.llm.saved_models import read_model, write_model
 
 _CELLS = 24
 _CHUNK_SIZE = 1 << 20
@@ -67,6 +68,15 @@ class BlockLabeller:
         network.train(examples, steps, random)
         return cls(network)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the network in a folder."""
+        write_model(spark, folder, type(self), weights=[weight.tolist() for weight in self.network.weights])
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "BlockLabeller":
+        """What `save` stored."""
+        return cls(BiLstm(tuple(np.array(weight, np.float32) for weight in read_model(spark, folder, cls)["weights"])))
+
     def label(self, pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:
         """For each page, which of its blocks are main text."""
         lengths = np.array(list(map(len, pages)))

@@ -25,3 +25,14 @@ def test_each_command_takes_what_the_one_before_wrote(spark, tmp_path):
 def test_missing_input_is_a_message_and_an_exit_code(tmp_path, capsys):
     assert main(["archive", str(tmp_path / "absent"), str(tmp_path / "out")]) == 1
     assert "Cannot find the pages table" in capsys.readouterr().err
+
+
+def test_runs_that_share_a_model_give_comparable_fingerprints(spark, tmp_path):
+    def digest(lang, *options):
+        table, output = str(tmp_path / lang / "documents.parquet"), str(tmp_path / f"{lang}-{len(options)}")
+        write_corpus(tmp_path / lang, "documents", doc_id=[1, 2], text=[prose(300, 1), prose(3000, 2, lang)])
+        assert main(["fingerprint", table, output, *options]) == 0
+        return spark.read.parquet(output).where("doc_id = 1").first().fingerprint
+
+    shared = "--model", str(tmp_path / "model")
+    assert digest("aa", *shared) == digest("bb", *shared) != digest("bb")
