@@ -1,8 +1,9 @@
 """Joins that broadcast only what has been measured, and that tolerate a key which owns much of a table."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -11,7 +12,33 @@ from rotorlens.operators.sizing import Measured, measure
 
 BROADCAST_SETTING = "spark.rotorlens.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
-_SALTS = 16
+# Salts fall into partitions at random, and several small parts even out better than one large one.
+_SALTS_PER_SHARE = 4
+
+
+def _salt_counts(hashed: DataFrame) -> Column:
+    """How many salts each `_key` needs: one, unless it has more rows than a partition's fair share.
+
+    There are fewer such keys than partitions, however large the table is, so they become constants of the plan.
+    """
+    counts = measure(hashed.groupBy("_key").count(), total="coalesce(sum(count), 1)")
+    share = math.ceil(counts.figures["total"] / int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    power = F.ceil(F.log2(_SALTS_PER_SHARE * F.col("count") / share))
+    n_salts = F.lit(1)
+    for bits, keys in counts.table.where(f"count > {share}").groupBy(power).agg(F.collect_list("_key")).collect():
+        n_salts = F.when(F.col("_key").isin(keys), 1 << bits).otherwise(n_salts)
+    return n_salts
+
+
+def _salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    # The salt depends only on the row, so a retried task sends every row where it went before.
+    lot = F.xxhash64(*(quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)))
+    key = F.xxhash64(*(F.col(quoted(name)).try_cast(rows.schema[name].dataType) for name in keys))
+    rows, side = rows.withColumn("_key", key), side.withColumn("_key", key)
+    n_salts = _salt_counts(rows)
+    salted = rows.withColumn("_salt", F.pmod(lot, n_salts).cast("int")).drop("_key")
+    copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("_key")
+    return merge_join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(
@@ -20,19 +47,15 @@ def lookup(
     """Join `rows` to `side` (inner, left, left_semi or left_anti) without sending a hot key to one task.
 
     The side is broadcast only if its measured size is within `spark.rotorlens.broadcastBytes`.
-    Otherwise the join is salted: every key is dealt over several partitions, which adaptive
-    execution is free to split further. That copies the side, so turn it off where no key can be hot.
+    Otherwise each hot key is dealt over partitions in proportion to its rows, and only its part of
+    the side is copied. Finding those keys takes a pass over `rows`, so turn it off where none can be hot.
     """
     side = side if isinstance(side, Measured) else measure(side)
     if side.n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
         return rows.join(F.broadcast(side.table), list(keys), how)
     if not hot_keys:
         return merge_join(rows, side.table, keys, how)
-    # The salt depends only on the row, so a retried task sends every row where it went before.
-    plain_columns = ", ".join(quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
-    salted = rows.selectExpr("*", f"pmod(hash({plain_columns}), {_SALTS}) AS _salt")
-    copies = side.table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
-    return merge_join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(rows, side.table, keys, how)
 
 
 def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

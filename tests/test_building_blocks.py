@@ -73,6 +73,15 @@ def test_side_that_is_too_large_is_not_broadcast_and_a_hot_key_is_dealt_out(spar
     assert "Broadcast" not in shares._jdf.queryExecution().executedPlan().toString()
 
 
+def test_hot_key_reaches_more_tasks_as_there_are_more_partitions(spark):
+    rows, side = spark.range(30_000).selectExpr("int(if(id % 3 = 0, 0, id)) AS key", "id"), spark.range(30_000)
+    wide = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {BROADCAST_SETTING: "100", **wide}):
+        placed = lookup(rows, side.toDF("key"), ["key"]).selectExpr("key", "spark_partition_id() AS task")
+        n_rows, n_tasks = placed.selectExpr("count(*)", "size(collect_set(if(key = 0, task, null)))").first()
+    assert n_rows == 30_000 and n_tasks > 50
+
+
 def test_keyed_table_replaces_all_rows_of_a_key_and_compacts(spark, tmp_path):
     schema = "key string, value int"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_changes=3)
