@@ -2,26 +2,13 @@
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
 
 from rotorlens.models.logistic import Logistic
 from rotorlens.models.training_set import TrainingSet
 from rotorlens.operators import correlation, profile, recordings, splits
 from rotorlens.operators.sizing import measure
 from rotorlens.sources.tables import read_table
-from tests.support import assert_rows, recording, separable_rows, write_rows
-
-
-def unreliable(table):
-    """The same rows, but the first attempt of every task that reads them dies after passing some on."""
-
-    def die_once(batches):
-        for batch in batches:
-            yield batch
-            if TaskContext.get().attemptNumber() == 0:
-                raise ConnectionError("made-up loss of an executor")
-
-    return table.repartition(3).mapInArrow(die_once, table.schema)
+from tests.support import assert_rows, recording, separable_rows, unreliable, write_rows
 
 
 @pytest.fixture(scope="module")
