@@ -53,9 +53,11 @@ class PageComposer:
 
     def _boilerplate(self, part: str, named: bool) -> str:
         heading = f"<h3>{self._text(3)}</h3>" * self._chance(0.5)
-        # Without a name, prose can be told only from a named article, and only outside it, where a menu may not be.
+        # Unnamed prose can be told only from a named article, and only outside it. Menus also stand inside.
         if (named or self._article_named and part != "menu") and self._chance(0.3):
             content = heading + "".join(self._paragraph() for _ in range(self._random.randint(1, 4)))
+        elif named and self._article_named and part in ("sidebar", "advert", "comments") and self._chance(0.12):
+            content = f"<article><h1>{self._text(12)}</h1>{self._paragraph()}</article>"
         elif part == "menu":
             content = self._links(2)
         elif part == "header":
