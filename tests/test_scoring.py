@@ -1,13 +1,16 @@
 """Validating and scoring requests and uploads. The malformed bodies here are made up for the tests."""
 
 import json
+import pickle
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 from rotorlens.errors import MissingInputError, UnusableDataError
 from rotorlens.models.fault_model import SCORE_COLUMNS, FaultModel
 from rotorlens.models.forest import Forest
+from rotorlens.operators.sizing import small_table
 from rotorlens.plans import scoring
 from rotorlens.sources import requests
 from rotorlens.sources.tables import read_table
@@ -191,6 +194,22 @@ def test_diagnosis_takes_the_majority_and_the_first_class_on_a_tie(spark, tmp_pa
     )
 
 
+def test_forest_is_collected_and_broadcast_in_a_few_bytes_per_node(spark):
+    chance, n_splits, n_classes = np.random.default_rng(5), 1023, 16
+    splits = [(0, i % 31 / 7, 2 * i + 1, 2 * i + 2, chance.dirichlet([1] * n_classes)) for i in range(n_splits)]
+    nodes = splits + [(-1, 0.0, -1, -1, shares) for shares in chance.choice(np.eye(n_classes), n_splits + 1)]
+    node = "feature_index: int, threshold: double, left_node: int, right_node: int, shares: array<double>"
+    forest = Forest.from_table(small_table(spark, [(0, nodes)], f"tree_id bigint, nodes array<struct<{node}>>"))
+    assert sum(len(pickle.dumps(group.value)) for group in forest.groups) < 20 * len(nodes)
+
+    rows = small_table(spark, [([i / 10],) for i in range(45)], "_scaled array<double>")
+    for (value,), shares in forest.with_shares(rows, n_classes).collect():
+        place = 0
+        while place < n_splits:
+            place = 2 * place + 1 + (value > nodes[place][1])
+        assert shares == nodes[place][4].tolist()
+
+
 def test_forest_too_large_for_one_broadcast_scores_the_same_in_groups(spark, data_dir, saved_model):
     in_groups = Forest.from_table(saved_model.classifier.trees, nodes_per_broadcast=7000)
     assert len(in_groups.groups) > 1
