@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from rotorlens.errors import UnusableDataError
+from rotorlens.models import kernel_svm
 from rotorlens.models.fault_model import FaultModel
 from rotorlens.models.options import TrainingOptions
 from rotorlens.models.training_set import TrainingSet
@@ -169,6 +170,25 @@ def test_kernel_separates_what_no_plane_can(spark, tmp_path):
     assert model.classifier.gamma == pytest.approx(1 / 19)
 
 
+def test_calibration_applies_the_kernel_to_each_row_once(spark, tmp_path, monkeypatch):
+    n_decided, decisions = spark.sparkContext.accumulator(0), kernel_svm._decisions
+
+    def counted_decisions(x, *machine):
+        n_decided.add(len(x))
+        return decisions(x, *machine)
+
+    monkeypatch.setattr(kernel_svm, "_decisions", counted_decisions)
+    FaultModel.fit("svm", TrainingSet.of(table_of(spark, tmp_path, separable_rows(20))), n_landmarks=16)
+    assert n_decided.value == 80
+
+
+def test_overlapping_subsets_get_their_own_sums_of_outer_products():
+    random = np.random.default_rng(19)
+    rows, subsets = random.normal(size=(200, 5)), random.random((6, 200)) < np.linspace(0, 1, 6)[:, None]
+    expected = np.stack([rows[subset].T @ rows[subset] for subset in subsets])
+    assert kernel_svm._outer_product_sums(rows, subsets) == pytest.approx(expected)
+
+
 def test_logistic_weights_attain_the_least_loss(spark, data_dir):
     published = training.fit_logistic_coefficients(spark, data_dir).collect()
     by_term = {(row.label, row.term): row.weight for row in published}
