@@ -22,7 +22,12 @@ def conformed(table: DataFrame, name: str) -> DataFrame:
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder, dealt over the cores if it is too small to occupy them."""
+    """One table of a data folder, dealt over the cores if it is too small and in too few files to occupy them.
+
+    Every pass over a dealt table shuffles all its text again, so one with a file for each core is read as it lies.
+    """
     use_small_batches(spark)
     stored = spark.read.parquet(require(spark, table_path(data_dir, name), f"the {name} table"))
+    if len(stored.inputFiles()) >= spark.sparkContext.defaultParallelism:
+        return conformed(stored, name)
     return spread(conformed(stored, name), least_task_bytes=1 << 20)
