@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from rotorlens.llm.ragged import Spans, Texts, bounds_of, ranges
+from rotorlens.llm.ragged import Spans, Texts, ranges, run_bounds
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -12,6 +12,7 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _FIRST_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 _LOW_HALF = _FIRST_BYTES[4]
+_PLACES = np.arange(1 << 16, dtype=np.uint32)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -30,15 +31,23 @@ def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def octets(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place, the end included, as one number. Zeros follow the last byte."""
+    return np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash ranges of bytes of any length, eight bytes at a time."""
-    octets = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
-    n_parts = np.maximum((ends - starts + 7) // 8, 1)
-    places = np.repeat(starts, n_parts) + 8 * ranges(0, n_parts)
-    bytes_left = np.repeat(ends, n_parts) - places
-    parts = octets[places] & _FIRST_BYTES[np.minimum(bytes_left, 8)]
-    totals = np.cumulative_sum(mix(chain(bytes_left.view(np.uint64) + 1, parts)), include_initial=True)
-    return np.diff(totals[bounds_of(n_parts)])
+    packed, lengths = octets(data), ends - starts
+
+    def hash_parts(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        return mix(chain(bytes_left.view(np.uint64) + 1, packed[places] & _FIRST_BYTES.take(bytes_left, mode="clip")))
+
+    hashes, longer = hash_parts(starts, lengths), np.flatnonzero(lengths > 8)
+    n_further = (lengths[longer] - 1) >> 3
+    rows, skipped = np.repeat(longer, n_further), 8 * ranges(1, n_further)
+    np.add.at(hashes, rows, hash_parts(starts[rows] + skipped, lengths[rows] - skipped))
+    return hashes
 
 
 def hash_words(texts: Texts, words: Spans) -> np.ndarray:
@@ -64,3 +73,21 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """Where the least value of each window is. Only the upper 32 bits count, and the leftmost wins ties."""
     tagged = values & ~_LOW_HALF | np.arange(len(values), dtype=np.uint64)
     return (_fold_windows(tagged, width, np.minimum) & _LOW_HALF).view(np.int64)
+
+
+def minimisers(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Choose a place in each window by its values alone: the leftmost of least 16-bit hash.
+
+    Returns the first window that chooses each place, and the places. Hash and place share 32 bits, so the
+    work is done in pieces, which also stay in the processor's cache.
+    """
+    firsts, places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for start in range(0, len(values) - width + 1, len(_PLACES) - width + 1):
+        upper_halves = (values[start : start + len(_PLACES)] * _GOLDEN).view("<u4")[1::2]
+        least = _fold_windows(upper_halves & ~_PLACES[-1] | _PLACES[: len(upper_halves)], width, np.minimum)
+        changes = run_bounds(least)[:-1]
+        firsts.append(start + changes)
+        places.append(start + (least[changes] & _PLACES[-1]).astype(np.int64))
+    firsts, places = np.concatenate(firsts), np.concatenate(places)
+    changes = run_bounds(places)[:-1]
+    return firsts[changes], places[changes]

@@ -1,6 +1,6 @@
 """Setting aside the text that provably does not repeat, before an index of suffixes is built on the rest.
 
-The anchor of a window is its stretch of least hash (a minimiser; Schleimer et al. 2003). Equal
+The anchor of a window is the stretch whose head has the least hash (a minimiser; Schleimer et al. 2003). Equal
 windows have equal anchors in different places, so a window whose anchor occurs once in the whole
 corpus is unique. Neighbouring windows mostly share their anchor, which makes that test cheap, and
 a hash collision only lets more text through.
@@ -8,13 +8,14 @@ a hash collision only lets more text through.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorlens.llm.hashing import hash_windows, hash_words, window_minima
+from rotorlens.llm.hashing import chain, hash_windows, hash_words, minimisers, octets
 from rotorlens.llm.kernels import ROW_KEY, attach, keyed, map_chunks, map_groups, numbers, settle
 from rotorlens.llm.ragged import Spans, Texts, from_lists, owners, ranges, run_bounds
 from rotorlens.operators.joins import merge_join
@@ -52,20 +53,27 @@ class AnchoredRuns:
     n_places: np.ndarray
 
 
+def _heads(symbols: np.ndarray, width: int) -> tuple[np.ndarray, int]:
+    """A number for the first symbols of each stretch of `width`, and how many symbols it stands for."""
+    if symbols.dtype == np.uint8 and width >= 8:
+        return octets(symbols), 8
+    return hash_windows(symbols, width), width
+
+
 def anchored_runs(symbols: np.ndarray, bounds: np.ndarray, window: int) -> AnchoredRuns:
     """Divide all windows of some rows of symbols into runs. An anchor is a third of a window long."""
     width = max(window // 3, 1)
-    hashes = hash_windows(symbols, width)
-    places = window_minima(hashes, window - width + 1)
+    heads, head_width = _heads(symbols, width)
+    firsts, places = minimisers(heads, window - width + 1)
     limits = np.maximum(bounds[1:] - window + 1, bounds[:-1])
-    is_edge = np.zeros(len(symbols) + 1, bool)
-    is_edge[1 : len(places)] = places[1:] != places[:-1]
-    is_edge[bounds] = is_edge[limits] = True
-    edges = np.flatnonzero(is_edge)
+    edges = np.sort(np.concatenate([firsts, bounds, limits]), kind="stable")
+    edges = edges[run_bounds(edges)[:-1]]
     rows = np.searchsorted(bounds, edges[:-1], "right") - 1
     within_row = edges[:-1] < limits[rows]
     rows, starts, ends = rows[within_row], edges[:-1][within_row], edges[1:][within_row]
-    anchors = hashes[places[starts]].view(np.int64)
+    places = places[np.searchsorted(firsts, starts, "right") - 1]
+    parts = (heads[places + min(skip, width - head_width)] for skip in range(0, width, head_width))
+    anchors = reduce(chain, parts).view(np.int64)
     runs = run_bounds(rows, anchors)
     return AnchoredRuns(rows[runs[:-1]], starts[runs[:-1]], ends[runs[1:] - 1], anchors[runs[:-1]], np.diff(runs))
 

@@ -75,7 +75,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to sequences of 35 words that occur more than once."""
     cut = remove_repeated_words(read_corpus_table(spark, data_dir, "documents"))
-    kept_words = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\t-\r]", " "))
+    # Any run of white space but a single blank. A pattern that starts with one class is searched fastest.
+    kept_words = F.trim(F.regexp_replace("kept_text", r"\s(?:\s+|(?<! ))", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 

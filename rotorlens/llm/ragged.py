@@ -4,6 +4,7 @@
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,14 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+@cache
+def _byte_ranges(members: bytes) -> list[tuple[int, int]]:
+    """The first value and the size of each range of consecutive values in a set of bytes."""
+    values = np.array(sorted(set(members)), np.int64)
+    bounds = run_bounds(values - np.arange(len(values)))
+    return list(zip(values[bounds[:-1]].tolist(), np.diff(bounds).tolist(), strict=True))
+
+
 def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """A list column of flat values."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
@@ -127,8 +136,10 @@ class Texts:
 
     def words(self, separators: bytes = WHITE_SPACE) -> Spans:
         """The maximal runs of bytes that are not separators."""
-        is_word_byte = bytes(byte not in separators for byte in range(256))
-        inside = np.frombuffer(self.data.tobytes().translate(is_word_byte), bool)
+        inside = np.ones(len(self.data), bool)
+        for first, size in _byte_ranges(separators):
+            # Bytes below the range wrap around to values above it.
+            inside &= self.data - first >= size
         continues = np.zeros(len(inside) + 1, bool)
         continues[1:-1] = inside[1:] & inside[:-1]
         continues[self.bounds] = False
@@ -137,12 +148,14 @@ class Texts:
 
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
         """One text per range of bytes."""
-        return Texts(self.data[ranges(starts, ends - starts)], bounds_of(ends - starts))
+        # Arrow copies whole ranges. They may overlap or be out of order, since the gaps between them are never read.
+        edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(self.data)]])
+        return Texts.of(Texts(self.data, edges).to_arrow().take(np.arange(1, len(edges) - 1, 2)))
 
     def without(self, cuts: Spans) -> "Texts":
-        """The texts less some disjoint spans of bytes."""
-        kept = np.delete(self.data, ranges(cuts.starts, cuts.ends - cuts.starts))
-        return Texts(kept, self.bounds - bounds_of(cuts.covered))
+        """The texts less some sorted, disjoint spans of bytes."""
+        kept = self.excerpts(np.append(0, cuts.ends), np.append(cuts.starts, len(self.data)))
+        return Texts(kept.data, self.bounds - bounds_of(cuts.covered))
 
     def without_words(self, words: Spans, cuts: Spans) -> "Texts":
         """The texts less some disjoint spans of their words, each with the separators that follow it."""

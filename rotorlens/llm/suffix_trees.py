@@ -3,8 +3,8 @@
 Suffixes are grouped by a prefix that grows until its group fits into memory (vertical partitioning;
 Mansour et al. 2011), and a task builds the compact tree of each group. An internal node is a maximal
 repeat if its suffixes do not all follow the same word (Gusfield 1997), and every repeated window lies
-within a maximal repeat that is at least as long. A subtree whose suffixes all follow one word, as
-they do inside copied text, has no such node and is never built.
+within a maximal repeat that is at least as long. Where the suffixes that start with one window all
+follow the same word, as they do inside copied text, their branch has no such node and is never built.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorlens.functions.expressions import exprs
-from rotorlens.llm.hashing import hash_ranges, hash_windows, hash_words, mix
+from rotorlens.llm.hashing import chain, hash_windows, hash_words, mix
 from rotorlens.llm.kernels import join_summary, map_chunks, map_groups, numbers, settle, with_results
 from rotorlens.llm.passages import OFFSET_BITS, WORDS, candidate_passages, merged_spans, numbered_passages, with_repeats
 from rotorlens.llm.ragged import SPAN_LIST, Spans, Texts, from_lists, owners, ranges, run_bounds
@@ -36,9 +36,14 @@ _LEAF_KEY = ("stem", "digest")
 _PRECEDING_RANGE = ("min(preceding) AS least", "max(preceding + int(copied)) AS greatest")
 
 
-def _stems(word_hashes: np.ndarray, min_words: int) -> np.ndarray:
+def _prefixes(word_hashes: np.ndarray, firsts: np.ndarray, n_words: int) -> np.ndarray:
+    """The hash of so many words from each of the places `firsts`."""
+    return mix(hash_windows(word_hashes, n_words)[firsts]).view(np.int64)
+
+
+def _stems(word_hashes: np.ndarray, firsts: np.ndarray, min_words: int) -> np.ndarray:
     """The hash of the shortest prefix of each suffix."""
-    return mix(hash_windows(word_hashes, min(_SHORTEST_PREFIX, min_words))).view(np.int64)
+    return _prefixes(word_hashes, firsts, min(_SHORTEST_PREFIX, min_words))
 
 
 def _strings(passages: DataFrame, min_words: int) -> DataFrame:
@@ -50,11 +55,12 @@ def _strings(passages: DataFrame, min_words: int) -> DataFrame:
         counts = words.counts - min_words + 1
         firsts = ranges(words.bounds[:-1], counts)
         positions = ranges(chunk["passage"].to_numpy() << OFFSET_BITS, counts)
-        stems = _stems(hash_words(texts, words), min_words)[firsts]
+        stems = _stems(hash_words(texts, words), firsts, min_words)
         strings = run_bounds(owners(counts), np.cumsum(stems % _WINDOWS_PER_STRING == 0))
         heads, limits = strings[:-1], firsts[strings[1:] - 1] + min_words
 
         spaced = Texts(np.append(texts.data, _SPACE), texts.bounds).excerpts(words.starts, words.ends + 1)
+        spaced = Texts(spaced.data.copy(), spaced.bounds)
         spaced.data[spaced.bounds[1:] - 1] = _SPACE
         contents = spaced.excerpts(spaced.bounds[firsts[heads]], spaced.bounds[limits])
         return [stems[heads], positions[heads], contents.to_arrow()]
@@ -70,7 +76,10 @@ class _Suffixes:
     texts: Texts
     starts: np.ndarray
     ends: np.ndarray
-    stems: np.ndarray
+    word_hashes: np.ndarray
+    word_bounds: np.ndarray
+    rows: np.ndarray
+    firsts: np.ndarray
     preceding: np.ndarray
     copied: np.ndarray
     positions: np.ndarray
@@ -91,7 +100,13 @@ class _Suffixes:
         preceding = np.where(offsets > 0, hashes.view(np.int64)[firsts - 1], positions)
         copied = (offsets == 0) & (chunk["count"].to_numpy() > 1)[rows]
         spans = words.starts[firsts], texts.bounds[rows + 1]
-        return cls(texts, *spans, _stems(hashes, min_words)[firsts], preceding, copied, positions)
+        return cls(texts, *spans, hashes, words.bounds, rows, firsts, preceding, copied, positions)
+
+    def digests(self) -> np.ndarray:
+        """A hash of each suffix. Words are numbered from the end, so all suffixes of a string share one running sum."""
+        words_left = np.repeat(self.word_bounds[1:], np.diff(self.word_bounds)) - np.arange(len(self.word_hashes))
+        totals = np.cumulative_sum(mix(chain(words_left.view(np.uint64), self.word_hashes)), include_initial=True)
+        return (totals[self.word_bounds[self.rows + 1]] - totals[self.firsts]).view(np.int64)
 
 
 def _with_picks(strings: DataFrame, suffixes: DataFrame) -> DataFrame:
@@ -102,23 +117,24 @@ def _with_picks(strings: DataFrame, suffixes: DataFrame) -> DataFrame:
 
 
 def _suffixes(strings: DataFrame, min_words: int) -> DataFrame:
-    """The suffixes of all subtrees that can hold a maximal repeat, each with the `digest` of its words."""
+    """The suffixes of all branches that can hold a long maximal repeat, each with the `digest` of its words."""
 
-    def list_stems(chunk: pa.RecordBatch) -> list[np.ndarray]:
+    def list_windows(chunk: pa.RecordBatch) -> list[np.ndarray]:
         suffixes = _Suffixes.of(chunk, min_words)
-        return [suffixes.stems, suffixes.preceding, suffixes.copied, suffixes.positions]
+        windows = _prefixes(suffixes.word_hashes, suffixes.firsts, min_words)
+        return [windows, suffixes.preceding, suffixes.copied, suffixes.positions]
 
     def digest_suffixes(chunk: pa.RecordBatch) -> list[np.ndarray]:
         suffixes = _Suffixes.of(chunk, min_words)
-        digests = hash_ranges(suffixes.texts.data, suffixes.starts, suffixes.ends).view(np.int64)
-        return [suffixes.stems, suffixes.preceding, suffixes.copied, suffixes.positions, digests]
+        stems = _stems(suffixes.word_hashes, suffixes.firsts, min_words)
+        return [stems, suffixes.preceding, suffixes.copied, suffixes.positions, suffixes.digests()]
 
-    schema = "stem bigint, preceding bigint, copied boolean, position bigint"
-    stems = map_chunks(strings, list_stems, schema)
-    diverse = stems.groupBy("stem").agg(*exprs(*_PRECEDING_RANGE)).where("least < greatest").select("stem")
-    starts = settle(join_summary(stems, diverse, ["stem"], "left_semi").select("position")).table
-    digested = map_chunks(_with_picks(strings, starts), digest_suffixes, f"{schema}, digest bigint", _CHUNK_SIZE)
-    return settle(digested).table
+    context = "preceding bigint, copied boolean, position bigint"
+    windows = map_chunks(strings, list_windows, f"window bigint, {context}")
+    diverse = windows.groupBy("window").agg(*exprs(*_PRECEDING_RANGE)).where("least < greatest").select("window")
+    starts = settle(join_summary(windows, diverse, ["window"], "left_semi").select("position")).table
+    schema = f"stem bigint, {context}, digest bigint"
+    return settle(map_chunks(_with_picks(strings, starts), digest_suffixes, schema)).table
 
 
 def _leaves(strings: DataFrame, suffixes: DataFrame, min_words: int) -> DataFrame:
@@ -134,15 +150,23 @@ def _leaves(strings: DataFrame, suffixes: DataFrame, min_words: int) -> DataFram
     return settle(map_chunks(_with_picks(strings, distinct), spell_leaves, schema, _CHUNK_SIZE).drop("position")).table
 
 
-def _common_words(first: bytes, second: bytes) -> int:
-    """The length of the common prefix of two spelt suffixes."""
-    size = min(len(first), len(second))
-    difference = int.from_bytes(first[:size]) ^ int.from_bytes(second[:size])
-    return first.count(b" ", 0, size - (difference.bit_length() + 7) // 8)
+def _words_before(spelt: Texts, ends: np.ndarray) -> np.ndarray:
+    """How many whole words each spelt suffix has before a byte."""
+    spaces = np.flatnonzero(spelt.data == _SPACE)
+    return np.searchsorted(spaces, ends) - np.searchsorted(spaces, spelt.bounds[:-1])
+
 
+def _common_words(first: pa.Array, second: pa.Array) -> np.ndarray:
+    """The length of the common prefix of each pair of spelt suffixes."""
+    pair = Texts.of(first), Texts.of(second)
+    sizes = np.minimum(*(texts.lengths for texts in pair))
+    one, other = (texts.excerpts(texts.bounds[:-1], texts.bounds[:-1] + sizes) for texts in pair)
+    differences = np.append(np.flatnonzero(one.data != other.data), len(one.data))
+    return _words_before(one, np.minimum(differences[np.searchsorted(differences, one.bounds[:-1])], one.bounds[1:]))
 
-def _meet_pivots(chunk: pa.RecordBatch) -> list[list[int]]:
-    return [list(map(_common_words, chunk["suffix"].to_pylist(), chunk["pivot"].to_pylist()))]
+
+def _meet_pivots(chunk: pa.RecordBatch) -> list[np.ndarray]:
+    return [_common_words(chunk["suffix"], chunk["pivot"])]
 
 
 def _partitioned(leaves: DataFrame, max_leaves: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -182,10 +206,13 @@ class _Node:
     repeat_length: int = 0
 
 
-def _build_tree(leaves: Sequence[_Node], suffixes: Sequence[bytes]) -> list[_Node]:
-    """Join the leaves of sorted suffixes into their compact tree. Returns all nodes, children before parents."""
+def _build_tree(leaves: Sequence[_Node], shared: Sequence[int]) -> list[_Node]:
+    """Join sorted leaves into their compact tree, by the words `shared` between neighbours.
+
+    Returns all nodes, children before parents.
+    """
     path, finished = [], []
-    for node, depth in zip(leaves, [*map(_common_words, suffixes, suffixes[1:]), 0], strict=True):
+    for node, depth in zip(leaves, [*shared, 0], strict=True):
         while True:
             if not path or path[-1].depth < depth:
                 path.append(_Node(depth, node.least, node.greatest))
@@ -200,10 +227,13 @@ def _build_tree(leaves: Sequence[_Node], suffixes: Sequence[bytes]) -> list[_Nod
 
 def _search_subtrees(chunk: pa.RecordBatch) -> list[np.ndarray | list[int]]:
     """For each leaf, the depth of the deepest maximal repeat on its path."""
-    suffixes, least, greatest = (chunk[name].to_pylist() for name in ("suffix", "least", "greatest"))
-    leaves = list(map(_Node, (suffix.count(b" ") for suffix in suffixes), least, greatest))
+    chunk = chunk.sort_by([("subtree", "ascending"), ("suffix", "ascending")])
+    suffixes, spelt = chunk["suffix"], Texts.of(chunk["suffix"])
+    columns = _words_before(spelt, spelt.bounds[1:]), *numbers(chunk, "least", "greatest")
+    leaves = list(map(_Node, *(column.tolist() for column in columns)))
+    shared = _common_words(suffixes[:-1], suffixes[1:]).tolist()
     for start, end in pairwise(run_bounds(chunk["subtree"].to_numpy()).tolist()):
-        for node in reversed(_build_tree(leaves[start:end], suffixes[start:end])):
+        for node in reversed(_build_tree(leaves[start:end], shared[start : end - 1])):
             node.repeat_length = node.depth if node.least < node.greatest else node.parent.repeat_length
     return [*numbers(chunk, *_LEAF_KEY), [leaf.repeat_length for leaf in leaves]]
 
@@ -212,7 +242,7 @@ def _maximal_repeats(strings: DataFrame, min_words: int, max_leaves: int) -> Dat
     """The `position` and `length` of repeats that together cover every repeated window of the distinct strings."""
     suffixes = _suffixes(strings, min_words)
     leaves, above_subtrees = _partitioned(_leaves(strings, suffixes, min_words), max_leaves)
-    within = map_groups(leaves, ["subtree"], _search_subtrees, "stem bigint, digest bigint, length bigint", ["suffix"])
+    within = map_groups(leaves, ["subtree"], _search_subtrees, "stem bigint, digest bigint, length bigint")
     deep = reduce(DataFrame.unionByName, above_subtrees, within).where(F.col("length") >= min_words)
     return merge_join(suffixes.select(*_LEAF_KEY, "position"), settle(deep).table, _LEAF_KEY)
 
