@@ -16,10 +16,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from rotorlens.functions.expressions import exprs
-from rotorlens.llm.hashing import hash_ranges
 from rotorlens.llm.kernels import join_summary, map_chunks, map_groups, numbers, settle, with_results
 from rotorlens.llm.passages import BYTES, MAX_WINDOW, OFFSET_BITS, anchored_runs, candidate_passages, with_repeats
-from rotorlens.llm.ragged import SPAN_LIST, Spans, Texts, owners, ranges, run_bounds
+from rotorlens.llm.ragged import SPAN_LIST, Spans, Texts, bounds_of, owners, ranges, run_bounds
 from rotorlens.operators.joins import lookup, merge_join
 
 # Runs are cut where their rank passes a multiple of this, so at most 256 * 257 / 2 distinct ones can overlap.
@@ -29,24 +28,24 @@ _PAIR_KEY = ("rank", "next_rank", "length")
 _NEW_RUNS = "skip bigint, new_length bigint, new_rank bigint"
 
 
-def _new_runs(
-    chunk: pa.RecordBatch, key: tuple[str, ...], lengths: np.ndarray, classes: np.ndarray
-) -> list[np.ndarray]:
+def _least(classes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    least = np.full(classes.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, classes, positions)
+    return least
+
+
+def _new_runs(firsts: np.ndarray, copies: np.ndarray, lengths: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
     """Rank each class of positions by its least one, drop the unique ones, and pack the rest into runs again.
 
     `classes` has an entry for every position of every row; a row stands for `copies` equal runs.
+    Returns the row of each new run, and then the columns of `_NEW_RUNS`.
     """
-    firsts, copies = numbers(chunk, "position", "copies")
     rows, positions = owners(lengths), ranges(firsts, lengths)
-    sizes = np.bincount(classes, copies[rows])
-    least = np.full(len(sizes), np.iinfo(np.int64).max)
-    np.minimum.at(least, classes, positions)
-    ranks, repeated = least[classes], (sizes > 1)[classes]
+    ranks, repeated = _least(classes, positions)[classes], (np.bincount(classes, copies[rows]) > 1)[classes]
     bounds = run_bounds(rows, ranks - positions, repeated)
     kept = repeated[bounds[:-1]]
     heads = bounds[:-1][kept]
-    keys = [column[rows[heads]] for column in numbers(chunk, *key)]
-    return [*keys, positions[heads] - firsts[rows[heads]], np.diff(bounds)[kept], ranks[heads]]
+    return [rows[heads], positions[heads] - firsts[rows[heads]], np.diff(bounds)[kept], ranks[heads]]
 
 
 def _distinct(runs: DataFrame, *key: str) -> DataFrame:
@@ -59,6 +58,14 @@ def _handed_back(runs: DataFrame, new_runs: DataFrame, key: tuple[str, ...]) ->
     return joined.selectExpr("position + skip AS position", "new_length AS length", "new_rank AS rank")
 
 
+def _distinct_and_copied(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One passage for all equal ones, which is enough to rank, and as repeats all passages that have an equal."""
+    distinct = settle(passages.groupBy("content").agg(*exprs("min(passage) AS passage", "count(*) AS copies"))).table
+    extent = f"shiftleft(passage, {OFFSET_BITS}) AS position", "bigint(length(content)) AS length"
+    whole = passages.selectExpr("passage", *extent)
+    return distinct, merge_join(whole, distinct.where("copies = 1"), ["passage"], "left_anti").drop("passage")
+
+
 def _segments(passages: DataFrame, depth: int) -> DataFrame:
     """Runs of positions with the bytes that rank them. Equal strings of `depth` bytes have the same `anchor`."""
 
@@ -67,52 +74,67 @@ def _segments(passages: DataFrame, depth: int) -> DataFrame:
         runs = anchored_runs(texts.data, texts.bounds, depth)
         starts, ends = runs.starts, runs.ends + depth - 1
         positions = ((chunk["passage"].to_numpy() << OFFSET_BITS) - texts.bounds[:-1])[runs.rows] + starts
-        digests = hash_ranges(texts.data, starts, ends).view(np.int64)
-        return [runs.anchors, digests, positions, texts.excerpts(starts, ends).to_arrow()]
+        return [runs.anchors, positions, texts.excerpts(starts, ends).to_arrow()]
 
-    schema = "anchor bigint, digest bigint, position bigint, content binary"
+    schema = "anchor bigint, position bigint, content binary"
     return map_chunks(passages.select("passage", "content"), cut_segments, schema)
 
 
 def _ranked_by_anchor(segments: DataFrame, depth: int) -> DataFrame:
+    """Runs of ranks from all segments of some anchors. Equal segments are compared once."""
+
     def rank_strings(chunk: pa.RecordBatch) -> list[np.ndarray]:
-        texts = Texts.of(chunk["content"])
+        distinct, positions = chunk["content"].dictionary_encode(), chunk["position"].to_numpy()
+        texts, kinds = Texts.of(distinct.dictionary), distinct.indices.to_numpy().astype(np.int64)
         lengths = texts.lengths - depth + 1
         strings = sliding_window_view(texts.data, depth)[ranges(texts.bounds[:-1], lengths)]
         column = pa.Array.from_buffers(pa.binary(depth), len(strings), [None, pa.py_buffer(strings)])
-        return _new_runs(chunk, _SEGMENT_KEY, lengths, column.dictionary_encode().indices.to_numpy().astype(np.int64))
+        classes = column.dictionary_encode().indices.to_numpy().astype(np.int64)
+        rows, skips, new_lengths, ranks = _new_runs(_least(kinds, positions), np.bincount(kinds), lengths, classes)
+        n_runs = np.bincount(rows, minlength=len(lengths))
+        runs = ranges(bounds_of(n_runs)[kinds], n_runs[kinds])
+        return [np.repeat(positions, n_runs[kinds]) + skips[runs], new_lengths[runs], ranks[runs]]
 
-    return map_groups(segments, ["anchor"], rank_strings, f"anchor bigint, digest bigint, {_NEW_RUNS}")
+    return map_groups(segments, ["anchor"], rank_strings, "position bigint, length bigint, rank bigint")
 
 
 def _ranked_singly(segments: DataFrame, depth: int) -> DataFrame:
-    """The same ranks from a row per position, for anchors whose segments are too many for one task."""
-    strings = segments.selectExpr("*", f"explode(sequence(0L, length(content) - {depth})) AS skip").selectExpr(
+    """The same ranks from a row per position of each distinct segment, for anchors with too many for one task."""
+
+    def pack_runs(chunk: pa.RecordBatch) -> list[np.ndarray]:
+        anchors, digests, skips, ranks = numbers(chunk, *_SEGMENT_KEY, "skip", "new_rank")
+        bounds = run_bounds(anchors, digests, skips - np.arange(len(skips)), ranks - skips)
+        heads = bounds[:-1]
+        return [anchors[heads], digests[heads], skips[heads], np.diff(bounds), ranks[heads]]
+
+    segments = segments.selectExpr("*", "xxhash64(content) AS digest")
+    distinct = settle(_distinct(segments, *_SEGMENT_KEY, "content")).table
+    strings = distinct.selectExpr("*", f"explode(sequence(0L, length(content) - {depth})) AS skip").selectExpr(
         *_SEGMENT_KEY, "skip", "copies", "position", f"substring(content, int(skip) + 1, {depth}) AS string"
     )
     ranks = strings.groupBy("string").agg(*exprs("min(position + skip) AS new_rank", "sum(copies) AS size"))
-    repeated = join_summary(strings, ranks.where("size > 1"), ["string"])
-    return repeated.selectExpr(*_SEGMENT_KEY, "skip", "1L AS new_length", "new_rank")
+    repeated = join_summary(strings, ranks.where("size > 1"), ["string"]).select(*_SEGMENT_KEY, "skip", "new_rank")
+    new_runs = map_groups(repeated, _SEGMENT_KEY, pack_runs, f"anchor bigint, digest bigint, {_NEW_RUNS}", ["skip"])
+    return _handed_back(segments, settle(new_runs).table, _SEGMENT_KEY)
 
 
 def _first_ranks(passages: DataFrame, depth: int, max_group_bytes: int) -> DataFrame:
     """Rank all positions by comparing their first `depth` bytes."""
     segments = _segments(passages, depth)
-    distinct = settle(_distinct(segments, *_SEGMENT_KEY, "content")).table
-    sizes = distinct.groupBy("anchor").agg(*exprs("sum(length(content)) AS size"))
+    sizes = segments.groupBy("anchor").agg(*exprs("sum(length(content)) AS size"))
     crowded = settle(sizes.where(f"size > {max_group_bytes}").select("anchor"))
-    new_runs = settle(_ranked_by_anchor(lookup(distinct, crowded, ["anchor"], "left_anti"), depth)).table
-    if crowded.n_rows:
-        others = _ranked_singly(lookup(distinct, crowded, ["anchor"], "left_semi"), depth)
-        new_runs = new_runs.union(settle(others).table)
-    return _handed_back(segments, new_runs, _SEGMENT_KEY)
+    if not crowded.n_rows:
+        return _ranked_by_anchor(segments, depth)
+    ranks = _ranked_by_anchor(lookup(segments, crowded, ["anchor"], "left_anti"), depth)
+    return ranks.union(_ranked_singly(lookup(segments, crowded, ["anchor"], "left_semi"), depth))
 
 
 def _paired(ranks: DataFrame, offset: int) -> DataFrame:
     """Runs of (`rank`, `next_rank`), the rank `offset` bytes on. A position whose partner has left is unique too."""
 
     def pair_ranks(chunk: pa.RecordBatch) -> list[np.ndarray]:
-        starts, lengths, first_ranks = numbers(chunk, "position", "length", "rank")
+        in_order = chunk.take(np.argsort(chunk["position"].to_numpy()))
+        starts, lengths, first_ranks = numbers(in_order, "position", "length", "rank")
         ends, shifts = starts + lengths, first_ranks - starts
         joined = run_bounds(shifts, np.cumsum(starts != np.roll(ends, 1)))
         starts, ends, shifts = starts[joined[:-1]], ends[joined[1:] - 1], shifts[joined[:-1]]
@@ -131,7 +153,8 @@ def _paired(ranks: DataFrame, offset: int) -> DataFrame:
 
     by_passage = ranks.selectExpr("*", f"shiftright(position, {OFFSET_BITS}) AS passage")
     schema = "position bigint, length bigint, rank bigint, next_rank bigint"
-    return map_groups(by_passage, ["passage"], pair_ranks, schema, order=["position"])
+    # Spark sorts by one number much faster than by two, so the kernel orders the runs within passages.
+    return map_groups(by_passage, ["passage"], pair_ranks, schema)
 
 
 def _reranked(pairs: DataFrame) -> DataFrame:
@@ -140,7 +163,9 @@ def _reranked(pairs: DataFrame) -> DataFrame:
     def rank_pairs(chunk: pa.RecordBatch) -> list[np.ndarray]:
         blocks, gaps, ranks, lengths = numbers(chunk, "block", "gap", "rank", "length")
         groups = owners(np.diff(run_bounds(blocks, gaps)))
-        return _new_runs(chunk, _PAIR_KEY, lengths, ranges(groups * _BLOCK + ranks % _BLOCK, lengths))
+        classes = ranges(groups * _BLOCK + ranks % _BLOCK, lengths)
+        rows, *new_runs = _new_runs(*numbers(chunk, "position", "copies"), lengths, classes)
+        return [*(key[rows] for key in numbers(chunk, *_PAIR_KEY)), *new_runs]
 
     distinct = _distinct(pairs, *_PAIR_KEY).selectExpr("*", f"rank DIV {_BLOCK} AS block", "next_rank - rank AS gap")
     schema = f"rank bigint, next_rank bigint, length bigint, {_NEW_RUNS}"
@@ -169,13 +194,15 @@ def remove_repeated_bytes(
     """
     passages = candidate_passages(docs, BYTES, min_bytes, MAX_WINDOW)
     depth = min(first_depth, min_bytes)
-    ranks = _first_ranks(passages, depth, max_group_bytes)
+    distinct, copied = _distinct_and_copied(passages)
+    ranks = _first_ranks(distinct, depth, max_group_bytes)
     while depth < min_bytes:
         offset = min(depth, min_bytes - depth)
         pairs = settle(_paired(ranks, offset))
         ranks, depth = _reranked(pairs.table), depth + offset
         if not pairs.n_rows:
             break
-    marked = with_repeats(docs, passages, ranks.selectExpr("position", f"length + {min_bytes - 1} AS length"))
+    repeats = ranks.selectExpr("position", f"length + {min_bytes - 1} AS length")
+    marked = with_repeats(docs, passages, repeats.union(copied))
     schema = f"n_bytes bigint, n_removed bigint, removed {SPAN_LIST}, kept binary"
     return with_results(marked, _cut_bytes, schema, "text", "removed")
