profile_csv_file: count a column's histogram bins in one row

Symptom: Profiling 0.03 GB of CSV files wrote and read 306 MB of shuffle.
Evidence: 55 MB of it was a row per column and bin, shuffled to be counted, again to be joined to the empty bins, and twice more for each column's totals.
Fix: One aggregate keeps the 30 counts of a column side by side. The histogram table and the tallest bin are read from that row without a join. Results do not change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1277 -> 712 s, shuffle 4.11 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.48 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 437 -> 175 MB; at 6 GB of input CPU 4305 -> 1801 s, shuffle 27.67 -> 4.26 GB, spill 5.08 -> 0.00 GB, read 3.08 -> 2.77 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 942 -> 235 MB; with hot keys, at 1 GB of input CPU 1160 -> 599 s, shuffle 4.11 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.48 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 437 -> 175 MB.

@@ -112,16 +112,17 @@ def _write_distributions(values: DataFrame, columns: DataFrame, output: str) ->
     quartiles = exact_quantiles(values, _COLUMN).drop("n")
     statistics = write_table(merge_join(moments, quartiles, _COLUMN), f"{output}/statistics")
     limits = statistics.selectExpr(*_COLUMN, *profile.HISTOGRAM_ENDS, *FENCES)
+    # With a counter per bin, a column is shuffled as one row, and its empty bins need no join.
+    counts = ", ".join(f"count_if(bin = {number})" for number in range(profile.HISTOGRAM_BINS))
     filled = checkpoint(
         lookup(values, limits, _COLUMN)
-        .groupBy(*exprs(*_COLUMN, profile.bin_of_value()))
-        .agg(*exprs("count(*) AS n", "count_if(value < low_fence OR value > high_fence) AS outliers"))
+        .selectExpr("*", profile.bin_of_value())
+        .groupBy(*_COLUMN, "low", "high")
+        .agg(*exprs(f"array({counts}) AS counts", "count_if(value < low_fence OR value > high_fence) AS outliers"))
     )
-    bins = limits.selectExpr("*", f"explode(sequence(0, {profile.HISTOGRAM_BINS - 1})) AS bin")
-    histograms = merge_join(bins, filled, [*_COLUMN, "bin"], "left")
-    drawn = histograms.selectExpr(*_COLUMN, "bin", *profile.bin_edges(), "coalesce(n, 0) AS n")
-    write_table(drawn, f"{output}/histograms")
-    totals = filled.groupBy(*_COLUMN).agg(*exprs("sum(outliers) AS outliers", "max(n) AS tallest_bin"))
+    bins = filled.selectExpr("*", "posexplode(counts) AS (bin, n)")
+    write_table(bins.selectExpr(*_COLUMN, "bin", *profile.bin_edges(), "n"), f"{output}/histograms")
+    totals = filled.selectExpr(*_COLUMN, "outliers", "array_max(counts) AS tallest_bin")
     ranked = merge_join(totals, columns, _COLUMN).selectExpr(
         *(*_COLUMN, "column_name", "outliers"),
         f"{percent('outliers', 'n_rows')} AS pct",

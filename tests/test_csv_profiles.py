@@ -5,11 +5,13 @@ import io
 import json
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from rotorlens.operators.sizing import small_table
 from rotorlens.plans import csv_profiles
 from tests.support import assert_rows, stored_rows
 
@@ -98,3 +100,26 @@ def test_single_file_and_empty_folder(spark, tmp_path, path, n_columns):
     (tmp_path / "a.csv").write_text("label,x\na,1\n")
     (tmp_path / "nothing").mkdir()
     assert csv_profiles.profile_csv_files_job(spark, str(tmp_path / path), str(tmp_path / "out")).count() == n_columns
+
+
+def profiled(spark, folder, files):
+    """Profile pairs of a file's id and text, and return a reader of the report tables."""
+    rows = [("made up", file_id, "a.csv", None, None if text is None else text.encode()) for file_id, text in files]
+    schema = "source string, file_id bigint, file_name string, problem string, content binary"
+    csv_profiles.write_csv_profiles(small_table(spark, rows, schema), str(folder))
+    return lambda name: spark.read.parquet(str(folder / name)).drop("source")
+
+
+def test_histograms_keep_their_empty_bins_without_a_shuffle_of_bins(spark, tmp_path, monkeypatch):
+    write_table = Mock(wraps=csv_profiles.write_table)
+    monkeypatch.setattr(csv_profiles, "write_table", write_table)
+    files = [(1, "x,same,huge,blank\n1,4,1e17,\n2,4,1e17,\n,4\n7"), (2, "x\n1\n2"), (2, "x\n2\n8")]
+    table = profiled(spark, tmp_path, [*files, (None, "x\n1"), (3, None), (4, "x")])
+    columns = {(1, 1): [1, 2, 7], (1, 2): [4, 4, 4], (2, 1): [1, 2, 2, 8]}
+    expected = [(1, 3, number, 1e17, 1e17, 2 * (number == 29)) for number in range(30)]
+    for column, values in columns.items():
+        counts, edges = np.histogram(values, 30)
+        expected += [(*column, *row) for row in zip(range(30), edges[:-1], edges[1:], counts, strict=True)]
+    assert_rows(table("histograms"), expected)
+    written = {path: rows for (rows, path), _ in write_table.call_args_list}
+    assert "Exchange" not in written[f"{tmp_path}/histograms"]._jdf.queryExecution().executedPlan().toString()
