profile_csv_file: take quartiles of short files from sorted columns

Symptom: Profiling 0.03 GB of CSV files still wrote and read 257 MB of shuffle.
Evidence: 188 MB of it was the first histograms of the quartile search. A column of a short file fills about one cell per value, and each cell was shuffled twice.
Fix: In files of up to 16,384 rows, each column and each class of a box plot is sorted in one row, and a file of one piece needs no shuffle for it. Its values then stand beside their quartiles and range, so they need no lookup, and one aggregate gives all figures. Longer files keep the histograms. Results are the same up to the order in which sums are rounded.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1277 -> 712 s, shuffle 4.11 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.48 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 437 -> 175 MB; at 6 GB of input CPU 4305 -> 1801 s, shuffle 27.67 -> 4.26 GB, spill 5.08 -> 0.00 GB, read 3.08 -> 2.77 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 942 -> 235 MB; with hot keys, at 1 GB of input CPU 1160 -> 599 s, shuffle 4.11 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.48 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 437 -> 175 MB.

@@ -19,7 +19,7 @@ from rotorlens.functions.expressions import (
     text_literal,
 )
 from rotorlens.operators.joins import lookup
-from rotorlens.operators.quantiles import FENCES, exact_quantiles
+from rotorlens.operators.quantiles import FENCES, exact_quantiles, unpacked_with_quartiles
 from rotorlens.operators.sizing import small_table
 from rotorlens.vocabulary import FEATURES
 
@@ -151,11 +151,16 @@ def histograms(
     )
 
 
-def boxes(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of finite `value`s: what a box plot draws, and the mean."""
+def boxes(values: DataFrame, keys: Sequence[str], packed: DataFrame | None = None) -> DataFrame:
+    """Per group of finite `value`s: what a box plot draws, and the mean.
+
+    Further groups, if they are small, may come `packed`: a row each, with the keys and all its `values`.
+    """
+    fenced = lookup(values, exact_quantiles(values, keys).selectExpr("*", *FENCES), keys)
+    if packed is not None:
+        fenced = fenced.unionByName(unpacked_with_quartiles(packed).selectExpr("*", *FENCES), allowMissingColumns=True)
     return (
-        lookup(values, exact_quantiles(values, keys).selectExpr("*", *FENCES), keys)
-        .groupBy(*keys, "n", "q1", "median", "q3")
+        fenced.groupBy(*keys, "n", "q1", "median", "q3")
         .agg(
             *exprs(
                 "avg(value) AS class_mean",

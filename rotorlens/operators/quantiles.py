@@ -6,6 +6,9 @@ looks only inside those brackets, until they are small enough to count value by
 Each pass is a scan with map-side aggregation, so the values themselves are never
 shuffled. Two passes settle tens of millions of values per group, and each further pass
 some thousand times more.
+
+The histogram of a small group has nearly a cell per value, so it saves nothing. Groups that
+are known to be small are better packed into a row each and sorted there.
 """
 
 from collections.abc import Mapping, Sequence
@@ -41,6 +44,29 @@ def _position(probability: float) -> str:
     return f"({probability!r}D * (n - 1))"
 
 
+def _interpolated(quantiles: Mapping[str, float], value_at: str) -> list[str]:
+    """An expression per quantile. `value_at` is one for the value of rank `{}`, counted from 0."""
+
+    def between_ranks(position: str) -> str:
+        lower, upper = (value_at.format(f"{side}({position})") for side in ("floor", "ceil"))
+        return f"{lower} + ({upper} - {lower}) * ({position} % 1)"
+
+    return [f"{between_ranks(_position(p))} AS {name}" for name, p in quantiles.items()]
+
+
+def unpacked_with_quartiles(groups: DataFrame) -> DataFrame:
+    """Unroll rows that each hold all `values` of a group, without a shuffle.
+
+    Every `value` stands beside its group's `n`, `min`, `max` and the quartiles that `exact_quantiles` would find.
+    """
+    quartiles = _interpolated(QUARTILES, "get(ordered, int({}))")
+    return (
+        groups.selectExpr("*", "bigint(size(values)) AS n", "sort_array(values) AS ordered")
+        .selectExpr("* EXCEPT (ordered)", "get(ordered, 0) AS min", "get(ordered, int(n - 1)) AS max", *quartiles)
+        .selectExpr("* EXCEPT (values)", "explode(values) AS value")
+    )
+
+
 def _histogram(values: DataFrame, parents: Sequence[str], cell: str) -> DataFrame:
     """The cells of each parent, with their value range, the weight `held` by each, and that of the `earlier` ones."""
     running = f"sum(held) OVER (PARTITION BY {', '.join(parents)} ORDER BY low ROWS UNBOUNDED PRECEDING)"
@@ -88,9 +114,4 @@ def exact_quantiles(
         if known.figures["widest"] <= sort_limit:
             break
 
-    def interpolated(probability: float) -> str:
-        position = _position(probability)
-        lower, upper = (f"max(if(below <= {side}({position}), low, null))" for side in ("floor", "ceil"))
-        return f"{lower} + ({upper} - {lower}) * ({position} % 1)"
-
-    return brackets.groupBy(*keys, "n").agg(*exprs(*(f"{interpolated(p)} AS {name}" for name, p in quantiles.items())))
+    return brackets.groupBy(*keys, "n").agg(*exprs(*_interpolated(quantiles, "max(if(below <= {}, low, null))")))

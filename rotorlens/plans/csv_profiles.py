@@ -1,9 +1,11 @@
 """The exploratory profile of many CSV files at once, each with a layout of its own.
 
 Files become cells keyed by file and column, so every report is one aggregation over all of them,
-and neither many files nor one long file ends up in a loop or in a single task.
+and neither many files nor one long file ends up in a loop or in a single task. Quartiles of
+short files come from sorting each column in one row, and those of long files from histograms.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from rotorlens.operators import profile
 from rotorlens.operators.classes import IMBALANCE_LIMIT
 from rotorlens.operators.correlation import STRONG_CORRELATION, correlations_by_table
 from rotorlens.operators.joins import lookup, merge_join
-from rotorlens.operators.quantiles import FENCES, exact_quantiles
+from rotorlens.operators.quantiles import FENCES, QUARTILES, exact_quantiles, unpacked_with_quartiles
 from rotorlens.sources.csv_files import ENDING, quoted_csv_pieces
 from rotorlens.sources.landing import read_deliveries, with_ending
 from rotorlens.sources.storage import report, write_table
@@ -25,6 +27,8 @@ _COLUMN = (*_FILE, "column_no")
 _PER_FILE = f"PARTITION BY {', '.join(_FILE)}"
 _ROWS_SHOWN = 5
 _OUTLIER_COLUMNS_SHOWN = 10
+# A column of such a file takes at most 128 KiB as one row.
+_IS_SHORT = f"n_rows <= {1 << 14}"
 _LABEL = "nullif(try_element_at({}, label_no), '')"
 _DIGEST = (
     *(*_COLUMN, "column_name", "dtype", "n", "n_missing", "is_label", "n_classes", "imbalance"),
@@ -67,18 +71,32 @@ def _typed_columns(pieces: DataFrame) -> DataFrame:
 
 
 def _numeric_blocks(pieces: DataFrame, columns: DataFrame) -> DataFrame:
-    """Each piece's `labels` and the `matrix` of its `numeric` columns."""
-    by_file = columns.where("dtype != 'object'").groupBy(*_FILE)
-    numeric = by_file.agg(*exprs("sort_array(collect_list(column_no)) AS numeric"))
+    """Each piece's `labels`, the `matrix` of its `numeric` columns, its file's `n_rows` and if it `is_whole_file`."""
+    by_file = columns.groupBy(*_FILE).agg(
+        *exprs(
+            "sort_array(collect_list(column_no) FILTER (WHERE dtype != 'object')) AS numeric",
+            # Files that share an id are profiled as one, even if their headers differ.
+            "sum(n_rows) FILTER (WHERE column_no = 1) AS n_rows",
+        )
+    )
     numbers = "transform(numeric, number -> try_cast(try_element_at(row, number) AS double))"
-    return lookup(pieces, numeric, _FILE).selectExpr(
-        *_FILE,
-        "numeric",
+    return lookup(pieces, by_file.where("size(numeric) > 0"), _FILE).selectExpr(
+        *(*_FILE, "numeric", "n_rows"),
+        "size(rows) = n_rows AS is_whole_file",
         f"transform(rows, row -> {_LABEL.format('row')}) AS labels",
         f"transform(rows, row -> {numbers}) AS matrix",
     )
 
 
+def _packed_columns(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row per column, or per column and class, with all its `values`. Only files of several pieces are shuffled."""
+    values = "array_compact(transform(matrix, row -> row[place]))"
+    transposed = f"transform(numeric, (column_no, place) -> struct(column_no, {values} AS values))"
+    parts = blocks.selectExpr("*", f"inline({transposed})")
+    gathered = parts.where("NOT is_whole_file").groupBy(*keys).agg(*exprs("flatten(collect_list(values)) AS values"))
+    return parts.where("is_whole_file").select(*keys, "values").union(gathered)
+
+
 def _write_files(pieces: DataFrame, output: str) -> None:
     """Each file's shape and status, and its first and last rows."""
     status = """CASE WHEN problem IS NOT NULL THEN problem
@@ -106,35 +124,45 @@ def _write_classes(pieces: DataFrame, columns: DataFrame, output: str) -> DataFr
     return write_table(flagged, f"{output}/class_imbalance")
 
 
-def _write_distributions(values: DataFrame, columns: DataFrame, output: str) -> DataFrame:
+def _write_distributions(long_values: DataFrame, short_blocks: DataFrame, columns: DataFrame, output: str) -> DataFrame:
     """Statistics, histograms and each file's columns with most outliers. Returns the figures of each column."""
-    moments = values.groupBy(*_COLUMN).agg(*exprs(*profile.MOMENTS_AND_RANGE))
-    quartiles = exact_quantiles(values, _COLUMN).drop("n")
-    statistics = write_table(merge_join(moments, quartiles, _COLUMN), f"{output}/statistics")
-    limits = statistics.selectExpr(*_COLUMN, *profile.HISTOGRAM_ENDS, *FENCES)
+    extremes = long_values.groupBy(*_COLUMN).agg(*exprs("min(value) AS min", "max(value) AS max"))
+    quartiles = exact_quantiles(long_values, _COLUMN).drop("n")
+    long = lookup(long_values.select(*_COLUMN, "value"), merge_join(extremes, quartiles, _COLUMN), _COLUMN)
+    short = unpacked_with_quartiles(_packed_columns(short_blocks, _COLUMN)).drop("n")
     # With a counter per bin, a column is shuffled as one row, and its empty bins need no join.
     counts = ", ".join(f"count_if(bin = {number})" for number in range(profile.HISTOGRAM_BINS))
-    filled = checkpoint(
-        lookup(values, limits, _COLUMN)
+    outliers = "count_if(value < low_fence OR value > high_fence) AS outliers"
+    figures = checkpoint(
+        long.unionByName(short)
+        .selectExpr("*", *profile.HISTOGRAM_ENDS, *FENCES)
         .selectExpr("*", profile.bin_of_value())
-        .groupBy(*_COLUMN, "low", "high")
-        .agg(*exprs(f"array({counts}) AS counts", "count_if(value < low_fence OR value > high_fence) AS outliers"))
+        .groupBy(*_COLUMN, *QUARTILES)
+        .agg(*exprs(*profile.MOMENTS_AND_RANGE, f"array({counts}) AS counts", outliers))
     )
-    bins = filled.selectExpr("*", "posexplode(counts) AS (bin, n)")
+    write_table(figures.select(*_COLUMN, "n", "mean", "std", "min", "max", *QUARTILES), f"{output}/statistics")
+    bins = figures.selectExpr(*_COLUMN, *profile.HISTOGRAM_ENDS, "posexplode(counts) AS (bin, n)")
     write_table(bins.selectExpr(*_COLUMN, "bin", *profile.bin_edges(), "n"), f"{output}/histograms")
-    totals = filled.selectExpr(*_COLUMN, "outliers", "array_max(counts) AS tallest_bin")
+    totals = figures.selectExpr("* EXCEPT (n, counts)", "array_max(counts) AS tallest_bin")
     ranked = merge_join(totals, columns, _COLUMN).selectExpr(
         *(*_COLUMN, "column_name", "outliers"),
         f"{percent('outliers', 'n_rows')} AS pct",
         f"row_number() OVER ({_PER_FILE} ORDER BY outliers DESC, column_no) AS place",
     )
     write_table(ranked.where(f"place <= {_OUTLIER_COLUMNS_SHOWN}"), f"{output}/top_outliers")
-    return merge_join(statistics.drop("n"), totals, _COLUMN)
+    return totals
 
 
-def _write_boxes(values: DataFrame, output: str) -> None:
-    leading = values.where(f"place < {len(profile.LEADING_FEATURES)} AND label IS NOT NULL")
-    write_table(profile.boxes(leading, [*_COLUMN, "label"]), f"{output}/box_statistics")
+def _write_boxes(long_values: DataFrame, short_blocks: DataFrame, output: str) -> None:
+    keys, n_leading = [*_COLUMN, "label"], len(profile.LEADING_FEATURES)
+    leading = long_values.where(f"place < {n_leading} AND label IS NOT NULL")
+    class_block = "struct(label, filter(matrix, (row, row_no) -> labels[row_no] = label) AS matrix)"
+    by_class = short_blocks.selectExpr(
+        "* EXCEPT (numeric, matrix)",
+        f"slice(numeric, 1, {n_leading}) AS numeric",
+        f"inline(transform(array_distinct(array_compact(labels)), label -> {class_block}))",
+    )
+    write_table(profile.boxes(leading, keys, _packed_columns(by_class, keys)), f"{output}/box_statistics")
 
 
 def _write_correlations(blocks: DataFrame, output: str) -> DataFrame:
@@ -151,18 +179,20 @@ def write_csv_profiles(files: DataFrame, output: str) -> DataFrame:
     pieces = checkpoint(quoted_csv_pieces(files.select(*_FILE, "file_name", "problem", "content")))
     columns = write_table(_typed_columns(pieces), f"{output}/columns")
     blocks = checkpoint(_numeric_blocks(pieces, columns))
-    values = (
-        blocks.selectExpr(*_FILE, "numeric", "inline(arrays_zip(labels, matrix)) AS (label, numbers)")
+    short_blocks = blocks.where(_IS_SHORT)
+    long_values = (
+        blocks.where(f"NOT {_IS_SHORT}")
+        .selectExpr(*_FILE, "numeric", "inline(arrays_zip(labels, matrix)) AS (label, numbers)")
         .selectExpr("*", "posexplode(numbers) AS (place, value)")
         .selectExpr(*_FILE, "numeric[place] AS column_no", "place", "label", "value")
         .where("value IS NOT NULL")
     )
     *per_column, _, _ = side_by_side(
         files.sparkSession,
-        partial(_write_distributions, values, columns, output),
+        partial(_write_distributions, long_values, short_blocks, columns, output),
         partial(_write_correlations, blocks, output),
         partial(_write_classes, pieces, columns, output),
-        partial(_write_boxes, values, output),
+        partial(_write_boxes, long_values, short_blocks, output),
         partial(_write_files, pieces, output),
     )
     joined = reduce(partial(merge_join, keys=_COLUMN, how="left"), per_column, columns)

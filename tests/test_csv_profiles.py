@@ -123,3 +123,35 @@ def test_histograms_keep_their_empty_bins_without_a_shuffle_of_bins(spark, tmp_p
     assert_rows(table("histograms"), expected)
     written = {path: rows for (rows, path), _ in write_table.call_args_list}
     assert "Exchange" not in written[f"{tmp_path}/histograms"]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_long_files_need_histograms_for_their_quartiles(spark, tmp_path, monkeypatch, either_join):
+    narrowing = Mock(wraps=csv_profiles.exact_quantiles)
+    for module in (csv_profiles, csv_profiles.profile):
+        monkeypatch.setattr(module, "exact_quantiles", narrowing)
+    random = np.random.default_rng(23)
+    noise = {n: random.standard_t(3, n) for n in (2, 1024, 1025, 16_384, 16_385)}
+    files = [(n, "label,x\n" + "\n".join(f"c{place % 2},{x}" for place, x in enumerate(noise[n]))) for n in noise]
+    table = profiled(spark, tmp_path, files)
+    digest = table("digest").where("column_name = 'x'")
+    measures = ("mean", "std", "min", "q1", "median", "q3", "max", "outliers", "tallest_bin")
+    assert_rows(digest.select("file_id", *measures), [(n, *figures(noise[n])) for n in noise])
+    boxes = [(n, f"c{label}", *np.percentile(noise[n][label::2], [25, 50, 75])) for n in noise for label in range(2)]
+    assert_rows(table("box_statistics").select("file_id", "label", "q1", "median", "q3"), boxes)
+    narrowed = [values.select("file_id").distinct().collect() for (values, _), _ in narrowing.call_args_list]
+    assert narrowed == [[(16_385,)]] * 2
+
+
+def test_files_that_share_an_id_are_pooled_and_missing_cells_skipped(spark, tmp_path):
+    files = [
+        *((1, text) for text in ("x,label\n1,a\n3,a", "x,label\n5,a\n7,b")),
+        *((2, text) for text in ("label,x\na,1\na,2", "class\na,3\na,4")),
+        (3, "x,label,blank\n1,a,\n,b,\n5,,\n9"),
+        (4, None),
+        (None, "x,label\n1,a"),
+    ]
+    table = profiled(spark, tmp_path, files)
+    statistics = table("statistics").select("file_id", "column_no", "n", "min", "q1", "median", "q3", "max")
+    assert_rows(statistics, [(1, 1, 4, 1, 2.5, 4, 5.5, 7), (2, 2, 4, 1, 1.75, 2.5, 3.25, 4), (3, 1, 3, 1, 3, 5, 7, 9)])
+    boxes = table("box_statistics").select("file_id", "label", "n", "median")
+    assert_rows(boxes, [(1, "a", 3, 3), (1, "b", 1, 7), (2, "a", 4, 2.5), (3, "a", 1, 1)])
