@@ -8,6 +8,7 @@ from rotorlens.models.training_set import IS_USABLE
 from rotorlens.operators import splits
 from rotorlens.operators.frames import with_features
 from rotorlens.operators.framing import complete_frames
+from rotorlens.operators.spectra import noise_ratios
 from rotorlens.plans import evaluation, frames, profiling, signals, spectra
 from rotorlens.sources.requests import parse_requests
 from rotorlens.sources.tables import read_table
@@ -24,6 +25,25 @@ def shuffles(table):
     return len(re.findall(r"(?<!Broadcast)Exchange ", plan_of(table)))
 
 
+def partial_means(table):
+    """Run a query and count the mean spectra that its tasks hand to the shuffle."""
+    table.collect()
+    nodes = [table._jdf.queryExecution().executedPlan().executedPlan()]
+    while "partial_aggregate_metrics" not in (node := nodes.pop(0)).simpleString(100):
+        children = node.children()
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return node.metrics().apply("numOutputRows").value()
+
+
+@pytest.fixture
+def many_frames(spark):
+    """Forty recordings of eight frames and one of 32, with all shuffle partitions kept apart."""
+    short = spark.range(40 * 8192).selectExpr("string(id DIV 8192) AS source_file", "id % 8192 AS pos")
+    long = spark.range(32 * 1024).selectExpr("'endurance'", "id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield short.union(long).selectExpr("*", "sin(pos) AS value")
+
+
 @pytest.mark.parametrize(
     ("query", "most_shuffles"),
     [
@@ -83,6 +103,19 @@ def test_one_long_recording_is_framed_by_all_tasks(spark):
     assert max(row["count"] for row in per_task) < 80
 
 
+def test_frames_kept_together_still_spread_a_long_recording(spark):
+    samples = spark.range(400 * 1024).selectExpr("'endurance' AS source_file", "id AS pos", "1D AS value")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = complete_frames(samples, 64, together=16).selectExpr("spark_partition_id() AS task")
+        per_task = [row["count"] for row in tasks.groupBy("task").count().collect()]
+    assert sum(per_task) == 400 * 16
+    assert max(per_task) < 80 * 16
+
+
+def test_noise_ratios_shuffle_one_spectrum_for_neighbouring_frames(many_frames):
+    assert 41 <= partial_means(noise_ratios(many_frames)) <= 42
+
+
 def test_storm_of_copies_is_thinned_before_any_shuffle(spark):
     thinned = without_nearby_copies(spark.range(90_000).selectExpr("if(id % 1000 = 0, id, -1) AS key"), "key")
     assert shuffles(thinned) == 0

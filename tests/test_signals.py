@@ -173,3 +173,12 @@ def test_sketched_quartiles_are_close_in_rank(spark, tmp_path):
 def test_frames_must_be_whole_strips(spark, troubled):
     with pytest.raises(ValueError, match="multiple of 32"):
         complete_frames(read_table(spark, troubled, "signals"), 1000)
+
+
+@pytest.mark.parametrize("together", [2, 16])
+def test_frames_kept_together_equal_those_dealt_singly(spark, troubled, tmp_path, together):
+    strays = [*recording(None, range(2048)), ("stuck", None, 1.0), *recording("early", range(2100), -40)]
+    odd = read_table(spark, write_rows(tmp_path, "signals", strays), "signals")
+    samples = read_table(spark, troubled, "signals").union(odd)
+    assert_rows(complete_frames(samples, together=together), complete_frames(samples).collect())
+    assert complete_frames(samples.limit(0), together=together).isEmpty()

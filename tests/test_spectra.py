@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 
 from rotorlens.operators.full_spectrum import band_peaks
-from rotorlens.plans import spectra
+from rotorlens.plans import spectra, spectra_sql
 from rotorlens.sources.tables import read_table
-from tests.support import INF, NAN, assert_rows, recording, shuffled, stored_rows, write_rows
+from tests.support import INF, NAN, assert_matches_sql, assert_rows, recording, shuffled, stored_rows, write_rows
 
 
 def tone(bin_no, amplitude=1.0, frames=1):
@@ -33,6 +33,17 @@ def tones(tmp_path_factory):
     return write_rows(folder, "signals", shuffled(rows + rows[:500]))
 
 
+@pytest.fixture(scope="module")
+def patchy(tmp_path_factory):
+    """A recording of 40 frames that grows louder, with an outage, invalid samples and re-sent ones."""
+    folder = tmp_path_factory.mktemp("patchy")
+    write_rows(folder, "recordings", [("patchy", 12000, 0, 0)])
+    values = np.linspace(1, 9, 40 * 1024) * (tone(64, frames=40) + np.random.default_rng(7).normal(size=40 * 1024))
+    values[[16 * 1024, 32 * 1024 - 1]] = NAN, INF
+    rows = [row for row in recording("patchy", values) if not 2000 < row[1] < 9000]
+    return write_rows(folder, "signals", shuffled(rows + rows[::3] + recording("no values", [None] * 1024)))
+
+
 def by_file(table):
     return {row.source_file: row for row in table.collect()}
 
@@ -78,6 +89,10 @@ def test_noise_ratio_ignores_gain_and_bias(spark, tones):
     assert "too short" not in found
 
 
+def test_noise_ratio_weighs_all_complete_frames_alike(spark, patchy):
+    assert_matches_sql(spectra.signal_to_noise(spark, patchy), spectra_sql.SIGNAL_TO_NOISE, patchy)
+
+
 def direct_band_peaks(rows):
     series = {}
     for name, pos, value in rows:
