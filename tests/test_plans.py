@@ -8,7 +8,7 @@ from rotorlens.models.training_set import IS_USABLE
 from rotorlens.operators import splits
 from rotorlens.operators.frames import with_features
 from rotorlens.operators.framing import complete_frames
-from rotorlens.operators.spectra import noise_ratios
+from rotorlens.operators.spectra import noise_ratios, spectral_peaks
 from rotorlens.plans import evaluation, frames, profiling, signals, spectra
 from rotorlens.sources.requests import parse_requests
 from rotorlens.sources.tables import read_table
@@ -116,6 +116,12 @@ def test_noise_ratios_shuffle_one_spectrum_for_neighbouring_frames(many_frames):
     assert 41 <= partial_means(noise_ratios(many_frames)) <= 42
 
 
+def test_peaks_shuffle_one_spectrum_for_neighbouring_frames_and_broadcast_no_catalogue(spark, many_frames):
+    peaks = spectral_peaks(many_frames, spark.range(40).selectExpr("string(id) AS source_file", "1 AS sample_rate_hz"))
+    assert 41 <= partial_means(peaks) <= 42
+    assert "Broadcast" not in plan_of(peaks)
+
+
 def test_storm_of_copies_is_thinned_before_any_shuffle(spark):
     thinned = without_nearby_copies(spark.range(90_000).selectExpr("if(id % 1000 = 0, id, -1) AS key"), "key")
     assert shuffles(thinned) == 0

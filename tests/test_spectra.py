@@ -81,6 +81,17 @@ def test_peaks_come_strongest_first_and_flat_spectra_have_none(spark, tones):
     assert [peak.bin for peak in peaks[:3]] == [40, 200, 10]
 
 
+def test_peaks_weigh_all_complete_frames_alike(spark, patchy):
+    assert_matches_sql(spectra.dominant_frequencies(spark, patchy), spectra_sql.DOMINANT_FREQUENCIES, patchy)
+
+
+def test_peaks_of_a_nameless_recording_and_of_one_listed_twice(spark, tmp_path):
+    write_rows(tmp_path, "recordings", [(None, 1024, 0, 0), ("twice", 1024, 0, 0), ("twice", 1024, 0, 0)])
+    folder = write_rows(tmp_path, "signals", recording(None, tone(64, 2, 2)) + recording("twice", tone(8, 4, 2)))
+    found = spectra.dominant_frequencies(spark, folder).where("place = 1")
+    assert_rows(found, [(None, 1, 64, 1, None), ("twice", 1, 8, 2, 8), ("twice", 1, 8, 2, 8)])
+
+
 def test_noise_ratio_ignores_gain_and_bias(spark, tones):
     found = by_file(spectra.signal_to_noise(spark, tones))
     assert found["chord"].snr_db == pytest.approx(found["louder chord"].snr_db)
